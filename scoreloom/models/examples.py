@@ -1,0 +1,72 @@
+"""Two models written the way a user would write their own. Any picklable object with `predict` will do."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoreloom.features import Features
+from scoreloom.functions.labels import is_binary
+from scoreloom.operators.frames import collect_bounded
+
+# Page view counts at which a visit moves into the next depth band.
+DEPTH_STEPS = (2, 4, 7, 10, 14, 20)
+
+
+@dataclass(frozen=True)
+class EngagementRules:
+    """A hand-made model: interest saturates with page views, and it takes more of them on a phone."""
+
+    desktop_midpoint: float = 14.0
+    mobile_midpoint: float = 18.0
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        views = rows["pageviews"].to_numpy(dtype=np.float64, na_value=0.0).clip(min=0.0)
+        mobile = rows["is_mobile"].to_numpy(dtype=bool, na_value=False)
+        midpoint = np.where(mobile, self.mobile_midpoint, self.desktop_midpoint)
+        return views**3 / (views**3 + midpoint**3)
+
+
+@dataclass(frozen=True)
+class SegmentRates:
+    """The buying rate of each combination of depth band, system and device; rare ones take their band's."""
+
+    band_rates: list[float]
+    segment_rates: dict[tuple[int, str | None, bool], float]
+
+    def predict(self, rows: pd.DataFrame) -> list[float]:
+        views = rows["pageviews"].to_numpy(dtype=np.float64, na_value=0.0)
+        bands = np.searchsorted(DEPTH_STEPS, views, side="right").tolist()
+        mobile = rows["is_mobile"].to_numpy(dtype=bool, na_value=False).tolist()
+        segments = zip(bands, rows["os"].tolist(), mobile, strict=True)
+        return [self.segment_rates.get(segment, self.band_rates[segment[0]]) for segment in segments]
+
+
+def train_segment_rates(
+    examples: DataFrame, features: Features, target: str, min_share: float = 0.001, prior_rows: int = 20
+) -> SegmentRates:
+    """Count buyers per segment with Spark and pull each segment's rate toward that of its band.
+
+    A segment gets its own rate if it holds `min_share` of the rows, which bounds the size of the model.
+    """
+    band = sum(F.coalesce(F.col("pageviews") >= step, F.lit(False)).cast("int") for step in DEPTH_STEPS)
+    mobile = F.coalesce("is_mobile", F.lit(False))
+    labelled = examples.where(is_binary(F.col(target))).select(*features, target)
+    labelled = labelled.withColumns({"band": band, "is_mobile": mobile})
+    tallies = [F.count("*").alias("n"), F.sum(target).alias("buyers")]
+
+    bands = collect_bounded(labelled.groupBy("band").agg(*tallies), "depth bands")
+    n_rows = sum(row.n for row in bands)
+    overall = (sum(row.buyers for row in bands) + 1) / (n_rows + 2)
+    band_rates = [overall] * (len(DEPTH_STEPS) + 1)
+    for row in bands:
+        band_rates[row.band] = (row.buyers + prior_rows * overall) / (row.n + prior_rows)
+
+    segments = labelled.groupBy("band", "os", "is_mobile").agg(*tallies).where(F.col("n") >= min_share * n_rows)
+    segment_rates = {
+        (row.band, row.os, row.is_mobile): (row.buyers + prior_rows * band_rates[row.band]) / (row.n + prior_rows)
+        for row in collect_bounded(segments, "segments")
+    }
+    return SegmentRates(band_rates, segment_rates)

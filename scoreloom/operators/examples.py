@@ -1,0 +1,72 @@
+"""Held-out examples as JSON lines of the form {"X": [feature values in model order], "y": label}."""
+
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoreloom.features import Features
+from scoreloom.functions.json_values import is_json_null, json_entries, json_entry, json_items, json_value
+from scoreloom.functions.labels import is_finite
+from scoreloom.operators.frames import evaluate_once
+
+TEST_FILE_PREFIX = "test_"
+
+
+def is_test_file(prefix: str = TEST_FILE_PREFIX) -> Column:
+    return F.col("file_name").startswith(prefix)
+
+
+def parse_lines(lines: DataFrame, features: Features) -> DataFrame:
+    """Add one typed column per feature, the label `y` and `well_formed` to rows with a `line`.
+
+    A line is well-formed if it is one JSON object, `X` has exactly one item per feature, each null or of
+    the feature's type, and `y` is a number that is 0 or 1 once cut toward zero.
+    """
+    entries = evaluate_once(lines, "_entries", json_entries(F.col("line")))
+    items = evaluate_once(entries, "_items", json_items(json_entry(F.col("_entries"), "X")))
+    item = {name: F.get("_items", index) for index, name in enumerate(features)}
+    values = F.struct(
+        *(json_value(item[name], kind).alias(name) for name, kind in features.types.items()),
+        json_value(json_entry(F.col("_entries"), "y"), "double").try_cast("int").alias("y"),
+    )
+    typed = evaluate_once(items, "_values", values).select("*", "_values.*")
+    checks = [
+        F.array_size("_items") == len(item),
+        F.col("y").isin(0, 1),
+        *(F.col(name).isNotNull() | is_json_null(item[name]) for name in features),
+    ]
+    well_formed = F.coalesce(reduce(and_, checks), F.lit(False))
+    return typed.select(*lines.columns, *features, "y", well_formed.alias("well_formed"))
+
+
+def held_out_examples(lines: DataFrame, features: Features, prefix: str = TEST_FILE_PREFIX) -> DataFrame:
+    """The well-formed lines of the files whose names start with `prefix`, as columns."""
+    return parse_lines(lines.where(is_test_file(prefix)), features).where("well_formed").drop("line", "well_formed")
+
+
+def file_report(lines: DataFrame, features: Features, prefix: str = TEST_FILE_PREFIX) -> DataFrame:
+    """For every file, whether an evaluation would use it and what its lines are worth."""
+    good, empty = F.col("well_formed"), F.col("line") == ""
+    incomplete = reduce(or_, (F.col(name).isNull() for name in features))
+    return parse_lines(lines, features).groupBy("file_name").agg(
+        is_test_file(prefix).alias("selected"),
+        F.count("*").alias("n_lines"),
+        F.count_if(empty).alias("n_empty"),
+        F.count_if(good).alias("n_good"),
+        F.count_if(~good & ~empty).alias("n_malformed"),
+        F.count_if(good & (F.col("y") == 1)).alias("n_positive"),
+        F.count_if(good & incomplete).alias("n_incomplete"),
+    )
+
+
+def example_line(features: Features, target: str) -> Column:
+    """A row as the line that `parse_lines` reads back. JSON has no NaN or infinity; they become null."""
+
+    def item(name: str, kind: str) -> Column:
+        value = F.col(name).cast(kind)
+        return (F.when(is_finite(value), value) if kind == "double" else value).cast("variant")
+
+    items = F.array(*(item(name, kind) for name, kind in features.types.items()))
+    return F.to_json(F.struct(items.alias("X"), F.col(target).cast("int").alias("y")))
