@@ -130,12 +130,8 @@ def histogram_rows(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def number_distances(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per comparison: the totals n_base and n_current, and the distance."""
-    return shared_histograms(paired, by).select(
-        *by,
-        "feature",
-        *(total(F.col(side)).alias(side) for side in SIDES),
-        jensen_shannon(*map(F.col, SIDES)).alias("distance"),
-    )
+    compared = shared_histograms(paired, by).withColumn("distance", jensen_shannon(*map(F.col, SIDES)))
+    return compared.select(*by, "feature", *(total(F.col(side)).alias(side) for side in SIDES), "distance")
 
 
 def feature_distances(paired: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:

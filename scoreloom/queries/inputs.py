@@ -1,6 +1,5 @@
-"""Getting data in and out: exports, snapshots, test files, the request log and monitor reports."""
+"""Getting data in: readiness checks, snapshots, test files, the request log and monitor reports."""
 
-import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ from scoreloom.operators.requests import served_instances, traffic_by_endpoint
 from scoreloom.plans.gating import load_test_files
 from scoreloom.plans.preflight import READINESS, check_batch_prediction, check_evaluation, check_training
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, SCORING_DATE, TARGET, Shop
-from scoreloom.sources.exports import export_dataset, register_table
 from scoreloom.sources.runs import Run
 from scoreloom.sources.text_files import read_whole_files, write_lines
 from scoreloom.windows import DateWindow
@@ -49,21 +47,6 @@ def task_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
     return local_frame(spark, checks, READINESS)
 
 
-def training_data_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training rows as read back through a table over their Parquet, JSON and CSV export."""
-    run = Run.scratch(spark, "export")
-    return export_in_each_format(run, spark.sql(Shop(spark, sf_dir).training_sql()))
-
-
-def export_in_each_format(run: Run, rows: DataFrame, formats: tuple[str, ...] = ("parquet", "json", "csv")) -> DataFrame:
-    """Export rows once per format, over the run's earlier export if there is one, and read the tables."""
-    tables = {}
-    for file_format in formats:
-        path = export_dataset(run, file_format, rows, file_format)
-        tables[file_format] = register_table(run.spark, f"{run.id}_{file_format}", path, file_format, rows.schema)
-    return stack(tables, "export_format")
-
-
 def windowed_input_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visits of the scoring date and the seven days before, frozen as the input of one run."""
     window = DateWindow.ending(SCORING_DATE, 7)

@@ -44,6 +44,11 @@ def register_table(spark: SparkSession, table: str, path: str, file_format: str,
     return spark.catalog.createTable(table, path, file_format, schema, **options)
 
 
+def export_table(run: Run, table: str, rows: DataFrame, file_format: str) -> DataFrame:
+    """Export rows and, only once that has succeeded, point `table` at them; return what it then holds."""
+    return register_table(run.spark, table, export_dataset(run, table, rows, file_format), file_format, rows.schema)
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
         raise ConfigError(f"unknown export format {file_format!r}; choose from {list(FORMAT_OPTIONS)}")
