@@ -65,6 +65,7 @@ class PredictionLog:
         `source` has at most one row per key. The assignments may use the log's columns and the source's,
         whose names must differ. A matched row takes the assigned value even if that is null.
         """
+        model_days = set(model_days).intersection(self.model_days())
         if not model_days or self.table.has(change):
             return 0
         matched, observed = F.col("_matched"), Observation()
