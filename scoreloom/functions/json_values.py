@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "seal"
 
 # For each SQL type, the kinds of JSON value that count as one, as `schema_of_variant` names them.
 _JSON_KINDS = {
@@ -21,37 +22,14 @@ _JSON_KINDS = {
 }
 
 
-def json_entries(text: Column) -> Column:
-    """The entries of a JSON object as map<string, variant>; null unless the text is exactly one object.
-
-    The text is parsed as the first item of a list whose second item holds the text's own hash. The
-    parser arrives at that seal only if the text ends where its first value ends.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-
-    def first_if_sealed(items: Column) -> Column:
-        found = json_entry(F.get(items, 1), "seal").try_cast("bigint")
-        return F.when(found == seal, F.get(items, 0))
-
-    # Passing the parsed list through a lambda lets it be used twice without being parsed twice.
-    parsed = F.from_json(sealed, "array<map<string, variant>>", _STRICT)
-    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
-
-
-def json_entry(entries: Column, key: Column | str) -> Column:
-    """The value under exactly that key, as a variant."""
-    return F.try_element_at(entries, F.lit(key))
-
+def json_object(text: Column, fields: str) -> Column:
+    """The named entries, such as 'a: variant, b: array<variant>', of text that is exactly one JSON object."""
+    return _parse_whole(text, f"struct<{fields}, {_SEAL}: bigint>")
 
-def nested_entries(value: Column) -> Column:
-    """The entries of a value that is itself an object, otherwise null."""
-    return value.try_cast("map<string, variant>")
 
-
-def json_items(value: Column) -> Column:
-    """The items of a value that is a list, otherwise null."""
-    return value.try_cast("array<variant>")
+def json_entries(text: Column) -> Column:
+    """All entries, as a map to variants, of text that is exactly one JSON object; otherwise null."""
+    return _parse_whole(text, "map<string, variant>")
 
 
 def json_value(value: Column, sql_type: str) -> Column:
@@ -72,3 +50,19 @@ def json_quoted(text: Column) -> Column:
 def nested_literal(value: Any, sql_type: str) -> Column:
     """A list or mapping as one constant, which keeps plans small however many items it has."""
     return F.from_json(F.lit(json.dumps(value, default=str)), sql_type, {"mode": "FAILFAST"})
+
+
+def _parse_whole(text: Column, sql_type: str) -> Column:
+    """Parse the text as the first item of a list whose second item holds the text's own hash.
+
+    The parser arrives at that seal only if the text ends where its first value ends.
+    """
+    seal = F.hash(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+
+    def first_if_sealed(items: Column) -> Column:
+        return F.when(F.get(items, 1)[_SEAL].try_cast("bigint") == seal, F.get(items, 0))
+
+    # Passing the parsed list through a lambda lets it be used twice without being parsed twice.
+    parsed = F.from_json(sealed, f"array<{sql_type}>", _STRICT)
+    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreloom.errors import UnknownMetricError
-from scoreloom.functions.json_values import json_entry, json_value
+from scoreloom.functions.json_values import json_value
 from scoreloom.functions.labels import nan_to_null
 
 # The metrics, the value that the history stores for an undefined one, and the precision of a baseline.
@@ -78,7 +78,7 @@ def metrics_json() -> Column:
 
 def recorded_metric(entries: Column, name: Column) -> Column:
     """A metric from the entries of its JSON object: the number, -1 for the text "NaN", otherwise null."""
-    entry = json_entry(entries, name)
+    entry = entries[name]
     return F.when(json_value(entry, "string") == "NaN", UNDEFINED).otherwise(json_value(entry, "double"))
 
 

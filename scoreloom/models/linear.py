@@ -85,7 +85,8 @@ class LinearModel:
         margin = np.full(len(rows), float(self.intercept))
         for name, weight in self.weights.items():
             if isinstance(weight, Mapping):
-                margin += [weight.get(category, 0.0) for category in rows[name].to_numpy()]
+                codes, categories = pd.factorize(rows[name].to_numpy(), use_na_sentinel=False)
+                margin += np.array([weight.get(category, 0.0) for category in categories])[codes]
             else:
                 values = rows[name].to_numpy(dtype=np.float64, na_value=0.0)
                 margin += weight * np.where(np.isfinite(values), values, 0.0)

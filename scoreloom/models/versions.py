@@ -3,7 +3,10 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
+
+from pyspark.sql import Row
 
 from scoreloom.models.linear import LinearModel
 from scoreloom.models.python_model import PythonModel
@@ -26,6 +29,11 @@ class ModelVersion:
     load: Callable[[], Model] = field(repr=False, compare=False)
     model_folder: str | None = None
 
+    @classmethod
+    def from_row(cls, row: Row, model_of: Callable[[Row], Model]) -> Self:
+        names = (*VERSION_COLUMNS, "resource_name", "created_at")
+        return cls(*(row[name] for name in names), partial(model_of, row), row.asDict().get("model_folder"))
+
     @cached_property
     def model(self) -> Model:
         return self.load()

@@ -38,7 +38,8 @@ def term_attribution_skew(
     wanted = _thresholds(serving.sparkSession, [deployment.settings for deployment in deployments], features)
     if by:
         wanted = serving.select("model_name", *by).distinct().join(wanted, "model_name")
-    return _compare(wanted, _term_shares(training, weights, features, []), _term_shares(serving, weights, features, by), by)
+    training_shares = _term_shares(training, weights, features, [])
+    return _compare(wanted, training_shares, _term_shares(serving, weights, features, by), by)
 
 
 def explained_attribution_skew(

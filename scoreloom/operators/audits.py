@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.labels import is_binary, nan_to_null
-from scoreloom.operators.frames import lookup
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.matching import EXECUTION
 
 RUN_KEYS = ["model_name", EXECUTION]

@@ -17,7 +17,8 @@ def first_per_key(
     others = [name for name in frame.columns if name not in (*keys, order_by)]
     picks = [F.min(order_by).alias(order_by), *(F.min_by(name, order_by).alias(name) for name in others)]
     counted = [F.count("*").alias(count_as)] if count_as else []
-    return frame.groupBy(*keys).agg(*picks, *counted)
+    # With text among the picks Spark aggregates by sorting, and a leading hash settles most comparisons at once.
+    return frame.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*picks, *counted).drop("_hash")
 
 
 def duplicate_summary(frame: DataFrame, entity_column: str, by: Sequence[str] = ()) -> DataFrame:

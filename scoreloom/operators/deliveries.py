@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.json_values import json_entries, json_entry, json_value, nested_entries
+from scoreloom.functions.json_values import json_object, json_value
 from scoreloom.functions.text import ANOMALY_MARKER, number_field, quoted_field
 from scoreloom.operators.frames import evaluate_once
 from scoreloom.schemas import entity_id
@@ -23,10 +23,10 @@ def feature_importance(explanations: DataFrame, features: Iterable[str], by: Seq
 
     Unreadable explanations and missing entries are skipped, not taken for 0.
     """
-    attributions = nested_entries(json_entry(json_entries(F.col("explanation")), "attributions"))
+    attributions = json_object(F.col("explanation"), "attributions: map<string, variant>")["attributions"]
     parsed = evaluate_once(explanations, "attributions", attributions)
     per_feature = parsed.withColumn("feature", F.explode(F.lit(list(features))))
-    value = json_value(json_entry(F.col("attributions"), F.col("feature")), "double")
+    value = json_value(F.col("attributions")[F.col("feature")], "double")
     means = (
         per_feature.select(*by, "feature", value.alias("value"))
         .groupBy(*by, "feature")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from scoreloom.features import Features
 from scoreloom.functions.histograms import bin_edge, bin_number, histogram, jensen_shannon, total
 from scoreloom.functions.labels import is_finite
-from scoreloom.operators.frames import broadcast_if_small, union_all
+from scoreloom.operators.frames import union_all
+from scoreloom.operators.joins import broadcast_if_small
 
 SIDES = ("n_base", "n_current")
 
@@ -74,27 +75,29 @@ def category_distances(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max_by("feature_value", F.struct("n_current", "feature_value")).alias("commonest"),
     )
     comparison = Window.partitionBy(*keys)
-    with_totals = candidates.withColumns(
-        {"base_total": F.sum("base_rows").over(comparison), "current_total": F.sum("current_rows").over(comparison)}
-    )
-    low_gap, high_gap = (
-        share_gap(F.col("n_base"), F.col("base_total"), F.col(extreme), F.col("current_total"))
-        for extreme in ("fewest", "most")
-    )
-    widest = F.greatest(F.struct(low_gap.alias("gap"), F.col("rarest").alias("value")), F.struct(high_gap.alias("gap"), F.col("commonest").alias("value")))
-    distance = F.max(F.greatest(low_gap, high_gap))
-    return with_totals.groupBy(*keys).agg(
-        F.sum("base_rows").alias("n_base"),
-        F.sum("current_rows").alias("n_current"),
-        distance.alias("distance"),
-        F.when(distance.isNotNull(), F.max(widest)["value"]).alias("top_value"),
+    totals = {f"{side}_total": F.sum(f"{side}_rows").over(comparison) for side in ("base", "current")}
+    extremes = F.stack(F.lit(2), "fewest", "rarest", "most", "commonest").alias("n_current", "value")
+    gap = share_gap(*map(F.col, ("n_base", "base_total", "n_current", "current_total")))
+    return (
+        candidates.withColumns(totals)
+        .select("*", extremes)
+        .groupBy(*keys)
+        .agg(
+            F.max("base_total").alias("base_total"),
+            F.max("current_total").alias("current_total"),
+            F.max(gap).alias("distance"),
+            F.max_by("value", F.when(gap.isNotNull(), F.struct(gap, "value"))).alias("top_value"),
+        )
+        .withColumnsRenamed({"base_total": "n_base", "current_total": "n_current"})
     )
 
 
 def category_shares(paired: DataFrame) -> DataFrame:
     """Every value's counts on both sides, with base_share and current_share, null for an empty side."""
-    totals = categories_of(paired).groupBy("feature").agg(*(F.sum(side).alias(f"{side}_total") for side in SIDES))
-    return _per_value(paired, ["feature"]).join(broadcast_if_small(totals), "feature").select(
+    counts = _per_value(paired, ["feature"])
+    # One row per feature column, whatever the size of the data.
+    totals = F.broadcast(counts.groupBy("feature").agg(*(F.sum(side).alias(f"{side}_total") for side in SIDES)))
+    return counts.join(totals, "feature").select(
         "feature",
         "feature_value",
         *SIDES,
@@ -110,8 +113,12 @@ def shared_histograms(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys, numbers, value = [*by, "feature"], numbers_of(paired), F.col("feature_value")
     extremes = numbers.groupBy(*keys).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    binned = numbers.join(broadcast_if_small(extremes), keys).withColumn("bin_no", bin_number(value, F.col("lo"), F.col("hi")))
-    return binned.groupBy(*keys, "lo", "hi").agg(*(histogram(F.col("bin_no"), F.col(side)).alias(side) for side in SIDES))
+    return (
+        numbers.join(broadcast_if_small(extremes), keys)
+        .withColumn("bin_no", bin_number(value, F.col("lo"), F.col("hi")))
+        .groupBy(*keys, "lo", "hi")
+        .agg(*(histogram(F.col("bin_no"), F.col(side)).alias(side) for side in SIDES))
+    )
 
 
 def histogram_rows(paired: DataFrame, by: Sequence[str] = ()) -> DataFrame:

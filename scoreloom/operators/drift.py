@@ -27,9 +27,10 @@ def daily_score_drift(requests: DataFrame) -> DataFrame:
     The distance is null after a day without scores.
     """
     day, score = F.col("window_date"), F.col("score")
-    responses = requests.select("request_id", "model_name", F.col("logging_time").cast("date").alias("window_date"), "predictions")
+    dated = requests.withColumn("window_date", F.col("logging_time").cast("date"))
     daily = (
-        responses.distinct()
+        dated.select("request_id", "model_name", day, "predictions")
+        .distinct()
         .withColumn("score", F.explode("predictions"))
         .where(score.between(0, 1))
         .withColumn("bin_no", bin_number(score, 0.0, 1.0))
@@ -43,7 +44,8 @@ def daily_score_drift(requests: DataFrame) -> DataFrame:
     days = Window.partitionBy("model_name").orderBy(day)
     day_before = F.when(F.lag(day).over(days) == F.date_sub(day, 1), F.lag("bins").over(days))
     paired = daily.withColumn("bins_before", day_before)
-    return paired.withColumn("distance", jensen_shannon(F.col("bins_before"), F.col("bins"))).drop("bins", "bins_before")
+    distance = jensen_shannon(F.col("bins_before"), F.col("bins"))
+    return paired.withColumn("distance", distance).drop("bins", "bins_before")
 
 
 def _paired_days(frame: DataFrame, names: Sequence[str], sql_type: str, time_column: str) -> DataFrame:

@@ -21,7 +21,8 @@ from scoreloom.functions.metrics import (
 from scoreloom.models import ModelVersion
 from scoreloom.models.versions import VERSION_COLUMNS
 from scoreloom.operators.distributions import feature_values
-from scoreloom.operators.frames import local_frame, lookup
+from scoreloom.operators.frames import local_frame
+from scoreloom.operators.joins import splittable_join
 from scoreloom.operators.scoring import feature_profiles, score_with_versions
 
 LABEL = "y"
@@ -76,7 +77,8 @@ def configured_metrics(pairs: DataFrame, configs: DataFrame) -> DataFrame:
     return (
         wanted.join(measure_pairs(pairs, ["model_name"]), "model_name", "left")
         .fillna(0, "n_pairs")
-        .select("model_name", "metric", "n_pairs", status.alias("status"), metric_by_name(F.col("metric")).alias("metric_value"))
+        .withColumns({"status": status, "metric_value": metric_by_name(F.col("metric"))})
+        .select("model_name", "metric", "n_pairs", "status", "metric_value")
     )
 
 
@@ -87,14 +89,15 @@ def metrics_by_policy(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_table(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count every combination of labels, whatever their values, and give its share of the group.
+    """Count every combination of labels, whatever their values, and give its share of its non-null `by`.
 
     A log that holds scores in y_pred has a combination per row, so totals are joined and not windowed.
     """
     cells = pairs.groupBy(*by, "y_actual", nan_to_null(F.col("y_pred")).alias("y_pred"))
     counts = cells.agg(F.count("*").alias("n_pairs"))
     totals = counts.groupBy(*by).agg(F.sum("n_pairs").alias("total"))
-    return lookup(counts, totals, by).select(*counts.columns, (F.col("n_pairs") / F.col("total")).alias("pair_share"))
+    share = (F.col("n_pairs") / F.col("total")).alias("pair_share")
+    return splittable_join(counts, totals, by).select(*counts.columns, share)
 
 
 def version_confusion(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
@@ -130,9 +133,8 @@ def cutoff_sweep(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataF
         F.when(positive, n).alias("ones"),
         F.when(~positive, n).alias("zeros"),
     )
-    every_cutoff = _identities(examples, versions).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(99))).alias("cutoff_pct"), F.lit(0).alias("ones"), F.lit(0).alias("zeros")
-    )
+    cutoffs = F.explode(F.sequence(F.lit(1), F.lit(99))).alias("cutoff_pct")
+    every_cutoff = _identities(examples, versions).select("*", cutoffs, F.lit(0).alias("ones"), F.lit(0).alias("zeros"))
     per_cutoff = (
         tallies.unionByName(every_cutoff)
         .groupBy(*VERSION_COLUMNS, "cutoff_pct")
@@ -171,7 +173,8 @@ def bootstrap_intervals(
         confusion.where(n_measured() > 0)
         .withColumns({"n_lines": n_measured(), **metric_columns()})
         .select("*", F.inline(intervals(F.array(*CONFUSION_CELLS))))
-        .select(*others, "metric", "n_lines", metric_by_name(F.col("metric")).alias("metric_value"), "ci_low", "ci_high")
+        .withColumn("metric_value", metric_by_name(F.col("metric")))
+        .select(*others, "metric", "n_lines", "metric_value", "ci_low", "ci_high")
     )
 
 

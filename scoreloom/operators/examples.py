@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.features import Features
-from scoreloom.functions.json_values import is_json_null, json_entries, json_entry, json_items, json_value
+from scoreloom.functions.json_values import is_json_null, json_object, json_value
 from scoreloom.functions.labels import is_finite
 from scoreloom.operators.frames import evaluate_once
 
@@ -24,16 +24,15 @@ def parse_lines(lines: DataFrame, features: Features) -> DataFrame:
     A line is well-formed if it is one JSON object, `X` has exactly one item per feature, each null or of
     the feature's type, and `y` is a number that is 0 or 1 once cut toward zero.
     """
-    entries = evaluate_once(lines, "_entries", json_entries(F.col("line")))
-    items = evaluate_once(entries, "_items", json_items(json_entry(F.col("_entries"), "X")))
-    item = {name: F.get("_items", index) for index, name in enumerate(features)}
+    parsed = evaluate_once(lines, "_parsed", json_object(F.col("line"), "X: array<variant>, y: variant"))
+    item = {name: F.get("_parsed.X", index) for index, name in enumerate(features)}
     values = F.struct(
         *(json_value(item[name], kind).alias(name) for name, kind in features.types.items()),
-        json_value(json_entry(F.col("_entries"), "y"), "double").try_cast("int").alias("y"),
+        json_value(F.col("_parsed.y"), "double").try_cast("int").alias("y"),
     )
-    typed = evaluate_once(items, "_values", values).select("*", "_values.*")
+    typed = evaluate_once(parsed, "_values", values).select("*", "_values.*")
     checks = [
-        F.array_size("_items") == len(item),
+        F.array_size("_parsed.X") == len(item),
         F.col("y").isin(0, 1),
         *(F.col(name).isNotNull() | is_json_null(item[name]) for name in features),
     ]

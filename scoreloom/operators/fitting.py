@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from scoreloom.features import Features
 from scoreloom.functions.json_values import nested_literal
 from scoreloom.functions.labels import is_binary, is_finite, sigmoid
 from scoreloom.models import LinearModel
-from scoreloom.operators.frames import collect_bounded, local_frame
+from scoreloom.operators.frames import cached, collect_bounded, local_frame
 
 logger = logging.getLogger(__name__)
 
@@ -60,32 +61,18 @@ def fit_logistic(
     Only examples labelled 0 or 1 are used. The fit stops when a further step promises less than
     `tolerance` of the objective, and logs a warning if `max_passes` comes first.
     """
-    profiles = (
-        examples.where(is_binary(F.col(target)))
-        .groupBy(*features)
-        .agg(F.count("*").alias("_rows"), F.count_if(F.col(target) == 1).alias("_positives"))
-        .persist()
-    )
-    encoded = profiles
-    try:
+    tallies = [F.count("*").alias("_rows"), F.count_if(F.col(target) == 1).alias("_positives")]
+    with cached(examples.where(is_binary(F.col(target))).groupBy(*features).agg(*tallies)) as profiles:
         n_rows, n_positives = profiles.agg(F.sum("_rows"), F.sum("_positives")).first()
         if not n_positives or n_positives == n_rows:
             raise OneClassError(f"column {target} must hold both 0 and 1")
         scalars = features.of_type("boolean", "bigint", "double")
         categories = _categories_by_frequency(profiles, features.of_type("string"))
-        encoded = _encode(profiles, scalars, categories).persist()
-
         start = np.zeros(1 + len(scalars) + len(categories))
         start[0] = math.log(n_positives / (n_rows - n_positives))
-        best, passes = _minimise(
-            lambda weights: _evaluate(encoded, weights, n_rows, penalty, coupled_weights),
-            start,
-            tolerance,
-            max_passes,
-        )
-    finally:
-        encoded.unpersist()
-        profiles.unpersist()
+        with cached(_encode(profiles, scalars, categories)) as encoded:
+            evaluate = partial(_evaluate, encoded, n_rows, penalty, coupled_weights)
+            best, passes = _minimise(evaluate, start, tolerance, max_passes)
 
     converged = best.expected_gain <= tolerance * best.objective
     if not converged:
@@ -128,7 +115,7 @@ def _encode(profiles: DataFrame, scalars: Sequence[str], categories: Sequence[tu
     return profiles.select("_rows", "_positives", present.alias("entries"))
 
 
-def _evaluate(encoded: DataFrame, weights: np.ndarray, n_rows: int, penalty: float, coupled: int) -> _Point:
+def _evaluate(encoded: DataFrame, n_rows: int, penalty: float, coupled: int, weights: np.ndarray) -> _Point:
     """One pass over the data: the objective at `weights` and the Newton step from there."""
     i, j, loss, slope, curvature = _derivative_sums(encoded, weights, coupled)
     ridge = np.full(len(weights), 2 * penalty)
@@ -141,8 +128,9 @@ def _evaluate(encoded: DataFrame, weights: np.ndarray, n_rows: int, penalty: flo
 
     scale = np.sqrt(np.maximum(diagonal, np.finfo(float).tiny))
     hessian = np.eye(min(coupled, len(weights)))
-    row, column = i[i < j], j[i < j]
-    hessian[row, column] = hessian[column, row] = curvature[i < j] / n_rows / scale[row] / scale[column]
+    mixed = (i < j) & (j < coupled)
+    row, column = i[mixed], j[mixed]
+    hessian[row, column] = hessian[column, row] = curvature[mixed] / n_rows / scale[row] / scale[column]
     step = -gradient / scale
     step[:coupled] = np.linalg.lstsq(hessian, step[:coupled], rcond=None)[0]
     step /= scale

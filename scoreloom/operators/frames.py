@@ -1,6 +1,7 @@
-"""Building blocks that keep plans safe at any size: checked collects, checked broadcasts, splittable joins."""
+"""Small helpers around DataFrames, among them the only way in which the library collects rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -35,28 +36,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), declared)
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """Compute a summary with short rows now and mark it for broadcast if it has at most `max_rows` rows.
-
-    Spark sizes an aggregate by its input, so left alone it would shuffle a whole table to join it with
-    a few rows of its own totals. A longer summary comes back unchanged and is joined by shuffle.
-    """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a table with few rows per key.
-
-    Adaptive execution spreads a hot key over many tasks, but only when both sides come straight from a
-    shuffle of the join's own. A table that was just aggregated by these keys would skip that shuffle;
-    joining on the keys' hash as well makes sure it takes place. A small table is still broadcast.
-    """
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *keys], how)
-    return joined.drop("_route")
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the executors for the length of a block. Spark recomputes what a lost executor held."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
 
 
 def evaluate_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.json_values import json_entries, json_entry, json_value
+from scoreloom.functions.json_values import json_entries, json_value
 from scoreloom.functions.metrics import METRIC_NAMES, UNDEFINED, passes_gate, recorded_metric
 from scoreloom.operators.frames import evaluate_once
 
@@ -65,7 +65,7 @@ def promotions(configs: DataFrame, versions: DataFrame, train_metrics: DataFrame
 
     If none does, the default stays as it is.
     """
-    value = json_value(json_entry(json_entries(F.col("metrics")), F.col("target_metric")), "double")
+    value = json_value(json_entries(F.col("metrics"))[F.col("target_metric")], "double")
     passing = (
         versions.join(latest_baselines(train_metrics), BASELINE_KEYS)
         .join(configs, "model_name")

@@ -15,7 +15,7 @@ from scoreloom.functions.json_values import nested_literal
 from scoreloom.functions.labels import nan_to_null, unlabelled_as_negative
 from scoreloom.functions.times import moment, plus_seconds
 from scoreloom.operators.dedup import first_per_key
-from scoreloom.operators.frames import lookup
+from scoreloom.operators.joins import lookup
 from scoreloom.schemas import entity_id, require_columns, require_integer
 from scoreloom.windows import DateWindow
 

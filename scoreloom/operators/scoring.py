@@ -35,23 +35,30 @@ def score_table(frame: DataFrame, version: ModelVersion, excluded: Collection[st
 
 
 def predict_entities(
-    frame: DataFrame, model: Model, entity_column: str, order_column: str, by: Sequence[str] = ()
+    frame: DataFrame,
+    model: Model,
+    entity_column: str,
+    order_column: str,
+    by: Sequence[str] = (),
+    keep_features: bool = False,
 ) -> DataFrame:
     """One prediction per entity and `by` group, from its row with the lowest `order_column`.
 
-    Rows without an entity or an order are rejected. Duplicates go before scoring, so the model never sees
-    them. Columns: `by`, entity_id, input_id (the chosen row's order), the features, score and y_pred.
+    Rows without an entity or an order are rejected. Columns: `by`, entity_id, input_id (the chosen row's
+    order), score and y_pred, and on request the features.
     """
     require_columns(frame, [entity_column, *model.features], "the scoring input")
     require_integer(frame, order_column, "the scoring input")
-    rows = frame.select(
-        *by,
-        entity_id(frame, entity_column, "the scoring input"),
-        F.col(order_column).cast("bigint").alias("input_id"),
-        *model.features,
-    )
-    first = first_per_key(rows.dropna(subset=["entity_id", "input_id"]), [*by, "entity_id"], "input_id")
-    return first.withColumn("score", model.score()).withColumn("y_pred", predicted_label(F.col("score")))
+    keys = [*by, "entity_id"]
+    entity, order = entity_id(frame, entity_column, "the scoring input"), F.col(order_column).cast("bigint")
+    rows = frame.select(*by, entity, order.alias("input_id"), *model.features).dropna(subset=["entity_id", "input_id"])
+    # A linear score costs less than carrying the features through the shuffle; a Python call costs more.
+    if isinstance(model, LinearModel) and not keep_features:
+        first = first_per_key(rows.select(*keys, "input_id", model.score().alias("score")), keys, "input_id")
+    else:
+        first = first_per_key(rows, keys, "input_id").withColumn("score", model.score())
+    label = predicted_label(F.col("score")).alias("y_pred")
+    return first.select(*keys, "input_id", "score", label, *(model.features if keep_features else ()))
 
 
 def stamp(predictions: DataFrame, deployment: Deployment, execution: Column) -> DataFrame:

@@ -39,18 +39,20 @@ def frequent_values(
     """
     # A frequent-items sketch that tracks m values miscounts by at most 3.5 / m of the total.
     tracked, reported = math.ceil(3.5 / count_error), math.ceil(1 / (min_share - count_error))
-    partial = (
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
+    return (
         frame.where(F.col(column).isNotNull())
         .withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(*by, "_merge_group")
-        .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch"))
-    )
-    merged = partial.groupBy(*by).agg(
-        F.sum("n").alias("n_values"), F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("n").alias("n_values"), merged.alias("sketch"))
+        .select("*", F.inline(top).alias(column, "n_estimated"))
+        .where(F.col("n_estimated") >= min_share * F.col("n_values"))
+        .select(*by, column, "n_values", "n_estimated")
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
-    estimates = merged.select(*by, "n_values", F.inline(top).alias(column, "n_estimated"))
-    return estimates.where(F.col("n_estimated") >= min_share * F.col("n_values")).select(*by, column, "n_values", "n_estimated")
 
 
 def entity_reach(log: DataFrame) -> DataFrame:
@@ -58,11 +60,12 @@ def entity_reach(log: DataFrame) -> DataFrame:
 
     The log is read once into daily HyperLogLog sketches; the longer spans are unions of those.
     """
+    # Ids are hashed first because the sketch would ignore the empty text.
+    entities = F.hll_sketch_agg(F.xxhash64("entity_id"), _HLL_LOG_REGISTERS)
     daily = (
         log.where(F.col("entity_id").isNotNull())
         .groupBy("model_name", F.col(EXECUTION).cast("date").alias("execution_dt"))
-        # Ids are hashed first because the sketch would ignore the empty text.
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("entity_id"), _HLL_LOG_REGISTERS).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), entities.alias("sketch"))
     )
     days = Window.partitionBy("model_name").orderBy(F.unix_date("execution_dt"))
 

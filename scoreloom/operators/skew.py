@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.features import Features
 from scoreloom.functions.histograms import bin_number, histogram, jensen_shannon
 from scoreloom.operators.distances import categories_of, numbers_of, share_gap
-from scoreloom.operators.frames import broadcast_if_small, union_all
+from scoreloom.operators.frames import union_all
+from scoreloom.operators.joins import broadcast_if_small
 
 
 def skew_from_baseline(baseline: DataFrame, counts: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:

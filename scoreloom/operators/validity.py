@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.json_values import nested_literal
 from scoreloom.functions.labels import unlabelled_as_negative
 from scoreloom.functions.times import epoch_micros
-from scoreloom.operators.frames import broadcast_if_small, distinct_values, lookup
+from scoreloom.operators.frames import distinct_values
+from scoreloom.operators.joins import broadcast_if_small, lookup, splittable_join
 from scoreloom.operators.matching import EXECUTION
 
 PERIOD = (EXECUTION, "prediction_window_sec")
@@ -48,7 +49,7 @@ def outcomes_per_period(log: DataFrame, truth: DataFrame) -> DataFrame:
     )
     per_cell = _summarise(in_cells, "entity_id", "size", "cell")
     wanted = periods.select(*PERIOD_KEYS).distinct().join(tiles, list(PERIOD))
-    return _summarise(lookup(wanted, per_cell, ["entity_id", "size", "cell"], "inner"), *PERIOD_KEYS)
+    return _summarise(splittable_join(wanted, per_cell, ["entity_id", "size", "cell"]), *PERIOD_KEYS)
 
 
 def match_within_validity(log: DataFrame, truth: DataFrame) -> DataFrame:

@@ -105,8 +105,8 @@ class BatchMonitor:
 
     def _explained_skew(self, deployment: Deployment) -> DataFrame:
         own_rows = self.batch.where(self.query.falls_in(self.batch, self.windows[deployment.name]))
-        training, serving = (sampled_shapley(rows, deployment.model, rows.columns) for rows in (self.training, own_rows))
-        return explained_attribution_skew(training, serving, deployment.settings, deployment.model.features)
+        sides = (sampled_shapley(rows, deployment.model, rows.columns) for rows in (self.training, own_rows))
+        return explained_attribution_skew(*sides, deployment.settings, deployment.model.features)
 
     def _counts_by_model(self, rows: DataFrame, windows: Mapping[str, DateWindow]) -> DataFrame:
         """Count per day first, so that only counts, not rows, are repeated for overlapping windows."""

@@ -100,7 +100,8 @@ def catch_up_predictions(
 def _score(snapshot: DataFrame, query: WindowedQuery, deployment: Deployment, window: DateWindow) -> DataFrame:
     model = deployment.model
     own_rows = snapshot.where(query.falls_in(snapshot, window))
-    predictions = predict_entities(own_rows, model, query.entity_column, query.order_column)
+    # With the features kept, models that have the same window also share one shuffle.
+    predictions = predict_entities(own_rows, model, query.entity_column, query.order_column, keep_features=True)
     explanation = F.lit(None).cast("string")
     if deployment.settings.enable_explanation:
         predictions, explanation = sampled_shapley(predictions, model, ["input_id"]), explanation_json(model.features)

@@ -36,8 +36,8 @@ def shapley_sampled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     shop = Shop(spark, sf_dir)
     deployment, visits = shop.for_main_model(_distinct_visits(shop, ENTITY))
-    explained = _write_explanations(Run.scratch(spark, "explain"), sampled_shapley(visits, deployment.model, ["visit_id"]))
-    return explained.drop("entity_id", "explanation")
+    explained = sampled_shapley(visits, deployment.model, ["visit_id"])
+    return _write_explanations(Run.scratch(spark, "explain"), explained).drop("entity_id", "explanation")
 
 
 def custom_model_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def custom_model_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     served = _write_explanations(run, sampled_shapley(_distinct_visits(shop, ENTITY), model, ["visit_id"]))
     trained = sampled_shapley(training, model, ["example_id"])
-    skew = run.table("attribution_skew", lambda: explained_attribution_skew(trained, served, CUSTOM_MODEL, model.features))
+    checks = explained_attribution_skew(trained, served, CUSTOM_MODEL, model.features)
+    skew = run.table("attribution_skew", lambda: checks)
     verdict = F.struct("feature", F.struct("training_share", "serving_share", "distance", "anomaly"))
     report = skew.agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(verdict)))))
     return served.withColumn("attribution_skew", report.scalar())

@@ -37,7 +37,8 @@ def task_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
         },
     )
     text = run.folder.read_bytes("config.json")
-    training, scoring, evaluation = (parse_config(text, task) for task in ("training", "batch_prediction", "oos_evaluation"))
+    task_types = ("training", "batch_prediction", "oos_evaluation")
+    training, scoring, evaluation = (parse_config(text, task_type) for task_type in task_types)
     deployed = [deployment.name for deployment in shop.deployments]
     checks = [
         *check_training(training.models, spark.sql(training.training.sql)),
@@ -50,7 +51,7 @@ def task_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
 def windowed_input_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visits of the scoring date and the seven days before, frozen as the input of one run."""
     window = DateWindow.ending(SCORING_DATE, 7)
-    return Shop(spark, sf_dir).scoring_query().snapshot(Run.scratch(spark, "snapshot"), [window])
+    return Shop(spark, sf_dir).scoring_query(all_columns=True).snapshot(Run.scratch(spark, "snapshot"), [window])
 
 
 def testset_load(spark: SparkSession, sf_dir: str) -> DataFrame:

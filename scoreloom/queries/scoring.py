@@ -50,7 +50,8 @@ def custom_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = Run.scratch(spark, "scoring").path("model")
     save_model(spark, EngagementRules(), folder)
     score = load_model(spark, folder, FEATURES).score()
-    scored = Shop(spark, sf_dir).table("visits").select("visit_id", F.col(ENTITY).alias("entity_id"), score.alias("score"))
+    visits = Shop(spark, sf_dir).table("visits")
+    scored = visits.select("visit_id", F.col(ENTITY).alias("entity_id"), score.alias("score"))
     return scored.withColumn("y_pred", predicted_label(F.col("score")))
 
 
@@ -113,11 +114,11 @@ def score_then_evaluate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     shop, run = Shop(spark, sf_dir), Run.scratch(spark, "cycle")
     stores = shop.stores(run)
     deployments = _daily(shop.deployments, prediction_window_sec=86_400, schedule_frequency_day=1)
-    models = [deployment.settings for deployment in deployments]
-    run_batch_prediction(run.child("batch"), stores.predictions, deployments, FEATURES, shop.scoring_query(), SCORING_DATE)
+    log, models = stores.predictions, [deployment.settings for deployment in deployments]
+    run_batch_prediction(run.child("batch"), log, deployments, FEATURES, shop.scoring_query(), SCORING_DATE)
     measured = run_oos_evaluation(run.child("evaluation"), stores, models, shop.truth_query(), EVALUATION_DATE).rows
-    logged = stores.predictions.read().groupBy("model_name").agg(F.count("*").alias("n_logged"))
-    return measured.join(logged, "model_name").select("model_name", "model_version_id", "n_logged", "n_pairs", *METRIC_NAMES)
+    summary = measured.join(log.read().groupBy("model_name").agg(F.count("*").alias("n_logged")), "model_name")
+    return summary.select("model_name", "model_version_id", "n_logged", "n_pairs", *METRIC_NAMES)
 
 
 def _daily(deployments: Sequence[Deployment], **settings: int) -> list[Deployment]:

@@ -27,7 +27,9 @@ def batch_run(models: str, base_date: str, length_days: str = "1") -> str:
     )"""
 
 
-BATCH_PREDICT_TABLE = f"SELECT r.*, model_id, model_version_id, {score('r', 'm')} AS score FROM visits r, {MAIN_MODEL} m"
+BATCH_PREDICT_TABLE = f"""
+SELECT r.*, model_id, model_version_id, {score("r", "m")} AS score FROM visits r, {MAIN_MODEL} m
+"""
 
 CHUNKED_SCORING = f"SELECT visit_id, member_id AS entity_id, {label('r', 'm')} AS y_pred FROM visits r, {MAIN_MODEL} m"
 

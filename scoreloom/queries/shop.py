@@ -88,12 +88,8 @@ class Shop:
 
     @cached_property
     def versions(self) -> list[ModelVersion]:
-        return [
-            ModelVersion(
-                row.model_name, row.model_id, row.model_version_id, row.resource_name, row.created_at, partial(_model, row)
-            )
-            for row in collect_bounded(self.table("model_versions"), "model versions", MAX_VERSIONS)
-        ]
+        rows = collect_bounded(self.table("model_versions"), "model versions", MAX_VERSIONS)
+        return [ModelVersion.from_row(row, _model) for row in rows]
 
     @cached_property
     def deployments(self) -> list[Deployment]:
@@ -115,8 +111,10 @@ class Shop:
         blank = ModelVersion(MAIN_MODEL, "", "", "", datetime.min, partial(LinearModel.constant, 0.0, FEATURES))
         return Deployment(ModelSettings(MAIN_MODEL), blank), rows.where(F.lit(False))
 
-    def scoring_query(self) -> WindowedQuery:
-        sql = f"SELECT * FROM {self.view('visits')} WHERE visit_date BETWEEN '{{min_date}}' AND '{{max_date}}'"
+    def scoring_query(self, all_columns: bool = False) -> WindowedQuery:
+        """The visits of a window: what a model needs of them, or everything."""
+        columns = "*" if all_columns else ", ".join(["visit_id", ENTITY, "visit_date", *FEATURES])
+        sql = f"SELECT {columns} FROM {self.view('visits')} WHERE visit_date BETWEEN '{{min_date}}' AND '{{max_date}}'"
         return WindowedQuery(sql, ENTITY, "visit_id", "visit_date", "%Y%m%d")
 
     def truth_query(self) -> WindowedQuery:

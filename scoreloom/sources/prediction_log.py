@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.labels import nan_to_null
-from scoreloom.operators.dedup import first_per_key
-from scoreloom.operators.frames import lookup
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.matching import EXECUTION, EXPIRY, expiry
 from scoreloom.schemas import PREDICTION_LOG, conform
 from scoreloom.sources.tables import AtomicTable, Change
@@ -81,12 +80,13 @@ class PredictionLog:
 
     def upsert(self, rows: DataFrame, run_id: str, model_days: Collection[ModelDay], change: Change) -> None:
         """Merge rows into those that the run has logged, keeping per entity and execution the lowest input_id."""
-        new = _stored_form(rows.withColumn("run_id", F.lit(run_id)))
-        own = F.col("run_id").eqNullSafe(run_id)
+        keys, own = ["entity_id", EXECUTION, "model_name"], F.col("run_id").eqNullSafe(run_id)
+        new = _stored_form(rows.withColumn("run_id", F.lit(run_id))).select(*keys, F.struct("*").alias("new"))
+        first = F.when(F.col("new.input_id") < F.col("old.input_id"), F.col("new")).otherwise(F.coalesce("old", "new"))
 
         def merged(stored: DataFrame) -> DataFrame:
-            first = first_per_key(stored.where(own).unionByName(new), ["entity_id", EXECUTION, "model_name"], "input_id")
-            return stored.where(~own).unionByName(first)
+            rivals = stored.where(own).select(*keys, F.struct("*").alias("old")).join(new, keys, "full")
+            return stored.where(~own).unionByName(rivals.select(F.inline(F.array(first))))
 
         self.table.rewrite(merged, change, model_days)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class ModelRegistry:
         def with_new_version(stored: DataFrame) -> DataFrame:
             known = self._as_versions(stored)
             own = [version for version in known if version.model_name == model_name]
-            parent = max(own, key=lambda version: version.created_at, default=None)
+            parent = max(own, key=attrgetter("created_at"), default=None)
             model_id = parent.model_id if parent else next_id(version.model_id for version in known)
             path = parent.resource_name.rsplit("@", 1)[0] if parent else f"models/{model_id}"
             number = next_id(version.model_version_id for version in own)
@@ -68,7 +69,7 @@ class ModelRegistry:
         # A rewrite, unlike an append, fails if someone else has taken the same number in the meantime.
         self.version_table.rewrite(with_new_version, change)
         own_entry = (F.col("model_name") == model_name) & (F.col("model_folder") == model_folder)
-        return max(self._as_versions(self.version_table.read().where(own_entry)), key=lambda version: version.created_at)
+        return max(self._as_versions(self.version_table.read().where(own_entry)), key=attrgetter("created_at"))
 
     def configure(self, models: Sequence[ModelSettings], change: Change) -> list[ModelSettings]:
         """Store these settings and return them. A model that names no default version keeps its stored one."""
@@ -82,7 +83,8 @@ class ModelRegistry:
         if changed:
             rows = [[row[name] for name in column_names(MODEL_CONFIGS)] for row in changed.values()]
             new = local_frame(self.spark, rows, MODEL_CONFIGS)
-            self.config_table.rewrite(lambda old: old.where(~F.col("model_name").isin(*changed)).unionByName(new), change)
+            unchanged = ~F.col("model_name").isin(*changed)
+            self.config_table.rewrite(lambda old: old.where(unchanged).unionByName(new), change)
         return models
 
     def set_defaults(self, version_ids: Mapping[str, str], change: Change) -> None:
@@ -93,21 +95,13 @@ class ModelRegistry:
             self.config_table.rewrite(lambda configs: configs.withColumn("default_version_id", default), change)
 
     def _as_versions(self, stored: DataFrame) -> list[ModelVersion]:
-        return [
-            ModelVersion(
-                row.model_name,
-                row.model_id,
-                row.model_version_id,
-                row.resource_name,
-                row.created_at,
-                partial(self._model_of, row),
-                row.model_folder,
-            )
-            for row in collect_bounded(stored, "model versions", MAX_VERSIONS)
-        ]
+        rows = collect_bounded(stored, "model versions", MAX_VERSIONS)
+        return [ModelVersion.from_row(row, self._model_of) for row in rows]
 
     def _model_of(self, row: Row) -> Model:
-        return LinearModel.from_json(row.weights) if row.weights else load_model(self.spark, row.model_folder, row.features)
+        if row.weights:
+            return LinearModel.from_json(row.weights)
+        return load_model(self.spark, row.model_folder, row.features)
 
     def _as_rows(self, versions: Iterable[ModelVersion]) -> DataFrame:
         rows = [

@@ -20,7 +20,9 @@ from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import Run
 
 WINDOW = ("model_name", "window_start")
-_RESULT = "model_name string, window_start timestamp_ntz, feature string, distance double, threshold double, anomaly boolean"
+_RESULT = """
+    model_name string, window_start timestamp_ntz, feature string, distance double, threshold double, anomaly boolean
+"""
 
 
 class Check(Protocol):

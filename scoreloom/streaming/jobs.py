@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.operators.frames import distinct_values
+from scoreloom.operators.frames import cached, distinct_values
 from scoreloom.sources.files import Folder
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import AtomicTable, Change
@@ -79,15 +79,14 @@ class RequestJob(StreamJob):
         """Take in requests that no earlier batch held; all of them belong to these days."""
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        if self.seen.has(change) or not (days := distinct_values(batch, DAY)):
+        if self.seen.has(change):
             return
-        requests = unseen_requests(batch, self.seen.read(days)).persist()
-        try:
-            self.absorb(requests, days, change)
-            # Last, so that a batch which failed halfway finds the same requests new when it is replayed.
-            self.seen.append(requests, change)
-        finally:
-            requests.unpersist()
+        # A micro-batch is scanned whole by every action, so it is read once and kept.
+        with cached(batch.dropDuplicates(["request_id"])) as requests:
+            if days := distinct_values(requests, DAY):
+                self.absorb(requests.join(self.seen.read(days), "request_id", "left_anti"), days, change)
+                # Last, so that a batch which failed halfway finds the same requests new when it is replayed.
+                self.seen.append(requests, change)
 
 
 def unseen_requests(batch: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.metrics import METRIC_NAMES
 from scoreloom.functions.times import plus_seconds
 from scoreloom.operators.evaluation import measure_pairs
-from scoreloom.operators.frames import distinct_values, lookup
+from scoreloom.operators.frames import distinct_values
+from scoreloom.operators.joins import lookup
 from scoreloom.operators.requests import served_instances
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
@@ -27,7 +28,8 @@ class OnlineMetrics(StreamJob):
         super().__init__(run)
         self.entity_column = entity_column
         self.served = self.daily_table(
-            "served", "request_id bigint, model_name string, entity_id string, logging_time timestamp_ntz, y_pred double"
+            "served",
+            "request_id bigint, model_name string, entity_id string, logging_time timestamp_ntz, y_pred double",
         )
         self.positives = self.daily_table("positives", "entity_id string, earliest timestamp_ntz, latest timestamp_ntz")
         metrics = ", ".join(f"{name} double" for name in METRIC_NAMES)

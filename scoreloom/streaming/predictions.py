@@ -29,7 +29,13 @@ class ScoringStream(StreamJob):
     """
 
     def __init__(
-        self, run: Run, log: PredictionLog, deployment: Deployment, entity_column: str, order_column: str, time_column: str
+        self,
+        run: Run,
+        log: PredictionLog,
+        deployment: Deployment,
+        entity_column: str,
+        order_column: str,
+        time_column: str,
     ):
         super().__init__(run)
         self.log, self.deployment = log, deployment
@@ -67,7 +73,8 @@ class LabelStream(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("entity_id", "outcome_id", "outcome_time", nan_to_null(F.col("y_actual")).alias("y_actual")).dropna()
+        label = nan_to_null(F.col("y_actual")).alias("y_actual")
+        return stream.select("entity_id", "outcome_id", "outcome_time", label).dropna()
 
     def process(self, batch: DataFrame, change: Change) -> None:
         first, last = batch.agg(F.min("outcome_time"), F.max("outcome_time")).first()

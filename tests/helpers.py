@@ -1,13 +1,19 @@
-"""Comparing results, and reading the shop's tables without Spark."""
+"""Building small inputs, comparing results, and reading the shop's tables without Spark."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.models import Deployment, Model, ModelVersion
+from scoreloom.operators.frames import local_frame
 from scoreloom.queries.shop import SCHEMAS
+from scoreloom.schemas import PREDICTION_LOG
+from scoreloom.settings import ModelSettings
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -29,6 +35,47 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def log_frame(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Prediction log rows, each given by how it differs from an ordinary one."""
+    ordinary = {
+        "entity_id": "a",
+        "y_pred": 1.0,
+        "at": datetime(2020, 1, 1),
+        "seconds": 86_400,
+        "prediction_type": "batch",
+        "model_version_id": "1",
+        "model_name": "m",
+        "model_id": "id",
+        "y_actual": None,
+        "explanation": None,
+        "feature_skew": None,
+    }
+    return local_frame(spark, [list((ordinary | row).values()) for row in rows], PREDICTION_LOG)
+
+
+def deployment_of(model: Model, name: str = "m", **settings: object) -> Deployment:
+    version = ModelVersion(name, "id", "1", f"models/{name}@1", datetime(2020, 1, 1), lambda: model)
+    return Deployment(ModelSettings(name, "1", **settings), version)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as it stands once adaptive execution has run it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """All rows, or some of their columns, in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -74,6 +74,21 @@ EXPLANATIONS = [
     "😀",
     "\uffee",
 ]
+ENDPOINTS = ["projects/1/e/7", "h://x/projects/1/e/7//", "projects/", "Projects/1", "projects/projects/2 ", None]
+FILE_NAMES = ["test_a.jsonl"] * 4 + ["test_", "test_ é+%41.gz", "test_/../x", "Test_b", "testXc", "_test_d", ""]
+
+ALL = ["accuracy", "precision", "recall", "f1"]
+TIGHT = '{"os": 0.1, "is_mobile": 0, "country": 0.25, "pageviews": 0.01}'
+VAGUE = '{"os": "0.1", "OS": 0.1, "country": null, "is_mobile": true, "pageviews": 1e-2}'
+CONFIGS = [
+    ("buyer_core", "10", 2, 7, 3_600, "batch", ALL, "accuracy", 0.5, True, True, 0.5, 7, 0.0, TIGHT, TIGHT, TIGHT),
+    ("buyer_promo", "9", 0, 14, 60, "x", ["f1", None, "f1"], "a.b", 0.5, False, True, 1, -1, 0.2, VAGUE, VAGUE, VAGUE),
+    (ODD_MODEL, "1", 30, 30, 0, "", [], "recall", 0.0, True, False, 0.0, 168, 0.0, "[1]", TIGHT, TIGHT),
+    ("", "x", 7, 8, -5, "batch", ["Recall"], "f1", -1.0, True, True, 2.0, 0, -1.0, TIGHT, "{", None),
+    ("007", "404", 1, 0, 60, "batch", ALL, "precision", 2.0, False, False, -1.0, None, 0.3, None, TIGHT, "{} {}"),
+    ("backwards", "1", -1, -1, 60, "batch", ALL, "f1", 0.1, True, True, None, 1, 0.1, None, TIGHT, TIGHT),
+    ("no versions", None, 1, 1, 60, "batch", ALL, "f1", 0.1, True, True, None, 1, 0.1, None, None, None),
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -121,14 +136,15 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         size, logged = pick([0, 1, 1, 2, 5]), instant()
         instances = [maybe((pick(MEMBERS), *features()[:3], pick([None, 1, 2, 9, 90]))) for _ in range(size)]
         scores = [pick([0.0, 0.1, 0.3, 1.0, 1.5, -0.1, NAN, None, rng.random()]) for _ in range(pick([size] * 6 + [1]))]
-        endpoint = pick(["projects/1/e/7", "h://x/projects/1/e/7//", "projects/", "Projects/1", "projects/projects/2 ", None])
+        endpoint = pick(ENDPOINTS)
         received = datetime(*logged.timetuple()[:3]) + timedelta(hours=25, microseconds=pick([-1, -1, 0, 10**11]))
         return number, logged, received, endpoint, pick(MODELS), pick(["1", None]), maybe(instances), maybe(scores)
 
     def prediction() -> tuple:
         name, seconds = pick(MODELS), pick([86_400] * 5 + [0, 1, -86_400, 21_600, 86_401, 259_200, 10**9])
         identity = pick(["1", "2", "10", "99"]), name, f"id-{name}"
-        return pick(MEMBERS), label(), instant(), seconds, "batch", *identity, label(), pick(EXPLANATIONS), maybe('"old"')
+        set_later = label(), pick(EXPLANATIONS), maybe('"old"')
+        return pick(MEMBERS), label(), instant(), seconds, "batch", *identity, *set_later
 
     def version(name: str, number: str) -> tuple:
         def weights(categories: list) -> list:
@@ -138,28 +154,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return *identity, rng.uniform(-4, -2), weights(SYSTEMS), weights(COUNTRIES), -0.5, rng.uniform(0.1, 0.3)
 
     def line() -> str:
-        return pick(ODD_LINES) if rng.random() < 0.3 else json.dumps({"X": features(), "y": pick([0, 0, 1, 0.7, 1.7, 2])})
+        return json.dumps({"X": features(), "y": pick([0, 0, 1, 0.7, 1.7, 2])})
 
     def recorded() -> tuple:
         name = pick(MODELS)
         return f"id-{name}", pick(["1", "9", "10", "77"]), name, datetime(2016, 7, pick([1, 2])), pick(METRIC_TEXTS)
 
-    every, strict = ["accuracy", "precision", "recall", "f1"], '{"os": 0.1, "is_mobile": 0, "country": 0.25, "pageviews": 0.01}'
-    vague = '{"os": "0.1", "OS": 0.1, "country": null, "is_mobile": true, "pageviews": 1e-2}'
-    configs = [
-        ("buyer_core", "10", 2, 7, 3_600, "batch", every, "accuracy", 0.5, True, True, 0.5, 7, 0.0, strict, strict, strict),
-        ("buyer_promo", "9", 0, 14, 86_400, "x", ["f1", None, "f1"], "a.b", 0.5, False, True, 1.0, -1, 0.2, vague, vague, vague),
-        (ODD_MODEL, "1", 30, 30, 0, "", [], "recall", 0.0, True, False, 0.0, 168, 0.0, "[1]", strict, strict),
-        ("", "x", 7, 8, -5, "batch", ["Recall"], "f1", -1.0, True, True, 2.0, 0, -1.0, strict, "{", None),
-        ("007", "404", 1, 0, 60, "batch", every, "precision", 2.0, False, False, -1.0, None, 0.3, None, strict, "{} {}"),
-        ("backwards", "1", -1, -1, 60, "batch", every, "f1", 0.1, True, True, None, 1, 0.1, None, strict, strict),
-        ("no versions", None, 1, 1, 60, "batch", every, "f1", 0.1, True, True, None, 1, 0.1, None, None, None),
-    ]
-    files = ["test_a.jsonl"] * 4 + ["test_", "test_ é+%41.gz", "test_/../x", "Test_b", "testXc", "_test_d", ""]
+    lines = ODD_LINES * 4 + [line() for _ in range(150)]
+    registered = [*dict.fromkeys(MODELS), "backwards"]
     return {
         "visits": repeated([visit(number) for number in range(-5, 400)]),
         "training_rows": repeated([(number, pick(MEMBERS), *monitored(), label()) for number in range(200)]),
-        "test_lines": [(pick(files), number, text) for number, text in enumerate(ODD_LINES * 3 + [line() for _ in range(200)], 1)],
+        "test_lines": [(pick(FILE_NAMES), number, text) for number, text in enumerate(lines, start=1)],
         "prediction_log": repeated([prediction() for _ in range(500)]),
         "outcomes": repeated(
             [(number, pick(MEMBERS), maybe(day()), maybe(instant()), instant(), label()) for number in range(-3, 150)]
@@ -172,10 +178,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (f"../{pick(['a', 'é', '_b'])}/{number}", pick(MODELS), date(2016, 8, pick([7, 8])), text)
             for number, text in enumerate(REPORTS * 4)
         ],
-        "model_versions": [
-            version(name, number) for name in [*dict.fromkeys(MODELS), "backwards"] for number in ("1", "9", "10", "x", "٤٤")
-        ],
-        "model_configs": configs,
+        "model_versions": [version(name, number) for name in registered for number in ("1", "9", "10", "x", "٤٤")],
+        "model_configs": CONFIGS,
         "train_metrics": repeated([recorded() for _ in range(40)]),
         "oos_metric_history": repeated([(*recorded()[:4], *rng.choices(METRIC_TEXTS[:5], k=2)) for _ in range(120)]),
     }
