@@ -24,15 +24,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("task_type", help=f"one of {', '.join(TASK_REQUIREMENTS)}")
     parser.add_argument("--base-date", help="last day of the date window, as YYYY-MM-DD; today in UTC by default")
     parser.add_argument("--run-id", help="a name for the run; giving that of an earlier run resumes it")
+    parser.add_argument("--replace", action="store_true", help="batch_prediction: replace the day's predictions")
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
 
     try:
         config = parse_config(options.config.read_bytes(), options.task_type)
-        base_date = resolve_date(options.base_date)
-        run_id = options.run_id or default_run_id(options.task_type, base_date)
+        run_id = default_run_id(options.task_type, resolve_date(options.base_date))
+        run_id = options.run_id or run_id
         print(f"starting run {run_id}", file=sys.stderr)
-        result = run_task(build_session(), config, options.task_type, base_date, run_id)
+        result = run_task(build_session(), config, options.task_type, options.base_date, run_id, options.replace)
     except (ScoreloomError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2

@@ -21,6 +21,10 @@ class EmptySelectionError(ScoreloomError):
     """A selection that a job depends on has no rows."""
 
 
+class NotReadyError(ScoreloomError):
+    """None of the configured models passed the checks that come before a job."""
+
+
 class ConflictingLabelsError(ScoreloomError):
     """A backfill source holds different labels for one logged prediction."""
 

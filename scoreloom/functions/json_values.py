@@ -10,6 +10,10 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.errors import TooLargeError
+
+MAX_LITERAL_BYTES = 64 * 2**20
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "seal"
 
@@ -48,8 +52,11 @@ def json_quoted(text: Column) -> Column:
 
 
 def nested_literal(value: Any, sql_type: str) -> Column:
-    """A list or mapping as one constant, which keeps plans small however many items it has."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), sql_type, {"mode": "FAILFAST"})
+    """A list or mapping as one constant. It goes to every executor with the plan, so its size is checked."""
+    text = json.dumps(value, default=str)
+    if len(text) > MAX_LITERAL_BYTES:
+        raise TooLargeError(f"a constant of {len(text)} bytes is too large for a plan")
+    return F.from_json(F.lit(text), sql_type, {"mode": "FAILFAST"})
 
 
 def _parse_whole(text: Column, sql_type: str) -> Column:

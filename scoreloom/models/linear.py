@@ -1,6 +1,7 @@
 """A logistic model given by its weights."""
 
 import json
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -16,6 +17,7 @@ from scoreloom.functions.labels import is_finite, sigmoid
 from scoreloom.models.python_model import PythonModel
 
 _IN_PROCESS_CHUNK_ROWS = 50_000
+_CATEGORIES_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,17 @@ class LinearModel:
     @property
     def sql_type(self) -> str:
         fields = (
-            f"`{name}`: {'map<string, double>' if isinstance(weight, Mapping) else 'double'}"
+            f"`{name}`: {'array<map<string, double>>' if isinstance(weight, Mapping) else 'double'}"
             for name, weight in self.weights.items()
         )
         return f"struct<intercept: double, weights: struct<{', '.join(fields)}>>"
 
+    @property
+    def sql_value(self) -> dict:
+        """The model as a value of `sql_type`."""
+        weights = {name: _hashed(w) if isinstance(w, Mapping) else w for name, w in self.weights.items()}
+        return {"intercept": self.intercept, "weights": weights}
+
     def weight_rows(self) -> Iterator[tuple[str, str, float]]:
         """Feature, category and weight of all but the intercept; a single weight has the empty category."""
         for name, weight in self.weights.items():
@@ -67,7 +75,8 @@ class LinearModel:
 
         def term(name: str) -> Column:
             if isinstance(self.weights[name], Mapping):
-                return F.try_element_at(weights[name], F.col(name))
+                bucket = F.crc32(F.col(name).cast("binary")) % F.array_size(weights[name])
+                return F.get(weights[name], bucket.cast("int"))[F.col(name)]
             value = F.col(name).cast("double")
             return F.when(is_finite(value), weights[name] * value)
 
@@ -97,4 +106,12 @@ class LinearModel:
         return PythonModel.of(self.predict, self.features, _IN_PROCESS_CHUNK_ROWS)
 
     def _parameters(self, given: Column | None) -> Column:
-        return nested_literal(asdict(self), self.sql_type) if given is None else given
+        return nested_literal(self.sql_value, self.sql_type) if given is None else given
+
+
+def _hashed(weights: Mapping[str, float]) -> list[dict[str, float]]:
+    """Spark searches a map entry by entry, so the weights go into many small maps, chosen by checksum."""
+    buckets = [{} for _ in range(len(weights) // _CATEGORIES_PER_BUCKET + 1)]
+    for category, weight in weights.items():
+        buckets[zlib.crc32(category.encode()) % len(buckets)][category] = weight
+    return buckets

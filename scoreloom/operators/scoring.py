@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +97,7 @@ def _score_with_weights(frame: DataFrame, versions: Sequence[ModelVersion]) -> D
     layout = versions[0].model
     identity_type = ", ".join(f"{name}: string" for name in VERSION_COLUMNS)
     weights = nested_literal(
-        [version.identity | {"_parameters": asdict(version.model)} for version in versions],
+        [version.identity | {"_parameters": version.model.sql_value} for version in versions],
         f"array<struct<{identity_type}, _parameters: {layout.sql_type}>>",
     )
     expanded = frame.select("*", F.inline(weights))

@@ -16,6 +16,7 @@ from scoreloom.operators.distributions import sum_counts, value_counts
 from scoreloom.operators.frames import collect_bounded, stack, union_all
 from scoreloom.operators.shapley import sampled_shapley
 from scoreloom.operators.skew import skew_from_baseline
+from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.sql_inputs import WindowedQuery
@@ -57,13 +58,21 @@ class BatchMonitor:
     def batch_counts(self) -> DataFrame:
         return self.run.table("batch_statistics", lambda: self._counts_by_model(self.batch, self.windows))
 
+    @cached_property
+    def previous_counts(self) -> DataFrame:
+        watched = (model.model_name for model in self.models if model.drift_thresholds)
+        windows = {name: self.windows[name].previous() for name in watched}
+        rows = self.query.select(self.run.spark, windows.values(), self.features)
+        return self.run.table("previous_batch_statistics", lambda: self._counts_by_model(rows, windows))
+
     def skew(self, every_feature: bool = False) -> DataFrame:
         """Distance from the training data; `every_feature` adds rows for those without a threshold."""
         unmonitored = dict.fromkeys(self.features) if every_feature else {}
         limits = {model.model_name: unmonitored | model.batch_skew_thresholds(self.features) for model in self.models}
 
         def checks() -> DataFrame:
-            distances = skew_from_baseline(self.training_counts, self.batch_counts, self.features, ["model_name"])
+            sides = in_parallel(self.run.spark, lambda: self.training_counts, lambda: self.batch_counts)
+            distances = skew_from_baseline(*sides, self.features, ["model_name"])
             return check_distances(threshold_table(self.run.spark, limits, self.features), distances)
 
         return self._record("skew", checks)
@@ -71,12 +80,10 @@ class BatchMonitor:
     def drift(self) -> DataFrame:
         """Distance from the equally long batch that ends the day before this one starts."""
         limits = {model.model_name: model.drift_thresholds for model in self.models}
-        earlier = {name: window.previous() for name, window in self.windows.items() if limits[name]}
 
         def checks() -> DataFrame:
-            rows = self.query.select(self.run.spark, earlier.values(), self.features)
-            previous = self.run.table("previous_batch_statistics", lambda: self._counts_by_model(rows, earlier))
-            distances = feature_distances(pair_sides(previous, self.batch_counts), self.features, ["model_name"])
+            sides = in_parallel(self.run.spark, lambda: self.previous_counts, lambda: self.batch_counts)
+            distances = feature_distances(pair_sides(*sides), self.features, ["model_name"])
             return check_distances(threshold_table(self.run.spark, limits, self.features), distances, DRIFT_TOLERANCE)
 
         return self._record("drift", checks)
@@ -111,9 +118,8 @@ class BatchMonitor:
     def _counts_by_model(self, rows: DataFrame, windows: Mapping[str, DateWindow]) -> DataFrame:
         """Count per day first, so that only counts, not rows, are repeated for overlapping windows."""
         daily = value_counts(rows, self.features, self.query.date_columns)
-        models = F.array(*(F.when(self.query.falls_in(rows, window), name) for name, window in windows.items()))
-        per_model = daily.withColumn("model_name", F.explode(models.cast("array<string>")))
-        return sum_counts(per_model.dropna(subset="model_name"), ["model_name"])
+        models = self.query.labels_of_windows(rows, [(F.lit(name), window) for name, window in windows.items()])
+        return sum_counts(daily.withColumn("model_name", F.explode(models.cast("array<string>"))), ["model_name"])
 
     def _record(self, check: str, build: Callable[[], DataFrame]) -> DataFrame:
         results = self.run.table(f"{check}_results", build)

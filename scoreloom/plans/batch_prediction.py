@@ -13,11 +13,13 @@ from scoreloom.features import Features
 from scoreloom.functions.times import moment
 from scoreloom.models import Deployment
 from scoreloom.operators.frames import collect_bounded, union_all
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.operators.matching import EXECUTION
 from scoreloom.operators.scoring import predict_entities, stamp
 from scoreloom.operators.shapley import explanation_json, sampled_shapley
 from scoreloom.plans.batch_monitoring import BatchMonitor, scoring_windows
 from scoreloom.plans.log_updates import merge_insights
+from scoreloom.plans.parallel import in_parallel
 from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.sql_inputs import WindowedQuery
@@ -56,18 +58,19 @@ def run_batch_prediction(
         per_model = (_score(snapshot, query, deployment, windows[deployment.name]) for deployment in deployments)
         return union_all(per_model).withColumn("run_id", F.lit(run.id))
 
-    scored = run.table("scored", score_all)
-    counts = run.once("counts", lambda: _row_counts(snapshot, scored, query, windows))
+    def predict() -> tuple[DataFrame, dict]:
+        scored = run.table("scored", score_all)
+        if replace:
+            log.replace(scored.drop("explanation"), model_days, run.change("predictions"))
+        else:
+            log.append(scored.drop("explanation"), run.change("predictions"))
+        return scored, run.once("counts", lambda: _row_counts(snapshot, scored, query, windows))
 
-    if replace:
-        log.replace(scored.drop("explanation"), model_days, run.change("predictions"))
-    else:
-        log.append(scored.drop("explanation"), run.change("predictions"))
-
-    skew = {}
-    if monitored:
+    def measure_skew() -> dict[str, str]:
         monitor = BatchMonitor(run, monitored, features, query, training, base_date, snapshot)
-        skew = _skew_json(monitor.skew(every_feature=True))
+        return _skew_json(monitor.skew(every_feature=True)) if monitored else {}
+
+    (scored, counts), skew = in_parallel(run.spark, predict, measure_skew)
     merge_insights(run, log, models, base_date, scored.select("run_id", "model_name", "entity_id", "explanation"), skew)
 
     warnings = [
@@ -85,10 +88,14 @@ def catch_up_predictions(
 
     Predictions that the model already has on those days are replaced.
     """
+    if not query.date_column or not base_dates:
+        raise ConfigError("catching up needs a date_column and at least one base date")
     windows = [DateWindow.ending(day, deployment.settings.window_len_day) for day in base_dates]
     rows = query.select(run.spark, windows, deployment.model.features)
-    executions = F.array(*(F.when(query.falls_in(rows, window), moment(window.max_date)) for window in windows))
-    per_run = rows.withColumn(EXECUTION, F.explode(executions.cast("array<timestamp_ntz>"))).dropna(subset=EXECUTION)
+    executions = query.labels_of_windows(rows, [(moment(window.max_date), window) for window in windows])
+    # Which runs a row feeds depends on its date alone, so that is worked out once per date.
+    dates = rows.select(*query.date_columns).distinct().withColumn(EXECUTION, F.explode(executions))
+    per_run = rows.join(broadcast_if_small(dates), query.date_columns)
     predictions = predict_entities(per_run, deployment.model, query.entity_column, query.order_column, [EXECUTION])
 
     model_days = [(day, deployment.name) for day in base_dates]

@@ -15,6 +15,7 @@ from scoreloom.operators.frames import collect_bounded
 from scoreloom.operators.history import with_baseline
 from scoreloom.operators.matching import EVALUATED_COLUMNS, ground_truth, match_truth_by_model, valid_within_own
 from scoreloom.plans.log_updates import backfill_labels
+from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.pairs import write_pairs
 from scoreloom.sources.runs import JobResult, Run
@@ -40,21 +41,26 @@ def run_oos_evaluation(
     windows = evaluation_windows(models, base_date)
     outcomes = truth_query.select(run.spark, windows.values())
     truth = ground_truth(outcomes, truth_query.entity_column, truth_query.order_column, *truth_query.date_columns)
-    logged = stores.predictions.read_since({name: window.min_date for name, window in windows.items()})
-    predictions = valid_within_own(logged, windows).select(*EVALUATED_COLUMNS)
+    predictions = valid_within_own(stores.predictions.read_since(windows), windows).select(*EVALUATED_COLUMNS)
     relevant = {name: truth_query.falls_in(outcomes, window) for name, window in windows.items()}
 
     pairs = run.table("pairs_by_version", lambda: match_truth_by_model(predictions, truth, relevant))
-    write_pairs(run, pairs)
-    counts = run.once("counts", lambda: _input_counts(truth, predictions, pairs))
+    measured, counts, _ = in_parallel(
+        run.spark,
+        lambda: _record_metrics(run, stores, pairs),
+        lambda: run.once("counts", lambda: _input_counts(truth, predictions, pairs)),
+        lambda: write_pairs(run, pairs),
+    )
+    counts["n_backfilled"] = run.once("backfill", lambda: backfill_labels(run, stores.predictions, pairs))
+    return run.finish(JobResult(measured, counts, *_findings(models, measured, counts)))
+
 
+def _record_metrics(run: Run, stores: Stores, pairs: DataFrame) -> DataFrame:
     baselines = stores.train_metrics.read()
     measured = run.table("metrics", lambda: with_baseline(measure_pairs(pairs, VERSION_COLUMNS), baselines))
     recorded = measured.where(F.col("n_baselines") > 0).withColumn("written_at", moment(utc_now()))
     stores.oos_metrics.append(recorded.withColumn("oos_metrics", metrics_json()), run.change("metrics"))
-
-    counts["n_backfilled"] = run.once("backfill", lambda: backfill_labels(run, stores.predictions, pairs))
-    return run.finish(JobResult(measured, counts, *_findings(models, measured, counts)))
+    return measured
 
 
 def _input_counts(truth: DataFrame, predictions: DataFrame, pairs: DataFrame) -> dict:

@@ -55,7 +55,8 @@ def custom_model_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
     trained = sampled_shapley(training, model, ["example_id"])
     checks = explained_attribution_skew(trained, served, CUSTOM_MODEL, model.features)
     skew = run.table("attribution_skew", lambda: checks)
-    verdict = F.struct("feature", F.struct("training_share", "serving_share", "distance", "anomaly"))
+    figures = (F.round(name, 6).alias(name) for name in ("training_share", "serving_share", "distance"))
+    verdict = F.struct("feature", F.struct(*figures, "anomaly"))
     report = skew.agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(verdict)))))
     return served.withColumn("attribution_skew", report.scalar())
 

@@ -16,6 +16,7 @@ from scoreloom.models.versions import default_deployments
 from scoreloom.operators.examples import held_out_examples
 from scoreloom.operators.frames import collect_bounded
 from scoreloom.operators.matching import ground_truth, match_truth, valid_within
+from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.registry import MAX_VERSIONS, read_settings
 from scoreloom.sources.runs import Run
@@ -149,11 +150,14 @@ class Shop:
             "train_metrics": stores.train_metrics,
             "oos_metric_history": stores.oos_metrics,
         }
-        for name in tables:
+
+        def copy(name: str) -> None:
             if name == "model_versions":
                 stores.registry.add(self.versions, change)
             else:
                 targets[name].append(self.table(name), change)
+
+        in_parallel(self.spark, *(partial(copy, name) for name in tables))
         return stores
 
 

@@ -11,6 +11,7 @@ from scoreloom.operators.joins import lookup
 from scoreloom.operators.matching import EXECUTION, EXPIRY, expiry
 from scoreloom.schemas import PREDICTION_LOG, conform
 from scoreloom.sources.tables import AtomicTable, Change
+from scoreloom.windows import DateWindow
 
 # run_id and input_id tell which run made a prediction from which input row; imported rows have neither.
 STORED_SCHEMA = f"{PREDICTION_LOG}, {EXPIRY} timestamp_ntz, execution_dt date, run_id string, input_id bigint"
@@ -40,9 +41,10 @@ class PredictionLog:
     def read(self, model_days: Collection[ModelDay] | None = None) -> DataFrame:
         return self.table.read(model_days)
 
-    def read_since(self, first_days: Mapping[str, date]) -> DataFrame:
-        """Each named model's predictions from its given day on. Other folders are not even listed."""
-        return self.read([(day, name) for day, name in self.model_days() if day >= first_days.get(name, date.max)])
+    def read_since(self, windows: Mapping[str, DateWindow]) -> DataFrame:
+        """Each named model's predictions from the start of its window on. Other folders are not even listed."""
+        stored = self.model_days()
+        return self.read([(day, name) for day, name in stored if name in windows and day >= windows[name].min_date])
 
     def append(self, rows: DataFrame, change: Change) -> None:
         self.table.append(_stored_form(rows), change)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,7 +48,9 @@ class Run:
         if not self.folder.exists(_MARKER):
             if self.folder.count("*") > self.folder.count(f"{_MARKER}*"):
                 raise ConfigError(f"{self.folder.path} exists and is not the folder of a run")
-            self.folder.create_json(_MARKER, {"run_id": run_id})
+            self.folder.create_json(_MARKER, {"writer": f"{run_id}@{uuid4().hex[:12]}"})
+        # Tables know a run by this, so that one whose id was used before, elsewhere, is not taken for a restart.
+        self._writer = self.folder.read_json(_MARKER)["writer"]
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str) -> Self:
@@ -69,7 +72,7 @@ class Run:
 
     def change(self, step: str, sequence: int = 0) -> Change:
         """The name under which this run's step changes a table, the same after every restart."""
-        return Change(f"{self.id}/{step}", sequence)
+        return Change(f"{self._writer}/{step}", sequence)
 
     def once(self, step: str, action: Callable[[], Any]) -> Any:
         """Do a step unless an earlier attempt finished it, and return its result, which must suit JSON."""

@@ -57,6 +57,10 @@ class WindowedQuery:
         kind = rows.schema[self.date_column].dataType
         return F.col(self.date_column).between(*(F.lit(bound).cast(kind) for bound in window.bounds(self.date_format)))
 
+    def labels_of_windows(self, rows: DataFrame, labelled: Iterable[tuple[Column, DateWindow]]) -> Column:
+        """For each row, the list of the labels of those windows that it belongs to."""
+        return F.array_compact(F.array(*(F.when(self.falls_in(rows, window), label) for label, window in labelled)))
+
     @property
     def date_columns(self) -> list[str]:
         return [self.date_column] if self.date_column else []

@@ -29,12 +29,10 @@ class ClosedWindowMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Watermarks need a time with a zone.
         timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("logging_time"))))
-        instances = (
-            timed.select("request_id", "model_name", "event_time", "instances")
-            .withWatermark("event_time", self.lateness)
-            .dropDuplicates(["request_id", "event_time"])
-            .select("model_name", "event_time", F.inline("instances"))
-        )
+        # Unlike dropDuplicates, an aggregation merges a request's copies before they are shuffled.
+        requests = timed.withWatermark("event_time", self.lateness)
+        unique = requests.groupBy("request_id", "model_name", "event_time", "instances").count()
+        instances = unique.select("model_name", "event_time", F.inline("instances"))
         values = feature_values(instances, self.features, "string", keep=["model_name", "event_time"])
         counts = values.groupBy(F.window("event_time", "24 hours"), "model_name", "feature", "feature_value")
         start = from_epoch_micros(F.unix_micros("window.start"))

@@ -1,21 +1,21 @@
 """The one entry point for all jobs: a configuration and a task type in, a job's result out."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+import zlib
+from dataclasses import dataclass, replace
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.config import Config
-from scoreloom.errors import ConfigError
+from scoreloom.errors import ConfigError, NotReadyError
 from scoreloom.models import Deployment, LinearModel
 from scoreloom.models.versions import default_deployments
-from scoreloom.operators.frames import local_frame, stack, union_all
+from scoreloom.operators.frames import stack, union_all
 from scoreloom.plans.batch_monitoring import CHECK_COLUMNS, BatchMonitor
 from scoreloom.plans.batch_prediction import run_batch_prediction
-from scoreloom.plans.oos_evaluation import run_oos_evaluation
-from scoreloom.plans.preflight import READINESS, Readiness, check_batch_prediction, check_evaluation, check_training
+from scoreloom.plans.oos_evaluation import evaluation_windows, run_oos_evaluation
+from scoreloom.plans.preflight import Readiness, check_batch_prediction, check_evaluation, check_training
 from scoreloom.plans.training import run_training
 from scoreloom.schemas import request_log_schema
 from scoreloom.settings import ModelSettings
@@ -33,18 +33,31 @@ def run_task(
     task_type: str,
     base_date: date | str | None = None,
     run_id: str | None = None,
+    replace_day: bool = False,
 ) -> JobResult:
-    """Check the input and start the job of that type, for the models that are ready.
+    """Check the input and start the job of that type for the models that are ready; fail if none is.
 
-    The base date is today if not given. Passing the id of an earlier run resumes it, with the base date
-    and the default versions that it started with.
+    The base date is today if not given. The id of an earlier run resumes that run, with the base date, the
+    models and the default versions that it started with. With `replace_day`, a batch prediction replaces
+    what its models have logged for the base date instead of adding to it.
     """
     if task_type not in _JOBS:
         raise ConfigError(f"unknown task type {task_type!r}; choose from {list(_JOBS)}")
     day = resolve_date(base_date)
-    register_views(spark, config)
+    for name, path in config.views.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
     run = Run(spark, config.runs_folder, run_id or default_run_id(task_type, day))
-    return _JOBS[task_type](_Task(run, config, day))
+    stores = Stores(spark, config.store_folder)
+    models = stores.registry.configure(config.models, run.change(f"configure-{uuid4().hex}"))
+    task = _Task(run, config, stores, models, day, replace_day)
+
+    plan = run.once("plan", lambda: task.plan(task_type))
+    if plan["task_type"] != task_type or (base_date and plan["base_date"] != day.isoformat()):
+        raise ConfigError(f"run {run.id} is the {plan['task_type']} of {plan['base_date']}; choose another run id")
+    if task_type != "endpoint_monitoring":
+        task = task.following(plan)
+    result = _JOBS[task_type](task)
+    return replace(result, errors=[*plan["skipped"], *result.errors])
 
 
 def default_run_id(task_type: str, base_date: date) -> str:
@@ -52,89 +65,91 @@ def default_run_id(task_type: str, base_date: date) -> str:
     return task_type if task_type == "endpoint_monitoring" else f"{task_type}-{base_date}-{uuid4().hex[:8]}"
 
 
-def register_views(spark: SparkSession, config: Config) -> None:
-    for name, path in config.views.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-
-
+@dataclass(frozen=True)
 class _Task:
-    def __init__(self, run: Run, config: Config, base_date: date):
-        self.run, self.config, self.spark = run, config, run.spark
-        self.base_date = resolve_date(run.once("base_date", base_date.isoformat))
-        self.stores = Stores(run.spark, config.store_folder)
-        self.models = self.stores.registry.configure(config.models, run.change(f"configure-{uuid4().hex}"))
+    run: Run
+    config: Config
+    stores: Stores
+    models: list[ModelSettings]
+    base_date: date
+    replace_day: bool
+
+    def plan(self, task_type: str) -> dict:
+        """What the run is to work on, fixed at its first start."""
+        blocked = {check.model_name: check.status for check in self._preflight(task_type) if check.status != "ready"}
+        skipped = [f"{name}: not started, {status}" for name, status in blocked.items()]
+        defaults = {m.model_name: m.default_version_id for m in self.models if m.model_name not in blocked}
+        if not defaults:
+            raise NotReadyError("; ".join(skipped) or "no model is configured")
+        return {"task_type": task_type, "base_date": str(self.base_date), "defaults": defaults, "skipped": skipped}
+
+    def following(self, plan: dict) -> "_Task":
+        defaults = plan["defaults"]
+        planned = (model for model in self.models if model.model_name in defaults)
+        models = [replace(model, default_version_id=defaults[model.model_name]) for model in planned]
+        return replace(self, models=models, base_date=resolve_date(plan["base_date"]))
 
     def training(self) -> JobResult:
-        def job(ready: Sequence[ModelSettings]) -> JobResult:
-            results = [
-                run_training(self._run_of(model), self.stores, model, self.config.training, self.config.features)
-                for model in ready
-            ]
-            counts = {model.model_name: result.counts for model, result in zip(ready, results, strict=True)}
-            errors = [error for result in results for error in result.errors]
-            return JobResult(union_all(result.rows for result in results), counts, errors)
+        def train(model: ModelSettings) -> JobResult:
+            run = self.run.child(f"{zlib.crc32(model.model_name.encode()):08x}")
+            return run_training(run, self.stores, model, self.config.training, self.config.features)
 
-        return self._if_ready(check_training(self.models, self._training_rows()), job)
+        results = {model.model_name: train(model) for model in self.models}
+        counts = {name: result.counts for name, result in results.items()}
+        errors = [error for result in results.values() for error in result.errors]
+        return self.run.finish(JobResult(union_all(result.rows for result in results.values()), counts, errors))
 
     def batch_prediction(self) -> JobResult:
-        deployments = self._pinned_deployments()
-        features, query = self.config.features, self.config.scoring_input
-        training = self._training_rows() if self.config.training else None
-
-        def job(ready: Sequence[ModelSettings]) -> JobResult:
-            names = {model.model_name for model in ready}
-            chosen = [deployment for deployment in deployments if deployment.name in names]
-            return run_batch_prediction(
-                self.run, self.stores.predictions, chosen, features, query, self.base_date, training
-            )
-
-        deployed = [deployment.name for deployment in deployments]
-        return self._if_ready(check_batch_prediction(self.spark, self.models, deployed, query, self.base_date), job)
+        return run_batch_prediction(
+            self.run,
+            self.stores.predictions,
+            self._deployments(),
+            self.config.features,
+            self.config.scoring_input,
+            self.base_date,
+            self._training_rows() if self.config.training else None,
+            self.replace_day,
+        )
 
     def oos_evaluation(self) -> JobResult:
-        def job(ready: Sequence[ModelSettings]) -> JobResult:
-            return run_oos_evaluation(self.run, self.stores, ready, self.config.ground_truth, self.base_date)
-
-        return self._if_ready(check_evaluation(self.models, self.stores.predictions.read(), self.base_date), job)
+        return run_oos_evaluation(self.run, self.stores, self.models, self.config.ground_truth, self.base_date)
 
     def batch_monitoring(self) -> JobResult:
         features, query = self.config.features, self.config.scoring_input
         monitor = BatchMonitor(self.run, self.models, features, query, self._training_rows(), self.base_date)
-        return monitor.check_all(self._pinned_deployments())
+        return monitor.check_all(self._deployments())
 
     def endpoint_monitoring(self) -> JobResult:
         features, source = self.config.features, self.config.request_log
         baseline = training_baseline(self.run, self._training_rows(), features)
-        deployments = default_deployments(self.models, self.stores.registry.versions())
-        linear = [deployment for deployment in deployments if isinstance(deployment.model, LinearModel)]
+        linear = [deployment for deployment in self._deployments() if isinstance(deployment.model, LinearModel)]
         checks = [
             SkewCheck(self.models, features, baseline),
             DriftCheck(self.models, features),
             AttributionCheck(linear, features, baseline),
         ]
         monitor = EndpointMonitor(self.run, features, self.models, checks, sample_rate=None)
-        monitor.catch_up(read_stream(self.spark, source.folder, request_log_schema(source.entity_column, features)))
+        monitor.catch_up(read_stream(self.run.spark, source.folder, request_log_schema(source.entity_column, features)))
         results = {check.name: monitor.results(check).select("window_start", *CHECK_COLUMNS) for check in checks}
         rows = stack(results, "check")
         return JobResult(rows, {"n_anomalies": rows.where("anomaly").count()})
 
-    def _if_ready(self, checks: Sequence[Readiness], job: Callable[[Sequence[ModelSettings]], JobResult]) -> JobResult:
-        status = {check.model_name: check.status for check in checks}
-        skipped = [f"{name}: not started, {reason}" for name, reason in status.items() if reason != "ready"]
-        ready = [model for model in self.models if status[model.model_name] == "ready"]
-        result = job(ready) if ready else JobResult(local_frame(self.spark, checks, READINESS))
-        return replace(result, errors=[*skipped, *result.errors])
+    def _preflight(self, task_type: str) -> list[Readiness]:
+        if task_type == "training":
+            return check_training(self.models, self._training_rows())
+        if task_type == "batch_prediction":
+            deployed, query = [deployment.name for deployment in self._deployments()], self.config.scoring_input
+            return check_batch_prediction(self.run.spark, self.models, deployed, query, self.base_date)
+        if task_type == "oos_evaluation":
+            logged = self.stores.predictions.read_since(evaluation_windows(self.models, self.base_date))
+            return check_evaluation(self.models, logged, self.base_date)
+        return []
 
-    def _pinned_deployments(self) -> list[Deployment]:
-        defaults = self.run.once("defaults", lambda: {m.model_name: m.default_version_id for m in self.models})
-        pinned = [replace(model, default_version_id=defaults.get(model.model_name)) for model in self.models]
-        return default_deployments(pinned, self.stores.registry.versions())
+    def _deployments(self) -> list[Deployment]:
+        return default_deployments(self.models, self.stores.registry.versions())
 
     def _training_rows(self) -> DataFrame:
-        return self.spark.sql(self.config.training.sql)
-
-    def _run_of(self, model: ModelSettings) -> Run:
-        return self.run.child(f"model-{self.models.index(model)}")
+        return self.run.spark.sql(self.config.training.sql)
 
 
 _JOBS = {

@@ -73,13 +73,15 @@ def test_a_model_lives_through_all_tasks(spark, tmp_path, config, capsys, monkey
 
     def command(task_type, base_date="2020-01-01", *options):
         status = cli.main([str(tmp_path / "config.json"), task_type, "--base-date", base_date, *options])
-        return status, json.loads(capsys.readouterr().out)
+        report, messages = capsys.readouterr()
+        return status, json.loads(report) if report else messages.split("error: ")[-1].strip()
 
-    status, report = command("batch_prediction")
-    assert (status, report["errors"]) == (1, ["churn: not started, no_model"])
+    assert command("batch_prediction", "2020-01-01", "--run-id", "nightly") == (2, "churn: not started, no_model")
     assert command("training")[1]["counts"]["churn"]["n_deployed"] == 1
     for _ in range(2):
         assert command("batch_prediction", "2020-01-01", "--run-id", "nightly")[0] == 0
+    assert "choose another run id" in command("batch_prediction", "2020-01-02", "--run-id", "nightly")[1]
+    assert command("batch_prediction", "2020-01-01", "--replace")[0] == 0
     assert command("oos_evaluation", "2020-01-02")[1]["counts"]["n_backfilled"] == 200
     assert command("batch_monitoring")[1]["counts"] == {"n_anomalies": 0}
     assert command("endpoint_monitoring")[1]["counts"] == {"n_anomalies": 2}

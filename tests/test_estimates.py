@@ -155,7 +155,7 @@ def test_custom_model_explanations_add_up_and_report_their_shares(spark, odd_dir
     np.testing.assert_allclose(explained[ATTRIBUTIONS].sum(axis=1), gain, atol=1e-12)
     (report,) = map(json.loads, explained["attribution_skew"].unique())
     sizes = explained[ATTRIBUTIONS].abs().sum()
-    assert [report[name]["serving_share"] for name in FEATURES] == pytest.approx((sizes / sizes.sum()).tolist())
+    assert [report[name]["serving_share"] for name in FEATURES] == (sizes / sizes.sum()).round(6).tolist()
 
 
 def test_top_value_attains_the_categorical_distance(spark, tables):

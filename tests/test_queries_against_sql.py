@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must give exactly that result, on the awkward tables."""
 
+from inspect import getmembers, isfunction, signature
+
 import pytest
 
 from scoreloom.queries import (
@@ -37,8 +39,8 @@ MODULES = {
 CASES = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for queries, statements in MODULES.items()
-    for name, query in vars(queries).items()
-    if callable(query) and not name.startswith("_") and hasattr(statements, name.upper())
+    for name, query in getmembers(queries, isfunction)
+    if "sf_dir" in signature(query).parameters and hasattr(statements, name.upper())
 ]
 
 
