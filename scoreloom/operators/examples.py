@@ -40,9 +40,14 @@ def parse_lines(lines: DataFrame, features: Features) -> DataFrame:
     return typed.select(*lines.columns, *features, "y", well_formed.alias("well_formed"))
 
 
-def held_out_examples(lines: DataFrame, features: Features, prefix: str = TEST_FILE_PREFIX) -> DataFrame:
-    """The well-formed lines of the files whose names start with `prefix`, as columns."""
-    return parse_lines(lines.where(is_test_file(prefix)), features).where("well_formed").drop("line", "well_formed")
+def count_equal_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """One row per line and `by` group, with its count in `n`. Parsing costs far more than counting."""
+    return lines.groupBy(*by, "line").agg(F.count("*").alias("n"))
+
+
+def examples_of(lines: DataFrame, features: Features) -> DataFrame:
+    """The well-formed lines as columns, beside the other columns of their rows."""
+    return parse_lines(lines, features).where("well_formed").drop("line", "well_formed")
 
 
 def file_report(lines: DataFrame, features: Features, prefix: str = TEST_FILE_PREFIX) -> DataFrame:

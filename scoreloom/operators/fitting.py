@@ -30,6 +30,7 @@ MAX_CATEGORIES = 1_000_000
 # The most frequent weights get a full Hessian. For the rarer ones its diagonal steers well enough,
 # and since the gradient is always exact, the fit ends at the same optimum.
 COUPLED_WEIGHTS = 1_000
+_MIN_PROFILES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -63,14 +64,16 @@ def fit_logistic(
     """
     tallies = [F.count("*").alias("_rows"), F.count_if(F.col(target) == 1).alias("_positives")]
     with cached(examples.where(is_binary(F.col(target))).groupBy(*features).agg(*tallies)) as profiles:
-        n_rows, n_positives = profiles.agg(F.sum("_rows"), F.sum("_positives")).first()
+        n_profiles, n_rows, n_positives = profiles.agg(F.count("*"), F.sum("_rows"), F.sum("_positives")).first()
         if not n_positives or n_positives == n_rows:
             raise OneClassError(f"column {target} must hold both 0 and 1")
         scalars = features.of_type("boolean", "bigint", "double")
         categories = _categories_by_frequency(profiles, features.of_type("string"))
         start = np.zeros(1 + len(scalars) + len(categories))
         start[0] = math.log(n_positives / (n_rows - n_positives))
-        with cached(_encode(profiles, scalars, categories)) as encoded:
+        # Spark does not merge the small partitions of a cached frame, and every pass would pay for them.
+        n_tasks = math.ceil(n_profiles / _MIN_PROFILES_PER_TASK)
+        with cached(_encode(profiles, scalars, categories).coalesce(n_tasks)) as encoded:
             evaluate = partial(_evaluate, encoded, n_rows, penalty, coupled_weights)
             best, passes = _minimise(evaluate, start, tolerance, max_passes)
 

@@ -104,12 +104,6 @@ def _score_with_weights(frame: DataFrame, versions: Sequence[ModelVersion]) -> D
     return expanded.withColumn("score", layout.score(F.col("_parameters"))).drop("_parameters")
 
 
-def feature_profiles(frame: DataFrame, versions: Sequence[ModelVersion], *others: str) -> DataFrame:
-    """Count the rows that look alike to all these versions, so that each is scored once; the count is `n`."""
-    features = (name for version in versions for name in version.model.features)
-    return frame.groupBy(*dict.fromkeys([*features, *others])).agg(F.count("*").alias("n"))
-
-
 def shadow_comparison(frame: DataFrame, rivals: Sequence[tuple[ModelVersion, ModelVersion]]) -> DataFrame:
     """What replacing each default version by its candidate would change on these rows.
 
@@ -124,7 +118,9 @@ def shadow_comparison(frame: DataFrame, rivals: Sequence[tuple[ModelVersion, Mod
     both_scores = F.array(
         *(F.struct(F.lit(old.model_name), old.model.score(), new.model.score()) for old, new in rivals)
     ).cast("array<struct<model_name: string, before: double, after: double>>")
-    profiles = feature_profiles(frame, [version for pair in rivals for version in pair])
+    # Rows that look alike to all versions are scored once.
+    features = sorted({name for pair in rivals for version in pair for name in version.model.features})
+    profiles = frame.groupBy(*features).agg(F.count("*").alias("n"))
     n, before, after = F.col("n"), F.col("before"), F.col("after")
     label_change = predicted_label(after) - predicted_label(before)
     changes = (

@@ -24,20 +24,22 @@ from scoreloom.windows import utc_now
 
 
 def load_test_files(
-    run: Run, folder: str, features: Features, prefix: str = TEST_FILE_PREFIX
+    run: Run, folder: str, features: Features, prefix: str = TEST_FILE_PREFIX, counted: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The examples of the JSON-lines files whose names start with `prefix`, and their malformed lines.
 
     The files are parsed once. Both results are kept in the run's `test_set`, each row with its file_name.
+    If `counted`, the equal lines of a file give one row, with their number in `n`.
     """
 
     def parse() -> DataFrame:
-        parsed = parse_lines(read_lines(run.spark, folder).where(is_test_file(prefix)), features)
+        lines = read_lines(run.spark, folder).where(is_test_file(prefix))
+        parsed = parse_lines(count_equal_lines(lines, "file_name") if counted else lines, features)
         return parsed.withColumn("line", F.when(~F.col("well_formed"), F.col("line")))
 
-    lines = run.table("test_set", parse, partition_by=["well_formed"])
+    parsed = run.table("test_set", parse, partition_by=["well_formed"])
     good = F.col("well_formed")
-    return lines.where(good).select("file_name", *features, "y"), lines.where(~good).select("file_name", "line")
+    return parsed.where(good).drop("well_formed", "line"), parsed.where(~good).drop("well_formed", *features, "y")
 
 
 def gate_candidates(
@@ -48,7 +50,7 @@ def gate_candidates(
     Metrics are recorded whether a version passes or not, so that it has a baseline if it is ever deployed.
     In the result, `deploy` is null where the target metric is unknown.
     """
-    examples, malformed = load_test_files(run, test_folder, features)
+    examples, malformed = load_test_files(run, test_folder, features, counted=True)
     models = [candidate.settings for candidate in candidates]
 
     def decide() -> DataFrame:
@@ -77,7 +79,8 @@ def gate_candidates(
         target = [] if model.target_metric in METRIC_NAMES else [model.target_metric]
         if unknown := list(dict.fromkeys(model.unknown_metrics + target)):
             errors.append(f"{model.model_name}: unknown metrics {unknown}")
-    return run.finish(JobResult(decisions, {"n_malformed_lines": malformed.count(), "n_deployed": len(passed)}, errors))
+    counts = {"n_malformed_lines": malformed.agg(F.sum("n")).first()[0] or 0, "n_deployed": len(passed)}
+    return run.finish(JobResult(decisions, counts, errors))
 
 
 def record_missing_baselines(

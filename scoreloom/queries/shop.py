@@ -13,7 +13,7 @@ from scoreloom import schemas
 from scoreloom.features import Features
 from scoreloom.models import Deployment, LinearModel, ModelVersion
 from scoreloom.models.versions import default_deployments
-from scoreloom.operators.examples import held_out_examples
+from scoreloom.operators.examples import count_equal_lines, examples_of, is_test_file
 from scoreloom.operators.frames import collect_bounded
 from scoreloom.operators.matching import ground_truth, match_truth, valid_within
 from scoreloom.plans.parallel import in_parallel
@@ -134,8 +134,13 @@ class Shop:
         """All models' predictions that began and expired in the last week, each with its truth."""
         return match_truth(valid_within(self.table("prediction_log"), LAST_WEEK), self.truth(LAST_WEEK))
 
+    def test_lines(self) -> DataFrame:
+        """The lines of the files that an evaluation uses."""
+        return self.table("test_lines").where(is_test_file())
+
     def held_out(self) -> DataFrame:
-        return held_out_examples(self.table("test_lines"), FEATURES)
+        """The pooled test examples, each with the number `n` of lines that hold it."""
+        return examples_of(count_equal_lines(self.test_lines()), FEATURES)
 
     def write_test_files(self, run: Run) -> str:
         """Put the lines of the test set into files again and return their folder."""

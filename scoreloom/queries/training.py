@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.errors import OneClassError
-from scoreloom.functions.labels import is_binary, predicted_label
+from scoreloom.functions.labels import is_binary, predicted_label, unlabelled_as_negative
 from scoreloom.functions.metrics import METRIC_NAMES, baseline_precision
 from scoreloom.functions.times import during
 from scoreloom.models import Model
@@ -20,10 +20,11 @@ from scoreloom.operators.evaluation import (
     segment_metrics,
     version_confusion,
 )
+from scoreloom.operators.examples import examples_of
 from scoreloom.operators.fitting import fit_logistic, train_logistic
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.history import gate_history, metrics_as_rows
-from scoreloom.operators.matching import match_truth
+from scoreloom.operators.matching import first_truth
 from scoreloom.plans.gating import gate_candidates, load_test_files, promote_defaults, record_missing_baselines
 from scoreloom.plans.training import TrainingSpec, run_training, train_model
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, MAIN_MODEL, TARGET, Shop
@@ -92,7 +93,7 @@ def learned_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     save_model(spark, train_logistic(shop.table("training_rows"), FEATURES, TARGET), folder)
     score = load_model(spark, folder, FEATURES).score()
     bounded = F.least(F.greatest(score, F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY))
-    scored = shop.held_out().select("file_name", "line_no", "y", bounded.alias("score"))
+    scored = examples_of(shop.test_lines(), FEATURES).select("file_name", "line_no", "y", bounded.alias("score"))
     return scored.withColumn("y_pred", predicted_label(F.col("score")))
 
 
@@ -170,6 +171,7 @@ def _save_as_candidate(run: Run, registry: ModelRegistry, model: Model) -> Model
 def _labelled_members(shop: Shop, period: DateWindow) -> DataFrame:
     """Each member's first visit of the period, labelled by their first outcome in it."""
     visits = shop.table("visits").where(during(F.col("visit_time"), period))
-    members = visits.select(F.col(ENTITY).alias("entity_id"), "visit_id", *FEATURES)
-    labelled = match_truth(first_per_key(members, ["entity_id"], "visit_id"), shop.truth(period))
-    return labelled.where(is_binary(F.col("y_actual")))
+    members = visits.select(F.col(ENTITY).alias("entity_id"), "visit_id", *FEATURES).dropna(subset="entity_id")
+    truths, label = first_truth(shop.truth(period)), F.col("y_actual")
+    matched = first_per_key(members, ["entity_id"], "visit_id").join(truths, "entity_id", "left")
+    return matched.withColumn("y_actual", unlabelled_as_negative(label)).where(is_binary(label))

@@ -24,6 +24,8 @@ Partition = Sequence[object]
 
 # The folder name that Spark gives to a partition whose value is the empty text.
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Spark divides scans by bytes, and repeated rows take almost none.
+_MAX_ROWS_PER_FILE = 5_000_000
 
 
 class Change(NamedTuple):
@@ -104,7 +106,8 @@ class AtomicTable:
         try:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             balanced = conform(rows, self.schema, "the new data").hint("rebalance", *self.partition_by)
-            balanced.write.partitionBy(*self.partition_by).parquet(target.path)
+            writer = balanced.write.partitionBy(*self.partition_by).option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+            writer.parquet(target.path)
             pattern = "/".join([target.name, *(f"{name}=*" for name in self.partition_by)])
             written = _Commit(live=self._data.glob(pattern))
             if self._select(written, allowed) != written.live:

@@ -132,7 +132,10 @@ class _Task:
         monitor.catch_up(read_stream(self.run.spark, source.folder, request_log_schema(source.entity_column, features)))
         results = {check.name: monitor.results(check).select("window_start", *CHECK_COLUMNS) for check in checks}
         rows = stack(results, "check")
-        return JobResult(rows, {"n_anomalies": rows.where("anomaly").count()})
+        asked = {model.model_name for model in self.models if model.attrib_skew_thresholds}
+        unchecked = sorted(asked.difference(deployment.name for deployment in linear))
+        warnings = [f"{name}: online attribution skew needs a linear default version" for name in unchecked]
+        return JobResult(rows, {"n_anomalies": rows.where("anomaly").count()}, warnings=warnings)
 
     def _preflight(self, task_type: str) -> list[Readiness]:
         if task_type == "training":
