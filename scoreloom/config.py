@@ -2,9 +2,10 @@
 
 import json
 import pkgutil
-from collections.abc import Collection, Mapping
-from dataclasses import MISSING, dataclass, field, fields
-from typing import Any
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import MISSING, dataclass, field, fields, is_dataclass
+from types import UnionType
+from typing import Any, get_args, get_origin
 
 from scoreloom.errors import ConfigError
 from scoreloom.features import Features
@@ -30,6 +31,7 @@ class Config:
     features: Features
     models: list[ModelSettings]
     views: Mapping[str, str] = field(default_factory=dict)
+    explanation_baseline: Mapping[str, Any] = field(default_factory=dict)
     training: TrainingSpec | None = None
     scoring_input: WindowedQuery | None = None
     ground_truth: WindowedQuery | None = None
@@ -43,6 +45,8 @@ _SECTIONS = {
     "request_log": RequestLogSpec,
 }
 
+_JSON_FORMS = {float: int | float, tuple: list, Mapping: dict, Callable: str}
+
 # Per task type: the sections that it needs, and the settings that each model must state for it.
 TASK_REQUIREMENTS = {
     "training": (["training"], ["eval_metrics", "target_metric", "target_metric_threshold"]),
@@ -54,11 +58,11 @@ TASK_REQUIREMENTS = {
 
 
 def parse_config(text: str | bytes, task_type: str) -> Config:
-    """Read a configuration for one task type. One error names every missing and every unknown key."""
+    """Read a configuration for one task type. One error names every missing, unknown and mistyped key."""
     if task_type not in TASK_REQUIREMENTS:
         raise ConfigError(f"unknown task type {task_type!r}; choose from {list(TASK_REQUIREMENTS)}")
     try:
-        raw = json.loads(text)
+        raw = json.loads(text, object_hook=_without_nulls)
     except ValueError as error:
         raise ConfigError(f"the configuration is not valid JSON: {error}") from error
     if problems := _problems(raw, task_type):
@@ -70,7 +74,12 @@ def parse_config(text: str | bytes, task_type: str) -> Config:
     models = [ModelSettings.from_mapping(model) for model in raw["models"]]
     if len({model.model_name for model in models}) < len(models):
         raise ConfigError("a model name occurs twice in the configuration")
-    return Config(**raw | sections | {"features": Features(raw["features"]), "models": models})
+    features = Features(raw["features"], raw.get("explanation_baseline", {}))
+    return Config(**raw | sections | {"features": features, "models": models})
+
+
+def _without_nulls(entries: dict[str, Any]) -> dict[str, Any]:
+    return {key: value for key, value in entries.items() if value is not None}
 
 
 def _problems(raw: Any, task_type: str) -> list[str]:
@@ -79,9 +88,9 @@ def _problems(raw: Any, task_type: str) -> list[str]:
     if not isinstance(raw, dict):
         return problems
     for name, kind in _SECTIONS.items():
-        if name in raw:
+        if isinstance(raw.get(name), dict):
             problems += _key_problems(raw[name], kind, [], f"{name}.")
-    for index, model in enumerate(raw.get("models") or []):
+    for index, model in enumerate(raw["models"] if isinstance(raw.get("models"), list) else []):
         problems += _key_problems(model, ModelSettings, model_keys, f"models[{index}].")
     return problems
 
@@ -89,10 +98,23 @@ def _problems(raw: Any, task_type: str) -> list[str]:
 def _key_problems(values: Any, kind: type, also_required: Collection[str], prefix: str) -> list[str]:
     if not isinstance(values, dict):
         return [f"{prefix.rstrip('.') or 'the configuration'} must be an object"]
-    known = {spec.name: spec.default is MISSING and spec.default_factory is MISSING for spec in fields(kind)}
-    required = [name for name, has_no_default in known.items() if has_no_default or name in also_required]
-    missing = [f"missing key {prefix}{name}" for name in required if values.get(name) is None]
-    return missing + [f"unknown key {prefix}{name}" for name in values if name not in known]
+    known = {spec.name: spec for spec in fields(kind)}
+    problems = [f"unknown key {prefix}{name}" for name in values if name not in known]
+    for name, spec in known.items():
+        if name not in values:
+            if name in also_required or (spec.default is MISSING and spec.default_factory is MISSING):
+                problems.append(f"missing key {prefix}{name}")
+        elif not _suits(values[name], spec.type):
+            problems.append(f"{prefix}{name} cannot be {json.dumps(values[name])}")
+    return problems
+
+
+def _suits(value: Any, annotation: Any) -> bool:
+    """Whether a JSON value is of the kind that stands for a field's type."""
+    if isinstance(annotation, UnionType):
+        return any(_suits(value, option) for option in get_args(annotation))
+    kind = get_origin(annotation) or annotation
+    return isinstance(value, dict if is_dataclass(kind) else _JSON_FORMS.get(kind, kind))
 
 
 def _import_trainer(name: str) -> Any:

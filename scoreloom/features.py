@@ -1,25 +1,39 @@
 """The ordered, typed list of features that a model reads or a monitor watches."""
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from scoreloom.errors import ConfigError
 
 FEATURE_TYPES = ("string", "boolean", "bigint", "double")
 
+# Columns that the library puts beside the features.
+RESERVED_NAMES = frozenset(
+    "entity_id feature feature_value file_name input_id line model_id model_name model_version_id n score "
+    "well_formed window_date window_start y y_pred".split()
+)
+
 
 @dataclass(frozen=True)
 class Features:
-    """Feature names with their Spark SQL types, in model order. Iterating gives the names."""
+    """Feature names with their Spark SQL types, in model order. Iterating gives the names.
+
+    An explanation leaves a feature out by setting it to its value in `baseline`, or else to null.
+    """
 
     types: Mapping[str, str]
+    baseline: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.types:
             raise ConfigError("at least one feature is needed")
-        unsupported = {name: kind for name, kind in self.types.items() if kind not in FEATURE_TYPES}
-        if unsupported:
+        if unsupported := {name: kind for name, kind in self.types.items() if kind not in FEATURE_TYPES}:
             raise ConfigError(f"unsupported feature types {unsupported}; choose from {FEATURE_TYPES}")
+        if unusable := [name for name in self.types if not name.isidentifier() or name.lower() in RESERVED_NAMES]:
+            raise ConfigError(f"{unusable} cannot be feature names; give them an alias in the SQL")
+        if unknown := [name for name in self.baseline if name not in self.types]:
+            raise ConfigError(f"the explanation baseline names unknown features {unknown}")
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.types)

@@ -1,6 +1,6 @@
 """Quality metrics of logged predictions, and of model versions on labelled examples.
 
-*Examples* are rows of features, the label `y` and `n`, the number of equal examples that a row stands for.
+*Examples* are rows of features and the label `y`. A column `n` may say how many equal ones a row stands for.
 """
 
 from collections.abc import Iterable, Sequence
@@ -105,7 +105,7 @@ def confusion_table(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def version_confusion(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
     """The confusion counts of every version on the examples; zeros if there are none."""
-    counts = score_with_versions(examples, versions).groupBy(*VERSION_COLUMNS).agg(*_weighted_confusion())
+    counts = _scored(examples, versions).groupBy(*VERSION_COLUMNS).agg(*_weighted_confusion())
     return _identities(examples, versions).join(counts, list(VERSION_COLUMNS), "left").fillna(0)
 
 
@@ -116,7 +116,7 @@ def evaluate_versions(examples: DataFrame, versions: Sequence[ModelVersion]) ->
 
 def segment_metrics(examples: DataFrame, versions: Sequence[ModelVersion], segments: Sequence[str]) -> DataFrame:
     """Each version's metrics for every value of every segment column, null being a value too."""
-    scored = score_with_versions(examples, versions)
+    scored = _scored(examples, versions)
     keys = [*VERSION_COLUMNS, "feature", "feature_value"]
     values = feature_values(scored, segments, "string", keep=[*VERSION_COLUMNS, "score", LABEL, "n"])
     return _metrics_of(values.groupBy(*keys).agg(*_weighted_confusion()), keys, "n_lines")
@@ -130,7 +130,7 @@ def cutoff_sweep(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataF
     score, n, positive = nan_to_null(F.col("score")), F.col("n"), F.col(LABEL) == 1
     nearest = F.rint(score * 100)
     exceeded = F.when(score > nearest / 100, nearest).otherwise(nearest - 1)
-    tallies = score_with_versions(examples, versions).where(score.isNotNull()).select(
+    tallies = _scored(examples, versions).where(score.isNotNull()).select(
         *VERSION_COLUMNS,
         F.least(F.greatest(exceeded, F.lit(0.0)), F.lit(99.0)).cast("int").alias("cutoff_pct"),
         F.when(positive, n).alias("ones"),
@@ -190,6 +190,10 @@ def _resampled_quantiles(counts: list[int], tails: list[float], resamples: int)
     return [{"metric": name, "ci_low": low, "ci_high": high} for name, (low, high) in ends.items()]
 
 
+def _scored(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
+    return score_with_versions(examples if "n" in examples.columns else examples.withColumn("n", F.lit(1)), versions)
+
+
 def _weighted_confusion() -> list[Column]:
     return confusion_sums(predicted_label(F.col("score")), F.col(LABEL), F.col("n"))
 

@@ -112,7 +112,10 @@ class BatchMonitor:
 
     def _explained_skew(self, deployment: Deployment) -> DataFrame:
         own_rows = self.batch.where(self.query.falls_in(self.batch, self.windows[deployment.name]))
-        sides = (sampled_shapley(rows, deployment.model, rows.columns) for rows in (self.training, own_rows))
+        sides = (
+            sampled_shapley(rows, deployment.model, rows.columns, baseline=self.features.baseline)
+            for rows in (self.training, own_rows)
+        )
         return explained_attribution_skew(*sides, deployment.settings, deployment.model.features)
 
     def _counts_by_model(self, rows: DataFrame, windows: Mapping[str, DateWindow]) -> DataFrame:

@@ -55,7 +55,7 @@ def run_batch_prediction(
     snapshot = query.snapshot(run, windows.values(), features)
 
     def score_all() -> DataFrame:
-        per_model = (_score(snapshot, query, deployment, windows[deployment.name]) for deployment in deployments)
+        per_model = (_score(snapshot, query, features, each, windows[each.name]) for each in deployments)
         return union_all(per_model).withColumn("run_id", F.lit(run.id))
 
     def predict() -> tuple[DataFrame, dict]:
@@ -104,14 +104,17 @@ def catch_up_predictions(
     return run.finish(JobResult(log.read(model_days), {"n_days": len(model_days)}))
 
 
-def _score(snapshot: DataFrame, query: WindowedQuery, deployment: Deployment, window: DateWindow) -> DataFrame:
+def _score(
+    snapshot: DataFrame, query: WindowedQuery, features: Features, deployment: Deployment, window: DateWindow
+) -> DataFrame:
     model = deployment.model
     own_rows = snapshot.where(query.falls_in(snapshot, window))
     # With the features kept, models that have the same window also share one shuffle.
     predictions = predict_entities(own_rows, model, query.entity_column, query.order_column, keep_features=True)
     explanation = F.lit(None).cast("string")
     if deployment.settings.enable_explanation:
-        predictions, explanation = sampled_shapley(predictions, model, ["input_id"]), explanation_json(model.features)
+        predictions = sampled_shapley(predictions, model, ["input_id"], baseline=features.baseline)
+        explanation = explanation_json(model.features)
     columns = predictions.select("entity_id", "input_id", "score", "y_pred", explanation.alias("explanation"))
     return stamp(columns, deployment, moment(window.max_date))
 

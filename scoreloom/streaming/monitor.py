@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.errors import ConfigError
 from scoreloom.features import Features
 from scoreloom.operators.requests import WINDOW_KEYS, sample_requests, window_statistics, with_monitoring_window
 from scoreloom.settings import ModelSettings
@@ -53,6 +54,9 @@ class EndpointMonitor(RequestJob):
         else:
             stream = sample_requests(stream, {}, self.sample_rate)
         intervals = {name: model.monitor_interval_hrs for name, model in settings.items()}
+        counted_with = self.run.once("intervals", lambda: intervals)
+        if changed := [name for name, hours in intervals.items() if counted_with.get(name, hours) != hours]:
+            raise ConfigError(f"the stored statistics of {changed} have another interval; start a new run")
         return with_monitoring_window(stream, intervals).select("request_id", *WINDOW_KEYS, "instances")
 
     def absorb(self, requests: DataFrame, days: Days, change: Change) -> None:

@@ -3,7 +3,7 @@
 A micro-batch rewrites the model days that it touches, so both are meant for triggers of minutes or more.
 """
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +61,13 @@ class LabelStream(StreamJob):
 
     The stream is standard ground truth with an outcome_time. Outcomes without a label are ignored, and no 0
     is filled in. `applied` remembers which outcome each label came from, so that only an earlier one
-    replaces it. An outcome labels the predictions that are logged when it arrives.
+    replaces it. An outcome labels the predictions that are logged when it arrives. If no prediction is
+    valid for more than `longest_validity`, saying so spares each batch a look at the log's older days.
     """
 
-    def __init__(self, run: Run, log: PredictionLog):
+    def __init__(self, run: Run, log: PredictionLog, longest_validity: timedelta = timedelta.max):
         super().__init__(run)
-        self.log = log
+        self.log, self.longest_validity = log, longest_validity
         self.applied = self.daily_table(
             "applied_outcomes",
             f"entity_id string, {EXECUTION} timestamp_ntz, prediction_window_sec bigint, outcome_id bigint",
@@ -80,7 +81,12 @@ class LabelStream(StreamJob):
         first, last = batch.agg(F.min("outcome_time"), F.max("outcome_time")).first()
         if first is None or self.applied.has(change):
             return
-        open_rows = self.log.read().where((F.col("execution_dt") <= last.date()) & (F.col(EXPIRY) >= moment(first)))
+        in_reach = [
+            (day, name)
+            for day, name in self.log.model_days()
+            if day <= last.date() and first - datetime.combine(day, time.max) <= self.longest_validity
+        ]
+        open_rows = self.log.read(in_reach).where(F.col(EXPIRY) >= moment(first))
         open_days = distinct_values(open_rows, *PARTITION_COLUMNS)
 
         found = outcomes_per_period(open_rows, batch).withColumn(DAY, F.col(EXECUTION).cast("date"))

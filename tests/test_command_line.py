@@ -3,11 +3,12 @@
 import json
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from scoreloom import cli
-from scoreloom.config import parse_config
+from scoreloom.config import TASK_REQUIREMENTS, parse_config
 from scoreloom.errors import ConfigError
 from scoreloom.features import Features
 from scoreloom.operators.frames import local_frame
@@ -33,6 +34,7 @@ def config(tmp_path):
         "runs_folder": str(tmp_path / "runs"),
         "views": {"accounts": str(tmp_path / "accounts")},
         "features": FEATURES,
+        "explanation_baseline": {"calls": 0},
         "training": {
             "sql": "SELECT * FROM accounts",
             "table": "churn_training",
@@ -106,6 +108,29 @@ def test_all_missing_and_unknown_keys_are_named_at_once(config):
         assert key in str(refusal.value)
 
 
+def test_values_of_the_wrong_type_are_named(config):
+    config["models"][0] |= {"window_len_day": "7", "eval_metrics": "f1", "sample_rate": 1}
+    with pytest.raises(ConfigError) as refusal:
+        parse_config(json.dumps(config | {"request_log": []}), "training")
+    assert str(refusal.value).split(": ")[1].split("; ") == [
+        "request_log cannot be []",
+        'models[0].window_len_day cannot be "7"',
+        'models[0].eval_metrics cannot be "f1"',
+    ]
+
+
+@pytest.mark.parametrize("features", [{}, {"plan": "text"}, {"score": "double"}, {"a.b": "double"}])
+def test_unusable_features_are_refused(config, features):
+    with pytest.raises(ConfigError, match="feature"):
+        parse_config(json.dumps(config | {"features": features, "explanation_baseline": None}), "training")
+
+
+def test_the_example_in_the_readme_suits_every_task():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = readme.split("```json")[1].split("```")[0]
+    assert all(parse_config(example, task_type).models for task_type in TASK_REQUIREMENTS)
+
+
 def test_a_task_needs_only_its_own_sections(config):
     del config["training"]
     assert parse_config(json.dumps(config), "oos_evaluation").training is None

@@ -2,18 +2,21 @@
 
 import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scoreloom.errors import ConfigError
 from scoreloom.features import Features
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.requests import instance_counts
 from scoreloom.queries import streams_sql
 from scoreloom.queries.shop import ENTITY, FEATURES, SCHEMAS, Shop, as_truth, log_columns
 from scoreloom.settings import ModelSettings
+from scoreloom.sources.prediction_log import PredictionLog
+from scoreloom.sources.tables import Change
 from scoreloom.streaming.checks import DriftCheck, training_baseline
 from scoreloom.streaming.closed_windows import ClosedWindowMonitor
 from scoreloom.streaming.jobs import read_stream
@@ -21,7 +24,7 @@ from scoreloom.streaming.monitor import EndpointMonitor
 from scoreloom.streaming.online_metrics import OnlineMetrics
 from scoreloom.streaming.predictions import LabelStream, ScoringStream
 from scoreloom.streaming.traffic import LateRequests, RequestSampler
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, log_frame, rows_of
 
 REQUESTS = "endpoint_requests"
 N_DELIVERIES = 2
@@ -107,6 +110,15 @@ def test_an_earlier_outcome_that_arrives_later_replaces_the_label(run, shop, fee
     matches(log_columns(log.read()), streams_sql.STREAM_LABEL_BACKFILL)
 
 
+def test_a_stated_longest_validity_loses_no_prediction_within_it(spark, run, tmp_path):
+    log, evening = PredictionLog(spark, str(tmp_path / "log")), datetime(2020, 1, 1, 23)
+    log.append(log_frame(spark, {"at": evening}), Change("import"))
+    schema = "entity_id string, outcome_id bigint, outcome_time timestamp_ntz, y_actual double"
+    outcome = local_frame(spark, [("a", 1, evening + timedelta(days=1), 1.0)], schema)
+    LabelStream(run, log, longest_validity=timedelta(days=1)).process(outcome, Change("batch"))
+    assert rows_of(log.read(), "y_actual") == [(1.0,)]
+
+
 def test_online_metrics_take_in_late_rows_of_both_streams(run, feed, matches):
     job = OnlineMetrics(run, ENTITY)
     feed(job, job.positives, REQUESTS, "outcomes")
@@ -134,6 +146,8 @@ def test_a_late_request_revises_the_next_window_and_withdraws_its_alert(run, sen
     send(monitor, (3, datetime(2020, 1, 4), "new"), (1, datetime(2020, 1, 3), "old"))
     assert rows_of(monitor.results(check), "distance") == [(0.5,)]
     assert monitor.alerts(check).isEmpty()
+    with pytest.raises(ConfigError, match="another interval"):
+        send(EndpointMonitor(run, FEATURES, [ModelSettings("m")]))
 
 
 def test_the_watermarked_monitor_judges_closed_days_once_and_drops_late_requests(spark, run, send):
