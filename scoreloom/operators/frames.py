@@ -1,4 +1,4 @@
-"""Small helpers around DataFrames, among them the only way in which the library collects rows."""
+"""Small helpers around DataFrames, among them a collect that checks its size."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager

@@ -2,34 +2,36 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.json_values import nested_literal
 from scoreloom.operators.frames import MAX_LOCAL_ROWS
 
-# A key counts as hot from about this many rows. A sample only finds such keys; every row is joined.
+# A key counts as hot from about this many rows. The sample only finds such keys; every row is joined.
 HOT_KEY_ROWS = 30_000
-_SAMPLE_SHARE = 0.001
+SAMPLE_SHARE = 0.001
 _MAX_SALTED_KEYS = 1_000
 _MAX_SALTS = 10_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys are cheap to scan, to a table with few rows per key.
+    """A left, inner or semi join of `rows`, whose keys are cheap to scan, to a table with few rows per key.
 
     The rows of a hot key are salted by the partition that they come from, which spreads even exact copies
     and is the same when a task is retried. Only the table's rows of hot keys are repeated, once per salt.
     Should there be more hot keys than are salted, adaptive execution splits the others.
     """
-    key = F.xxhash64(*keys)
-    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
-    hot = dict(frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
-    if not hot:
+    salts = _salts_of_hot_keys(rows, keys)
+    if not salts:
         return rows.join(table, list(keys), how)
-    most_salts = min(math.ceil(max(hot.values()) / _SAMPLE_SHARE / HOT_KEY_ROWS), _MAX_SALTS)
-    n_salts = F.when(key.isin(list(hot)), most_salts).otherwise(1)
+    # Equal values of different types hash differently, so both sides hash them as `rows` holds them.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    by_key = F.map_from_arrays(*(nested_literal(list(part), "array<bigint>") for part in (salts, salts.values())))
+    n_salts = F.when(key.isin(list(salts)), by_key[key]).otherwise(1)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return _join_also_on(rows, F.spark_partition_id() % n_salts, table, every_salt, keys, how)
 
@@ -43,16 +45,41 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return _join_also_on(left, F.hash(*keys), right, F.hash(*keys), keys, "inner")
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """Compute a summary with short rows now and mark it for broadcast if it has at most `max_rows` rows.
+class Summary(NamedTuple):
+    """A summary's rows, and whether they are known to be few."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def join_side(self, *distinct_columns: str) -> DataFrame:
+        """The rows, or the distinct values of some columns, marked for broadcast if that is safe."""
+        side = self.rows.select(*distinct_columns).distinct() if distinct_columns else self.rows
+        return F.broadcast(side) if self.is_small else side
+
+
+def size_checked(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> Summary:
+    """Compute a summary now and keep the result if it is small; a large one is left to be joined by shuffle.
 
     Spark sizes an aggregate by its input, so left alone it would shuffle a whole table to join it with
-    a few rows of its own totals. A longer summary comes back unchanged and is joined by shuffle.
+    a few rows of its own totals.
     """
     head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
+        return Summary(summary, is_small=False)
+    return Summary(summary.sparkSession.createDataFrame(head, summary.schema), is_small=True)
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+    return size_checked(summary, max_rows).join_side()
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hot keys, each with a number of salts in proportion to its rows."""
+    sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    frequent = sampled.where(F.col("count") > HOT_KEY_ROWS * SAMPLE_SHARE)
+    hot = dict(frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS))
+    per_salt = max(HOT_KEY_ROWS * SAMPLE_SHARE, sum(hot.values()) / _MAX_SALTS)
+    return {key: math.ceil(count / per_salt) for key, count in hot.items()}
 
 
 def _join_also_on(

@@ -4,7 +4,7 @@ Ground truth enters through `ground_truth`, which gives it the columns entity_id
 of arrival) and y_actual. An entity's truth in a window is the label of its first outcome there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -89,10 +89,16 @@ def match_truth(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return _with_truth(lookup(_identified(predictions), labels, ["entity_id"]), F.col("_truth")).drop("_truth")
 
 
-def match_truth_by_model(predictions: DataFrame, truth: DataFrame, relevant: Mapping[str, Column]) -> DataFrame:
-    """Like `match_truth`, where each model only sees the outcomes that meet its condition in `relevant`."""
-    position = nested_literal({name: index for index, name in enumerate(relevant)}, "map<string, int>")
-    joined = lookup(_identified(predictions), _first_truths(truth, list(relevant.values())), ["entity_id"])
+def match_truth_by_model(
+    predictions: DataFrame,
+    truth: DataFrame,
+    windows: Mapping[str, DateWindow],
+    falls_in: Callable[[DateWindow], Column],
+) -> DataFrame:
+    """Like `match_truth`, where each model sees only the outcomes that fall in its own window."""
+    distinct = sorted(set(windows.values()))
+    position = nested_literal({name: distinct.index(window) for name, window in windows.items()}, "map<string, int>")
+    joined = lookup(_identified(predictions), _first_truths(truth, list(map(falls_in, distinct))), ["entity_id"])
     return _with_truth(joined, F.get("_truths", position[F.col("model_name")])).drop("_truths")
 
 

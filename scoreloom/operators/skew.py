@@ -13,7 +13,7 @@ from scoreloom.features import Features
 from scoreloom.functions.histograms import bin_number, histogram, jensen_shannon
 from scoreloom.operators.distances import categories_of, numbers_of, share_gap
 from scoreloom.operators.frames import union_all
-from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.operators.joins import size_checked
 
 
 def skew_from_baseline(baseline: DataFrame, counts: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def _category_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str])
         .fillna(0, "level")
         .groupBy(*keys, level)
         .agg(F.count("*").alias("n_seen"), F.sum("n").alias("n"), F.min("n").alias("fewest"), F.max("n").alias("most"))
-        .join(broadcast_if_small(_levels(baseline)), ["feature", "level"])
+        .join(_levels(baseline), ["feature", "level"])
     )
     group = Window.partitionBy(*keys)
     lacking = F.greatest(
@@ -76,7 +76,7 @@ def _number_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str]) ->
     """Most groups lie within the baseline's range and share its bins, so it is binned once per range."""
     value, bins = F.col("feature_value"), ["feature", "lo", "hi"]
     base_range = baseline.groupBy("feature").agg(F.min(value).alias("base_lo"), F.max(value).alias("base_hi"))
-    ranges = broadcast_if_small(
+    ranges = size_checked(
         counts.groupBy(*keys)
         .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
         .join(base_range, "feature")
@@ -87,6 +87,6 @@ def _number_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str]) ->
         binned = values.withColumn("bin_no", bin_number(value, F.col("lo"), F.col("hi")))
         return binned.groupBy(*by).agg(histogram(F.col("bin_no"), F.col("n")).alias(name))
 
-    base = histograms(baseline.join(broadcast_if_small(ranges.select(bins).distinct()), "feature"), bins, "base")
-    current = histograms(counts.join(ranges, list(keys)), [*keys, "lo", "hi"], "current")
+    base = histograms(baseline.join(ranges.join_side(*bins), "feature"), bins, "base")
+    current = histograms(counts.join(ranges.join_side(), list(keys)), [*keys, "lo", "hi"], "current")
     return current.join(base, bins).select(*keys, jensen_shannon(F.col("base"), F.col("current")).alias("distance"))

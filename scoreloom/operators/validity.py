@@ -13,7 +13,7 @@ from scoreloom.functions.json_values import nested_literal
 from scoreloom.functions.labels import unlabelled_as_negative
 from scoreloom.functions.times import epoch_micros
 from scoreloom.operators.frames import distinct_values
-from scoreloom.operators.joins import broadcast_if_small, lookup, splittable_join
+from scoreloom.operators.joins import lookup, size_checked, splittable_join
 from scoreloom.operators.matching import EXECUTION
 
 PERIOD = (EXECUTION, "prediction_window_sec")
@@ -36,8 +36,8 @@ def outcomes_per_period(log: DataFrame, truth: DataFrame) -> DataFrame:
     period are included. Columns: the period keys, n_outcomes, outcome_id and y_actual.
     """
     periods = log.where(F.col("entity_id").isNotNull() & (F.col("prediction_window_sec") >= 0))
-    tiles = broadcast_if_small(_tiles(periods.select(*PERIOD).distinct()))
-    sizes_in_use = nested_literal([size for (size,) in distinct_values(tiles, "size")], "array<bigint>")
+    tiles = size_checked(_tiles(periods.select(*PERIOD).distinct()))
+    sizes_in_use = nested_literal([size for (size,) in distinct_values(tiles.rows, "size")], "array<bigint>")
 
     outcomes = truth.select("entity_id", "outcome_id", "y_actual", epoch_micros(F.col("outcome_time")).alias("at"))
     in_cells = (
@@ -45,10 +45,10 @@ def outcomes_per_period(log: DataFrame, truth: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("size", F.explode(sizes_in_use))
         .withColumns({"cell": _floor_to(F.col("at"), F.col("size")), "n_outcomes": F.lit(1)})
-        .join(tiles, ["size", "cell"], "left_semi")
+        .join(tiles.join_side(), ["size", "cell"], "left_semi")
     )
     per_cell = _summarise(in_cells, "entity_id", "size", "cell")
-    wanted = periods.select(*PERIOD_KEYS).distinct().join(tiles, list(PERIOD))
+    wanted = periods.select(*PERIOD_KEYS).distinct().join(tiles.join_side(), list(PERIOD))
     return _summarise(splittable_join(wanted, per_cell, ["entity_id", "size", "cell"]), *PERIOD_KEYS)
 
 

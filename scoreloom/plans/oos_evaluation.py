@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def run_oos_evaluation(
     outcomes = truth_query.select(run.spark, windows.values())
     truth = ground_truth(outcomes, truth_query.entity_column, truth_query.order_column, *truth_query.date_columns)
     predictions = valid_within_own(stores.predictions.read_since(windows), windows).select(*EVALUATED_COLUMNS)
-    relevant = {name: truth_query.falls_in(outcomes, window) for name, window in windows.items()}
+    in_window = partial(truth_query.falls_in, outcomes)
 
-    pairs = run.table("pairs_by_version", lambda: match_truth_by_model(predictions, truth, relevant))
+    pairs = run.table("pairs_by_version", lambda: match_truth_by_model(predictions, truth, windows, in_window))
     measured, counts, _ = in_parallel(
         run.spark,
         lambda: _record_metrics(run, stores, pairs),

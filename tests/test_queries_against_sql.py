@@ -4,6 +4,7 @@ from inspect import getmembers, isfunction, signature
 
 import pytest
 
+from scoreloom.operators import joins
 from scoreloom.queries import (
     evaluation,
     evaluation_sql,
@@ -22,6 +23,7 @@ from scoreloom.queries import (
     training,
     training_sql,
 )
+from scoreloom.queries.shop import Shop
 from tests.helpers import assert_matches_sql
 
 MODULES = {
@@ -42,9 +44,19 @@ CASES = [
     for name, query in getmembers(queries, isfunction)
     if "sf_dir" in signature(query).parameters and hasattr(statements, name.upper())
 ]
+SALTED = {"backfill_key_conflicts", "label_backfill", "late_label_corrections", "validity_window_match"}
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, odd_dir, odd_db, query, sql):
     assert odd_db.sql(sql).fetchall(), "the tables must give this query something to return"
     assert_matches_sql(query(spark, odd_dir), odd_db, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in SALTED])
+def test_salting_changes_no_result(spark, odd_dir, odd_db, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
+    whole = Shop.table
+    monkeypatch.setattr(Shop, "table", lambda shop, name: whole(shop, name).repartition(5))
+    assert_matches_sql(query(spark, odd_dir), odd_db, sql)

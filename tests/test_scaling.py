@@ -23,7 +23,7 @@ def skewed(spark):
     """A third of the rows are copies with key 0, and a sixth have no key."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number)
-    return spark.range(N_ROWS, numPartitions=16).select(key.alias("key"))
+    return spark.range(N_ROWS, numPartitions=16).select(key.cast("int").alias("key"))
 
 
 @pytest.fixture
