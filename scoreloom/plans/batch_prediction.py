@@ -84,9 +84,9 @@ def run_batch_prediction(
 def catch_up_predictions(
     run: Run, log: PredictionLog, deployment: Deployment, query: WindowedQuery, base_dates: Sequence[date]
 ) -> JobResult:
-    """Log what a daily run on each base date would have logged, from one scan and one shuffle of the input.
+    """Log the predictions that a run on each base date would have made, shuffling the input only once.
 
-    Predictions that the model already has on those days are replaced.
+    They replace any that the model already has on those days, and get no explanations or skew reports.
     """
     if not query.date_column or not base_dates:
         raise ConfigError("catching up needs a date_column and at least one base date")

@@ -18,7 +18,7 @@ from scoreloom.streaming.checks import AttributionCheck, Check, DriftCheck, Skew
 from scoreloom.streaming.closed_windows import ClosedWindowMonitor
 from scoreloom.streaming.jobs import DAY, read_stream
 from scoreloom.streaming.monitor import EndpointMonitor
-from scoreloom.streaming.online_metrics import OnlineMetrics
+from scoreloom.streaming.online_metrics import OnlineMetrics, requests_and_outcomes
 from scoreloom.streaming.predictions import LabelStream, ScoringStream
 from scoreloom.streaming.traffic import LateRequests, RequestSampler
 
@@ -123,7 +123,7 @@ def stream_online_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily metrics of online predictions, a member counting as a buyer if they bought within 24 hours."""
     shop = Shop(spark, sf_dir)
     job = OnlineMetrics(Run.scratch(spark, "quality"), ENTITY)
-    job.catch_up(shop.stream(_REQUESTS), as_truth(shop.stream("outcomes")))
+    job.catch_up(requests_and_outcomes(shop.stream(_REQUESTS), as_truth(shop.stream("outcomes"))))
     return job.metrics.read().select("model_name", DAY, "n_pairs", *METRIC_NAMES)
 
 

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
 # On one machine tasks are cheap and listings are fast.
 LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 

@@ -7,6 +7,7 @@ dies halfway. So every change writes a new folder under `data/` and then publish
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,7 +21,8 @@ from scoreloom.operators.frames import local_frame
 from scoreloom.schemas import conform
 from scoreloom.sources.files import Folder
 
-Partition = Sequence[object]
+# The values of the partition columns; if there is only one, its value alone will do.
+Partition = tuple | date | str
 
 # The folder name that Spark gives to a partition whose value is the empty text.
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -145,7 +147,7 @@ class AtomicTable:
     def _select(commit: _Commit, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return commit.live
-        wanted = {tuple(map(str, partition)) for partition in partitions}
+        wanted = {tuple(map(str, values)) if isinstance(values, tuple) else (str(values),) for values in partitions}
         return [folder for folder in commit.live if _partition_of(folder) in wanted]
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ DAY = "window_date"
 # A backlog is worked off in micro-batches of about this much input.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-Days = Collection[tuple[date]]
+Days = Collection[date]
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -40,23 +40,23 @@ class StreamJob(ABC):
     def __init__(self, run: Run):
         self.run = run
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filter and project before rows enter a micro-batch, where it still reaches the scan."""
-        return stream
+        """Filter and project the stream. Unlike the same steps on a micro-batch, these reach the scan."""
 
     @abstractmethod
     def process(self, batch: DataFrame, change: Change) -> None:
         """Apply one micro-batch. After a failure Spark offers it again under the same `change`."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as '1 hour'; without one, stop after what is there now."""
-        writer = self.prepare(*streams).writeStream.option("checkpointLocation", self.run.path("progress"))
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", self.run.path("progress"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda batch, number: self.process(batch, self.run.change("batch", number))).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived since the last time, then return."""
-        query = self.start(*streams)
+        query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
@@ -83,7 +83,7 @@ class RequestJob(StreamJob):
             return
         # A micro-batch is scanned whole by every action, so it is read once and kept.
         with cached(batch.dropDuplicates(["request_id"])) as requests:
-            if days := distinct_values(requests, DAY):
+            if days := days_of(requests):
                 self.absorb(requests.join(self.seen.read(days), "request_id", "left_anti"), days, change)
                 # Last, so that a batch which failed halfway finds the same requests new when it is replayed.
                 self.seen.append(requests, change)
@@ -101,6 +101,10 @@ def add_counts(table: AtomicTable, counts: DataFrame, summed: Collection[str], d
     table.rewrite(lambda stored: stored.unionByName(counts).groupBy(*keys).agg(*totals), change, days)
 
 
-def shifted(days: Days, offsets: Iterable[int]) -> Days:
+def days_of(rows: DataFrame) -> list[date]:
+    return [day for (day,) in distinct_values(rows, DAY)]
+
+
+def shifted(days: Days, offsets: Iterable[int]) -> list[date]:
     """The days that lie any of `offsets` days after one of the given ones."""
-    return sorted({(day + timedelta(days=offset),) for offset in offsets for (day,) in days})
+    return sorted({day + timedelta(days=offset) for offset in offsets for day in days})

@@ -66,5 +66,5 @@ class EndpointMonitor(RequestJob):
             evidence = self.statistics.read(shifted(revised, range(-check.reach_days, 1)))
             results = check(evidence).withColumn(DAY, F.col("window_start").cast("date"))
             table = self._results[check.name]
-            table.replace(results.where(F.col(DAY).isin([day for (day,) in revised])), change, revised)
+            table.replace(results.where(F.col(DAY).isin(revised)), change, revised)
             self._alerts[check.name].replace(table.read(revised).where("anomaly"), change, revised)

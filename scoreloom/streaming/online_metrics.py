@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from scoreloom.functions.metrics import METRIC_NAMES
 from scoreloom.functions.times import plus_seconds
 from scoreloom.operators.evaluation import measure_pairs
-from scoreloom.operators.frames import distinct_values
 from scoreloom.operators.joins import lookup
 from scoreloom.operators.requests import served_instances
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
-from scoreloom.streaming.jobs import DAY, StreamJob, shifted, unseen_requests
+from scoreloom.streaming.jobs import DAY, StreamJob, days_of, shifted, unseen_requests
 
 _DAY_SECONDS = 86_400
 
 
+def requests_and_outcomes(requests: DataFrame, truth: DataFrame) -> DataFrame:
+    """The input of `OnlineMetrics`: both streams as one, so that they share micro-batches and saved progress."""
+    calls = requests.select("request_id", "model_name", "logging_time", "instances", "predictions")
+    positives = truth.where(F.col("y_actual") == 1).select("entity_id", "outcome_time").dropna()
+    return calls.unionByName(positives, allowMissingColumns=True)
+
+
 class OnlineMetrics(StreamJob):
     """A served prediction is truly positive if its entity has a positive outcome within the next 24 hours.
 
@@ -35,15 +41,11 @@ class OnlineMetrics(StreamJob):
         metrics = ", ".join(f"{name} double" for name in METRIC_NAMES)
         self.metrics = self.daily_table("metrics", f"model_name string, n_pairs bigint, {metrics}")
 
-    def prepare(self, requests: DataFrame, truth: DataFrame) -> DataFrame:
-        """One stream of both, so that they share their micro-batches and their saved progress."""
-        calls = requests.select("request_id", "model_name", "logging_time", "instances", "predictions")
-        positives = truth.where(F.col("y_actual") == 1).select("entity_id", "outcome_time").dropna()
-        both = calls.unionByName(positives, allowMissingColumns=True)
-        return both.withColumn(DAY, F.coalesce("logging_time", "outcome_time").cast("date"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn(DAY, F.coalesce("logging_time", "outcome_time").cast("date"))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        days = distinct_values(batch, DAY)
+        days = days_of(batch)
         calls = batch.where(F.col("request_id").isNotNull()).drop("entity_id", "outcome_time")
         instances = served_instances(unseen_requests(calls, self.served.read(days)))
         scored = instances.withColumnRenamed(self.entity_column, "entity_id").dropna(subset=["entity_id", "y_pred"])

@@ -18,7 +18,7 @@ from scoreloom.operators.validity import PERIOD_KEYS, outcomes_per_period
 from scoreloom.sources.prediction_log import PARTITION_COLUMNS, PredictionLog
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import AtomicTable, Change
-from scoreloom.streaming.jobs import DAY, StreamJob
+from scoreloom.streaming.jobs import DAY, StreamJob, days_of
 
 
 class ScoringStream(StreamJob):
@@ -90,12 +90,12 @@ class LabelStream(StreamJob):
         open_days = distinct_values(open_rows, *PARTITION_COLUMNS)
 
         found = outcomes_per_period(open_rows, batch).withColumn(DAY, F.col(EXECUTION).cast("date"))
-        known = self.applied.read({(day,) for day, _ in open_days})
+        known = self.applied.read({day for day, _ in open_days})
         beaten = [*(found[key] == known[key] for key in PERIOD_KEYS), known["outcome_id"] <= found["outcome_id"]]
         with self.run.staging() as folder:
             found.join(known, beaten, "left_anti").write.parquet(folder)
             winners = self.run.spark.read.schema(found.schema).parquet(folder)
-            days = {day for (day,) in distinct_values(winners, DAY)}
+            days = set(days_of(winners))
             labels = winners.select(*PERIOD_KEYS, F.col("y_actual").alias("truth"))
             touched = [(day, name) for day, name in open_days if day in days]
             self.log.update(labels, PERIOD_KEYS, {"y_actual": F.col("truth")}, touched, change)

@@ -6,11 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.frames import distinct_values
 from scoreloom.operators.requests import arrived_late, instance_count, sample_requests, with_monitoring_window
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
-from scoreloom.streaming.jobs import DAY, Days, RequestJob, StreamJob, add_counts, unseen_requests
+from scoreloom.streaming.jobs import DAY, Days, RequestJob, StreamJob, add_counts, days_of, unseen_requests
 
 
 class RequestSampler(StreamJob):
@@ -25,7 +24,7 @@ class RequestSampler(StreamJob):
         return sample_requests(stream, self.rates).withColumn(DAY, F.col("logging_time").cast("date"))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        self.kept.append(unseen_requests(batch, self.kept.read(distinct_values(batch, DAY))), change)
+        self.kept.append(unseen_requests(batch, self.kept.read(days_of(batch))), change)
 
 
 class LateRequests(RequestJob):

@@ -148,6 +148,7 @@ def test_an_import_checks_the_schema_and_says_why_it_set_rows_aside(spark, run,
 
 def test_gating_records_every_version_and_deploys_only_those_that_pass(run, stores, tmp_path):
     (tmp_path / "held").mkdir()
+    # The broken last line is made up for the test.
     (tmp_path / "held" / "test_1").write_text('{"X": [1], "y": 1}\n{"X": [0], "y": 1}\nbroken\n')
     gates = {"passes": ("recall", 0.5), "fails": ("recall", 0.51), "unknown": ("auc", 0.0)}
     candidates = [

@@ -27,7 +27,7 @@ WEEK = DateWindow.ending("2020-03-02", 7)
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_an_export_replaces_the_earlier_one_and_keeps_every_value(spark, run, file_format):
     rng, schema = random.Random(1), "first string, x double, flag boolean, last string"
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "a", "é", "é", "😀", "\\N", "null", "\ufeff"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "a", "é", "é", "😀", "\\N", "\0", "\ufeff"]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(400))]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300]
     rows = [(text, rng.choice(numbers), rng.choice([None, True, False]), rng.choice(texts)) for text in texts]
@@ -74,6 +74,7 @@ def test_previous_window_is_equally_long_and_adjacent():
 def test_plain_test_files_are_chosen_by_prefix_and_bad_lines_set_aside(run, tmp_path):
     folder = tmp_path / "held out"
     folder.mkdir()
+    # The cut-off second line is made up for the test.
     (folder / "test_a b+%41.jsonl").write_text('{"X": ["x", 1.5], "y": 1}\n{"X": [\n{"X": [null, 2], "y": 0.9}')
     (folder / "validation.jsonl").write_text('{"X": ["x", 1], "y": 1}\n')
     examples, malformed = load_test_files(run, str(folder), Features({"colour": "string", "size": "double"}))

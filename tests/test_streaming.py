@@ -17,11 +17,11 @@ from scoreloom.queries.shop import ENTITY, FEATURES, SCHEMAS, Shop, as_truth, lo
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.tables import Change
-from scoreloom.streaming.checks import DriftCheck, training_baseline
+from scoreloom.streaming.checks import DriftCheck, SkewCheck, training_baseline
 from scoreloom.streaming.closed_windows import ClosedWindowMonitor
 from scoreloom.streaming.jobs import read_stream
 from scoreloom.streaming.monitor import EndpointMonitor
-from scoreloom.streaming.online_metrics import OnlineMetrics
+from scoreloom.streaming.online_metrics import OnlineMetrics, requests_and_outcomes
 from scoreloom.streaming.predictions import LabelStream, ScoringStream
 from scoreloom.streaming.traffic import LateRequests, RequestSampler
 from tests.helpers import assert_matches_sql, log_frame, rows_of
@@ -42,23 +42,23 @@ def feed(spark, shop, tmp_path):
     def crash(_):
         raise RuntimeError("simulated crash")
 
-    def deliver(job, fragile, *tables):
-        streams = []
+    def arrive(name, number):
+        rows = pq.read_table(shop.path(name))
+        order = random.Random(4).sample(range(len(rows)), len(rows))
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(rows.take(order[number::N_DELIVERIES]), tmp_path / name / f"{number}.parquet")
+        stream = read_stream(spark, str(tmp_path / name), SCHEMAS[name])
+        return as_truth(stream) if name == "outcomes" else stream
+
+    def deliver(job, fragile, *tables, combine=lambda stream: stream):
         for number in range(N_DELIVERIES):
-            streams.clear()
-            for name in tables:
-                rows = pq.read_table(shop.path(name))
-                order = random.Random(4).sample(range(len(rows)), len(rows))
-                (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[number::N_DELIVERIES]), tmp_path / name / f"{number}.parquet")
-                stream = read_stream(spark, str(tmp_path / name), SCHEMAS[name])
-                streams.append(as_truth(stream) if name == "outcomes" else stream)
+            stream = combine(*(arrive(name, number) for name in tables))
             if number == N_DELIVERIES - 1:
                 fragile.before_commit = crash
                 with pytest.raises(StreamingQueryException, match="simulated crash"):
-                    job.catch_up(*streams)
+                    job.catch_up(stream)
                 fragile.before_commit = None
-            job.catch_up(*streams)
+            job.catch_up(stream)
 
     return deliver
 
@@ -80,6 +80,13 @@ def test_statistics_drift_and_alerts_are_revised(run, shop, feed, matches):
     matches(monitor.alerts(check), f"SELECT * FROM ({streams_sql.STREAM_DRIFT_MONITOR}) WHERE anomaly")
 
 
+def test_skew_in_each_models_own_windows_survives_a_replay(run, shop, feed, matches):
+    check = SkewCheck(shop.models, FEATURES, training_baseline(run, shop.table("training_rows"), FEATURES))
+    monitor = EndpointMonitor(run, FEATURES, shop.models, [check])
+    feed(monitor, monitor.statistics, REQUESTS)
+    matches(monitor.results(check), streams_sql.ENDPOINT_MONITORING_JOB)
+
+
 def test_late_requests_are_counted_and_set_aside_once(run, feed, matches):
     job = LateRequests(run, SCHEMAS[REQUESTS])
     feed(job, job.counts, REQUESTS)
@@ -121,7 +128,7 @@ def test_a_stated_longest_validity_loses_no_prediction_within_it(spark, run, tmp
 
 def test_online_metrics_take_in_late_rows_of_both_streams(run, feed, matches):
     job = OnlineMetrics(run, ENTITY)
-    feed(job, job.positives, REQUESTS, "outcomes")
+    feed(job, job.positives, REQUESTS, "outcomes", combine=requests_and_outcomes)
     matches(job.metrics.read(), streams_sql.STREAM_ONLINE_METRICS)
 
 
