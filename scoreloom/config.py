@@ -32,6 +32,7 @@ class Config:
     models: list[ModelSettings]
     views: Mapping[str, str] = field(default_factory=dict)
     explanation_baseline: Mapping[str, Any] = field(default_factory=dict)
+    destination_table: str | None = None
     training: TrainingSpec | None = None
     scoring_input: WindowedQuery | None = None
     ground_truth: WindowedQuery | None = None

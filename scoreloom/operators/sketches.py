@@ -14,6 +14,8 @@ from scoreloom.operators.matching import EXECUTION
 _HLL_LOG_REGISTERS = 15
 # Sketches of frequent values are large, so this many tasks share the first step of merging them.
 _MERGE_GROUPS = 256
+# Every scan task sends a sketch to the task that merges a group, so their number must not grow with the data.
+_MAX_SKETCHES = 20_000
 
 
 def feature_quantiles(
@@ -22,7 +24,7 @@ def feature_quantiles(
     """Percentiles of the finite values of numeric features, each within `rank_error` of its true rank."""
     quantiles = F.percentile_approx("feature_value", [pct / 100 for pct in percents], math.ceil(1 / rank_error))
     summaries = (
-        numbers_of(feature_values(frame, names, "double", by))
+        numbers_of(feature_values(frame.coalesce(_MAX_SKETCHES), names, "double", by))
         .groupBy(*by, "feature")
         .agg(F.count("*").alias("n_values"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("by_pct"))
     )
@@ -44,6 +46,7 @@ def frequent_values(
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
         frame.where(F.col(column).isNotNull())
+        .coalesce(_MAX_SKETCHES)
         .withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy(*by, "_merge_group")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
@@ -64,6 +67,7 @@ def entity_reach(log: DataFrame) -> DataFrame:
     entities = F.hll_sketch_agg(F.xxhash64("entity_id"), _HLL_LOG_REGISTERS)
     daily = (
         log.where(F.col("entity_id").isNotNull())
+        .coalesce(_MAX_SKETCHES)
         .groupBy("model_name", F.col(EXECUTION).cast("date").alias("execution_dt"))
         .agg(F.count("*").alias("n_rows"), entities.alias("sketch"))
     )

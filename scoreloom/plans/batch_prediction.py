@@ -12,14 +12,15 @@ from scoreloom.errors import ConfigError
 from scoreloom.features import Features
 from scoreloom.functions.times import moment
 from scoreloom.models import Deployment
-from scoreloom.operators.frames import collect_bounded, union_all
+from scoreloom.operators.frames import collect_bounded, stack, union_all
 from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.operators.matching import EXECUTION
-from scoreloom.operators.scoring import predict_entities, stamp
+from scoreloom.operators.scoring import predict_entities, score_table, stamp
 from scoreloom.operators.shapley import explanation_json, sampled_shapley
 from scoreloom.plans.batch_monitoring import BatchMonitor, scoring_windows
 from scoreloom.plans.log_updates import merge_insights
 from scoreloom.plans.parallel import in_parallel
+from scoreloom.sources.exports import register_table
 from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.sql_inputs import WindowedQuery
@@ -35,13 +36,15 @@ def run_batch_prediction(
     base_date: date,
     training: DataFrame | None = None,
     replace: bool = False,
+    destination_table: str | None = None,
 ) -> JobResult:
     """Score every model's window of input and log one prediction per entity, executed on the base date.
 
     The input is snapshotted once for all models. Their predictions reach the log together or not at all:
     appended, or with `replace` in place of whatever these models logged for that day. Explanations and the
     skew against `training` follow for the models that have them switched on, so that a monitoring failure
-    never holds back predictions. The result's rows are those that this run added.
+    never holds back predictions. `destination_table`, if named, then holds every input row with all its
+    columns and each model's score. The result's rows are those that this run added to the log.
     """
     models = [deployment.settings for deployment in deployments]
     monitored = [model for model in models if model.enable_drift_monitoring]
@@ -72,6 +75,8 @@ def run_batch_prediction(
 
     (scored, counts), skew = in_parallel(run.spark, predict, measure_skew)
     merge_insights(run, log, models, base_date, scored.select("run_id", "model_name", "entity_id", "explanation"), skew)
+    if destination_table:
+        _publish_all_scores(run, destination_table, snapshot, query, deployments, windows)
 
     warnings = [
         f"{name}: dropped {count['n_duplicates']} rows of entities that occur more than once"
@@ -91,7 +96,7 @@ def catch_up_predictions(
     if not query.date_column or not base_dates:
         raise ConfigError("catching up needs a date_column and at least one base date")
     windows = [DateWindow.ending(day, deployment.settings.window_len_day) for day in base_dates]
-    rows = query.select(run.spark, windows, deployment.model.features)
+    rows = query.select(run.spark, windows)
     executions = query.labels_of_windows(rows, [(moment(window.max_date), window) for window in windows])
     # Which runs a row feeds depends on its date alone, so that is worked out once per date.
     dates = rows.select(*query.date_columns).distinct().withColumn(EXECUTION, F.explode(executions))
@@ -119,6 +124,23 @@ def _score(
     return stamp(columns, deployment, moment(window.max_date))
 
 
+def _publish_all_scores(
+    run: Run,
+    table: str,
+    snapshot: DataFrame,
+    query: WindowedQuery,
+    deployments: Sequence[Deployment],
+    windows: Mapping[str, DateWindow],
+) -> None:
+    def scored_by(deployment: Deployment) -> DataFrame:
+        own_rows = snapshot.where(query.falls_in(snapshot, windows[deployment.name]))
+        return score_table(own_rows, deployment.version, excluded=[query.entity_column])
+
+    rows = stack({deployment.name: scored_by(deployment) for deployment in deployments}, "model_name")
+    run.table("scored_input", lambda: rows)
+    register_table(run.spark, table, run.path("scored_input"), "parquet", rows.schema)
+
+
 def _row_counts(
     snapshot: DataFrame, scored: DataFrame, query: WindowedQuery, windows: Mapping[str, DateWindow]
 ) -> dict[str, dict[str, int]]:

@@ -14,7 +14,7 @@ from scoreloom.models import Deployment
 from scoreloom.operators.examples import TEST_FILE_PREFIX, example_line
 from scoreloom.operators.fitting import train_logistic
 from scoreloom.plans.gating import gate_candidates
-from scoreloom.schemas import require_columns
+from scoreloom.schemas import require_columns, require_features
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.exports import export_dataset, register_table
 from scoreloom.sources.model_files import save_model
@@ -55,6 +55,7 @@ def train_model(run: Run, spec: TrainingSpec, features: Features) -> TrainedMode
     """Export the training data, register a table over it, train on that table and save the model."""
     selected = run.spark.sql(spec.sql)
     require_columns(selected, [*features, spec.target_column], "the training data")
+    require_features(selected, features, "the training data")
     path = run.once("export", lambda: export_dataset(run, "training_data", selected, spec.export_format))
     table = register_table(run.spark, spec.table, path, spec.export_format, selected.schema)
     examples = table.where(is_binary(F.col(spec.target_column)))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructField, StructType
 
 from scoreloom.errors import SchemaError
 from scoreloom.features import Features
@@ -38,6 +38,8 @@ MODEL_CONFIGS = """
     attrib_skew_thresholds string, drift_thresholds string
 """
 
+_FEATURE_KINDS = {"string": StringType, "boolean": BooleanType, "bigint": IntegralType, "double": NumericType}
+
 
 def request_log_schema(entity_column: str, features: Features) -> str:
     """The request and response log of an endpoint whose instances hold an entity and these features."""
@@ -67,6 +69,18 @@ def require_integer(frame: DataFrame, name: str, what: str) -> None:
         raise SchemaError(f"column {name} of {what} must be an integer, not {kind.simpleString()}")
 
 
+def require_features(frame: DataFrame, features: Features, what: str) -> None:
+    """Fail unless every feature is there, with a type that its declared one can hold."""
+    require_columns(frame, features, what)
+    wrong = [
+        f"{name} is {frame.schema[name].dataType.simpleString()}, not {kind}"
+        for name, kind in features.types.items()
+        if not isinstance(frame.schema[name].dataType, _FEATURE_KINDS[kind])
+    ]
+    if wrong:
+        raise SchemaError(f"{what} has features of the wrong type: {'; '.join(wrong)}")
+
+
 def entity_id(frame: DataFrame, entity_column: str, what: str) -> Column:
     """The entity column as the text that the log is keyed by.
 

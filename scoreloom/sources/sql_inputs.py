@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.errors import ConfigError
-from scoreloom.schemas import require_columns
+from scoreloom.features import Features
+from scoreloom.schemas import require_columns, require_features
 from scoreloom.sources.runs import Run
 from scoreloom.windows import ISO_DATE, DateWindow
 
@@ -36,19 +37,21 @@ class WindowedQuery:
                 f"the SQL template may use only {{min_date}} and {{max_date}}; double any other brace ({error})"
             ) from error
 
-    def select(self, spark: SparkSession, windows: Iterable[DateWindow], needed: Iterable[str] = ()) -> DataFrame:
-        """The rows of all these windows together; fails if a role column or a `needed` one is missing."""
+    def select(self, spark: SparkSession, windows: Iterable[DateWindow], features: Features | None = None) -> DataFrame:
+        """The rows of all these windows together; fails at once if a role column or a feature is missing."""
         windows = set(windows)
         if len(windows) > 1 and not self.date_column:
             raise ConfigError("models with different windows need a date_column, or a run each")
         rows = spark.sql(self.text(DateWindow.covering(windows or [DateWindow.ending(None, 0)])))
         roles = [self.entity_column, self.order_column, *self.date_columns]
-        require_columns(rows, dict.fromkeys([*roles, *needed]), "the result of the input SQL")
+        require_columns(rows, dict.fromkeys([*roles, *(features or [])]), "the result of the input SQL")
+        if features:
+            require_features(rows, features, "the result of the input SQL")
         return rows if windows else rows.where(F.lit(False))
 
-    def snapshot(self, run: Run, windows: Iterable[DateWindow], needed: Iterable[str] = ()) -> DataFrame:
+    def snapshot(self, run: Run, windows: Iterable[DateWindow], features: Features | None = None) -> DataFrame:
         """Freeze `select` in the run's folder, so that all steps and every restart see the same input."""
-        return run.table("input_snapshot", lambda: self.select(run.spark, windows, needed))
+        return run.table("input_snapshot", lambda: self.select(run.spark, windows, features))
 
     def falls_in(self, rows: DataFrame, window: DateWindow) -> Column:
         """Which of the rows from `select` belong to one of its windows."""

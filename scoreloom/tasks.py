@@ -109,6 +109,7 @@ class _Task:
             self.base_date,
             self._training_rows() if self.config.training else None,
             self.replace_day,
+            self.config.destination_table,
         )
 
     def oos_evaluation(self) -> JobResult:

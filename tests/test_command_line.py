@@ -34,6 +34,7 @@ def config(tmp_path):
         "runs_folder": str(tmp_path / "runs"),
         "views": {"accounts": str(tmp_path / "accounts")},
         "features": FEATURES,
+        "destination_table": "churn_scores",
         "explanation_baseline": {"calls": 0},
         "training": {
             "sql": "SELECT * FROM accounts",
@@ -88,6 +89,7 @@ def test_a_model_lives_through_all_tasks(spark, tmp_path, config, capsys, monkey
     assert command("batch_monitoring")[1]["counts"] == {"n_anomalies": 0}
     assert command("endpoint_monitoring")[1]["counts"] == {"n_anomalies": 2}
 
+    assert spark.table("churn_scores").where("score = churned AND model_name = 'churn'").count() == 200
     stores = Stores(spark, config["store_folder"])
     logged = stores.predictions.read()
     assert logged.count() == logged.where("y_pred = y_actual AND explanation IS NOT NULL").count() == 200

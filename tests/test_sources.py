@@ -64,7 +64,9 @@ def test_bad_templates_and_dates_are_refused(spark):
     with pytest.raises(ConfigError, match="date_column"):
         WindowedQuery("SELECT 1 AS e, 1 AS o", "e", "o").select(spark, [WEEK, WEEK.previous()])
     with pytest.raises(SchemaError, match=r"\['e', 'x'\]"):
-        WindowedQuery("SELECT 1 AS o", "e", "o").select(spark, [WEEK], ["x"])
+        WindowedQuery("SELECT 1 AS o", "e", "o").select(spark, [WEEK], Features({"x": "string"}))
+    with pytest.raises(SchemaError, match="x is int, not string"):
+        WindowedQuery("SELECT 1 AS e, 1 AS o, 1 AS x", "e", "o").select(spark, [WEEK], Features({"x": "string"}))
 
 
 def test_previous_window_is_equally_long_and_adjacent():
