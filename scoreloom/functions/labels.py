@@ -22,10 +22,12 @@ def nan_to_null(number: Column) -> Column:
 
 
 def is_finite(number: Column) -> Column:
+    """False for NaN and both infinities, null for null."""
     return F.abs(number) < float("inf")
 
 
 def is_binary(label: Column) -> Column:
+    """Whether a label is 0 or 1; never null."""
     return F.coalesce((label == 0) | (label == 1), F.lit(False))
 
 

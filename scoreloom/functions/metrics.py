@@ -47,6 +47,7 @@ def metric_columns(names: Iterable[str] = METRIC_NAMES) -> dict[str, Column]:
 
 
 def n_measured() -> Column:
+    """The number of examples behind the columns tp, fp, fn and tn."""
     return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
 
 
@@ -63,6 +64,7 @@ def baseline_precision(value: Column) -> Column:
 
 
 def or_undefined(value: Column) -> Column:
+    """The value, or -1 where it is null or NaN."""
     return F.coalesce(nan_to_null(value), F.lit(UNDEFINED))
 
 

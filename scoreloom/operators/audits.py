@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.labels import is_binary, nan_to_null
 from scoreloom.operators.joins import lookup
-from scoreloom.operators.matching import EXECUTION
+from scoreloom.schemas import EXECUTION, UPDATE_KEYS
 
 RUN_KEYS = ["model_name", EXECUTION]
-# The columns by which labels, explanations and skew reports find their logged prediction.
-UPDATE_KEYS = ["entity_id", EXECUTION, "model_name"]
 
 
 def audit_runs(log: DataFrame, versions: DataFrame) -> DataFrame:

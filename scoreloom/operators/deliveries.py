@@ -14,7 +14,7 @@ from scoreloom.schemas import entity_id
 def one_explanation_per_entity(explanations: DataFrame, entity_column: str) -> DataFrame:
     """Per model and entity the greatest explanation text, null if all are null. Any fixed choice would do."""
     identified = explanations.where(F.col(entity_column).isNotNull())
-    entities = identified.groupBy("model_name", entity_id(explanations, entity_column, "the explanations"))
+    entities = identified.groupBy(entity_id(explanations, entity_column, "the explanations"), "model_name")
     return entities.agg(F.max("explanation").alias("explanation"))
 
 

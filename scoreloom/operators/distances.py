@@ -55,6 +55,7 @@ def numbers_of(counts: DataFrame, names: Sequence[str] | None = None) -> DataFra
 
 
 def share_gap(n_base: Column, base_total: Column, n_current: Column, current_total: Column) -> Column:
+    """How far apart a value's shares of the two sides are; null if a side is empty."""
     return F.abs(F.try_divide(n_base, base_total) - F.try_divide(n_current, current_total))
 
 

@@ -35,6 +35,8 @@ _MIN_PROFILES_PER_TASK = 2_000
 
 @dataclass(frozen=True)
 class LogisticFit:
+    """A fitted model, the objective that it reaches and the passes over the data that this took."""
+
     model: LinearModel
     objective: float
     passes: int

@@ -70,6 +70,7 @@ def size_checked(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> Summary:
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """A summary as the side of one join, broadcast only if `size_checked` finds it small."""
     return size_checked(summary, max_rows).join_side()
 
 

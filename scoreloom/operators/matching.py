@@ -16,11 +16,9 @@ from scoreloom.functions.labels import nan_to_null, unlabelled_as_negative
 from scoreloom.functions.times import moment, plus_seconds
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.joins import lookup
-from scoreloom.schemas import entity_id, require_columns, require_integer
+from scoreloom.schemas import EXECUTION, EXPIRY, entity_id, require_columns, require_integer
 from scoreloom.windows import DateWindow
 
-EXECUTION = "prediction_execution_date"
-EXPIRY = "prediction_valid_until"
 EVALUATED_COLUMNS = ("y_pred", "entity_id", EXECUTION, "model_id", "model_version_id", "model_name")
 
 
@@ -155,7 +153,7 @@ def latest_valid(log: DataFrame, as_of: datetime) -> DataFrame:
         (F.col(EXECUTION) <= now) & (expiry(log) >= now) & nan_to_null(F.col("y_pred")).isNotNull()
     )
     newest = F.max(F.struct(EXECUTION, expiry(log).alias(EXPIRY), "y_pred")).alias("newest")
-    chosen = valid.groupBy("model_name", "entity_id").agg(newest)
+    chosen = valid.groupBy("entity_id", "model_name").agg(newest)
     return chosen.select("model_name", "entity_id", "newest.y_pred", f"newest.{EXECUTION}", f"newest.{EXPIRY}")
 
 

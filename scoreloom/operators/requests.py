@@ -19,6 +19,7 @@ WINDOW_KEYS = ("model_name", "window_date", "window_start")
 
 
 def instance_count() -> Column:
+    """The size of a request; a null list has no instances."""
     return F.coalesce(F.array_size("instances"), F.lit(0)).cast("bigint")
 
 
@@ -69,6 +70,7 @@ def with_monitoring_window(requests: DataFrame, interval_hours: Mapping[str, int
 
 
 def next_window_start(interval_hours: Mapping[str, int]) -> Column:
+    """The start of the monitoring window that follows the row's own."""
     return F.timestamp_add("HOUR", _per_model(interval_hours, "int", DEFAULT_INTERVAL_HOURS), "window_start")
 
 

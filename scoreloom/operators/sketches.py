@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.distances import numbers_of
 from scoreloom.operators.distributions import feature_values
-from scoreloom.operators.matching import EXECUTION
+from scoreloom.schemas import EXECUTION
 
 # 2^15 registers give distinct counts a standard error of 0.6 percent.
 _HLL_LOG_REGISTERS = 15

@@ -14,7 +14,7 @@ from scoreloom.functions.labels import unlabelled_as_negative
 from scoreloom.functions.times import epoch_micros
 from scoreloom.operators.frames import distinct_values
 from scoreloom.operators.joins import lookup, size_checked, splittable_join
-from scoreloom.operators.matching import EXECUTION
+from scoreloom.schemas import EXECUTION
 
 PERIOD = (EXECUTION, "prediction_window_sec")
 PERIOD_KEYS = ("entity_id", *PERIOD)

@@ -26,6 +26,7 @@ CHECK_COLUMNS = ("model_name", "feature", "distance", "threshold", "anomaly")
 
 
 def scoring_windows(models: Sequence[ModelSettings], base_date: date) -> dict[str, DateWindow]:
+    """Per model name, the days of input that its batch of the base date holds."""
     return {model.model_name: DateWindow.ending(base_date, model.window_len_day) for model in models}
 
 

@@ -14,12 +14,12 @@ from scoreloom.functions.times import moment
 from scoreloom.models import Deployment
 from scoreloom.operators.frames import collect_bounded, stack, union_all
 from scoreloom.operators.joins import broadcast_if_small
-from scoreloom.operators.matching import EXECUTION
 from scoreloom.operators.scoring import predict_entities, score_table, stamp
 from scoreloom.operators.shapley import explanation_json, sampled_shapley
 from scoreloom.plans.batch_monitoring import BatchMonitor, scoring_windows
 from scoreloom.plans.log_updates import merge_insights
 from scoreloom.plans.parallel import in_parallel
+from scoreloom.schemas import EXECUTION
 from scoreloom.sources.exports import register_table
 from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.runs import JobResult, Run

@@ -12,9 +12,9 @@ from scoreloom.functions.times import moment
 from scoreloom.models import Deployment, ModelVersion
 from scoreloom.models.versions import VERSION_COLUMNS
 from scoreloom.operators.evaluation import evaluate_versions
-from scoreloom.operators.examples import TEST_FILE_PREFIX, count_equal_lines, is_test_file, parse_lines
 from scoreloom.operators.frames import collect_bounded, distinct_values, local_frame
 from scoreloom.operators.history import BASELINE_KEYS, promotions
+from scoreloom.operators.json_lines import TEST_FILE_PREFIX, count_equal_lines, is_test_file, parse_lines
 from scoreloom.sources.registry import ModelRegistry
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.stores import Stores

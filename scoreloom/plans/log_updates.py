@@ -10,11 +10,9 @@ from scoreloom.errors import ConflictingLabelsError
 from scoreloom.functions.json_values import json_quoted, nested_literal
 from scoreloom.functions.text import last_anomaly
 from scoreloom.functions.times import moment
-from scoreloom.operators.audits import UPDATE_KEYS
 from scoreloom.operators.deliveries import one_explanation_per_entity
 from scoreloom.operators.frames import collect_bounded
-from scoreloom.operators.matching import EXECUTION
-from scoreloom.schemas import PREDICTION_LOG, conform
+from scoreloom.schemas import EXECUTION, PREDICTION_LOG, UPDATE_KEYS, conform
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.prediction_log import PredictionLog, quarantine_reason
 from scoreloom.sources.runs import JobResult, Run

@@ -26,6 +26,7 @@ from scoreloom.windows import DateWindow, utc_now
 
 
 def evaluation_windows(models: Sequence[ModelSettings], base_date: date) -> dict[str, DateWindow]:
+    """Per model name, the days since its previous scheduled evaluation."""
     return {model.model_name: DateWindow.ending(base_date, model.schedule_frequency_day) for model in models}
 
 

@@ -32,6 +32,7 @@ class Readiness(NamedTuple):
 
 
 def check_training(models: Sequence[ModelSettings], examples: DataFrame) -> list[Readiness]:
+    """Training needs known metric names and at least one example."""
     n_rows = dict.fromkeys((model.model_name for model in models), examples.count())
     return _readiness("training", models, {}, n_rows, _metric_faults(models))
 
@@ -43,6 +44,7 @@ def check_batch_prediction(
     query: WindowedQuery,
     base_date: date,
 ) -> list[Readiness]:
+    """A batch needs a default version, which the `deployed` models have, and input in its window."""
     if not models:
         return []
     windows = scoring_windows(models, base_date)
@@ -53,6 +55,7 @@ def check_batch_prediction(
 
 
 def check_evaluation(models: Sequence[ModelSettings], log: DataFrame, base_date: date) -> list[Readiness]:
+    """An evaluation needs known metric names and predictions that began and expired in its window."""
     windows = evaluation_windows(models, base_date)
     counts = collect_bounded(valid_within_own(log, windows).groupBy("model_name").count(), "models")
     return _readiness("oos_evaluation", models, windows, dict(counts), _metric_faults(models))

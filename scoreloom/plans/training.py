@@ -11,8 +11,8 @@ from scoreloom.features import Features
 from scoreloom.functions.labels import is_binary
 from scoreloom.functions.sampling import stable_draw
 from scoreloom.models import Deployment
-from scoreloom.operators.examples import TEST_FILE_PREFIX, example_line
 from scoreloom.operators.fitting import train_logistic
+from scoreloom.operators.json_lines import TEST_FILE_PREFIX, example_line
 from scoreloom.plans.gating import gate_candidates
 from scoreloom.schemas import require_columns, require_features
 from scoreloom.settings import ModelSettings
@@ -46,6 +46,8 @@ class TrainingSpec:
 
 @dataclass(frozen=True)
 class TrainedModel:
+    """Where a model and its test files were stored, and how many examples it learned from."""
+
     model_folder: str
     test_folder: str
     n_train: int

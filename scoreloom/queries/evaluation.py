@@ -13,11 +13,12 @@ from scoreloom.operators.evaluation import (
     named_metrics,
 )
 from scoreloom.operators.history import audit_baselines, metric_degradation
-from scoreloom.operators.matching import EXECUTION, first_truth, label_corrections, match_truth_by_window
+from scoreloom.operators.matching import first_truth, label_corrections, match_truth_by_window
 from scoreloom.operators.validity import match_within_validity
 from scoreloom.plans.drills import stop_before_commit
 from scoreloom.plans.oos_evaluation import run_oos_evaluation
 from scoreloom.queries.shop import EVALUATION_DATE, LAST_WEEK, Shop
+from scoreloom.schemas import EXECUTION
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.pairs import read_pairs, write_pairs
 from scoreloom.sources.runs import JobResult, Run

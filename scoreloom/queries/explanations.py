@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.models.examples import train_segment_rates
 from scoreloom.operators.attribution import explained_attribution_skew
 from scoreloom.operators.deliveries import feature_importance
 from scoreloom.operators.shapley import exact_shapley, explanation_json, linear_attributions, sampled_shapley
+from scoreloom.queries.custom_models import train_segment_rates
 from scoreloom.queries.shop import ENTITY, FEATURES, TARGET, Shop
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.model_files import load_model, save_model

@@ -10,8 +10,8 @@ from scoreloom.functions.labels import is_binary
 from scoreloom.functions.text import last_anomaly
 from scoreloom.operators.dedup import duplicate_summary
 from scoreloom.operators.deliveries import anomaly_rows
-from scoreloom.operators.examples import TEST_FILE_PREFIX, example_line, file_report
 from scoreloom.operators.frames import local_frame, stack
+from scoreloom.operators.json_lines import TEST_FILE_PREFIX, example_line, file_report
 from scoreloom.operators.requests import served_instances, traffic_by_endpoint
 from scoreloom.plans.gating import load_test_files
 from scoreloom.plans.preflight import READINESS, check_batch_prediction, check_evaluation, check_training

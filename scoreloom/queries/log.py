@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from scoreloom.errors import EmptySelectionError
 from scoreloom.functions.times import moment
 from scoreloom.operators.audits import audit_runs, shared_update_keys
-from scoreloom.operators.matching import EVALUATED_COLUMNS, EXECUTION, latest_valid, select_predictions
+from scoreloom.operators.matching import EVALUATED_COLUMNS, latest_valid, select_predictions
 from scoreloom.plans.log_updates import backfill_labels, import_log, merge_deliveries
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, MAIN_MODEL, Shop, log_columns
+from scoreloom.schemas import EXECUTION
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import Run
 from scoreloom.windows import DateWindow

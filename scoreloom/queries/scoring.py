@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from scoreloom.functions.labels import predicted_label
 from scoreloom.functions.metrics import METRIC_NAMES
 from scoreloom.models import Deployment, PythonModel
-from scoreloom.models.examples import EngagementRules
 from scoreloom.models.versions import newest_candidates
-from scoreloom.operators.matching import EXECUTION
 from scoreloom.operators.scoring import score_table, shadow_comparison
 from scoreloom.plans.batch_prediction import catch_up_predictions, run_batch_prediction
 from scoreloom.plans.drills import stop_before_commit
 from scoreloom.plans.oos_evaluation import run_oos_evaluation
+from scoreloom.queries.custom_models import EngagementRules
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, SCORING_DATE, Shop, log_columns
-from scoreloom.schemas import conform
+from scoreloom.schemas import EXECUTION, conform
 from scoreloom.sources.model_files import load_model, save_model
 from scoreloom.sources.runs import Run
 from scoreloom.windows import DateWindow

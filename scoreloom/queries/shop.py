@@ -13,8 +13,8 @@ from scoreloom import schemas
 from scoreloom.features import Features
 from scoreloom.models import Deployment, LinearModel, ModelVersion
 from scoreloom.models.versions import default_deployments
-from scoreloom.operators.examples import count_equal_lines, examples_of, is_test_file
 from scoreloom.operators.frames import collect_bounded
+from scoreloom.operators.json_lines import count_equal_lines, examples_of, is_test_file
 from scoreloom.operators.matching import ground_truth, match_truth, valid_within
 from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
@@ -167,6 +167,7 @@ class Shop:
 
 
 def as_truth(outcomes: DataFrame) -> DataFrame:
+    """The shop's outcomes, as a table or a stream, in the standard form of ground truth."""
     return ground_truth(outcomes, ENTITY, "outcome_id", "outcome_date", "outcome_time", "received_at")
 
 

@@ -10,7 +10,6 @@ from scoreloom.functions.labels import is_binary, predicted_label, unlabelled_as
 from scoreloom.functions.metrics import METRIC_NAMES, baseline_precision
 from scoreloom.functions.times import during
 from scoreloom.models import Model
-from scoreloom.models.examples import train_segment_rates
 from scoreloom.models.versions import newest_candidates
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.evaluation import (
@@ -20,13 +19,14 @@ from scoreloom.operators.evaluation import (
     segment_metrics,
     version_confusion,
 )
-from scoreloom.operators.examples import examples_of
 from scoreloom.operators.fitting import fit_logistic, train_logistic
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.history import gate_history, metrics_as_rows
+from scoreloom.operators.json_lines import examples_of
 from scoreloom.operators.matching import first_truth
 from scoreloom.plans.gating import gate_candidates, load_test_files, promote_defaults, record_missing_baselines
 from scoreloom.plans.training import TrainingSpec, run_training, train_model
+from scoreloom.queries.custom_models import train_segment_rates
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, MAIN_MODEL, TARGET, Shop
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.model_files import load_model, save_model

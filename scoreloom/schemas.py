@@ -16,6 +16,12 @@ PREDICTION_LOG = """
     y_actual double, explanation string, feature_skew string
 """
 
+# When a prediction was made, and until when it is valid.
+EXECUTION = "prediction_execution_date"
+EXPIRY = "prediction_valid_until"
+# The columns by which labels, explanations and skew reports find their logged prediction.
+UPDATE_KEYS = ("entity_id", EXECUTION, "model_name")
+
 PAIRS = """
     y_actual double, y_pred double, entity_id string, prediction_execution_date string, model_name string
 """

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.times import utc_text
-from scoreloom.operators.matching import EXECUTION
-from scoreloom.schemas import PAIRS, conform
+from scoreloom.schemas import EXECUTION, PAIRS, conform
 from scoreloom.sources.runs import Run
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.labels import nan_to_null
 from scoreloom.operators.joins import lookup
-from scoreloom.operators.matching import EXECUTION, EXPIRY, expiry
-from scoreloom.schemas import PREDICTION_LOG, conform
+from scoreloom.operators.matching import expiry
+from scoreloom.schemas import EXECUTION, EXPIRY, PREDICTION_LOG, conform
 from scoreloom.sources.tables import AtomicTable, Change
 from scoreloom.windows import DateWindow
 

@@ -26,6 +26,8 @@ _RESULT = """
 
 
 class Check(Protocol):
+    """Turns window statistics into result rows, with the given `columns`, that say where there is an anomaly."""
+
     name: str
     columns: str
     # For how many days after its own a window's statistics bear on results.

@@ -102,6 +102,7 @@ def add_counts(table: AtomicTable, counts: DataFrame, summed: Collection[str], d
 
 
 def days_of(rows: DataFrame) -> list[date]:
+    """The days that some rows of a micro-batch belong to."""
     return [day for (day,) in distinct_values(rows, DAY)]
 
 

@@ -12,9 +12,9 @@ from scoreloom.functions.labels import nan_to_null
 from scoreloom.functions.times import moment
 from scoreloom.models import Deployment
 from scoreloom.operators.frames import collect_bounded, distinct_values, local_frame
-from scoreloom.operators.matching import EXECUTION, EXPIRY
 from scoreloom.operators.scoring import predict_entities, stamp
 from scoreloom.operators.validity import PERIOD_KEYS, outcomes_per_period
+from scoreloom.schemas import EXECUTION, EXPIRY
 from scoreloom.sources.prediction_log import PARTITION_COLUMNS, PredictionLog
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import AtomicTable, Change

@@ -9,9 +9,9 @@ from scoreloom.features import Features
 from scoreloom.operators.distances import feature_distances, pair_sides
 from scoreloom.operators.distributions import value_counts
 from scoreloom.operators.frames import local_frame
-from scoreloom.operators.matching import EXECUTION
 from scoreloom.operators.sketches import entity_reach, frequent_values
 from scoreloom.operators.skew import skew_from_baseline
+from scoreloom.schemas import EXECUTION
 from scoreloom.settings import ModelSettings
 from tests.helpers import assert_same_rows, rows_of
 

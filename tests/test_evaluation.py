@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from scoreloom.errors import EmptySelectionError, SchemaError, UnknownMetricError
 from scoreloom.operators.evaluation import measure_pairs, named_metrics
 from scoreloom.operators.frames import local_frame
-from scoreloom.operators.matching import EXECUTION, ground_truth, match_truth, select_predictions, valid_within
+from scoreloom.operators.matching import ground_truth, match_truth, select_predictions, valid_within
 from scoreloom.operators.validity import match_within_validity
+from scoreloom.schemas import EXECUTION
 from scoreloom.windows import DateWindow
 from tests.helpers import assert_same_rows, log_frame, rows_of
 

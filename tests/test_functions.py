@@ -12,8 +12,8 @@ from scoreloom.functions.labels import predicted_label
 from scoreloom.functions.metrics import METRIC_NAMES, baseline_precision, metrics_json, passes_gate
 from scoreloom.functions.text import last_anomaly
 from scoreloom.functions.times import epoch_micros, from_epoch_micros, plus_seconds, utc_text, window_start
-from scoreloom.operators.examples import parse_lines
 from scoreloom.operators.frames import local_frame
+from scoreloom.operators.json_lines import parse_lines
 from scoreloom.queries.shop import FEATURES
 
 
