@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     # Adaptive execution sizes shuffles, splits the hot keys of joins and evens out partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose lookup side turns out small in every partition is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat a few hundred small plans; these two let all their sessions share the compiled code.

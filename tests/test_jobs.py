@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from scoreloom.errors import ConflictingLabelsError, SchemaError
 from scoreloom.features import Features
@@ -71,6 +72,16 @@ def test_a_failed_rerun_leaves_the_old_run_in_place(spark, run, stores):
     assert rows_of(log.read(), "entity_id") == [("new",), ("other",)]
 
 
+def test_a_monitoring_failure_does_not_hold_back_predictions(spark, run, stores):
+    set_events(spark, ("a", 1, None))
+    log, deployments = stores.predictions, [deployment_of(MODEL, enable_drift_monitoring=True)]
+    with pytest.raises(AnalysisException):
+        run_batch_prediction(run, log, deployments, FEATURES, EVENTS, DAY, training=spark.range(1))
+    assert rows_of(log.read(), "y_pred", "feature_skew") == [(1.0, None)]
+    run_batch_prediction(run, log, deployments, FEATURES, EVENTS, DAY, training=spark.table("events"))
+    assert [json.loads(text)["x"]["distance"] for (text,) in rows_of(log.read(), "feature_skew")] == [0.0]
+
+
 def test_a_missing_feature_fails_before_the_snapshot(spark, run, stores):
     set_events(spark)
     with pytest.raises(SchemaError, match="age"):

@@ -58,7 +58,7 @@ def test_deduplication_shrinks_keys_before_the_shuffle(skewed):
 def test_broadcasts_and_collects_check_their_size(spark, table):
     with session_settings(spark, NO_BROADCAST):
         summary = table.where("key < 10")
-        for max_rows, expected in [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")]:
+        for max_rows, expected in [(10, "BroadcastHashJoin"), (9, "ShuffledHashJoin")]:
             assert expected in executed_plan(summary.join(broadcast_if_small(summary, max_rows), "key"))
     with pytest.raises(TooLargeError):
         collect_bounded(summary, "rows", max_rows=9)

@@ -36,6 +36,12 @@ def test_python_and_spark_scores_agree_at_any_chunk_size(items, chunk_rows):
     assert_same_rows(rows_of(items.select("id", in_python)), rows_of(items.select("id", MODEL.score())))
 
 
+def test_every_one_of_many_categories_finds_its_weight(spark):
+    model = LinearModel(0.0, {"word": {f"é😀{number}": float(number) for number in range(5_000)}})
+    words = spark.range(6_000).withColumn("word", F.concat(F.lit("é😀"), F.col("id").cast("string")))
+    assert words.where(model.margin() != F.when(F.col("id") < 5_000, F.col("id")).otherwise(0)).isEmpty()
+
+
 def test_a_predictor_gets_its_features_in_order_and_at_most_500_rows(items):
     def chunk_size(rows):
         return [len(rows) if list(rows.columns) == ["size", "colour"] else -1] * len(rows)

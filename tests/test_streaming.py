@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from scoreloom.errors import ConfigError
 from scoreloom.features import Features
 from scoreloom.operators.frames import local_frame
-from scoreloom.operators.requests import instance_counts
+from scoreloom.operators.requests import instance_counts, window_traffic
 from scoreloom.queries import streams_sql
 from scoreloom.queries.shop import ENTITY, FEATURES, SCHEMAS, Shop, as_truth, log_columns
 from scoreloom.settings import ModelSettings
@@ -101,6 +101,18 @@ def test_the_sample_holds_each_request_once(run, shop, feed, matches):
     matches(job.kept.read(), f"SELECT request_id, sample_rate FROM ({streams_sql.STREAM_REQUEST_SAMPLE})")
 
 
+def test_a_running_monitor_samples_at_each_models_own_rate(run, shop, matches):
+    monitor = EndpointMonitor(run, FEATURES, shop.models, sample_rate=None)
+    query = monitor.start(shop.stream(REQUESTS), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    traffic = window_traffic(monitor.statistics.read()).selectExpr("sum(n_requests) AS n")
+    sampled = f"({streams_sql.STREAM_REQUEST_SAMPLE}) JOIN model_configs USING (model_name)"
+    matches(traffic, f"SELECT count(*) AS n FROM {sampled}")
+
+
 def test_an_earlier_visit_that_arrives_later_replaces_the_prediction(run, shop, feed, matches):
     log = shop.stores(run).predictions
     job = ScoringStream(run, log, shop.main_deployments[0], ENTITY, "visit_id", "visit_time")

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -135,3 +136,10 @@ def test_scratch_runs_live_in_the_shared_folder(spark):
     first, second = Run.scratch(spark, "job"), Run.scratch(spark, "job")
     assert first.id != second.id
     assert (shared / first.id).is_dir()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_scratch_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
+        shared_scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
