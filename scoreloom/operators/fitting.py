@@ -31,6 +31,7 @@ MAX_CATEGORIES = 1_000_000
 # and since the gradient is always exact, the fit ends at the same optimum.
 COUPLED_WEIGHTS = 1_000
 _MIN_PROFILES_PER_TASK = 2_000
+_SUMMATION_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class _Point(NamedTuple):
     objective: float
     step: np.ndarray
     expected_gain: float
+    possible_gain: float
 
 
 def fit_logistic(
@@ -61,9 +63,11 @@ def fit_logistic(
 ) -> LogisticFit:
     """Minimise the mean log loss plus `penalty` times the squared weights, the intercept being free.
 
-    Only examples labelled 0 or 1 are used. The fit stops when a further step promises less than
-    `tolerance` of the objective, and logs a warning if `max_passes` comes first.
+    Only examples labelled 0 or 1 are used. The fit stops when less than `tolerance` of the objective is left
+    to gain, and logs a warning if `max_passes` comes first.
     """
+    if penalty <= 0:
+        raise ValueError("the penalty must be positive")
     tallies = [F.count("*").alias("_rows"), F.count_if(F.col(target) == 1).alias("_positives")]
     with cached(examples.where(is_binary(F.col(target))).groupBy(*features).agg(*tallies)) as profiles:
         n_profiles, n_rows, n_positives = profiles.agg(F.count("*"), F.sum("_rows"), F.sum("_positives")).first()
@@ -79,7 +83,7 @@ def fit_logistic(
             evaluate = partial(_evaluate, encoded, n_rows, penalty, coupled_weights)
             best, passes = _minimise(evaluate, start, tolerance, max_passes)
 
-    converged = best.expected_gain <= tolerance * best.objective
+    converged = best.possible_gain <= tolerance * best.objective
     if not converged:
         logger.warning("the logistic fit did not converge in %d passes", passes)
     return LogisticFit(_decode(best.weights, features, scalars, categories), best.objective, passes, converged)
@@ -139,7 +143,11 @@ def _evaluate(encoded: DataFrame, n_rows: int, penalty: float, coupled: int, wei
     step = -gradient / scale
     step[:coupled] = np.linalg.lstsq(hessian, step[:coupled], rcond=None)[0]
     step /= scale
-    return _Point(weights, float(objective), step, float(-gradient @ step / 2))
+    expected_gain = float(-gradient @ step / 2)
+    # One extreme value can supply nearly all the curvature and make a step look worthless. The penalty's
+    # curvature never fades, so it is what limits the gain that is still possible.
+    possible_gain = expected_gain + float(gradient[1:] @ gradient[1:]) / (4 * penalty)
+    return _Point(weights, float(objective), step, expected_gain, possible_gain)
 
 
 def _derivative_sums(encoded: DataFrame, weights: np.ndarray, coupled: int) -> list[np.ndarray]:
@@ -150,11 +158,12 @@ def _derivative_sums(encoded: DataFrame, weights: np.ndarray, coupled: int) -> l
     table = nested_literal(weights.tolist(), "array<double>")
     dot = F.aggregate("entries", F.lit(0.0), lambda so_far, item: so_far + table[item["index"]] * item["value"])
     rows, positives, margin = F.col("_rows"), F.col("_positives"), F.col("margin")
-    softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    negatives = rows - positives
+    wrong_side = F.when(margin > 0, negatives * margin).otherwise(-positives * margin)
     per_profile = encoded.withColumn("margin", dot).select(
         "entries",
-        (rows * softplus - positives * margin).alias("loss"),
-        (rows * sigmoid(margin) - positives).alias("slope"),
+        (wrong_side + rows * F.log1p(F.exp(-F.abs(margin)))).alias("loss"),
+        (negatives * sigmoid(margin) - positives * sigmoid(-margin)).alias("slope"),
         (rows * sigmoid(margin) * sigmoid(-margin)).alias("curvature"),
     )
     i, j = F.col("i"), F.col("j")
@@ -177,10 +186,10 @@ def _minimise(
 ) -> tuple[_Point, int]:
     """Take Newton steps, halving one until it delivers a fair part of the gain that it promised."""
     best, passes, length = evaluate(start), 1, 1.0
-    while best.expected_gain > tolerance * best.objective and passes < max_passes:
+    while best.possible_gain > tolerance * best.objective and passes < max_passes:
         trial = evaluate(best.weights + length * best.step)
         passes += 1
-        if best.objective - trial.objective >= 0.2 * length * best.expected_gain:
+        if best.objective * (1 + _SUMMATION_NOISE) - trial.objective >= 0.2 * length * best.expected_gain:
             best, length = trial, 1.0
         else:
             length /= 2

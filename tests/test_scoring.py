@@ -110,6 +110,16 @@ def test_rare_categories_reach_the_same_optimum_without_a_full_hessian(examples)
     assert mostly_diagonal.objective == pytest.approx(full.objective, rel=1e-4)
 
 
+def test_one_extreme_value_does_not_end_the_fit_early(spark):
+    rows = [(float(size), float(size + noise > 4)) for size in range(8) for noise in range(3)]
+
+    def weight_with(outlier):
+        examples = local_frame(spark, [*rows, (outlier, 1.0)], "size double, y double")
+        return fit_logistic(examples, Features({"size": "double"}), "y").model.weights["size"]
+
+    assert weight_with(1e9) == pytest.approx(weight_with(50.0), rel=1e-3)
+
+
 def test_a_fit_reports_that_it_did_not_converge(examples, caplog):
     assert not fit_logistic(examples, FEATURES, "y", max_passes=1).converged
     assert "did not converge" in caplog.text
