@@ -5,18 +5,23 @@ text). Texts and token ids are reported as digests, so that runs can be compared
 from part of the labels and marks the other documents as `held_out`, on which it can be measured.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.decontamination import find_contamination
+from scoreloom.llm.language_id import fit_languages
 from scoreloom.llm.line_dedup import dedup_lines
+from scoreloom.llm.masked_lm import pseudo_likelihoods
 from scoreloom.llm.packing import pack_documents
+from scoreloom.llm.quality_crf import fit_quality
 from scoreloom.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
 from scoreloom.llm.simhash import near_duplicate_groups
 from scoreloom.llm.tokenization import read_tokenizer
+from scoreloom.llm.toxicity import fit_toxicity
 from scoreloom.sources.runs import Run
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SCORE_CUTOFF = 0.3
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -52,6 +57,32 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the chance that it is toxic. A quarter of the documents is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, n_folds=4)
+    labels = _training_labels(read_table(spark, sf_dir, "labels"), "toxic", held_out)
+    return _with_verdict(fit_toxicity(docs, labels).score(docs), held_out)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its pseudo-log-likelihood and perplexity under a masked model of the whole corpus."""
+    return pseudo_likelihoods(read_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the expected share of its text that is good. A fifth of the documents is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, n_folds=5)
+    labels = _training_labels(read_table(spark, sf_dir, "labels"), "quality", held_out)
+    return _with_verdict(fit_quality(docs, labels).score(docs), held_out)
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its likeliest language and whether another is close. A quarter of the documents is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, n_folds=4)
+    predicted = fit_languages(docs, _training_labels(docs, "lang", held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many of its lines an earlier document owns, and a digest of the text without them."""
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
@@ -69,3 +100,16 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), read_tokenizer(spark, TOKENIZER_FILE))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
+def _training_labels(table: DataFrame, column: str, held_out: Column) -> DataFrame:
+    return table.where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_verdict(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_CUTOFF).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
