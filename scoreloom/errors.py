@@ -43,3 +43,7 @@ class ModelError(ScoreloomError):
 
 class OneClassError(ScoreloomError):
     """Training data does not hold both labels."""
+
+
+class DrillError(ScoreloomError):
+    """A recovery drill did not reach the moment at which it was to stop its job."""

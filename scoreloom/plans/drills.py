@@ -1,27 +1,34 @@
 """Recovery drills: stop a job at its worst moment, to prove that starting it again repairs everything."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from scoreloom.errors import DrillError
 from scoreloom.sources.tables import AtomicTable
 
 
-class _Stop(Exception):
-    pass
+class _Stop(BaseException):
+    """No Exception, so that a table does not tidy up after it, just as it could not after a crash."""
 
 
 @contextmanager
-def stop_before_commit(table: AtomicTable) -> Iterator[None]:
-    """End the block as soon as a change to the table has written its files, before anyone can see them."""
+def stop_before_commit(table: AtomicTable, expect_change: bool = True) -> Iterator[None]:
+    """End the block as soon as a change to the table has written its files, which stay behind, unseen.
+
+    A block that ends without such a change has proved nothing. That is an error, unless none was expected.
+    """
 
     def stop(_: DataFrame) -> None:
         raise _Stop
 
     usual_check, table.before_commit = table.before_commit, stop
     try:
-        with suppress(_Stop):
-            yield
+        yield
+    except _Stop:
+        return
     finally:
         table.before_commit = usual_check
+    if expect_change:
+        raise DrillError("the job ended without changing the table, so it was never stopped")

@@ -35,6 +35,11 @@ class Folder:
         found = (status.getPath().toString() for status in self._fs.globStatus(self._resolve(pattern)) or [])
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest of the matching names directly in the folder."""
+        found = self._fs.globStatus(self._resolve(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._resolve(name))
         try:

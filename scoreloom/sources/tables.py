@@ -72,6 +72,10 @@ class AtomicTable:
         """The values of every partition that holds rows, as text."""
         return sorted({_partition_of(folder) for folder in self._latest().live})
 
+    def folders(self) -> dict[str, tuple[str, ...]]:
+        """The partition of each folder that the table now reads. What a folder holds never changes."""
+        return {folder: _partition_of(folder) for folder in self._latest().live}
+
     def has(self, change: Change) -> bool:
         return self._latest().has(change)
 
@@ -140,8 +144,8 @@ class AtomicTable:
             raise ConcurrentChangeError(f"another writer committed just before {change.writer}") from error
 
     def _latest(self) -> _Commit:
-        number = self._commits.count("*.json")
-        return _Commit(**self._commits.read_json(_commit_file(number))) if number else _Commit()
+        newest = self._commits.last("*.json")
+        return _Commit(**self._commits.read_json(newest)) if newest else _Commit()
 
     @staticmethod
     def _select(commit: _Commit, partitions: Iterable[Partition] | None) -> list[str]:

@@ -31,9 +31,18 @@ def run(spark: SparkSession, tmp_path: Path) -> Run:
     return Run(spark, str(tmp_path / "runs"), "run")
 
 
+@pytest.fixture
+def query_run(run: Run, monkeypatch: pytest.MonkeyPatch) -> Run:
+    """The run that the next query will work in."""
+    monkeypatch.setattr(Run, "scratch", lambda spark, name: run)
+    return run
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Realistic tables, large enough for statements about accuracy."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

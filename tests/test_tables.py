@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoreloom.errors import ConcurrentChangeError, ConfigError, SchemaError
+from scoreloom.errors import ConcurrentChangeError, ConfigError, DrillError, SchemaError
 from scoreloom.operators.frames import local_frame
 from scoreloom.plans.drills import stop_before_commit
 from scoreloom.sources.runs import Run, shared_scratch_folder
@@ -81,9 +81,18 @@ def test_files_left_by_a_killed_writer_are_never_read(spark, table):
 def test_a_stopped_change_can_be_made_again(table):
     with stop_before_commit(table):
         table.rewrite(times_ten, Change("second"))
-    assert rows_of(table.read()) == ROWS
+    assert rows_of(table.read()) == ROWS and len(table.unused_folders()) == 1
     table.rewrite(times_ten, Change("second"))
     assert rows_of(table.read(), "n") == [(10,), (20,), (30,)]
+    with pytest.raises(DrillError), stop_before_commit(table):
+        table.rewrite(times_ten, Change("second"))
+
+
+def test_old_commit_files_can_be_pruned(table, tmp_path):
+    table.rewrite(times_ten, Change("second"))
+    min((tmp_path / "table" / "commits").glob("*.json")).unlink()
+    table.rewrite(times_ten, Change("third"))
+    assert rows_of(table.read(), "n") == [(100,), (200,), (300,)]
 
 
 @pytest.mark.parametrize(("rival_name", "collides"), [("a", True), ("b", False)])
