@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_TASK = 100_000
+
 
 def first_per_key(
     frame: DataFrame, keys: Sequence[str], order_by: str, count_as: str | None = None
@@ -21,6 +23,21 @@ def first_per_key(
     return frame.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*picks, *counted).drop("_hash")
 
 
+def numbered_copies(frame: DataFrame) -> DataFrame:
+    """The same rows with copy_no, which tells equal rows apart in the same way however they are partitioned.
+
+    Copies are counted before the shuffle and written out again after it; very many are dealt over several tasks.
+    """
+    n, first = F.col("_copies"), F.col("_first")
+    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_TASK))))
+    many = n > _COPIES_PER_TASK
+    n_tasks = frame.sparkSession.sparkContext.defaultParallelism
+    dealt = blocks.where(~many).unionByName(blocks.where(many).repartition(n_tasks, *blocks.columns))
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK, n) - 1)
+    return dealt.select(*frame.columns, F.explode(numbers).alias("copy_no"))
+
+
 def duplicate_summary(frame: DataFrame, entity_column: str, by: Sequence[str] = ()) -> DataFrame:
     """What keeping one row per entity would do to each group.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.features import Features
 from scoreloom.functions.labels import is_finite
-from scoreloom.operators.frames import local_frame
+from scoreloom.operators.frames import local_frame, union_all
 
 
 def feature_values(frame: DataFrame, names: Iterable[str], sql_type: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,17 +49,19 @@ def feature_statistics(frame: DataFrame, features: Features) -> DataFrame:
         F.count_distinct(value).alias("n_distinct"),
     ]
     described = [
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+        F.min(value).cast("double").alias("min_value"),
+        F.max(value).cast("double").alias("max_value"),
         F.avg(value).alias("mean_value"),
         F.stddev_pop(value).alias("stddev_value"),
     ]
     texts = feature_values(frame, features.categorical, "string").groupBy("feature").agg(*counted)
-    numbers = (
-        feature_values(frame, features.numeric, "double")
-        .withColumn("feature_value", F.when(is_finite(value), value))
+    # Each kind of number keeps its own type, since large integers are equal as doubles.
+    numbers = union_all(
+        feature_values(frame, features.of_type(kind), kind)
+        .withColumn("feature_value", F.when(is_finite(value.cast("double")), value))
         .groupBy("feature")
         .agg(*counted, *described)
+        for kind in ("bigint", "double")
     )
     every_feature = local_frame(frame.sparkSession, [(name,) for name in features], "feature string")
     statistics = every_feature.join(numbers.unionByName(texts, allowMissingColumns=True), "feature", "left")

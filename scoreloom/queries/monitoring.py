@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.sampling import stable_draw
 from scoreloom.operators import distributions
 from scoreloom.operators.attribution import term_attribution_skew
+from scoreloom.operators.dedup import numbered_copies
 from scoreloom.operators.distances import (
     category_distances,
     category_shares,
@@ -24,7 +26,6 @@ from scoreloom.queries.shop import FEATURES, MONITORED, SCORING_DATE, Shop
 from scoreloom.sources.runs import Run
 
 SAMPLE_RATE = 0.25
-SAMPLE_SEED = 2016
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 _SIDE_NAMES = {
@@ -84,7 +85,8 @@ def skew_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_skew_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Categorical skew estimated from a random quarter of the visits, as a sampling monitor would see it."""
     shop, names = Shop(spark, sf_dir), FEATURES.categorical
-    sides = shop.table("training_rows"), shop.table("visits").sample(SAMPLE_RATE, SAMPLE_SEED)
+    visits = numbered_copies(shop.table("visits").select("visit_id", *names))
+    sides = shop.table("training_rows"), visits.where(stable_draw(F.xxhash64("visit_id", "copy_no")) < SAMPLE_RATE)
     distances = category_distances(pair_sides(*(raw_counts(rows, names, "string") for rows in sides)))
     return _for_every_feature(distances, names).withColumnRenamed("n_serving", "n_sampled").drop("top_value")
 

@@ -10,7 +10,7 @@ import pytest
 
 from scoreloom.functions.metrics import METRIC_NAMES
 from scoreloom.queries import explanations, explanations_sql, monitoring, monitoring_sql, scoring, scoring_sql, training
-from scoreloom.queries.shop import FEATURES
+from scoreloom.queries.shop import FEATURES, Shop
 from scoreloom.queries.shop_sql import DEPLOYED, HELD_OUT, MAIN_MODEL, first_label, label, score
 from tests.helpers import assert_matches_sql, rows_of
 from tests.odd_shop import odd_tables, write_tables
@@ -168,9 +168,11 @@ def test_top_value_attains_the_categorical_distance(spark, tables):
         assert abs(top["training_share"] - top["serving_share"]) == pytest.approx(row.distance)
 
 
-def test_sampled_skew_is_close_to_the_full_one_and_repeatable(spark, shop_dir, shop_db):
+def test_sampled_skew_is_close_to_the_full_one_and_the_same_under_other_splits(spark, shop_dir, shop_db, monkeypatch):
     exact = frame_of(shop_db, monitoring_sql.CATEGORY_DISTANCES).set_index("feature")
     estimates = rows_of(monitoring.sampled_skew_estimate(spark, shop_dir))
+    whole = Shop.table
+    monkeypatch.setattr(Shop, "table", lambda shop, name: whole(shop, name).repartition(5))
     assert estimates == rows_of(monitoring.sampled_skew_estimate(spark, shop_dir))
     assert len(estimates) == 3
     for feature, n_training, n_sampled, distance in estimates:
