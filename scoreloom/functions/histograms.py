@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 N_BINS = 10
+# Enough to get from any range down to two neighbouring doubles, also at an edge close to zero.
+_HALVINGS = 128
 
 
 def bin_number(value: Column, lo: Column | float, hi: Column | float) -> Column:
@@ -17,6 +19,20 @@ def bin_edge(bin_no: Column, lo: Column, hi: Column) -> Column:
     return lo + bin_no * (hi - lo) / N_BINS
 
 
+def least_in_bin(bin_no: Column, lo: Column, hi: Column) -> Column:
+    """The least double that `bin_number` puts in this bin or a later one, found by bisection; else infinity.
+
+    Unlike `bin_edge`, it agrees with `bin_number` also for a value within a rounding error of the edge.
+    """
+
+    def halve(ends: Column, _: Column) -> Column:
+        middle = ends[0] / 2 + ends[1] / 2
+        return F.when(bin_number(middle, lo, hi) < bin_no, F.array(middle, ends[1])).otherwise(F.array(ends[0], middle))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.array(lo, hi), halve)[1]
+    return F.when(bin_number(hi, lo, hi) >= bin_no, found).otherwise(float("inf"))
+
+
 def histogram(bin_no: Column, weight: Column) -> Column:
     """Aggregate: the summed weight in each bin, empty bins included."""
     return F.array(*(F.sum(F.when(bin_no == index, weight).otherwise(0)) for index in range(N_BINS)))

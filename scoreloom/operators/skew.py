@@ -1,4 +1,4 @@
-"""Distances of many groups, such as models or monitoring windows, from one training baseline.
+"""Distances of many groups, such as models or monitoring windows, from a training baseline.
 
 The results are those of `distances`, but the baseline is not copied to every group, which would cost
 groups times values.
@@ -10,27 +10,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.features import Features
-from scoreloom.functions.histograms import bin_number, histogram, jensen_shannon
+from scoreloom.functions.histograms import N_BINS, bin_number, histogram, jensen_shannon, least_in_bin
+from scoreloom.operators.cumulative import bucket_bounds, counts_below
 from scoreloom.operators.distances import categories_of, numbers_of, share_gap
-from scoreloom.operators.frames import union_all
-from scoreloom.operators.joins import size_checked
+from scoreloom.operators.frames import evaluate_once, union_all
+from scoreloom.operators.joins import Summary, size_checked
+
+# Each holds a thousand bucket bounds.
+_MAX_BROADCAST_SPANS = 4_000
 
 
 def skew_from_baseline(baseline: DataFrame, counts: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:
     """Rows of `by`, feature and distance, wherever both the group and the baseline have values.
 
-    Both inputs are counts with one row per value, as `value_counts` gives them.
+    Both inputs are counts with one row per value, as `value_counts` gives them. If the baseline has some of the
+    columns `by`, such as a model's name, each group is compared with the part that agrees with it in those.
     """
-    keys, texts, numbers = [*by, "feature"], features.categorical, features.numeric
-    parts = []
-    if texts:
-        parts.append(_category_skew(categories_of(baseline, texts), categories_of(counts, texts), keys))
-    if numbers:
-        parts.append(_number_skew(numbers_of(baseline, numbers), numbers_of(counts, numbers), keys))
-    return union_all(parts)
+    keys = [*by, "feature"]
+    shared = [name for name in keys if name in baseline.columns]
+    measures = [(_category_skew, categories_of, features.categorical), (_number_skew, numbers_of, features.numeric)]
+    return union_all(
+        measure(values_of(baseline, names), values_of(counts, names), keys, shared)
+        for measure, values_of, names in measures
+        if names
+    )
 
 
-def _category_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _category_skew(baseline: DataFrame, counts: DataFrame, keys: list[str], shared: list[str]) -> DataFrame:
     """The largest share gap lies either at a value that the group has or at the commonest one it lacks.
 
     A value's *level* is its count in the baseline. The commonest lacking value is on a level that the group
@@ -38,11 +44,11 @@ def _category_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str])
     """
     level = F.col("level")
     seen = (
-        counts.join(baseline.withColumnRenamed("n", "level"), ["feature", "feature_value"], "left")
+        counts.join(baseline.withColumnRenamed("n", "level"), [*shared, "feature_value"], "left")
         .fillna(0, "level")
         .groupBy(*keys, level)
         .agg(F.count("*").alias("n_seen"), F.sum("n").alias("n"), F.min("n").alias("fewest"), F.max("n").alias("most"))
-        .join(_levels(baseline), ["feature", "level"])
+        .join(_levels(baseline, shared), [*shared, "level"])
     )
     group = Window.partitionBy(*keys)
     lacking = F.greatest(
@@ -59,11 +65,11 @@ def _category_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str])
     return seen.withColumn("gap", gap).groupBy(*keys).agg(F.max("gap").alias("distance"))
 
 
-def _levels(baseline: DataFrame) -> DataFrame:
+def _levels(baseline: DataFrame, keys: list[str]) -> DataFrame:
     """The distinct counts of each feature, fewer than sqrt(2N) for N rows, and level 0 for unseen values."""
-    level, feature = F.col("level"), Window.partitionBy("feature")
-    with_zero = baseline.select("feature", F.explode(F.array("n", F.lit(0))).alias("level"))
-    return with_zero.groupBy("feature", level).agg(F.count("*").alias("n_on_level")).withColumns(
+    level, feature = F.col("level"), Window.partitionBy(*keys)
+    with_zero = baseline.select(*keys, F.explode(F.array("n", F.lit(0))).alias("level"))
+    return with_zero.groupBy(*keys, level).agg(F.count("*").alias("n_on_level")).withColumns(
         {
             "level_below": F.lag(level, default=0).over(feature.orderBy(level)),
             "top_level": F.max(level).over(feature),
@@ -72,21 +78,23 @@ def _levels(baseline: DataFrame) -> DataFrame:
     )
 
 
-def _number_skew(baseline: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Most groups lie within the baseline's range and share its bins, so it is binned once per range."""
-    value, bins = F.col("feature_value"), ["feature", "lo", "hi"]
-    base_range = baseline.groupBy("feature").agg(F.min(value).alias("base_lo"), F.max(value).alias("base_hi"))
+def _number_skew(baseline: DataFrame, counts: DataFrame, keys: list[str], shared: list[str]) -> DataFrame:
+    """A group that leaves the baseline's range has bins of its own, but costs the baseline only their ten ends."""
+    value, lo, hi, bins = F.col("feature_value"), F.col("lo"), F.col("hi"), [*shared, "lo", "hi"]
+    extent = [F.min(value).alias("base_lo"), F.max(value).alias("base_hi"), bucket_bounds(value).alias("bounds")]
+    spans = size_checked(baseline.groupBy(*shared).agg(*extent), _MAX_BROADCAST_SPANS)
     ranges = size_checked(
         counts.groupBy(*keys)
         .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-        .join(base_range, "feature")
+        .join(spans.join_side(), shared)
         .select(*keys, F.least("lo", "base_lo").alias("lo"), F.greatest("hi", "base_hi").alias("hi"))
     )
-
-    def histograms(values: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-        binned = values.withColumn("bin_no", bin_number(value, F.col("lo"), F.col("hi")))
-        return binned.groupBy(*by).agg(histogram(F.col("bin_no"), F.col("n")).alias(name))
-
-    base = histograms(baseline.join(ranges.join_side(*bins), "feature"), bins, "base")
-    current = histograms(counts.join(ranges.join_side(), list(keys)), [*keys, "lo", "hi"], "current")
+    ends = ranges.rows.select(*bins).distinct().withColumn("next_bin", F.explode(F.sequence(F.lit(1), F.lit(N_BINS))))
+    limits = Summary(evaluate_once(ends, "limit", least_in_bin(F.col("next_bin"), lo, hi)), ranges.is_small)
+    running = F.sort_array(F.collect_list("n_below"))
+    per_bin = F.transform(running, lambda n, index: n - F.coalesce(F.get(running, index - 1), F.lit(0)))
+    base = counts_below(baseline, limits, spans, shared).groupBy(*bins).agg(per_bin.alias("base"))
+
+    binned = counts.join(ranges.join_side(), keys).withColumn("bin_no", bin_number(value, lo, hi))
+    current = binned.groupBy(*keys, lo, hi).agg(histogram(F.col("bin_no"), F.col("n")).alias("current"))
     return current.join(base, bins).select(*keys, jensen_shannon(F.col("base"), F.col("current")).alias("distance"))

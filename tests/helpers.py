@@ -76,6 +76,20 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_in_a_step(frame: DataFrame) -> int:
+    """Run a frame and return the greatest number of rows that any operator of its plan put out."""
+
+    def most_below(node) -> int:
+        kind, counted = node.nodeName(), node.metrics().get("numOutputRows")
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            return most_below(node.executedPlan() if kind == "AdaptiveSparkPlan" else node.plan())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        return max([counted.get().value() if counted.isDefined() else 0, *map(most_below, children)])
+
+    frame.collect()
+    return most_below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """All rows, or some of their columns, in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()

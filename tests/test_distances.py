@@ -2,18 +2,20 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.features import Features
+from scoreloom.operators import dedup
 from scoreloom.operators.distances import feature_distances, pair_sides
-from scoreloom.operators.distributions import value_counts
+from scoreloom.operators.distributions import feature_statistics, value_counts
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.sketches import entity_reach, frequent_values
 from scoreloom.operators.skew import skew_from_baseline
 from scoreloom.schemas import EXECUTION
 from scoreloom.settings import ModelSettings
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, most_rows_in_a_step, rows_of
 
 FEATURES = Features({"kind": "string", "size": "bigint"})
 SCHEMA = "group int, kind string, size bigint"
@@ -62,6 +64,36 @@ def test_skew_from_one_baseline_equals_the_definition(spark, cases):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_thousand_ranges_of_a_continuous_feature_are_exact_without_meeting_every_value(spark):
+    # Tenths lie within a rounding error of bin edges.
+    base = np.concatenate([np.random.default_rng(0).uniform(-3, 3, 20_000), np.arange(-30, 31) / 10])
+    groups = [np.array([-3 - number % 40 / 10, 0.3, 3 + number // 40 / 10]) for number in range(1_000)]
+
+    def by_definition(group):
+        lo, hi = group.min(), group.max()
+        bins = (np.minimum(9, np.floor(10 * (side - lo) / (hi - lo))).astype(int) for side in (base, group))
+        shares = np.array([np.bincount(side, minlength=10) / len(side) for side in bins])
+        return float(sum(p * math.log2(2 * p / sum(pair)) for pair in shares.T for p in pair if p) / 2)
+
+    features, schema = Features({"size": "double"}), "group int, size double"
+    served = local_frame(spark, [(number, size) for number, group in enumerate(groups) for size in group], schema)
+    baseline = value_counts(local_frame(spark, zip(base), "size double"), features)
+    found = skew_from_baseline(baseline, value_counts(served, features, ["group"]), features, ["group"])
+    assert most_rows_in_a_step(found) <= len(base) + 10 * len(groups)
+    assert_same_rows(found.collect(), [(number, "size", by_definition(group)) for number, group in enumerate(groups)])
+
+
+def test_integers_that_are_equal_as_doubles_count_as_distinct(spark):
+    sizes = local_frame(spark, [(2**53,), (2**53 + 1,)], "size bigint")
+    assert feature_statistics(sizes, Features({"size": "bigint"})).first().n_distinct == 2
+
+
+def test_copies_are_numbered_even_if_they_take_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_COPIES_PER_TASK", 3)
+    numbered = dedup.numbered_copies(local_frame(spark, zip(["a"] * 7 + [None] * 3), "kind string"))
+    assert rows_of(numbered) == [("a", number) for number in range(7)] + [(None, number) for number in range(3)]
+
+
 def test_paired_distances_equal_the_definition_either_way(spark, cases):
     base, groups, expected = cases
     sides = counts_of(spark, [base] * len(groups)), counts_of(spark, groups)
