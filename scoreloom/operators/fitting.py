@@ -1,15 +1,17 @@
-"""Logistic regression on raw features, fitted by Newton's method with one Spark aggregation per step.
+"""Logistic regression on raw features, fitted by Newton's method with conjugate gradients over Spark aggregations.
 
 MLlib's solver rescales every feature by its standard deviation. With the penalty on the raw weights, a
 category seen once in n rows then makes the problem about n times worse conditioned. Newton steps do not
 care about scale and need only a handful of passes.
 """
 
+import json
 import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,30 +20,42 @@ from pyspark.sql import functions as F
 
 from scoreloom.errors import OneClassError
 from scoreloom.features import Features
-from scoreloom.functions.json_values import nested_literal
+from scoreloom.functions.json_values import MAX_LITERAL_BYTES, nested_literal
 from scoreloom.functions.labels import is_binary, is_finite, sigmoid
 from scoreloom.models import LinearModel
-from scoreloom.operators.frames import cached, collect_bounded, local_frame
+from scoreloom.operators.frames import cached, local_frame
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_PENALTY = 0.0005
+# A model travels with every plan, so only so many categories, with names of so many bytes, can have a weight.
+# The penalty keeps the best weight of one that is rarer than a millionth below 0.001 anyway.
 MAX_CATEGORIES = 1_000_000
-# The most frequent weights get a full Hessian. For the rarer ones its diagonal steers well enough,
-# and since the gradient is always exact, the fit ends at the same optimum.
+MAX_CATEGORY_BYTES = MAX_LITERAL_BYTES // 2
+# The Hessian among the most frequent weights is fetched whole and serves as the preconditioner. This decides
+# how many passes a Newton step takes, not what it is.
 COUPLED_WEIGHTS = 1_000
+_MAX_CONJUGATE_STEPS = 25
+_RESIDUAL_SHARE = 1e-3
 _MIN_PROFILES_PER_TASK = 2_000
 _SUMMATION_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A fitted model, the objective that it reaches and the passes over the data that this took."""
+    """A fitted model, the objective that it reaches and the Newton passes over the data that this took."""
 
     model: LinearModel
     objective: float
     passes: int
     converged: bool
+    n_categories_without_weight: int = 0
+
+    @property
+    def warnings(self) -> list[str]:
+        stopped = [] if self.converged else [f"the logistic fit did not converge in {self.passes} passes"]
+        n_rare = self.n_categories_without_weight
+        return stopped + ([f"the {n_rare} rarest categories do not fit in a model and weigh 0"] if n_rare else [])
 
 
 class _Point(NamedTuple):
@@ -64,7 +78,7 @@ def fit_logistic(
     """Minimise the mean log loss plus `penalty` times the squared weights, the intercept being free.
 
     Only examples labelled 0 or 1 are used. The fit stops when less than `tolerance` of the objective is left
-    to gain, and logs a warning if `max_passes` comes first.
+    to gain. If `max_passes` comes first, the result says so.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
@@ -74,7 +88,7 @@ def fit_logistic(
         if not n_positives or n_positives == n_rows:
             raise OneClassError(f"column {target} must hold both 0 and 1")
         scalars = features.of_type("boolean", "bigint", "double")
-        categories = _categories_by_frequency(profiles, features.of_type("string"))
+        categories, n_rare = _categories_by_frequency(profiles, features.of_type("string"))
         start = np.zeros(1 + len(scalars) + len(categories))
         start[0] = math.log(n_positives / (n_rows - n_positives))
         # Spark does not merge the small partitions of a cached frame, and every pass would pay for them.
@@ -84,27 +98,37 @@ def fit_logistic(
             best, passes = _minimise(evaluate, start, tolerance, max_passes)
 
     converged = best.possible_gain <= tolerance * best.objective
-    if not converged:
-        logger.warning("the logistic fit did not converge in %d passes", passes)
-    return LogisticFit(_decode(best.weights, features, scalars, categories), best.objective, passes, converged)
+    fit = LogisticFit(_decode(best.weights, features, scalars, categories), best.objective, passes, converged, n_rare)
+    for warning in fit.warnings:
+        logger.warning(warning)
+    return fit
 
 
-def train_logistic(examples: DataFrame, features: Features, target: str) -> LinearModel:
+def fit_or_constant(examples: DataFrame, features: Features, target: str) -> LogisticFit:
     """The default trainer. Where only one label occurs, it settles for that label's smoothed rate."""
     try:
-        return fit_logistic(examples, features, target).model
+        return fit_logistic(examples, features, target)
     except OneClassError as error:
         logger.warning("%s; training a constant model", error)
         ones, zeros = examples.agg(*(F.count_if(F.col(target) == label) for label in (1, 0))).first()
-        return LinearModel.constant(math.log((ones + 1) / (zeros + 1)), features)
+        return LogisticFit(LinearModel.constant(math.log((ones + 1) / (zeros + 1)), features), math.nan, 0, True)
+
+
+def train_logistic(examples: DataFrame, features: Features, target: str) -> LinearModel:
+    """Just the model of `fit_or_constant`."""
+    return fit_or_constant(examples, features, target).model
 
 
-def _categories_by_frequency(profiles: DataFrame, texts: Sequence[str]) -> list[tuple[str, str]]:
+def _categories_by_frequency(profiles: DataFrame, texts: Sequence[str]) -> tuple[list[tuple[str, str]], int]:
+    """The features and categories that get a weight, and the number of the others."""
     if not texts:
-        return []
+        return [], 0
     values = profiles.unpivot("_rows", list(texts), "feature", "category").dropna(subset="category")
-    counts = collect_bounded(values.groupBy("feature", "category").sum("_rows"), "categories", MAX_CATEGORIES)
-    return [(feature, category) for feature, category, _ in sorted(counts, key=lambda row: (-row[2], row[:2]))]
+    counts = values.groupBy("feature", "category").agg(F.sum("_rows").alias("n"))
+    commonest = [row[:2] for row in counts.orderBy(F.desc("n"), "feature", "category").take(MAX_CATEGORIES + 1)]
+    sizes = accumulate(len(json.dumps(category)) for _, category in commonest[:MAX_CATEGORIES])
+    kept = commonest[: sum(size <= MAX_CATEGORY_BYTES for size in sizes)]
+    return kept, counts.count() - len(kept) if len(kept) < len(commonest) else 0
 
 
 def _encode(profiles: DataFrame, scalars: Sequence[str], categories: Sequence[tuple[str, str]]) -> DataFrame:
@@ -125,7 +149,7 @@ def _encode(profiles: DataFrame, scalars: Sequence[str], categories: Sequence[tu
 
 
 def _evaluate(encoded: DataFrame, n_rows: int, penalty: float, coupled: int, weights: np.ndarray) -> _Point:
-    """One pass over the data: the objective at `weights` and the Newton step from there."""
+    """The objective at `weights`, from one pass over the data, and the Newton step from there."""
     i, j, loss, slope, curvature = _derivative_sums(encoded, weights, coupled)
     ridge = np.full(len(weights), 2 * penalty)
     ridge[0] = 0.0
@@ -140,9 +164,16 @@ def _evaluate(encoded: DataFrame, n_rows: int, penalty: float, coupled: int, wei
     mixed = (i < j) & (j < coupled)
     row, column = i[mixed], j[mixed]
     hessian[row, column] = hessian[column, row] = curvature[mixed] / n_rows / scale[row] / scale[column]
-    step = -gradient / scale
-    step[:coupled] = np.linalg.lstsq(hessian, step[:coupled], rcond=None)[0]
-    step /= scale
+    inverse = np.linalg.pinv(hessian, hermitian=True)
+
+    def with_block(block: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        return np.concatenate([block @ vector[:coupled], vector[coupled:]])
+
+    def times_hessian(vector: np.ndarray) -> np.ndarray:
+        fetched = scale * with_block(hessian, scale * vector)
+        return fetched + _unfetched_product(encoded, weights, coupled, vector) / n_rows
+
+    step = _conjugate_gradients(times_hessian, lambda rest: with_block(inverse, rest / scale) / scale, -gradient)
     expected_gain = float(-gradient @ step / 2)
     # One extreme value can supply nearly all the curvature and make a step look worthless. The penalty's
     # curvature never fades, so it is what limits the gain that is still possible.
@@ -150,11 +181,35 @@ def _evaluate(encoded: DataFrame, n_rows: int, penalty: float, coupled: int, wei
     return _Point(weights, float(objective), step, expected_gain, possible_gain)
 
 
-def _derivative_sums(encoded: DataFrame, weights: np.ndarray, coupled: int) -> list[np.ndarray]:
-    """Sum loss, slope and curvature per pair of weights i <= j.
-
-    The result has at most coupled^2 / 2 + 2 * len(weights) rows, whatever the size of the data.
-    """
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], precondition: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
+    """Solve times(x) = target. Every iterate is a direction of descent, so an inexact one only costs a pass."""
+    solution, residual, direction = np.zeros(len(target)), target, precondition(target)
+    size = initial_size = residual @ direction
+    for _ in range(_MAX_CONJUGATE_STEPS):
+        if size <= _RESIDUAL_SHARE * initial_size:
+            break
+        image = times(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        steepest = precondition(residual)
+        direction, size = steepest + (residual @ steepest) / size * direction, residual @ steepest
+    return solution
+
+
+def _unfetched_product(encoded: DataFrame, weights: np.ndarray, coupled: int, vector: np.ndarray) -> np.ndarray:
+    """The vector times those cells of the summed Hessian that `_derivative_sums` leaves out, if there are any."""
+    if len(weights) <= coupled:
+        return np.zeros(len(weights))
+    i, j, table = F.col("i"), F.col("j"), nested_literal(vector.tolist(), "array<double>")
+    cells = _entry_pairs(encoded, weights).where((i != j) & (F.greatest(i, j) >= coupled))
+    sums = cells.groupBy(i).agg(F.sum(F.col("curvature") * F.col("x_i") * F.col("x_j") * table[j]))
+    return np.bincount(*(column.to_numpy() for column in sums.toArrow().columns), len(weights))
+
+
+def _entry_pairs(encoded: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Each profile's loss, slope and curvature, once for every two of its entries (i, x_i) and (j, x_j)."""
     table = nested_literal(weights.tolist(), "array<double>")
     dot = F.aggregate("entries", F.lit(0.0), lambda so_far, item: so_far + table[item["index"]] * item["value"])
     rows, positives, margin = F.col("_rows"), F.col("_positives"), F.col("margin")
@@ -166,10 +221,18 @@ def _derivative_sums(encoded: DataFrame, weights: np.ndarray, coupled: int) -> l
         (negatives * sigmoid(margin) - positives * sigmoid(-margin)).alias("slope"),
         (rows * sigmoid(margin) * sigmoid(-margin)).alias("curvature"),
     )
+    with_first = per_profile.select("*", F.inline("entries").alias("i", "x_i"))
+    return with_first.select("*", F.inline("entries").alias("j", "x_j"))
+
+
+def _derivative_sums(encoded: DataFrame, weights: np.ndarray, coupled: int) -> list[np.ndarray]:
+    """Sum loss, slope and curvature per pair of weights i <= j.
+
+    The result has at most coupled^2 / 2 + 2 * len(weights) rows, whatever the size of the data.
+    """
     i, j = F.col("i"), F.col("j")
     sums = (
-        per_profile.select("*", F.inline("entries").alias("i", "x_i"))
-        .select("*", F.inline("entries").alias("j", "x_j"))
+        _entry_pairs(encoded, weights)
         .where((i == 0) | (i == j) | ((i < j) & (j < coupled)))
         .groupBy(i, j)
         .agg(

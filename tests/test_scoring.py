@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scoreloom.errors import OneClassError, SchemaError
 from scoreloom.features import Features
 from scoreloom.models import LinearModel, PythonModel
+from scoreloom.operators import fitting
 from scoreloom.operators.fitting import fit_logistic, train_logistic
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.scoring import predict_entities, score_table, score_with_versions
@@ -108,6 +109,14 @@ def test_rare_categories_reach_the_same_optimum_without_a_full_hessian(examples)
     mostly_diagonal = fit_logistic(examples, FEATURES, "y", coupled_weights=12, tolerance=1e-6)
     assert full.converged and mostly_diagonal.converged
     assert mostly_diagonal.objective == pytest.approx(full.objective, rel=1e-4)
+    assert mostly_diagonal.passes <= full.passes + 1
+
+
+def test_categories_that_do_not_fit_in_a_model_are_reported_and_do_not_end_the_fit(examples, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_CATEGORIES", 4)
+    fit = fit_logistic(examples, FEATURES, "y")
+    assert fit.converged and len(fit.model.weights["colour"]) == 4 and "red" in fit.model.weights["colour"]
+    assert fit.warnings == ["the 11 rarest categories do not fit in a model and weigh 0"]
 
 
 def test_one_extreme_value_does_not_end_the_fit_early(spark):
