@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and is the same when a task is retried. Only the table's rows of hot keys are repeated, once per salt.
     Should there be more hot keys than are salted, adaptive execution splits the others.
     """
-    salts = _salts_of_hot_keys(rows, keys)
+    salts = {} if _will_be_broadcast(table) else _salts_of_hot_keys(rows, keys)
     if not salts:
         return rows.join(table, list(keys), how)
     # Equal values of different types hash differently, so both sides hash them as `rows` holds them.
@@ -74,6 +74,21 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> Da
     return size_checked(summary, max_rows).join_side()
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `stored` whose key is in `batch`; if the batch has few keys, only those.
+
+    It spares a following join the shuffle of a large table for the sake of a small batch.
+    """
+    keys = size_checked(batch.select(key).distinct())
+    return stored.join(keys.join_side(), key, "left_semi") if keys.is_small else stored
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own check of the table's size spares the other side of a join its shuffle."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the hot keys, each with a number of salts in proportion to its rows."""
     sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()

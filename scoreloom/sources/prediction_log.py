@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.labels import nan_to_null
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.frames import cached, distinct_values
+from scoreloom.operators.joins import lookup, narrowed
 from scoreloom.operators.matching import expiry
-from scoreloom.schemas import EXECUTION, EXPIRY, PREDICTION_LOG, conform
+from scoreloom.schemas import EXECUTION, EXPIRY, PREDICTION_LOG, UPDATE_KEYS, conform
 from scoreloom.sources.tables import AtomicTable, Change
 from scoreloom.windows import DateWindow
 
@@ -81,16 +82,25 @@ class PredictionLog:
         return observed.get["n"]
 
     def upsert(self, rows: DataFrame, run_id: str, model_days: Collection[ModelDay], change: Change) -> None:
-        """Merge rows into those that the run has logged, keeping per entity and execution the lowest input_id."""
-        keys, own = ["entity_id", EXECUTION, "model_name"], F.col("run_id").eqNullSafe(run_id)
-        new = _stored_form(rows.withColumn("run_id", F.lit(run_id))).select(*keys, F.struct("*").alias("new"))
-        first = F.when(F.col("new.input_id") < F.col("old.input_id"), F.col("new")).otherwise(F.coalesce("old", "new"))
+        """Merge rows into those that the run has logged, keeping per entity and execution the lowest input_id.
 
-        def merged(stored: DataFrame) -> DataFrame:
-            rivals = stored.where(own).select(*keys, F.struct("*").alias("old")).join(new, keys, "full")
-            return stored.where(~own).unionByName(rivals.select(F.inline(F.array(first))))
-
-        self.table.rewrite(merged, change, model_days)
+        New entities are appended. Only a model day in which a logged row is displaced is rewritten, in a commit of
+        its own; a replay finds that done.
+        """
+        if self.table.has(change):
+            return
+        keys, rival = [*UPDATE_KEYS, "run_id"], F.col("rival")
+        with cached(_stored_form(rows.withColumn("run_id", F.lit(run_id)))) as new:
+            logged = narrowed(self.read(model_days), new, "entity_id").select(*keys, F.col("input_id").alias("rival"))
+            winners = new.join(logged, keys, "left").where(rival.isNull() | (F.col("input_id") < rival))
+            with cached(winners):
+                displacing = winners.where(rival.isNotNull()).drop("rival")
+                self.table.rewrite(
+                    lambda stored: stored.join(displacing, keys, "left_anti").unionByName(displacing),
+                    Change(f"{change.writer}/displace", change.sequence),
+                    distinct_values(displacing, *PARTITION_COLUMNS),
+                )
+                self.table.append(winners.where(rival.isNull()), change)
 
 
 def quarantine_reason() -> Column:

@@ -83,8 +83,13 @@ class RequestJob(StreamJob):
             return
         # A micro-batch is scanned whole by every action, so it is read once and kept.
         with cached(batch.dropDuplicates(["request_id"])) as requests:
-            if days := days_of(requests):
-                self.absorb(requests.join(self.seen.read(days), "request_id", "left_anti"), days, change)
+            days = days_of(requests)
+            new = requests.join(self.seen.read(days), "request_id", "left_anti")
+            if {(str(day),) for day in days}.intersection(self.seen.partitions()):
+                # A day of which the batch only repeats requests is left alone.
+                days = days_of(new)
+            if days:
+                self.absorb(new, days, change)
                 # Last, so that a batch which failed halfway finds the same requests new when it is replayed.
                 self.seen.append(requests, change)
 

@@ -1,18 +1,20 @@
 """Daily quality of online predictions, from the request stream and the ground truth stream together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.metrics import METRIC_NAMES
+from scoreloom.functions.metrics import CONFUSION_CELLS, METRIC_NAMES, confusion_sums, metric_columns, n_measured
 from scoreloom.functions.times import plus_seconds
-from scoreloom.operators.evaluation import measure_pairs
-from scoreloom.operators.joins import lookup
+from scoreloom.operators.frames import cached, collect_bounded, local_frame, union_all
+from scoreloom.operators.joins import lookup, narrowed
 from scoreloom.operators.requests import served_instances
+from scoreloom.schemas import column_names
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
-from scoreloom.streaming.jobs import DAY, StreamJob, days_of, shifted, unseen_requests
+from scoreloom.streaming.jobs import DAY, Days, StreamJob, days_of, shifted, unseen_requests
 
 _DAY_SECONDS = 86_400
+_CELLS = ", ".join(f"{name} bigint" for name in CONFUSION_CELLS)
 
 
 def requests_and_outcomes(requests: DataFrame, truth: DataFrame) -> DataFrame:
@@ -28,6 +30,9 @@ class OnlineMetrics(StreamJob):
     Spark's stream-to-stream join would pair all of a busy entity's requests with all of its outcomes. But
     such a span is the rest of one day and the start of the next, so an entity's last positive outcome on the
     first and its earliest on the second decide. Only those two times are kept per entity and day.
+
+    The confusion counts are stored beside the metrics. A batch adds its new instances to them and moves the
+    earlier ones that its outcomes turn positive; no other instance is matched again.
     """
 
     def __init__(self, run: Run, entity_column: str):
@@ -39,31 +44,68 @@ class OnlineMetrics(StreamJob):
         )
         self.positives = self.daily_table("positives", "entity_id string, earliest timestamp_ntz, latest timestamp_ntz")
         metrics = ", ".join(f"{name} double" for name in METRIC_NAMES)
-        self.metrics = self.daily_table("metrics", f"model_name string, n_pairs bigint, {metrics}")
+        self.metrics = self.daily_table("metrics", f"model_name string, {_CELLS}, n_pairs bigint, {metrics}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn(DAY, F.coalesce("logging_time", "outcome_time").cast("date"))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        days = days_of(batch)
-        calls = batch.where(F.col("request_id").isNotNull()).drop("entity_id", "outcome_time")
-        instances = served_instances(unseen_requests(calls, self.served.read(days)))
-        scored = instances.withColumnRenamed(self.entity_column, "entity_id").dropna(subset=["entity_id", "y_pred"])
-        self.served.append(scored, change)
+        if self.served.has(change):
+            return
+        with cached(batch):
+            days = days_of(batch)
+            calls = batch.where(F.col("request_id").isNotNull()).drop("entity_id", "outcome_time")
+            instances = served_instances(unseen_requests(calls, narrowed(self.served.read(days), calls, "request_id")))
+            scored = instances.withColumnRenamed(self.entity_column, "entity_id").dropna(subset=["entity_id", "y_pred"])
+            spans = [F.min("outcome_time").alias("earliest"), F.max("outcome_time").alias("latest")]
+            positives = batch.dropna(subset="outcome_time").groupBy("entity_id", DAY).agg(*spans)
+            with cached(scored.select(*column_names(self.served.schema))) as served, cached(positives):
+                # First, since it takes what the other two tables hold for what has been counted.
+                if not self.metrics.has(change):
+                    self._add(self._differences(served, positives, days), change)
+                self.positives.append(positives, change)
+                self.served.append(served, change)
+
+    def _differences(self, served: DataFrame, positives: DataFrame, days: Days) -> DataFrame:
+        """What new instances and new positive outcomes change in each model's and day's confusion counts."""
+        keys, is_new = ["entity_id", DAY], F.col("is_new")
+        earlier = narrowed(self.served.read(shifted(days_of(positives), [-1, 0])), positives, "entity_id")
+        instances = _old_and_new(earlier, served)
+        known = narrowed(self.positives.read(shifted(days, [-1, 0, 1])), instances, "entity_id")
+        outcomes = _old_and_new(known, positives)
+        same_day = outcomes.select(*keys, is_new, "latest")
+        next_day = outcomes.select("entity_id", F.date_sub(DAY, 1).alias(DAY), is_new, "earliest")
+        deciding = same_day.unionByName(next_day, allowMissingColumns=True).groupBy(*keys).agg(
+            _deciding_times(~is_new).alias("before"), _deciding_times(F.lit(True)).alias("after")
+        )
+        before, after, predicted = _is_followed(F.col("before")), _is_followed(F.col("after")), F.col("y_pred")
+        moved = lookup(instances, deciding, keys).where(is_new | (before != after))
+        added = confusion_sums(predicted, after, F.lit(1))
+        withdrawn = confusion_sums(predicted, before, (~is_new).cast("int"))
+        cells = ((more - fewer).alias(name) for name, more, fewer in zip(CONFUSION_CELLS, added, withdrawn, strict=True))
+        return moved.groupBy("model_name", DAY).agg(*cells)
+
+    def _add(self, differences: DataFrame, change: Change) -> None:
+        rows = collect_bounded(differences, "model days")
+        changes = local_frame(self.run.spark, rows, f"model_name string, {DAY} date, {_CELLS}")
+
+        def updated(stored: DataFrame) -> DataFrame:
+            both = stored.select(*changes.columns).unionByName(changes).groupBy("model_name", DAY)
+            counts = both.agg(*(F.sum(name).alias(name) for name in CONFUSION_CELLS))
+            return counts.withColumns({"n_pairs": n_measured(), **metric_columns()})
+
+        self.metrics.rewrite(updated, change, {row[DAY] for row in rows})
+
+
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    return union_all(rows.withColumn("is_new", F.lit(rows is new)) for rows in (old, new))
 
-        spans = [F.min("outcome_time").alias("earliest"), F.max("outcome_time").alias("latest")]
-        self.positives.append(batch.dropna(subset="outcome_time").groupBy("entity_id", DAY).agg(*spans), change)
 
-        revised = shifted(days, [-1, 0])
-        pairs = _with_truth(self.served.read(revised), self.positives.read(shifted(revised, [0, 1])))
-        self.metrics.replace(measure_pairs(pairs, ["model_name", DAY]), change, revised)
+def _deciding_times(counted: Column) -> Column:
+    latest, earliest = F.max(F.when(counted, F.col("latest"))), F.min(F.when(counted, F.col("earliest")))
+    return F.struct(latest.alias("latest"), earliest.alias("earliest"))
 
 
-def _with_truth(served: DataFrame, positives: DataFrame) -> DataFrame:
-    same_day = positives.select("entity_id", DAY, "latest")
-    next_day = positives.select("entity_id", F.date_sub(DAY, 1).alias(DAY), "earliest")
-    nearby = same_day.unionByName(next_day, allowMissingColumns=True).groupBy("entity_id", DAY)
-    deciding = nearby.agg(F.max("latest").alias("latest"), F.min("earliest").alias("earliest"))
+def _is_followed(times: Column) -> Column:
     asked = F.col("logging_time")
-    followed = (F.col("latest") >= asked) | (F.col("earliest") <= plus_seconds(asked, _DAY_SECONDS))
-    return lookup(served, deciding, ["entity_id", DAY]).withColumn("y_actual", F.when(followed, 1.0).otherwise(0.0))
+    return F.when((times["latest"] >= asked) | (times["earliest"] <= plus_seconds(asked, _DAY_SECONDS)), 1).otherwise(0)

@@ -1,9 +1,9 @@
 """Streams that write to the prediction log: scoring rows as they arrive, and labelling them as truth does.
 
-A micro-batch rewrites the model days that it touches, so both are meant for triggers of minutes or more.
+A micro-batch rewrites a model day only if it changes one of its rows.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from scoreloom.functions.labels import nan_to_null
 from scoreloom.functions.times import moment
 from scoreloom.models import Deployment
-from scoreloom.operators.frames import collect_bounded, distinct_values, local_frame
+from scoreloom.operators.frames import cached, collect_bounded, distinct_values, local_frame
+from scoreloom.operators.joins import lookup, narrowed
 from scoreloom.operators.scoring import predict_entities, stamp
 from scoreloom.operators.validity import PERIOD_KEYS, outcomes_per_period
 from scoreloom.schemas import EXECUTION, EXPIRY
-from scoreloom.sources.prediction_log import PARTITION_COLUMNS, PredictionLog
+from scoreloom.sources.files import Folder
+from scoreloom.sources.prediction_log import PARTITION_COLUMNS, ModelDay, PredictionLog
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import AtomicTable, Change
-from scoreloom.streaming.jobs import DAY, StreamJob, days_of
+from scoreloom.streaming.jobs import DAY, StreamJob
 
 
 class ScoringStream(StreamJob):
@@ -61,13 +63,13 @@ class LabelStream(StreamJob):
 
     The stream is standard ground truth with an outcome_time. Outcomes without a label are ignored, and no 0
     is filled in. `applied` remembers which outcome each label came from, so that only an earlier one
-    replaces it. An outcome labels the predictions that are logged when it arrives. If no prediction is
-    valid for more than `longest_validity`, saying so spares each batch a look at the log's older days.
+    replaces it. An outcome labels the predictions that are logged when it arrives. A batch opens only the
+    model days whose last prediction had not expired by its earliest outcome.
     """
 
-    def __init__(self, run: Run, log: PredictionLog, longest_validity: timedelta = timedelta.max):
+    def __init__(self, run: Run, log: PredictionLog):
         super().__init__(run)
-        self.log, self.longest_validity = log, longest_validity
+        self.log, self._expiries = log, Folder(run.spark, run.path("expiries"))
         self.applied = self.daily_table(
             "applied_outcomes",
             f"entity_id string, {EXECUTION} timestamp_ntz, prediction_window_sec bigint, outcome_id bigint",
@@ -78,26 +80,39 @@ class LabelStream(StreamJob):
         return stream.select("entity_id", "outcome_id", "outcome_time", label).dropna()
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        first, last = batch.agg(F.min("outcome_time"), F.max("outcome_time")).first()
-        if first is None or self.applied.has(change):
+        if self.applied.has(change):
             return
-        in_reach = [
-            (day, name)
-            for day, name in self.log.model_days()
-            if day <= last.date() and first - datetime.combine(day, time.max) <= self.longest_validity
-        ]
-        open_rows = self.log.read(in_reach).where(F.col(EXPIRY) >= moment(first))
-        open_days = distinct_values(open_rows, *PARTITION_COLUMNS)
-
-        found = outcomes_per_period(open_rows, batch).withColumn(DAY, F.col(EXECUTION).cast("date"))
-        known = self.applied.read({day for day, _ in open_days})
-        beaten = [*(found[key] == known[key] for key in PERIOD_KEYS), known["outcome_id"] <= found["outcome_id"]]
-        with self.run.staging() as folder:
-            found.join(known, beaten, "left_anti").write.parquet(folder)
+        with cached(batch) as outcomes, self.run.staging() as folder:
+            first, last = outcomes.agg(F.min("outcome_time"), F.max("outcome_time")).first()
+            if first is None:
+                return
+            expiries = self._last_expiries()
+            open_days = [(day, name) for day, name in expiries if day <= last.date() and expiries[day, name] >= first]
+            open_rows = narrowed(self.log.read(open_days).where(F.col(EXPIRY) >= moment(first)), outcomes, "entity_id")
+
+            found = outcomes_per_period(open_rows, outcomes).withColumn(DAY, F.col(EXECUTION).cast("date"))
+            known = narrowed(self.applied.read({day for day, _ in open_days}), outcomes, "entity_id")
+            rivals = known.select(F.struct(*PERIOD_KEYS).alias("period"), F.col("outcome_id").alias("rival"))
+            beaten = (F.struct(*PERIOD_KEYS) == F.col("period")) & (F.col("rival") <= F.col("outcome_id"))
+            found.join(rivals, beaten, "left_anti").write.parquet(folder)
             winners = self.run.spark.read.schema(found.schema).parquet(folder)
-            days = set(days_of(winners))
+
             labels = winners.select(*PERIOD_KEYS, F.col("y_actual").alias("truth"))
-            touched = [(day, name) for day, name in open_days if day in days]
+            changed = lookup(open_rows, labels, PERIOD_KEYS, "inner").where(~F.equal_null("y_actual", "truth"))
+            touched = distinct_values(changed, *PARTITION_COLUMNS)
             self.log.update(labels, PERIOD_KEYS, {"y_actual": F.col("truth")}, touched, change)
             # Last, so that a batch which failed halfway finds the same winners when it is replayed.
             self.applied.append(winners, change)
+
+    def _last_expiries(self) -> dict[ModelDay, datetime]:
+        """Per model day. They are noted by the log's folders, so a day is read again only when it has a new one."""
+        newest = self._expiries.last("*.json")
+        noted = self._expiries.read_json(newest) if newest else {}
+        days = {folder: (date.fromisoformat(day), name) for folder, (day, name) in self.log.table.folders().items()}
+        expiries = {days[folder]: datetime.fromisoformat(noted[folder]) for folder in days.keys() & noted.keys()}
+        if unread := {days[folder] for folder in days.keys() - noted.keys()}:
+            latest = self.log.read(unread).groupBy(*PARTITION_COLUMNS).agg(F.max(F.least(EXPIRY, moment(date.max))))
+            expiries |= {(day, name): expiry for day, name, expiry in collect_bounded(latest, "model days")}
+            number = int(newest.removesuffix(".json")) + 1 if newest else 0
+            self._expiries.create_json(f"{number:012d}.json", {folder: str(expiries[days[folder]]) for folder in days})
+        return expiries

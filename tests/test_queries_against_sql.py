@@ -24,7 +24,7 @@ from scoreloom.queries import (
     training_sql,
 )
 from scoreloom.queries.shop import Shop
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, session_settings
 
 MODULES = {
     inputs: inputs_sql,
@@ -59,4 +59,5 @@ def test_salting_changes_no_result(spark, odd_dir, odd_db, monkeypatch, query, s
     monkeypatch.setattr(joins, "SAMPLE_SHARE", 1.0)
     whole = Shop.table
     monkeypatch.setattr(Shop, "table", lambda shop, name: whole(shop, name).repartition(5))
-    assert_matches_sql(query(spark, odd_dir), odd_db, sql)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, odd_dir), odd_db, sql)
