@@ -16,10 +16,23 @@ from scoreloom.sources.sql_inputs import WindowedQuery
 
 @dataclass(frozen=True)
 class RequestLogSpec:
-    """A folder into which an endpoint's request log arrives as Parquet files."""
+    """A folder into which an endpoint's request log arrives as Parquet files.
+
+    With `by_version`, skew is judged daily against the training data of the version that each request names, and
+    not per interval against that of the default version.
+    """
 
     folder: str
     entity_column: str
+    by_version: bool = False
+
+
+@dataclass(frozen=True)
+class ReleaseSpec:
+    """Per model name, the folder in which its model is handed in; and the folder of the test files."""
+
+    model_folders: Mapping[str, str]
+    test_folder: str
 
 
 @dataclass(frozen=True)
@@ -33,7 +46,9 @@ class Config:
     views: Mapping[str, str] = field(default_factory=dict)
     explanation_baseline: Mapping[str, Any] = field(default_factory=dict)
     destination_table: str | None = None
+    only_eval_metrics: bool = False
     training: TrainingSpec | None = None
+    release: ReleaseSpec | None = None
     scoring_input: WindowedQuery | None = None
     ground_truth: WindowedQuery | None = None
     request_log: RequestLogSpec | None = None
@@ -41,6 +56,7 @@ class Config:
 
 _SECTIONS = {
     "training": TrainingSpec,
+    "release": ReleaseSpec,
     "scoring_input": WindowedQuery,
     "ground_truth": WindowedQuery,
     "request_log": RequestLogSpec,
@@ -51,6 +67,7 @@ _JSON_FORMS = {float: int | float, tuple: list, Mapping: dict, Callable: str}
 # Per task type: the sections that it needs, and the settings that each model must state for it.
 TASK_REQUIREMENTS = {
     "training": (["training"], ["eval_metrics", "target_metric", "target_metric_threshold"]),
+    "release": (["release"], ["eval_metrics", "target_metric", "target_metric_threshold"]),
     "batch_prediction": (["scoring_input"], ["window_len_day", "prediction_window_sec", "prediction_type"]),
     "oos_evaluation": (["ground_truth"], ["schedule_frequency_day", "eval_metrics"]),
     "batch_monitoring": (["scoring_input", "training"], ["window_len_day"]),

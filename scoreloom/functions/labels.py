@@ -31,6 +31,11 @@ def is_binary(label: Column) -> Column:
     return F.coalesce((label == 0) | (label == 1), F.lit(False))
 
 
+def is_whole(label: Column) -> Column:
+    """Whether a label is a whole number, and so names a class; never null."""
+    return F.coalesce(is_finite(label) & (label == F.rint(label)), F.lit(False))
+
+
 def unlabelled_as_negative(label: Column) -> Column:
     """No recorded outcome means that nothing happened: null and NaN become 0."""
     return F.coalesce(nan_to_null(label), F.lit(0.0))

@@ -73,9 +73,14 @@ def metric_by_name(name: Column) -> Column:
     return F.coalesce(*(F.when(name == known, F.col(known)) for known in METRIC_NAMES))
 
 
-def metrics_json() -> Column:
-    """The metric columns as one JSON object. JSON has no NaN, so an undefined metric is written as -1."""
-    return F.to_json(F.struct(*(or_undefined(F.col(name)).alias(name) for name in METRIC_NAMES)))
+def metrics_json(names: Column | None = None) -> Column:
+    """The metric columns, or those in each row's list of `names`, as one JSON object.
+
+    JSON has no NaN, so an undefined metric is written as -1.
+    """
+    names = F.lit(list(METRIC_NAMES)) if names is None else names
+    listed = (F.when(F.array_contains(names, name), or_undefined(F.col(name))).alias(name) for name in METRIC_NAMES)
+    return F.to_json(F.struct(*listed), {"ignoreNullFields": "true"})
 
 
 def recorded_metric(entries: Column, name: Column) -> Column:

@@ -38,6 +38,10 @@ class ModelVersion:
     def model(self) -> Model:
         return self.load()
 
+    @property
+    def key(self) -> tuple[str, str]:
+        return self.model_name, self.model_version_id
+
     @property
     def identity(self) -> dict[str, str]:
         return {name: getattr(self, name) for name in VERSION_COLUMNS}

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.labels import is_binary, nan_to_null, predicted_label
+from scoreloom.functions.labels import is_binary, is_whole, nan_to_null, predicted_label
 from scoreloom.functions.metrics import (
     CONFUSION_CELLS,
     METRIC_NAMES,
@@ -46,6 +46,14 @@ def measure_pairs(pairs: DataFrame, by: Sequence[str] = (), weight: str | None =
     return _metrics_of(pairs.where(measurable()).groupBy(*by).agg(*sums), by, "n_pairs")
 
 
+def pair_tallies() -> list[Column]:
+    """Aggregates over pairs: the confusion counts, n_whole with two whole-number labels, and n_equal of those."""
+    predicted, actual = F.col("y_pred"), F.col("y_actual")
+    whole = is_whole(predicted) & is_whole(actual)
+    classes = [F.count_if(whole).alias("n_whole"), F.count_if(whole & (predicted == actual)).alias("n_equal")]
+    return confusion_sums(predicted, actual, F.lit(1)) + classes
+
+
 def named_metrics(pairs: DataFrame, names: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """The chosen metrics over all pairs, leaving none out.
 
@@ -104,13 +112,14 @@ def confusion_table(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def version_confusion(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    """The confusion counts of every version on the examples; zeros if there are none."""
-    counts = _scored(examples, versions).groupBy(*VERSION_COLUMNS).agg(*_weighted_confusion())
+    """Every version's confusion counts, and n_unscored: the examples that it gave no score, which are in none."""
+    unscored = F.sum(F.when(nan_to_null(F.col("score")).isNull(), F.col("n"))).alias("n_unscored")
+    counts = _scored(examples, versions).groupBy(*VERSION_COLUMNS).agg(*_weighted_confusion(), unscored)
     return _identities(examples, versions).join(counts, list(VERSION_COLUMNS), "left").fillna(0)
 
 
 def evaluate_versions(examples: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    """Confusion counts and baseline metrics of every version on the pooled examples."""
+    """`version_confusion` and the baseline metrics of every version on the pooled examples."""
     return version_confusion(examples, versions).withColumns(baseline_metric_columns())
 
 

@@ -4,7 +4,7 @@ Ground truth enters through `ground_truth`, which gives it the columns entity_id
 of arrival) and y_actual. An entity's truth in a window is the label of its first outcome there.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from scoreloom.functions.labels import nan_to_null, unlabelled_as_negative
 from scoreloom.functions.times import moment, plus_seconds
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.joins import lookup
-from scoreloom.schemas import EXECUTION, EXPIRY, entity_id, require_columns, require_integer
+from scoreloom.schemas import EXECUTION, EXPIRY, entity_id, is_arrival_number, require_columns
 from scoreloom.windows import DateWindow
 
 EVALUATED_COLUMNS = ("y_pred", "entity_id", EXECUTION, "model_id", "model_version_id", "model_name")
@@ -59,16 +59,21 @@ def select_predictions(log: DataFrame, model_name: str, window: DateWindow) -> D
     return selected.select(*EVALUATED_COLUMNS)
 
 
-def ground_truth(frame: DataFrame, entity_column: str, order_column: str, *keep: str) -> DataFrame:
-    """Check a user's ground truth and bring it into the standard form, with the columns `keep` added."""
-    require_columns(frame, [entity_column, order_column, "y_actual", *keep], "the ground truth")
-    require_integer(frame, order_column, "the ground truth")
-    return frame.select(
-        entity_id(frame, entity_column, "the ground truth"),
-        F.col(order_column).cast("bigint").alias("outcome_id"),
-        F.col("y_actual").cast("double"),
-        *keep,
-    )
+def ground_truth(frame: DataFrame, entity_column: str, order_column: str | None, *keep: str) -> DataFrame:
+    """Check a user's ground truth and bring it into the standard form, with the columns `keep` added.
+
+    Without an integer order, outcome_id is a value that sorts by time, if any, and then by falling label.
+    """
+    require_columns(frame, [entity_column, order_column or entity_column, "y_actual", *keep], "the ground truth")
+    label = F.col("y_actual").cast("double")
+    tie_break = [(-unlabelled_as_negative(label)).alias("falling_label"), label.alias("label")]
+    if is_arrival_number(frame, order_column, "the ground truth"):
+        order = F.col(order_column).cast("bigint")
+    elif order_column:
+        order = F.when(F.col(order_column).isNotNull(), F.struct(F.col(order_column).alias("time"), *tie_break))
+    else:
+        order = F.struct(*tie_break)
+    return frame.select(entity_id(frame, entity_column, "the ground truth"), order.alias("outcome_id"), label, *keep)
 
 
 def first_truth(truth: DataFrame) -> DataFrame:
@@ -87,17 +92,23 @@ def match_truth(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return _with_truth(lookup(_identified(predictions), labels, ["entity_id"]), F.col("_truth")).drop("_truth")
 
 
-def match_truth_by_model(
-    predictions: DataFrame,
-    truth: DataFrame,
-    windows: Mapping[str, DateWindow],
-    falls_in: Callable[[DateWindow], Column],
-) -> DataFrame:
-    """Like `match_truth`, where each model sees only the outcomes that fall in its own window."""
-    distinct = sorted(set(windows.values()))
-    position = nested_literal({name: distinct.index(window) for name, window in windows.items()}, "map<string, int>")
-    joined = lookup(_identified(predictions), _first_truths(truth, list(map(falls_in, distinct))), ["entity_id"])
-    return _with_truth(joined, F.get("_truths", position[F.col("model_name")])).drop("_truths")
+def first_truths(truth: DataFrame, conditions: Iterable[Column]) -> DataFrame:
+    """Per entity_id, null included, the list `_truths`: for each condition, the first label that meets it.
+
+    n_outcomes counts the entity's rows, and n_conditions_met the conditions that any of them meets.
+    """
+    conditions = list(conditions)
+    firsts = (F.min_by("y_actual", F.when(condition, F.col("outcome_id"))) for condition in conditions)
+    met = sum((F.max(F.when(condition, 1).otherwise(0)) for condition in conditions), F.lit(0))
+    labels = F.array(*firsts).cast("array<double>").alias("_truths")
+    return truth.groupBy("entity_id").agg(labels, F.count("*").alias("n_outcomes"), met.alias("n_conditions_met"))
+
+
+def match_truth_by_model(predictions: DataFrame, truths: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+    """Like `match_truth`, each model taking the label at its position in `first_truths`. Rows without an id stay."""
+    position = nested_literal(positions, "map<string, int>")[F.col("model_name")]
+    joined = lookup(predictions, truths.select("entity_id", "_truths"), ["entity_id"])
+    return _with_truth(joined, F.get("_truths", position)).drop("_truths")
 
 
 def match_truth_by_window(log: DataFrame, truth: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
@@ -106,7 +117,7 @@ def match_truth_by_window(log: DataFrame, truth: DataFrame, windows: Sequence[Da
     Each side is shuffled once. A prediction is copied to its windows only after the join.
     """
     truth = truth.where(_booked_in(DateWindow.covering(windows)))
-    truths = _first_truths(truth, [_booked_in(window) for window in windows])
+    truths = first_truths(truth, map(_booked_in, windows)).select("entity_id", "_truths")
     pairs = _per_window(log, truths, windows, "left")
     return _with_truth(pairs, F.get("_truths", "_window")).drop("_truths", "_window")
 
@@ -126,7 +137,7 @@ def label_corrections(
     truth = truth.where(_booked_in(DateWindow.covering(windows)))
     labels = F.transform("_truths", unlabelled_as_negative)
     changed = (
-        _first_truths(truth, known_then + [_booked_in(window) for window in windows])
+        first_truths(truth, known_then + [_booked_in(window) for window in windows])
         .select(
             "entity_id",
             F.slice(labels, 1, len(windows)).alias("_before"),
@@ -169,12 +180,6 @@ def _booked_in(window: DateWindow) -> Column:
     return F.col("outcome_date").between(window.min_date, window.max_date)
 
 
-def _first_truths(truth: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """One row per entity with the list `_truths`: for each condition, the first label that meets it."""
-    firsts = (F.min_by("y_actual", F.when(condition, F.col("outcome_id"))) for condition in conditions)
-    return _identified(truth).groupBy("entity_id").agg(F.array(*firsts).cast("array<double>").alias("_truths"))
-
-
 def _per_window(log: DataFrame, by_entity: DataFrame, windows: Sequence[DateWindow], how: str) -> DataFrame:
     """Join the log to a table of entities, then repeat each row for every window that holds its validity."""
     numbered = nested_literal(

@@ -1,6 +1,6 @@
 """The request and response log of online serving. Rows with the same request_id are copies."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -80,14 +80,14 @@ def arrived_late(grace: timedelta) -> Column:
     return F.col("received_at") >= plus_seconds(F.col("window_start"), seconds_open)
 
 
-def window_statistics(requests: DataFrame, features: Features) -> DataFrame:
-    """Value counts of the instances per model and monitoring window.
+def window_statistics(requests: DataFrame, features: Features, keys: Sequence[str] = WINDOW_KEYS) -> DataFrame:
+    """Value counts of the instances per model and monitoring window, or per other `keys`.
 
     One more row per window, whose feature is null, counts its requests, including those without instances.
     """
-    instances = requests.select(*WINDOW_KEYS, F.explode("instances").alias("instance"))
-    counts = value_counts(instances.select(*WINDOW_KEYS, "instance.*"), features, WINDOW_KEYS)
-    traffic = requests.groupBy(*WINDOW_KEYS).agg(F.count("*").alias("n"))
+    instances = requests.select(*keys, F.explode("instances").alias("instance"))
+    counts = value_counts(instances.select(*keys, "instance.*"), features, keys)
+    traffic = requests.groupBy(*keys).agg(F.count("*").alias("n"))
     return counts.unionByName(traffic, allowMissingColumns=True)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.json_values import nested_literal
-from scoreloom.functions.labels import predicted_label
+from scoreloom.functions.labels import nan_to_null, predicted_label
 from scoreloom.models import Deployment, LinearModel, Model, ModelVersion
 from scoreloom.models.versions import VERSION_COLUMNS
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.frames import local_frame, union_all
-from scoreloom.schemas import entity_id, require_columns, require_integer
+from scoreloom.schemas import entity_id, is_arrival_number, require_columns
 
 
 def model_inputs(frame: DataFrame, excluded: Collection[str]) -> list[str]:
@@ -37,27 +37,41 @@ def predict_entities(
     frame: DataFrame,
     model: Model,
     entity_column: str,
-    order_column: str,
+    order_column: str | None,
     by: Sequence[str] = (),
-    keep_features: bool = False,
+    detailed: bool = False,
 ) -> DataFrame:
     """One prediction per entity and `by` group, from its row with the lowest `order_column`.
 
-    Rows without an entity or an order are rejected. Columns: `by`, entity_id, input_id (the chosen row's
-    order), score and y_pred, and on request the features.
+    An integer order may tie only among copies. Among rows of equal time, or without an order column, the one
+    with the greatest score is chosen. Rows whose entity or order is null are rejected. Columns: `by`, entity_id,
+    input_id (an integer order), score and y_pred; if `detailed` also input_time (any other order), n_dropped
+    (the entity's other rows) and the features.
     """
     require_columns(frame, [entity_column, *model.features], "the scoring input")
-    require_integer(frame, order_column, "the scoring input")
-    keys = [*by, "entity_id"]
-    entity, order = entity_id(frame, entity_column, "the scoring input"), F.col(order_column).cast("bigint")
-    rows = frame.select(*by, entity, order.alias("input_id"), *model.features).dropna(subset=["entity_id", "input_id"])
-    # A linear score costs less than carrying the features through the shuffle; a Python call costs more.
-    if isinstance(model, LinearModel) and not keep_features:
-        first = first_per_key(rows.select(*keys, "input_id", model.score().alias("score")), keys, "input_id")
+    numbered, keys = is_arrival_number(frame, order_column, "the scoring input"), [*by, "entity_id"]
+    order = {"input_id": F.lit(None).cast("bigint"), "input_time": F.lit(None).cast("timestamp_ntz")}
+    rows = frame.dropna(subset=[entity_column, order_column or entity_column]).select(
+        *by,
+        entity_id(frame, entity_column, "the scoring input"),
+        (F.col(order_column) if order_column else order["input_time"]).alias("_order"),
+        *model.features,
+    )
+    kept = model.features if detailed else ()
+    if not numbered:
+        score = nan_to_null(F.col("score"))
+        rank = F.struct("_order", score.isNull(), -score, "score", *kept).alias("_rank")
+        ranked = rows.withColumn("score", model.score()).select(*keys, rank)
+        first = first_per_key(ranked, keys, "_rank", "_rows").select(*keys, "_rank.*", "_rows")
+    elif isinstance(model, LinearModel) and not detailed:
+        # A linear score costs less than carrying the features through the shuffle; a Python call costs more.
+        first = first_per_key(rows.select(*keys, "_order", model.score().alias("score")), keys, "_order")
     else:
-        first = first_per_key(rows, keys, "input_id").withColumn("score", model.score())
+        first = first_per_key(rows, keys, "_order", "_rows").withColumn("score", model.score())
+    order |= {"input_id": F.col("_order").cast("bigint")} if numbered else {"input_time": F.col("_order")}
+    details = ["input_time", (F.col("_rows") - 1).alias("n_dropped"), *kept] if detailed else []
     label = predicted_label(F.col("score")).alias("y_pred")
-    return first.select(*keys, "input_id", "score", label, *(model.features if keep_features else ()))
+    return first.withColumns(order).select(*keys, "input_id", "score", label, *details)
 
 
 def stamp(predictions: DataFrame, deployment: Deployment, execution: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from scoreloom.operators.skew import skew_from_baseline
 from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import JobResult, Run
-from scoreloom.sources.sql_inputs import WindowedQuery
+from scoreloom.sources.sql_inputs import WindowedQuery, WindowedRows
 from scoreloom.windows import DateWindow
 
 CHECK_COLUMNS = ("model_name", "feature", "distance", "threshold", "anomaly")
@@ -45,7 +45,7 @@ class BatchMonitor:
         query: WindowedQuery,
         training: DataFrame,
         base_date: date,
-        batch: DataFrame | None = None,
+        batch: WindowedRows | None = None,
     ):
         self.run, self.models, self.features, self.query, self.training = run, models, features, query, training
         self.windows = scoring_windows(models, base_date)
@@ -112,17 +112,17 @@ class BatchMonitor:
         return self.run.finish(JobResult(rows, {"n_anomalies": len(warnings)}, warnings=warnings))
 
     def _explained_skew(self, deployment: Deployment) -> DataFrame:
-        own_rows = self.batch.where(self.query.falls_in(self.batch, self.windows[deployment.name]))
+        own_rows = self.batch.of(self.windows[deployment.name])
         sides = (
             sampled_shapley(rows, deployment.model, rows.columns, baseline=self.features.baseline)
             for rows in (self.training, own_rows)
         )
         return explained_attribution_skew(*sides, deployment.settings, deployment.model.features)
 
-    def _counts_by_model(self, rows: DataFrame, windows: Mapping[str, DateWindow]) -> DataFrame:
+    def _counts_by_model(self, selected: WindowedRows, windows: Mapping[str, DateWindow]) -> DataFrame:
         """Count per day first, so that only counts, not rows, are repeated for overlapping windows."""
-        daily = value_counts(rows, self.features, self.query.date_columns)
-        models = self.query.labels_of_windows(rows, [(F.lit(name), window) for name, window in windows.items()])
+        daily = value_counts(selected.rows, self.features, selected.markers)
+        models = selected.labels((F.lit(name), window) for name, window in windows.items())
         return sum_counts(daily.withColumn("model_name", F.explode(models.cast("array<string>"))), ["model_name"])
 
     def _record(self, check: str, build: Callable[[], DataFrame]) -> DataFrame:

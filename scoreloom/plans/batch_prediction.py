@@ -23,7 +23,7 @@ from scoreloom.schemas import EXECUTION
 from scoreloom.sources.exports import register_table
 from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.runs import JobResult, Run
-from scoreloom.sources.sql_inputs import WindowedQuery
+from scoreloom.sources.sql_inputs import WindowedQuery, WindowedRows
 from scoreloom.windows import DateWindow
 
 
@@ -40,7 +40,7 @@ def run_batch_prediction(
 ) -> JobResult:
     """Score every model's window of input and log one prediction per entity, executed on the base date.
 
-    The input is snapshotted once for all models. Their predictions reach the log together or not at all:
+    Each window's input is snapshotted once. All predictions reach the log together or not at all:
     appended, or with `replace` in place of whatever these models logged for that day. Explanations and the
     skew against `training` follow for the models that have them switched on, so that a monitoring failure
     never holds back predictions. `destination_table`, if named, then holds every input row with all its
@@ -58,7 +58,7 @@ def run_batch_prediction(
     snapshot = query.snapshot(run, windows.values(), features)
 
     def score_all() -> DataFrame:
-        per_model = (_score(snapshot, query, features, each, windows[each.name]) for each in deployments)
+        per_model = (_score(snapshot.of(windows[each.name]), query, features, each, base_date) for each in deployments)
         return union_all(per_model).withColumn("run_id", F.lit(run.id))
 
     def predict() -> tuple[DataFrame, dict]:
@@ -82,10 +82,19 @@ def run_batch_prediction(
         f"{name}: dropped {count['n_duplicates']} rows of entities that occur more than once"
         for name, count in counts.items()
         if count["n_duplicates"]
+    ] + [
+        f"{name}: logged {count['n_unscored']} entities without a label, as the model gave them no score"
+        for name, count in counts.items()
+        if count["n_unscored"]
     ]
     return run.finish(JobResult(log.read(model_days).where(F.col("run_id") == run.id), counts, warnings=warnings))
 
 
+def scored_rows(run: Run) -> DataFrame:
+    """A finished batch's stamped predictions with what the log does not keep: score, input_time and n_dropped."""
+    return run.stored_table("scored")
+
+
 def catch_up_predictions(
     run: Run, log: PredictionLog, deployment: Deployment, query: WindowedQuery, base_dates: Sequence[date]
 ) -> JobResult:
@@ -93,14 +102,17 @@ def catch_up_predictions(
 
     They replace any that the model already has on those days, and get no explanations or skew reports.
     """
-    if not query.date_column or not base_dates:
-        raise ConfigError("catching up needs a date_column and at least one base date")
+    if not base_dates:
+        raise ConfigError("catching up needs at least one base date")
     windows = [DateWindow.ending(day, deployment.settings.window_len_day) for day in base_dates]
-    rows = query.select(run.spark, windows)
-    executions = query.labels_of_windows(rows, [(moment(window.max_date), window) for window in windows])
-    # Which runs a row feeds depends on its date alone, so that is worked out once per date.
-    dates = rows.select(*query.date_columns).distinct().withColumn(EXECUTION, F.explode(executions))
-    per_run = rows.join(broadcast_if_small(dates), query.date_columns)
+    selected = query.select(run.spark, windows)
+    executions = F.explode(selected.labels((moment(window.max_date), window) for window in windows))
+    if markers := list(selected.markers):
+        # Which runs a row feeds depends on its markers alone, so that is worked out once for each value.
+        runs = selected.rows.select(*markers).distinct().withColumn(EXECUTION, executions)
+        per_run = selected.rows.join(broadcast_if_small(runs), markers)
+    else:
+        per_run = selected.rows.withColumn(EXECUTION, executions)
     predictions = predict_entities(per_run, deployment.model, query.entity_column, query.order_column, [EXECUTION])
 
     model_days = [(day, deployment.name) for day in base_dates]
@@ -109,32 +121,27 @@ def catch_up_predictions(
     return run.finish(JobResult(log.read(model_days), {"n_days": len(model_days)}))
 
 
-def _score(
-    snapshot: DataFrame, query: WindowedQuery, features: Features, deployment: Deployment, window: DateWindow
-) -> DataFrame:
+def _score(rows: DataFrame, query: WindowedQuery, features: Features, deployment: Deployment, day: date) -> DataFrame:
     model = deployment.model
-    own_rows = snapshot.where(query.falls_in(snapshot, window))
     # With the features kept, models that have the same window also share one shuffle.
-    predictions = predict_entities(own_rows, model, query.entity_column, query.order_column, keep_features=True)
-    explanation = F.lit(None).cast("string")
+    predictions = predict_entities(rows, model, query.entity_column, query.order_column, detailed=True)
+    columns, explanation = predictions.drop(*model.features).columns, F.lit(None).cast("string")
     if deployment.settings.enable_explanation:
-        predictions = sampled_shapley(predictions, model, ["input_id"], baseline=features.baseline)
+        predictions = sampled_shapley(predictions, model, ["input_id", "entity_id"], baseline=features.baseline)
         explanation = explanation_json(model.features)
-    columns = predictions.select("entity_id", "input_id", "score", "y_pred", explanation.alias("explanation"))
-    return stamp(columns, deployment, moment(window.max_date))
+    return stamp(predictions.select(*columns, explanation.alias("explanation")), deployment, moment(day))
 
 
 def _publish_all_scores(
     run: Run,
     table: str,
-    snapshot: DataFrame,
+    snapshot: WindowedRows,
     query: WindowedQuery,
     deployments: Sequence[Deployment],
     windows: Mapping[str, DateWindow],
 ) -> None:
     def scored_by(deployment: Deployment) -> DataFrame:
-        own_rows = snapshot.where(query.falls_in(snapshot, windows[deployment.name]))
-        return score_table(own_rows, deployment.version, excluded=[query.entity_column])
+        return score_table(snapshot.of(windows[deployment.name]), deployment.version, excluded=[query.entity_column])
 
     rows = stack({deployment.name: scored_by(deployment) for deployment in deployments}, "model_name")
     run.table("scored_input", lambda: rows)
@@ -142,20 +149,22 @@ def _publish_all_scores(
 
 
 def _row_counts(
-    snapshot: DataFrame, scored: DataFrame, query: WindowedQuery, windows: Mapping[str, DateWindow]
+    snapshot: WindowedRows, scored: DataFrame, query: WindowedQuery, windows: Mapping[str, DateWindow]
 ) -> dict[str, dict[str, int]]:
-    rejected = F.col(query.entity_column).isNull() | F.col(query.order_column).isNull()
-    own_rows = (query.falls_in(snapshot, window) for window in windows.values())
-    inputs = snapshot.agg(*(F.array(F.count_if(own), F.count_if(own & rejected)) for own in own_rows)).first()
-    logged = defaultdict(int, collect_bounded(scored.groupBy("model_name").count(), "models"))
+    rejected = F.col(query.entity_column).isNull() | F.col(query.order_column or query.entity_column).isNull()
+    own_rows = (snapshot.falls_in[window] for window in windows.values())
+    inputs = snapshot.rows.agg(*(F.array(F.count_if(own), F.count_if(own & rejected)) for own in own_rows)).first()
+    tallies = scored.groupBy("model_name").agg(F.array(F.count("*"), F.count_if(F.col("y_pred").isNull())))
+    logged = dict.fromkeys(windows, (0, 0)) | dict(collect_bounded(tallies, "models"))
     return {
         name: {
             "n_input": n_input,
             "n_rejected": n_rejected,
-            "n_duplicates": n_input - n_rejected - logged[name],
-            "n_logged": logged[name],
+            "n_duplicates": n_input - n_rejected - n_logged,
+            "n_logged": n_logged,
+            "n_unscored": n_unscored,
         }
-        for name, (n_input, n_rejected) in zip(windows, inputs, strict=True)
+        for (name, (n_logged, n_unscored)), (n_input, n_rejected) in zip(logged.items(), inputs, strict=True)
     }
 
 

@@ -1,9 +1,9 @@
 """Evaluating versions on the test files, recording their baselines and deciding which one is the default."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreloom.features import Features
@@ -15,6 +15,7 @@ from scoreloom.operators.evaluation import evaluate_versions
 from scoreloom.operators.frames import collect_bounded, distinct_values, local_frame
 from scoreloom.operators.history import BASELINE_KEYS, promotions
 from scoreloom.operators.json_lines import TEST_FILE_PREFIX, count_equal_lines, is_test_file, parse_lines
+from scoreloom.settings import ModelSettings, reported_metrics
 from scoreloom.sources.registry import ModelRegistry
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.stores import Stores
@@ -43,55 +44,83 @@ def load_test_files(
 
 
 def gate_candidates(
-    run: Run, stores: Stores, candidates: Sequence[Deployment], features: Features, test_folder: str
+    run: Run,
+    stores: Stores,
+    candidates: Sequence[Deployment],
+    features: Features,
+    test_folder: str,
+    only_eval_metrics: bool = False,
+    errors: Sequence[str] = (),
+    warnings: Sequence[str] = (),
 ) -> JobResult:
     """Evaluate one version per model and make it the default if its target metric reaches the threshold.
 
-    Metrics are recorded whether a version passes or not, so that it has a baseline if it is ever deployed.
-    In the result, `deploy` is null where the target metric is unknown.
+    Metrics are recorded whether a version passes or not, so that it has a baseline if it is ever deployed. But a
+    version whose `status` is not 'ok' gets neither metrics nor a deployment: 'unscored' says that it gave some
+    test lines no score. With `only_eval_metrics`, just those are recorded, and the status can also be 'bad_metric',
+    if one is unknown or none is the target, or 'no_input'. Without, `deploy` is null for an unknown target.
+    `errors` and `warnings` of earlier steps join those in the run's report.
     """
     examples, malformed = load_test_files(run, test_folder, features, counted=True)
-    models = [candidate.settings for candidate in candidates]
+    models = {candidate.name: candidate.settings for candidate in candidates}
+    reported = reported_metrics(models.values(), only_eval_metrics)
 
     def decide() -> DataFrame:
         gates = local_frame(
             run.spark,
-            [(m.model_name, m.target_metric, m.target_metric_threshold, m.default_version_id) for m in models],
-            "model_name string, target_metric string, threshold double, old_default string",
+            [
+                (name, m.target_metric, m.target_metric_threshold, m.default_version_id, m.can_gate_on_eval_metrics)
+                for name, m in models.items()
+            ],
+            "model_name string, target_metric string, threshold double, old_default string, can_gate boolean",
         )
-        deploy = passes_gate(metric_by_name(F.col("target_metric")), F.col("threshold"))
+        n_test = n_measured() + F.col("n_unscored")
+        status = (
+            F.when(~F.col("can_gate") & only_eval_metrics, "bad_metric")
+            .when((n_test == 0) & only_eval_metrics, "no_input")
+            .when(F.col("n_unscored") > 0, "unscored")
+            .otherwise("ok")
+        )
+        ok = status == "ok"
+        deploy = ok & passes_gate(metric_by_name(F.col("target_metric")), F.col("threshold"))
         evaluated = evaluate_versions(examples, [candidate.version for candidate in candidates])
         return evaluated.join(gates, "model_name").select(
             *VERSION_COLUMNS,
-            n_measured().alias("n_test"),
-            *METRIC_NAMES,
+            status.alias("status"),
+            n_test.alias("n_test"),
+            "n_unscored",
+            *(F.when(ok & F.array_contains(reported, name), F.col(name)).alias(name) for name in METRIC_NAMES),
             deploy.alias("deploy"),
             F.when(deploy, F.col("model_version_id")).otherwise(F.col("old_default")).alias("default_version_id"),
         )
 
     decisions = run.table("decisions", decide)
-    _record_baselines(run, stores.train_metrics, decisions, utc_now())
-    passed = collect_bounded(decisions.where("deploy").select("model_name", "model_version_id"), "models")
-    stores.registry.set_defaults(dict(passed), run.change("defaults"))
+    _record_baselines(run, stores.train_metrics, decisions.where(F.col("status") == "ok"), utc_now(), reported)
+    decided = sorted(collect_bounded(decisions, "models"))
+    passed = {row.model_name: row.model_version_id for row in decided if row.deploy}
+    stores.registry.set_defaults(passed, run.change("defaults"))
 
-    errors = []
-    for model in models:
-        target = [] if model.target_metric in METRIC_NAMES else [model.target_metric]
-        if unknown := list(dict.fromkeys(model.unknown_metrics + target)):
-            errors.append(f"{model.model_name}: unknown metrics {unknown}")
+    faults = [f"{row.model_name}: {fault}" for row in decided for fault in _faults(models[row.model_name], row)]
     counts = {"n_malformed_lines": malformed.agg(F.sum("n")).first()[0] or 0, "n_deployed": len(passed)}
-    return run.finish(JobResult(decisions, counts, errors))
+    return run.finish(JobResult(decisions, counts, [*errors, *faults], warnings))
 
 
 def record_missing_baselines(
     run: Run, history: AtomicTable, versions: Sequence[ModelVersion], examples: DataFrame, written_at: datetime
 ) -> JobResult:
-    """Evaluate the versions that have no row in the training history and append one for each."""
+    """Evaluate the versions that have no row in the training history, and append one for each that scores all."""
     known = set(distinct_values(history.read(), *BASELINE_KEYS))
     missing = [version for version in versions if (version.model_id, version.model_version_id) not in known]
+    errors = []
     if missing:
-        _record_baselines(run, history, evaluate_versions(examples, missing), written_at)
-    return run.finish(JobResult(history.read(), {"n_appended": len(missing)}))
+        evaluated = run.table("evaluated", lambda: evaluate_versions(examples, missing))
+        complete = F.col("n_unscored") == 0
+        _record_baselines(run, history, evaluated.where(complete), written_at)
+        errors = sorted(
+            f"{row.model_name} version {row.model_version_id}: gave {row.n_unscored} test lines no score"
+            for row in collect_bounded(evaluated.where(~complete), "versions")
+        )
+    return run.finish(JobResult(history.read(), {"n_appended": len(missing) - len(errors)}, errors))
 
 
 def promote_defaults(run: Run, registry: ModelRegistry, train_metrics: DataFrame) -> JobResult:
@@ -103,6 +132,20 @@ def promote_defaults(run: Run, registry: ModelRegistry, train_metrics: DataFrame
     return run.finish(JobResult(decisions, {"n_changed": len(moves)}))
 
 
-def _record_baselines(run: Run, history: AtomicTable, evaluated: DataFrame, written_at: datetime) -> None:
-    rows = evaluated.withColumns({"written_at": moment(written_at), "metrics": metrics_json()})
+def _record_baselines(
+    run: Run, history: AtomicTable, evaluated: DataFrame, written_at: datetime, names: Column | None = None
+) -> None:
+    rows = evaluated.withColumns({"written_at": moment(written_at), "metrics": metrics_json(names)})
     history.append(rows, run.change("baselines"))
+
+
+def _faults(model: ModelSettings, decision: Row) -> Iterator[str]:
+    target = [] if model.target_metric in METRIC_NAMES else [model.target_metric]
+    if unknown := list(dict.fromkeys(model.unknown_metrics + target)):
+        yield f"unknown metrics {unknown}"
+    elif decision.status == "bad_metric":
+        yield f"the target metric {model.target_metric} is not among its eval_metrics"
+    if decision.status == "no_input":
+        yield "there are no test lines"
+    if decision.n_unscored:
+        yield f"gave {decision.n_unscored} of {decision.n_test} test lines no score, so it was not gated"

@@ -1,24 +1,30 @@
 """Out-of-sample evaluation: how logged predictions fared against what really happened."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scoreloom.functions.metrics import metrics_json
+from scoreloom.functions.metrics import METRIC_NAMES, metric_by_name, metric_columns, metrics_json, n_measured
 from scoreloom.functions.times import moment
 from scoreloom.models.versions import VERSION_COLUMNS
-from scoreloom.operators.dedup import duplicate_summary
-from scoreloom.operators.evaluation import measurable, measure_pairs
+from scoreloom.operators.evaluation import pair_tallies
 from scoreloom.operators.frames import collect_bounded
 from scoreloom.operators.history import with_baseline
-from scoreloom.operators.matching import EVALUATED_COLUMNS, ground_truth, match_truth_by_model, valid_within_own
-from scoreloom.plans.log_updates import backfill_labels
+from scoreloom.operators.matching import (
+    EVALUATED_COLUMNS,
+    first_truths,
+    ground_truth,
+    match_truth_by_model,
+    valid_within_own,
+)
 from scoreloom.plans.parallel import in_parallel
-from scoreloom.settings import ModelSettings
+from scoreloom.schemas import EXECUTION, UPDATE_KEYS
+from scoreloom.settings import ModelSettings, reported_metrics
 from scoreloom.sources.pairs import write_pairs
+from scoreloom.sources.prediction_log import PredictionLog
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.sql_inputs import WindowedQuery
 from scoreloom.sources.stores import Stores
@@ -31,66 +37,120 @@ def evaluation_windows(models: Sequence[ModelSettings], base_date: date) -> dict
 
 
 def run_oos_evaluation(
-    run: Run, stores: Stores, models: Sequence[ModelSettings], truth_query: WindowedQuery, base_date: date
+    run: Run,
+    stores: Stores,
+    models: Sequence[ModelSettings],
+    truth_query: WindowedQuery,
+    base_date: date,
+    only_eval_metrics: bool = False,
 ) -> JobResult:
     """Evaluate the predictions that began and expired within each model's window, version by version.
 
     They are matched with the window's ground truth, an entity without a label counting as negative. The
     pairs are written to the run's folder, the metrics of every version that has a training baseline are
     appended to the history beside it, and the truth is backfilled into the log. The result has one row per
-    version: n_pairs, the four metrics, train_metrics and n_baselines.
+    version that has pairs of labels 0 and 1: their n_pairs, the four metrics, train_metrics and n_baselines.
+
+    With `only_eval_metrics`, just those are recorded, accuracy takes any whole numbers as labels, and a model
+    that names an unknown metric is left out. The result then has a row per version and metric, with all the
+    version's n_pairs, the n_measured of them and the metric_value.
+    """
+    chosen = [model for model in models if not (only_eval_metrics and model.unknown_metrics)]
+    reported, windows = reported_metrics(chosen, only_eval_metrics), evaluation_windows(chosen, base_date)
+    matched, truth_counts = _match(run, stores.predictions, truth_query, windows)
+    pairs = matched.where(F.col("entity_id").isNotNull())
+
+    def record() -> tuple[DataFrame, list[Row]]:
+        baselines = stores.train_metrics.read()
+        measured = run.table("metrics", lambda: with_baseline(_measure(matched, only_eval_metrics), baselines))
+        history = measured.withColumns({"written_at": moment(utc_now()), "oos_metrics": metrics_json(reported)})
+        stores.oos_metrics.append(history.where("has_metrics AND n_baselines > 0"), run.change("metrics"))
+        return measured.where("has_metrics"), collect_bounded(measured, "versions")
+
+    (measured, versions), _ = in_parallel(run.spark, record, lambda: write_pairs(run, pairs))
+    counts = _pair_counts(versions) | truth_counts
+    counts["n_backfilled"] = run.once("backfill", lambda: _backfill(run, stores.predictions, pairs, versions))
+    if only_eval_metrics:
+        metric = F.col("metric")
+        rows = measured.withColumn("metric", F.explode(reported)).select(
+            *VERSION_COLUMNS,
+            metric,
+            "n_pairs",
+            F.when(metric == "accuracy", F.col("n_whole")).otherwise(F.col("n_binary")).alias("n_measured"),
+            metric_by_name(metric).alias("metric_value"),
+        )
+    else:
+        n_pairs = F.col("n_binary").alias("n_pairs")
+        rows = measured.select(*VERSION_COLUMNS, n_pairs, *METRIC_NAMES, "train_metrics", "n_baselines")
+    return run.finish(JobResult(rows, counts, *_findings(models, windows, versions, counts)))
+
+
+def _match(
+    run: Run, log: PredictionLog, query: WindowedQuery, windows: Mapping[str, DateWindow]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The evaluated predictions with their truth, and the counts of the ground truth rows that were not used.
+
+    Unless its scan is shared, the SQL returns a row once for each window that holds it, and so it is counted.
     """
-    windows = evaluation_windows(models, base_date)
-    outcomes = truth_query.select(run.spark, windows.values())
-    truth = ground_truth(outcomes, truth_query.entity_column, truth_query.order_column, *truth_query.date_columns)
-    predictions = valid_within_own(stores.predictions.read_since(windows), windows).select(*EVALUATED_COLUMNS)
-    in_window = partial(truth_query.falls_in, outcomes)
-
-    pairs = run.table("pairs_by_version", lambda: match_truth_by_model(predictions, truth, windows, in_window))
-    measured, counts, _ = in_parallel(
-        run.spark,
-        lambda: _record_metrics(run, stores, pairs),
-        lambda: run.once("counts", lambda: _input_counts(truth, predictions, pairs)),
-        lambda: write_pairs(run, pairs),
+    outcomes = query.select(run.spark, windows.values())
+    truth = ground_truth(outcomes.rows, query.entity_column, query.order_column, *outcomes.markers)
+    n_rows, identified = F.col("n_outcomes"), F.col("entity_id").isNotNull()
+    n_used = F.lit(1) if query.shared_scan else F.col("n_conditions_met")
+    truths, counts = run.counted_table(
+        "truths",
+        lambda: first_truths(truth, outcomes.falls_in.values()),
+        n_duplicate_truths=F.when(identified, n_rows - n_used),
+        n_truths_without_id=F.when(~identified, n_rows),
+    )
+    positions = {name: list(outcomes.falls_in).index(window) for name, window in windows.items()}
+    predictions = valid_within_own(log.read_since(windows), windows).select(*EVALUATED_COLUMNS)
+    return run.table("pairs_by_version", lambda: match_truth_by_model(predictions, truths, positions)), counts
+
+
+def _measure(matched: DataFrame, any_labels: bool) -> DataFrame:
+    """Per version, in one aggregation, its metrics and all that the report and the backfill need to know."""
+    identified = F.col("entity_id").isNotNull()
+    tallies = matched.withColumn("y_pred", F.when(identified, F.col("y_pred"))).groupBy(*VERSION_COLUMNS).agg(
+        *pair_tallies(),
+        F.count_if(identified).alias("n_pairs"),
+        F.count_if(~identified).alias("n_without_id"),
+        F.collect_set(F.when(identified, F.col(EXECUTION).cast("date"))).alias("days"),
     )
-    counts["n_backfilled"] = run.once("backfill", lambda: backfill_labels(run, stores.predictions, pairs))
-    return run.finish(JobResult(measured, counts, *_findings(models, measured, counts)))
+    derived = {**metric_columns(), "n_binary": n_measured(), "has_metrics": n_measured() > 0}
+    if any_labels:
+        accuracy = F.coalesce(F.try_divide("n_equal", "n_whole"), F.lit(0.0))
+        derived |= {"accuracy": accuracy, "has_metrics": F.col("n_pairs") > 0}
+    return tallies.withColumns(derived)
 
 
-def _record_metrics(run: Run, stores: Stores, pairs: DataFrame) -> DataFrame:
-    baselines = stores.train_metrics.read()
-    measured = run.table("metrics", lambda: with_baseline(measure_pairs(pairs, VERSION_COLUMNS), baselines))
-    recorded = measured.where(F.col("n_baselines") > 0).withColumn("written_at", moment(utc_now()))
-    stores.oos_metrics.append(recorded.withColumn("oos_metrics", metrics_json()), run.change("metrics"))
-    return measured
+def _backfill(run: Run, log: PredictionLog, pairs: DataFrame, versions: Sequence[Row]) -> int:
+    """A model has one truth per entity, so these pairs cannot conflict and need no staging."""
+    labels = pairs.groupBy(*UPDATE_KEYS).agg(F.max("y_actual").alias("truth"))
+    model_days = {(day, version.model_name) for version in versions for day in version.days}
+    return log.update(labels, UPDATE_KEYS, {"y_actual": F.col("truth")}, model_days, run.change("backfill"))
 
 
-def _input_counts(truth: DataFrame, predictions: DataFrame, pairs: DataFrame) -> dict:
-    truths = duplicate_summary(truth, "entity_id").first()
-    per_model = pairs.groupBy("model_name").agg(F.count("*").alias("n"), F.count_if(~measurable()).alias("unusable"))
-    tallies = collect_bounded(per_model, "models")
+def _pair_counts(versions: Sequence[Row]) -> dict:
+    n_pairs = sum((Counter({version.model_name: version.n_pairs}) for version in versions), Counter())
     return {
-        "n_pairs": {row.model_name: row.n for row in tallies},
-        "n_unusable_labels": sum(row.unusable for row in tallies),
-        "n_duplicate_truths": truths.n_dropped,
-        "n_truths_without_id": truths.n_null_id,
-        "n_predictions_without_id": predictions.where(F.col("entity_id").isNull()).count(),
+        "n_pairs": dict(n_pairs),
+        "n_unusable_labels": sum(version.n_pairs - version.n_binary for version in versions),
+        "n_predictions_without_id": sum(version.n_without_id for version in versions),
     }
 
 
-def _findings(models: Sequence[ModelSettings], measured: DataFrame, counts: Mapping) -> tuple[list[str], list[str]]:
+def _findings(
+    models: Sequence[ModelSettings], windows: Mapping[str, DateWindow], versions: Sequence[Row], counts: Mapping
+) -> tuple[list[str], list[str]]:
     """The run's errors and its warnings."""
-    errors, warnings = [], []
-    for model in models:
-        if model.model_name not in counts["n_pairs"]:
-            errors.append(f"{model.model_name}: no predictions in the evaluation window")
-        if model.unknown_metrics:
-            errors.append(f"{model.model_name}: unknown metrics {model.unknown_metrics}")
-    for row in collect_bounded(measured.where(F.col("n_baselines") != 1), "versions"):
+    errors = [f"{name}: no predictions in the evaluation window" for name in windows if name not in counts["n_pairs"]]
+    errors += [f"{m.model_name}: unknown metrics {m.unknown_metrics}" for m in models if m.unknown_metrics]
+    warnings = []
+    for row in versions:
         version = f"{row.model_name} version {row.model_version_id}"
-        if row.n_baselines:
+        if row.has_metrics and row.n_baselines > 1:
             warnings.append(f"{version}: {row.n_baselines} training baselines; using the latest")
-        else:
+        if row.has_metrics and not row.n_baselines:
             errors.append(f"{version}: no training baseline, so its metrics were not recorded")
     if counts["n_duplicate_truths"]:
         warnings.append(f"{counts['n_duplicate_truths']} ground truth rows repeat an entity; the first one counts")

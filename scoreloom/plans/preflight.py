@@ -48,8 +48,8 @@ def check_batch_prediction(
     if not models:
         return []
     windows = scoring_windows(models, base_date)
-    rows = query.select(spark, windows.values())
-    counts = rows.agg(*(F.count_if(query.falls_in(rows, window)) for window in windows.values())).first()
+    selected = query.select(spark, windows.values())
+    counts = selected.rows.agg(*(F.count_if(selected.falls_in[window]) for window in windows.values())).first()
     faults = {name: "no_model" for name in windows if name not in deployed}
     return _readiness("batch_prediction", models, windows, dict(zip(windows, counts, strict=True)), faults)
 

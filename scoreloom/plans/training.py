@@ -11,20 +11,23 @@ from scoreloom.features import Features
 from scoreloom.functions.labels import is_binary
 from scoreloom.functions.sampling import stable_draw
 from scoreloom.models import Deployment
-from scoreloom.operators.fitting import train_logistic
+from scoreloom.operators.fitting import LogisticFit, fit_or_constant
 from scoreloom.operators.json_lines import TEST_FILE_PREFIX, example_line
 from scoreloom.plans.gating import gate_candidates
 from scoreloom.schemas import require_columns, require_features
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.exports import export_dataset, register_table
+from scoreloom.sources.files import Folder
 from scoreloom.sources.model_files import save_model
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.stores import Stores
 from scoreloom.sources.text_files import write_lines
 
-# Takes the examples, the features and the name of the target column; returns what `save_model` accepts.
+# Takes the examples, the features and the target column's name; returns a `LogisticFit` or what `save_model` accepts.
 Trainer = Callable[[DataFrame, Features, str], Any]
 
+_WARNINGS_FILE = "warnings.json"
+
 
 @dataclass(frozen=True)
 class TrainingSpec:
@@ -38,7 +41,7 @@ class TrainingSpec:
     table: str
     target_column: str
     export_format: str = "parquet"
-    trainer: Trainer = train_logistic
+    trainer: Trainer = fit_or_constant
     test_folder: str | None = None
     test_share: float = 0.2
     split_column: str | None = None
@@ -46,11 +49,12 @@ class TrainingSpec:
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Where a model and its test files were stored, and how many examples it learned from."""
+    """Where a model and its test files were stored, how many examples it had, and what went amiss."""
 
     model_folder: str
     test_folder: str
     n_train: int
+    warnings: list[str]
 
 
 def train_model(run: Run, spec: TrainingSpec, features: Features) -> TrainedModel:
@@ -74,17 +78,32 @@ def train_model(run: Run, spec: TrainingSpec, features: Features) -> TrainedMode
         examples = examples.where(~held_out)
 
     def fit_and_save(folder: str) -> None:
-        save_model(run.spark, spec.trainer(examples, features, spec.target_column), folder)
-
-    return TrainedModel(run.files("model", fit_and_save), test_folder, run.once("n_train", examples.count))
-
-
-def run_training(run: Run, stores: Stores, model: ModelSettings, spec: TrainingSpec, features: Features) -> JobResult:
+        trained = spec.trainer(examples, features, spec.target_column)
+        model, warnings = (trained.model, trained.warnings) if isinstance(trained, LogisticFit) else (trained, [])
+        save_model(run.spark, model, folder)
+        Folder(run.spark, folder).create_json(_WARNINGS_FILE, warnings)
+
+    model_folder = run.files("model", fit_and_save)
+    warnings = Folder(run.spark, model_folder).read_json(_WARNINGS_FILE)
+    return TrainedModel(model_folder, test_folder, run.once("n_train", examples.count), warnings)
+
+
+def run_training(
+    run: Run,
+    stores: Stores,
+    model: ModelSettings,
+    spec: TrainingSpec,
+    features: Features,
+    only_eval_metrics: bool = False,
+) -> JobResult:
     """Train the next version of a model, evaluate it as reloaded from storage, and gate it.
 
-    The version is registered in any case, and becomes the default only if it passes.
+    The version is registered in any case, with its training data's value counts as the baseline for monitors,
+    and becomes the default only if it passes. A fit that did not converge is a warning in the run's report.
     """
     trained = train_model(run, spec, features)
     version = stores.registry.register(model.model_name, trained.model_folder, features, run.change("register"))
-    gated = gate_candidates(run, stores, [Deployment(model, version)], features, trained.test_folder)
+    stores.feature_baselines.ensure_from([version.key], features, run.spark.table(spec.table))
+    candidates, notes = [Deployment(model, version)], [f"{model.model_name}: {text}" for text in trained.warnings]
+    gated = gate_candidates(run, stores, candidates, features, trained.test_folder, only_eval_metrics, warnings=notes)
     return replace(gated, rows=gated.rows.withColumn("n_train", F.lit(trained.n_train).cast("bigint")))

@@ -13,15 +13,16 @@ from scoreloom.operators.evaluation import (
     named_metrics,
 )
 from scoreloom.operators.history import audit_baselines, metric_degradation
-from scoreloom.operators.matching import first_truth, label_corrections, match_truth_by_window
+from scoreloom.operators.matching import first_truth, label_corrections, match_truth_by_window, valid_within
 from scoreloom.operators.validity import match_within_validity
 from scoreloom.plans.drills import stop_before_commit
 from scoreloom.plans.oos_evaluation import run_oos_evaluation
-from scoreloom.queries.shop import EVALUATION_DATE, LAST_WEEK, Shop
+from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, LAST_WEEK, Shop, on_window_days
 from scoreloom.schemas import EXECUTION
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.pairs import read_pairs, write_pairs
 from scoreloom.sources.runs import JobResult, Run
+from scoreloom.sources.sql_inputs import WindowedQuery
 from scoreloom.windows import DateWindow
 
 # The base dates on which a whole week of live data lies behind.
@@ -39,6 +40,16 @@ def oos_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_oos_evaluation(run, stores, shop.models, shop.truth_query(), EVALUATION_DATE).rows
 
 
+def custom_sql_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An evaluation whose ground truth is ordered by time alone, and that records just each model's own metrics."""
+    shop, run = Shop(spark, sf_dir), Run.scratch(spark, "evaluation")
+    template = f"""
+        SELECT {ENTITY}, outcome_time, y_actual FROM {shop.view("outcomes")} WHERE {on_window_days("outcome_time")}
+    """
+    stores, query = shop.stores(run, *_EVALUATION_TABLES), WindowedQuery(template, ENTITY, "outcome_time")
+    return run_oos_evaluation(run, stores, shop.models, query, EVALUATION_DATE, only_eval_metrics=True).rows
+
+
 def oos_evaluation_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log, summarised per run, after a weekly evaluation was stopped in its backfill and resumed."""
     shop, run = Shop(spark, sf_dir), Run.scratch(spark, "evaluation")
@@ -46,7 +57,8 @@ def oos_evaluation_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = sorted({name for _, name in stores.predictions.model_days()})
     models = [ModelSettings(name, schedule_frequency_day=LAST_WEEK.length_days) for name in names]
 
-    with stop_before_commit(stores.predictions.table):
+    due = valid_within(stores.predictions.read(), LAST_WEEK).dropna(subset="entity_id")
+    with stop_before_commit(stores.predictions.table, expect_change=not due.isEmpty()):
         run_oos_evaluation(run, stores, models, shop.truth_query(), EVALUATION_DATE)
     run_oos_evaluation(run, stores, models, shop.truth_query(), EVALUATION_DATE)
     return stores.predictions.read().groupBy("model_name", EXECUTION).agg(

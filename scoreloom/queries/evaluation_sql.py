@@ -10,6 +10,7 @@ from scoreloom.queries.shop_sql import (
     count,
     first_label,
     json_number,
+    metric_values,
     metrics,
     pairs,
 )
@@ -133,3 +134,30 @@ SELECT model_id, model_version_id, metric, count(*) AS n_runs, avg(trained - obs
        first(trained - observed ORDER BY written_at DESC, trained - observed DESC) AS last_drop
 FROM numbers WHERE trained <> -1 AND observed <> -1 GROUP BY ALL
 """
+
+_METRIC_CASES = " ".join(f"WHEN '{name}' THEN {value}" for name, value in metric_values("guess", "fact").items())
+
+CUSTOM_SQL_EVALUATION_JOB = f"""
+WITH wanted AS (
+    SELECT DISTINCT model_name, DATE '2016-08-10' - schedule_frequency_day AS first_day, unnest(eval_metrics) AS metric
+    FROM model_configs
+    WHERE len([name FOR name IN eval_metrics IF name IN ('accuracy', 'precision', 'recall', 'f1')]) = len(eval_metrics)
+), labels AS (
+    SELECT member_id, outcome_time, CASE WHEN NOT isnan(y_actual) THEN y_actual ELSE 0 END AS label FROM outcomes
+), matched AS (
+    SELECT *, coalesce((
+        SELECT label FROM labels
+        WHERE member_id = entity_id AND outcome_time::DATE BETWEEN first_day AND DATE '2016-08-10'
+        ORDER BY outcome_time, label DESC LIMIT 1
+    ), 0) AS truth
+    FROM prediction_log JOIN wanted USING (model_name)
+    WHERE entity_id IS NOT NULL AND prediction_execution_date >= first_day AND {EXPIRY} <= DATE '2016-08-10'
+), measured AS (
+    SELECT *, CASE WHEN metric = 'accuracy' THEN y_pred % 1 = 0 AND truth % 1 = 0 ELSE {MEASURABLE} END AS counts,
+           CASE WHEN counts THEN y_pred END AS guess, CASE WHEN counts THEN truth END AS fact
+    FROM matched
+)
+SELECT model_name, model_id, model_version_id, metric, count(*) AS n_pairs, count(fact) AS n_measured,
+       CASE metric {_METRIC_CASES} END AS metric_value
+FROM measured GROUP BY model_name, model_id, model_version_id, metric
+"""

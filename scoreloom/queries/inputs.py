@@ -51,7 +51,8 @@ def task_entry_point(spark: SparkSession, sf_dir: str) -> DataFrame:
 def windowed_input_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visits of the scoring date and the seven days before, frozen as the input of one run."""
     window = DateWindow.ending(SCORING_DATE, 7)
-    return Shop(spark, sf_dir).scoring_query(all_columns=True).snapshot(Run.scratch(spark, "snapshot"), [window])
+    query = Shop(spark, sf_dir).scoring_query(all_columns=True)
+    return query.snapshot(Run.scratch(spark, "snapshot"), [window]).of(window)
 
 
 def testset_load(spark: SparkSession, sf_dir: str) -> DataFrame:

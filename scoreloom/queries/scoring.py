@@ -11,21 +11,27 @@ from scoreloom.functions.labels import predicted_label
 from scoreloom.functions.metrics import METRIC_NAMES
 from scoreloom.models import Deployment, PythonModel
 from scoreloom.models.versions import newest_candidates
+from scoreloom.operators.frames import local_frame
 from scoreloom.operators.scoring import score_table, shadow_comparison
-from scoreloom.plans.batch_prediction import catch_up_predictions, run_batch_prediction
+from scoreloom.plans.batch_prediction import catch_up_predictions, run_batch_prediction, scored_rows
 from scoreloom.plans.drills import stop_before_commit
 from scoreloom.plans.oos_evaluation import run_oos_evaluation
 from scoreloom.queries.custom_models import EngagementRules
-from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, SCORING_DATE, Shop, log_columns
+from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, SCORING_DATE, Shop, log_columns, on_window_days
 from scoreloom.schemas import EXECUTION, conform
 from scoreloom.sources.model_files import load_model, save_model
 from scoreloom.sources.runs import Run
+from scoreloom.sources.sql_inputs import WindowedQuery
 from scoreloom.windows import DateWindow
 
 RERUN_DATE = date(2016, 8, 5)
 MISSED_DAYS = DateWindow(date(2016, 7, 14), EVALUATION_DATE)
 
 _LABELS = "visit_id bigint, entity_id string, y_pred double"
+_FIRST_SEEN = f"""
+    model_name string, entity_id string, model_version_id string, {EXECUTION} timestamp_ntz,
+    first_seen timestamp_ntz, score double, y_pred double, n_dropped bigint
+"""
 
 
 def batch_predict_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +77,23 @@ def batch_prediction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_columns(result.rows)
 
 
+def custom_sql_prediction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A batch run whose input SQL sums each member's page views per device and country over the model's window.
+
+    It has no integer order: a member's group that was seen first is scored, and of several the most promising.
+    """
+    shop, run = Shop(spark, sf_dir), Run.scratch(spark, "batch")
+    template = f"""
+        SELECT {ENTITY}, os, is_mobile, country, sum(pageviews) AS pageviews, min(visit_time) AS first_seen
+        FROM {shop.view("visits")} WHERE {on_window_days("visit_time")} GROUP BY ALL
+    """
+    log, query = shop.stores(run, "prediction_log").predictions, WindowedQuery(template, ENTITY, "first_seen")
+    if not shop.deployments:
+        return local_frame(spark, [], _FIRST_SEEN)
+    run_batch_prediction(run, log, _unmonitored(shop.deployments), FEATURES, query, SCORING_DATE)
+    return conform(scored_rows(run).withColumnRenamed("input_time", "first_seen"), _FIRST_SEEN, "the scored rows")
+
+
 def batch_prediction_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log, summarised per run, after a batch was stopped before its commit, resumed and started once more."""
     shop, run = Shop(spark, sf_dir), Run.scratch(spark, "batch")
@@ -79,7 +102,7 @@ def batch_prediction_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     def attempt() -> None:
         run_batch_prediction(run, log, _daily(shop.main_deployments), FEATURES, shop.scoring_query(), SCORING_DATE)
 
-    with stop_before_commit(log.table):
+    with stop_before_commit(log.table, expect_change=bool(shop.main_deployments)):
         attempt()
     attempt()
     attempt()
@@ -122,5 +145,9 @@ def score_then_evaluate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _daily(deployments: Sequence[Deployment], **settings: int) -> list[Deployment]:
     """The same models in a plain daily run: yesterday's and today's visits, no explanations, no monitoring."""
-    plain = {"window_len_day": 1, "enable_explanation": False, "enable_drift_monitoring": False, **settings}
+    return _unmonitored(deployments, window_len_day=1, **settings)
+
+
+def _unmonitored(deployments: Sequence[Deployment], **settings: int) -> list[Deployment]:
+    plain = {"enable_explanation": False, "enable_drift_monitoring": False, **settings}
     return [Deployment(replace(deployment.settings, **plain), deployment.version) for deployment in deployments]

@@ -88,3 +88,17 @@ WITH matched AS (
 SELECT model_name, model_version_id, n_logged, count(*) AS n_pairs, {metrics()}
 FROM matched WHERE {MEASURABLE} GROUP BY model_name, model_version_id, n_logged
 """
+
+CUSTOM_SQL_PREDICTION_JOB = f"""
+WITH profiles AS (
+    SELECT model_name, member_id, os, is_mobile, country, sum(pageviews) AS pageviews, min(visit_time) AS first_seen
+    FROM {DEPLOYED} JOIN visits ON visit_time::DATE BETWEEN DATE '2016-08-09' - window_len_day AND DATE '2016-08-09'
+    WHERE member_id IS NOT NULL GROUP BY ALL
+), scored AS (
+    SELECT model_name, member_id AS entity_id, model_version_id, TIMESTAMP '2016-08-09' AS prediction_execution_date,
+           first_seen, {score("r", "m")} AS score
+    FROM profiles r JOIN {DEPLOYED} m USING (model_name)
+)
+SELECT *, (score > 0.1)::DOUBLE AS y_pred, count(*) OVER (PARTITION BY model_name, entity_id) - 1 AS n_dropped
+FROM scored QUALIFY row_number() OVER (PARTITION BY model_name, entity_id ORDER BY first_seen, score DESC) = 1
+"""

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date, datetime
 from functools import cached_property, partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from scoreloom.operators.json_lines import count_equal_lines, examples_of, is_te
 from scoreloom.operators.matching import ground_truth, match_truth, valid_within
 from scoreloom.plans.parallel import in_parallel
 from scoreloom.settings import ModelSettings
+from scoreloom.sources.files import Folder
 from scoreloom.sources.registry import MAX_VERSIONS, read_settings
 from scoreloom.sources.runs import Run
 from scoreloom.sources.sql_inputs import WindowedQuery
@@ -55,6 +57,7 @@ SCHEMAS = {
         country_weights array<struct<category: string, weight: double>>,
         mobile_weight double, pageviews_weight double
     """,
+    "model_files": "model_name string, file_name string, file_text string",
     "model_configs": schemas.MODEL_CONFIGS,
     "prediction_log": schemas.PREDICTION_LOG,
     "train_metrics": schemas.TRAIN_METRICS,
@@ -116,18 +119,18 @@ class Shop:
         """The visits of a window: what a model needs of them, or everything."""
         columns = "*" if all_columns else ", ".join(["visit_id", ENTITY, "visit_date", *FEATURES])
         sql = f"SELECT {columns} FROM {self.view('visits')} WHERE visit_date BETWEEN '{{min_date}}' AND '{{max_date}}'"
-        return WindowedQuery(sql, ENTITY, "visit_id", "visit_date", "%Y%m%d")
+        return WindowedQuery(sql, ENTITY, "visit_id", "visit_date", "%Y%m%d", shared_scan=True)
 
     def truth_query(self) -> WindowedQuery:
         sql = f"SELECT * FROM {self.view('outcomes')} WHERE outcome_date BETWEEN '{{min_date}}' AND '{{max_date}}'"
-        return WindowedQuery(sql, ENTITY, "outcome_id", "outcome_date")
+        return WindowedQuery(sql, ENTITY, "outcome_id", "outcome_date", shared_scan=True)
 
     def training_sql(self) -> str:
         return f"SELECT * FROM {self.view('training_rows')}"
 
     def truth(self, window: DateWindow | None = None) -> DataFrame:
         """The outcomes in standard form: all of them, or those booked in a window."""
-        outcomes = self.truth_query().select(self.spark, [window]) if window else self.table("outcomes")
+        outcomes = self.truth_query().result(self.spark, window) if window else self.table("outcomes")
         return as_truth(outcomes)
 
     def last_weeks_pairs(self) -> DataFrame:
@@ -146,6 +149,18 @@ class Shop:
         """Put the lines of the test set into files again and return their folder."""
         return run.files("test_files", partial(write_lines, self.table("test_lines")))
 
+    def write_model_files(self, run: Run) -> dict[str, str]:
+        """Put the files that users handed in into folders again, and return each configured model's."""
+
+        def write(folder: str) -> None:
+            files = Folder(self.spark, folder)
+            for row in collect_bounded(self.table("model_files"), "model files", MAX_VERSIONS):
+                if row.file_name:
+                    files.create(f"of_{_escaped(row.model_name)}/{_escaped(row.file_name)}", row.file_text.encode())
+
+        root = run.files("model_files", write)
+        return {model.model_name: f"{root}/of_{_escaped(model.model_name)}" for model in self.models}
+
     def stores(self, run: Run, *tables: str) -> Stores:
         """Stores in the run's folder, with copies of the named tables in them and the others empty."""
         stores, change = Stores(self.spark, run.path("stores")), run.change("copy")
@@ -166,6 +181,12 @@ class Shop:
         return stores
 
 
+def on_window_days(time_column: str) -> str:
+    """For a SQL template, the condition that a time falls on a day of the window, in a form that reaches the scan."""
+    end = "TIMESTAMP_NTZ '{max_date}' + INTERVAL 1 DAY"
+    return f"{time_column} >= TIMESTAMP_NTZ '{{min_date}}' AND {time_column} < {end}"
+
+
 def as_truth(outcomes: DataFrame) -> DataFrame:
     """The shop's outcomes, as a table or a stream, in the standard form of ground truth."""
     return ground_truth(outcomes, ENTITY, "outcome_id", "outcome_date", "outcome_time", "received_at")
@@ -176,6 +197,11 @@ def log_columns(stored: DataFrame) -> DataFrame:
     return stored.select(*schemas.column_names(schemas.PREDICTION_LOG))
 
 
+def _escaped(name: str) -> str:
+    """Any text as one harmless part of a path."""
+    return quote(name, safe=" ").replace(".", "%2E", name.startswith("."))
+
+
 def _model(row: Row) -> LinearModel:
     weights = {
         "os": _by_category(row.os_weights),

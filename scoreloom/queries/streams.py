@@ -2,25 +2,41 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.errors import ModelError
 from scoreloom.features import Features
 from scoreloom.functions.metrics import METRIC_NAMES
-from scoreloom.functions.times import epoch_micros
+from scoreloom.functions.times import EPOCH, epoch_micros, moment
+from scoreloom.models import Deployment, ModelVersion
+from scoreloom.operators.distributions import value_counts
+from scoreloom.operators.frames import distinct_values, local_frame
+from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.operators.requests import instance_count, instance_counts, window_traffic
+from scoreloom.operators.shapley import DEFAULT_PATHS
 from scoreloom.operators.skew import skew_from_baseline
 from scoreloom.queries.shop import ENTITY, FEATURES, SCHEMAS, Shop, as_truth, log_columns
 from scoreloom.settings import ModelSettings
-from scoreloom.sources.runs import Run
+from scoreloom.sources.baselines import VERSION_KEY, VersionKey, checksum, for_each
+from scoreloom.sources.model_files import import_model, load_model
+from scoreloom.sources.runs import JobResult, Run
 from scoreloom.streaming.checks import AttributionCheck, Check, DriftCheck, SkewCheck, training_baseline
 from scoreloom.streaming.closed_windows import ClosedWindowMonitor
+from scoreloom.streaming.explained import ExplainedAttributionMonitor
 from scoreloom.streaming.jobs import DAY, read_stream
 from scoreloom.streaming.monitor import EndpointMonitor
 from scoreloom.streaming.online_metrics import OnlineMetrics, requests_and_outcomes
 from scoreloom.streaming.predictions import LabelStream, ScoringStream
 from scoreloom.streaming.traffic import LateRequests, RequestSampler
+from scoreloom.streaming.versions import VersionMonitor
+from scoreloom.windows import DateWindow
+
+# A version learned from the visits of so many days before it was created.
+TRAINING_DAYS = 7
 
 _REQUESTS = "endpoint_requests"
 _VERDICT = ("distance", "threshold", "anomaly")
@@ -51,6 +67,29 @@ def endpoint_monitoring_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return window_traffic(statistics).select(*keys, "n_requests", "n_instances").join(skew, keys, "left")
 
 
+def redeployment_monitoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily skew of each version's traffic from its own training data.
+
+    The monitor reads what arrived before the newest version was created, is stopped for that version's deployment,
+    and resumes with the rest.
+    """
+    shop, run = Shop(spark, sf_dir), Run.scratch(spark, "monitor")
+    baselines, requests, inbox = shop.stores(run).feature_baselines, shop.table(_REQUESTS), run.path("inbox")
+    versions = [each for each in shop.versions if each.model_name in {model.model_name for model in shop.models}]
+    deployed_at = max((version.created_at for version in versions), default=EPOCH)
+    older = [version for version in versions if version.created_at < deployed_at]
+    arrived_before = F.col("received_at") < moment(deployed_at)
+
+    for deployed, arrived in [(older, arrived_before), (versions, ~arrived_before)]:
+        baselines.ensure([version.key for version in deployed], FEATURES, partial(_training_counts, shop, run))
+        requests.where(arrived).write.mode("append").parquet(inbox)
+        monitor = VersionMonitor(run, FEATURES, shop.models, deployed, baselines)
+        monitor.catch_up(read_stream(spark, inbox, SCHEMAS[_REQUESTS]))
+
+    rows = monitor.results.read().select(*VERSION_KEY, DAY, "feature", "n_training", "n_serving", *_VERDICT)
+    return run.finish(JobResult(rows, {"n_unregistered": monitor.n_unregistered()})).rows
+
+
 def stream_serving_window_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Value counts of every model feature in online traffic, per model and day."""
     monitor = EndpointMonitor(Run.scratch(spark, "monitor"), FEATURES)
@@ -75,12 +114,32 @@ def stream_attribution_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.select("model_name", DAY, "feature", "training_share", "serving_share", *_VERDICT)
 
 
+def stream_custom_attribution_skew(spark: SparkSession, sf_dir: str, paths: int = DEFAULT_PATHS) -> DataFrame:
+    """Per day of online traffic, each feature's part in the score of a user's own model against training."""
+    shop, run = Shop(spark, sf_dir), Run.scratch(spark, "monitor")
+    folders, deployments, errors = shop.write_model_files(run), [], []
+    for model in _daily(shop.models):
+        name = model.model_name
+        try:
+            copy = run.files(f"model_{checksum(name)}", partial(import_model, spark, folders[name], FEATURES))
+        except ModelError as error:
+            errors.append(f"{name}: no usable model, as {error}")
+        else:
+            unregistered = ModelVersion(name, "", "own", "", EPOCH, partial(load_model, spark, copy, FEATURES))
+            deployments.append(Deployment(model, unregistered))
+    monitor = ExplainedAttributionMonitor(run, FEATURES, deployments, shop.table("training_rows"), paths)
+    monitor.catch_up(shop.stream(_REQUESTS))
+    shares = "n_instances", "training_share", "serving_share"
+    rows = monitor.results.read().select("model_name", DAY, "feature", *shares, *_VERDICT)
+    return run.finish(JobResult(rows, monitor.n_unexplained(), errors)).rows
+
+
 def stream_closed_window_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily skew of online traffic from a monitor with a one-hour watermark; the open last day is missing."""
+    """Daily skew of the requests that arrived by one o'clock of the next day, with the later ones counted."""
     shop, run = Shop(spark, sf_dir), Run.scratch(spark, "monitor")
     thresholds = {model.model_name: model.online_skew_thresholds(FEATURES) for model in shop.models}
     baseline = training_baseline(run, shop.table("training_rows"), FEATURES)
-    monitor = ClosedWindowMonitor(run, FEATURES, baseline, thresholds, lateness="1 hour")
+    monitor = ClosedWindowMonitor(run, FEATURES, baseline, thresholds, grace=timedelta(hours=1))
     monitor.catch_up(shop.stream(_REQUESTS))
     return monitor.results.read().drop(DAY)
 
@@ -133,5 +192,22 @@ def _monitor(shop: Shop, run: Run, models: Sequence[ModelSettings], check: Check
     return monitor.results(check)
 
 
+def _training_counts(shop: Shop, run: Run, keys: list[VersionKey]) -> DataFrame:
+    """Per version, the value counts of the visits that it learned from, or of the training rows if there are none."""
+    periods = [
+        (*version.key, day, version.created_at - timedelta(days=TRAINING_DAYS), version.created_at)
+        for version in shop.versions
+        if version.key in keys
+        for day in DateWindow.ending(version.created_at.date(), TRAINING_DAYS).days()
+    ]
+    schema = "model_name string, model_version_id string, day date, start timestamp_ntz, end timestamp_ntz"
+    days, time = broadcast_if_small(local_frame(run.spark, periods, schema)), F.col("visit_time")
+    visits = shop.table("visits").withColumn("day", time.cast("date")).join(days, "day")
+    learned_from = visits.where((time >= F.col("start")) & (time < F.col("end")))
+    counts = run.table(f"visit_counts_{checksum(keys)}", lambda: value_counts(learned_from, FEATURES, VERSION_KEY))
+    without_visits = set(keys).difference(distinct_values(counts, *VERSION_KEY))
+    return counts.unionByName(for_each(value_counts(shop.table("training_rows"), FEATURES), without_visits))
+
+
 def _daily(models: Sequence[ModelSettings]) -> list[ModelSettings]:
     return [replace(model, monitor_interval_hrs=24) for model in models]

@@ -83,19 +83,51 @@ LEFT JOIN {term_shares(f"{DEPLOYED} m, training_rows r")} t USING (model_name, f
 WHERE threshold IS NOT NULL
 """
 
-# Holds as long as no request arrives behind the watermark, as when a backlog is read in one micro-batch.
-STREAM_CLOSED_WINDOW_SKEW = f"""
-SELECT model_name, window_start, feature, distance, threshold, distance > threshold AS anomaly
-FROM {_skew_per_window(_DAILY_INSTANCES)} JOIN {_ONLINE_THRESHOLDS} USING (model_name, feature)
-WHERE distance IS NOT NULL AND window_start + INTERVAL 25 HOUR <= (SELECT max(logging_time) FROM endpoint_requests)
-"""
-
 STREAM_LATE_REQUESTS = f"""
 SELECT model_name, window_date, count(*) FILTER (NOT late) AS n_on_time, count(*) FILTER (late) AS n_late,
        coalesce(sum(len(instances)) FILTER (late), 0)::BIGINT AS n_late_instances
 FROM (SELECT *, received_at >= window_date + INTERVAL 25 HOUR AS late FROM {REQUESTS}) GROUP BY ALL
 """
 
+_ON_TIME = f"""(
+    FROM {_DAILY_INSTANCES}
+    SEMI JOIN (FROM {REQUESTS} WHERE received_at < window_date + INTERVAL 25 HOUR) USING (request_id)
+)"""
+
+STREAM_CLOSED_WINDOW_SKEW = f"""
+SELECT model_name, window_start, feature, distance, threshold, coalesce(distance > threshold, false) AS anomaly,
+       n_on_time, n_late
+FROM (SELECT *, window_date::TIMESTAMP AS window_start FROM ({STREAM_LATE_REQUESTS}))
+JOIN {_ONLINE_THRESHOLDS} USING (model_name)
+LEFT JOIN {_skew_per_window(_ON_TIME)} USING (model_name, window_start, feature)
+WHERE window_start + INTERVAL 25 HOUR <= (SELECT max(received_at) FROM endpoint_requests)
+"""
+
+_VERSION_DAY = "model_name", "model_version_id", "window_date"
+
+REDEPLOYMENT_MONITORING_JOB = f"""
+WITH served AS (
+    SELECT request_id, model_name, model_version_id, window_date
+    FROM {REQUESTS} SEMI JOIN model_versions USING (model_name, model_version_id)
+), windows AS (
+    SELECT DISTINCT * EXCLUDE (request_id) FROM served
+), recent AS (
+    SELECT model_name, model_version_id, visits.*
+    FROM model_versions JOIN visits ON visit_time >= created_at - INTERVAL 7 DAY AND visit_time < created_at
+), sides AS (
+    SELECT false AS is_base, * FROM {INSTANCES} JOIN served USING (request_id, model_name, window_date)
+    UNION ALL BY NAME
+    SELECT true AS is_base, * FROM windows JOIN recent USING (model_name, model_version_id)
+    UNION ALL BY NAME
+    SELECT true AS is_base, * FROM (FROM windows ANTI JOIN recent USING (model_name, model_version_id)), training_rows
+)
+SELECT model_name, model_version_id, window_date, feature, coalesce(n_base, 0) AS n_training,
+       coalesce(n_current, 0) AS n_serving, distance, threshold,
+       coalesce(distance > threshold + 1e-12, false) AS anomaly
+FROM windows JOIN {_ONLINE_THRESHOLDS} USING (model_name)
+LEFT JOIN {distances(long_form("sides"), *_VERSION_DAY)} USING ({", ".join(_VERSION_DAY)}, feature)
+"""
+
 STREAM_REQUEST_SAMPLE = f"""
 SELECT request_id, model_name, logging_time, coalesce(len(instances), 0) AS n_instances, rate AS sample_rate
 FROM (

@@ -25,6 +25,7 @@ from scoreloom.operators.history import gate_history, metrics_as_rows
 from scoreloom.operators.json_lines import examples_of
 from scoreloom.operators.matching import first_truth
 from scoreloom.plans.gating import gate_candidates, load_test_files, promote_defaults, record_missing_baselines
+from scoreloom.plans.release import release_models
 from scoreloom.plans.training import TrainingSpec, run_training, train_model
 from scoreloom.queries.custom_models import train_segment_rates
 from scoreloom.queries.shop import ENTITY, EVALUATION_DATE, FEATURES, MAIN_MODEL, TARGET, Shop
@@ -57,7 +58,17 @@ def training_evaluation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     shop, run = Shop(spark, sf_dir), Run.scratch(spark, "gating")
     stores = shop.stores(run, "model_configs", "train_metrics")
     candidates = newest_candidates(shop.models, shop.versions)
-    return gate_candidates(run, stores, candidates, FEATURES, shop.write_test_files(run)).rows.drop("model_id")
+    decisions = gate_candidates(run, stores, candidates, FEATURES, shop.write_test_files(run)).rows
+    return decisions.drop("model_id", "status", "n_unscored")
+
+
+def custom_model_release_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the model that a user handed in for each name, register it, measure its configured metrics and gate it."""
+    shop, run = Shop(spark, sf_dir), Run.scratch(spark, "release")
+    stores = shop.stores(run, "model_versions", "model_configs", "train_metrics")
+    folders, test_folder = shop.write_model_files(run), shop.write_test_files(run)
+    released = release_models(run, stores, shop.models, folders, FEATURES, test_folder)
+    return released.rows.drop("model_id", "default_version_id")
 
 
 def custom_model_training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def logistic_model_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = _save_as_candidate(run, shop.stores(run).registry, fit.model)
     weights = local_frame(spark, [("intercept", "", model.intercept), *model.weight_rows()], _WEIGHTS)
     progress = {"passes": fit.passes, "objective": fit.objective, "converged": fit.converged}
-    return run.finish(JobResult(weights, progress)).rows
+    return run.finish(JobResult(weights, progress, warnings=fit.warnings)).rows
 
 
 def learned_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +125,7 @@ def retrain_on_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def testset_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Confusion counts and metrics of every registered version on the pooled test files."""
     shop = Shop(spark, sf_dir)
-    return evaluate_versions(shop.held_out(), shop.versions).drop("model_id")
+    return evaluate_versions(shop.held_out(), shop.versions).drop("model_id", "n_unscored")
 
 
 def metrics_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -160,7 +171,7 @@ def default_version_promotion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _per_model(results: DataFrame) -> DataFrame:
-    return results.drop("model_id", "model_version_id")
+    return results.drop("model_id", "model_version_id", "n_unscored")
 
 
 def _save_as_candidate(run: Run, registry: ModelRegistry, model: Model) -> Model:

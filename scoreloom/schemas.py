@@ -4,7 +4,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from scoreloom.errors import SchemaError
 from scoreloom.features import Features
@@ -44,6 +54,8 @@ MODEL_CONFIGS = """
     attrib_skew_thresholds string, drift_thresholds string
 """
 
+TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 _FEATURE_KINDS = {"string": StringType, "boolean": BooleanType, "bigint": IntegralType, "double": NumericType}
 
 
@@ -75,6 +87,17 @@ def require_integer(frame: DataFrame, name: str, what: str) -> None:
         raise SchemaError(f"column {name} of {what} must be an integer, not {kind.simpleString()}")
 
 
+def is_arrival_number(frame: DataFrame, order_column: str | None, what: str) -> bool:
+    """Whether an order column is an integer. Fails unless it is that, a date or time, or not named at all."""
+    if order_column is None:
+        return False
+    require_columns(frame, [order_column], what)
+    kind = frame.schema[order_column].dataType
+    if not isinstance(kind, (IntegralType, *TIME_TYPES)):
+        raise SchemaError(f"column {order_column} of {what} must be an integer or a time, not {kind.simpleString()}")
+    return isinstance(kind, IntegralType)
+
+
 def require_features(frame: DataFrame, features: Features, what: str) -> None:
     """Fail unless every feature is there, with a type that its declared one can hold."""
     require_columns(frame, features, what)

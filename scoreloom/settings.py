@@ -6,6 +6,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from scoreloom.functions.json_values import nested_literal
 from scoreloom.functions.metrics import METRIC_NAMES
 
 DEFAULT_INTERVAL_HOURS = 24
@@ -54,6 +58,10 @@ class ModelSettings:
     def unknown_metrics(self) -> list[str | None]:
         return [name for name in self.eval_metrics if name not in METRIC_NAMES]
 
+    @property
+    def can_gate_on_eval_metrics(self) -> bool:
+        return not self.unknown_metrics and self.target_metric in self.eval_metrics
+
     def batch_skew_thresholds(self, features: Iterable[str]) -> dict[str, float]:
         """In a batch run the default threshold is the fallback for features without their own."""
         return self._default_for(features) | dict(self.skew_thresholds)
@@ -66,6 +74,12 @@ class ModelSettings:
         return dict.fromkeys(features, self.default_skew_threshold) if self.default_skew_threshold > 0 else {}
 
 
+def reported_metrics(models: Iterable[ModelSettings], only_eval_metrics: bool) -> Column:
+    """For each row's model_name, the list of the metrics to report: its eval_metrics, or all."""
+    names = {model.model_name: model.eval_metrics if only_eval_metrics else METRIC_NAMES for model in models}
+    return F.array_distinct(nested_literal(names, "map<string, array<string>>")[F.col("model_name")])
+
+
 def parse_thresholds(thresholds: str | Mapping[str, Any] | None) -> dict[str, float]:
     """The numeric entries of a JSON object, given as text or parsed. Anything unreadable has none."""
     if isinstance(thresholds, str):

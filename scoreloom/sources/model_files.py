@@ -1,4 +1,4 @@
-"""A model's folder: weights as JSON, or a user's own object as a pickle.
+"""A model's folder: weights or trees as JSON, or a user's own object as a pickle.
 
 Unpickling runs code, so load only folders that you trust as much as your own source.
 """
@@ -7,17 +7,23 @@ import io
 import pickle
 from collections.abc import Iterable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from scoreloom.errors import ModelError, TooLargeError
+from scoreloom.features import Features
 from scoreloom.models import LinearModel, Model, Predictor, PythonModel
+from scoreloom.models.trees import TreeEnsemble
 from scoreloom.sources.files import Folder
 
 WEIGHTS_FILE = "weights.json"
+TREES_FILE = "trees.json"
 PICKLE_FILE = "model.pkl"
 PICKLE_SUFFIXES = (".pkl", ".pickle", ".joblib")
+# A file that a user hands in is taken for a model if its name contains one of these.
+MODEL_NAME_PARTS = ("model", "joblib", "pickle", "pkl")
 # Every Python worker holds its own copy of the model.
 MAX_MODEL_BYTES = 512 * 2**20
 _IN_PROCESS_CHUNK_ROWS = 10_000
@@ -33,9 +39,31 @@ def save_model(spark: SparkSession, model: Any, folder: str) -> None:
         raise ModelError(f"a {type(model).__name__} is not callable and has no predict method")
 
 
+def import_model(spark: SparkSession, source: str, features: Features, folder: str) -> None:
+    """Copy the model that a user handed in, among other files, to a folder from which it can be loaded.
+
+    It is the first file, by its name without percent-escapes, that is named like a model; no other is tried.
+    Text must be a `TreeEnsemble` over the features and is never unpickled. Anything else is a pickle.
+    """
+    files = Folder(spark, source)
+    names = [name for name in files.glob("*") if any(part in unquote(name) for part in MODEL_NAME_PARTS)]
+    if not names:
+        raise ModelError(f"no file name in {source} contains any of {MODEL_NAME_PARTS}")
+    name = min(names, key=unquote)
+    content = _read_bounded(files, name, MAX_MODEL_BYTES)
+    try:
+        text = content.decode()
+    except UnicodeDecodeError:
+        Folder(spark, folder).create("model.joblib" if "joblib" in name else PICKLE_FILE, content)
+    else:
+        TreeEnsemble.from_json(text).check(features)
+        Folder(spark, folder).create(TREES_FILE, content)
+
+
 def find_model_file(spark: SparkSession, folder: str) -> str:
     """The name of the one model file in the folder."""
-    names = [name for name in Folder(spark, folder).glob("*") if name == WEIGHTS_FILE or name.endswith(PICKLE_SUFFIXES)]
+    listed = Folder(spark, folder).glob("*")
+    names = [name for name in listed if name in (WEIGHTS_FILE, TREES_FILE) or name.endswith(PICKLE_SUFFIXES)]
     if len(names) != 1:
         raise ModelError(f"expected exactly one model file in {folder}, found {names}")
     return names[0]
@@ -43,16 +71,23 @@ def find_model_file(spark: SparkSession, folder: str) -> str:
 
 def load_model(spark: SparkSession, folder: str, features: Iterable[str], max_bytes: int = MAX_MODEL_BYTES) -> Model:
     """Load the folder's model. A pickle is sent to each executor once and opened only in its workers."""
-    files, name = Folder(spark, folder), find_model_file(spark, folder)
+    name = find_model_file(spark, folder)
+    content = _read_bounded(Folder(spark, folder), name, max_bytes)
+    if name == WEIGHTS_FILE:
+        return LinearModel.from_json(content)
+    shared = spark.sparkContext.broadcast(content)
+    return PythonModel(lambda: _open(name, shared.value), tuple(features), _IN_PROCESS_CHUNK_ROWS)
+
+
+def _read_bounded(files: Folder, name: str, max_bytes: int) -> bytes:
     if files.size(name) > max_bytes:
         raise TooLargeError(f"{files.child(name)} is larger than {max_bytes} bytes")
-    if name == WEIGHTS_FILE:
-        return LinearModel.from_json(files.read_bytes(name))
-    content = spark.sparkContext.broadcast(files.read_bytes(name))
-    return PythonModel(lambda: _unpickle(name, content.value), tuple(features), _IN_PROCESS_CHUNK_ROWS)
+    return files.read_bytes(name)
 
 
-def _unpickle(name: str, content: bytes) -> Predictor:
+def _open(name: str, content: bytes) -> Predictor:
+    if name == TREES_FILE:
+        return TreeEnsemble.from_json(content).predict
     if name.endswith(".joblib"):
         try:
             import joblib

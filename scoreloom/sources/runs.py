@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.errors import ConfigError
@@ -76,7 +77,7 @@ class Run:
 
     def once(self, step: str, action: Callable[[], Any]) -> Any:
         """Do a step unless an earlier attempt finished it, and return its result, which must suit JSON."""
-        record = f"_steps/{step}.json"
+        record = _step_file(step)
         if not self.folder.exists(record):
             self.folder.create_json(record, action())
         return self.folder.read_json(record)
@@ -92,9 +93,26 @@ class Run:
             rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
             return rows.schema.jsonValue()
 
-        schema = StructType.fromJson(self.once(name, write))
+        self.once(name, write)
+        return self.stored_table(name)
+
+    def stored_table(self, name: str) -> DataFrame:
+        """The rows of a finished `table` step."""
+        schema = StructType.fromJson(self.folder.read_json(_step_file(name)))
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def counted_table(self, name: str, build: Callable[[], DataFrame], **counts: Column) -> tuple[DataFrame, dict]:
+        """A `table`, and the sums of the given expressions over its rows, taken while they are written."""
+
+        def write() -> dict:
+            rows, observed = build(), Observation()
+            sums = (F.coalesce(F.sum(count), F.lit(0)).alias(label) for label, count in counts.items())
+            rows.observe(observed, *sums).write.mode("overwrite").parquet(self.path(name))
+            return {"schema": rows.schema.jsonValue(), "counts": observed.get}
+
+        step = self.once(name, write)
+        return self.spark.read.schema(StructType.fromJson(step["schema"])).parquet(self.path(name)), step["counts"]
+
     def files(self, name: str, write: Callable[[str], None]) -> str:
         """A step whose result is files: let `write` fill a new folder, once, and return that folder's path."""
 
@@ -127,6 +145,10 @@ class Run:
         return result
 
 
+def _step_file(step: str) -> str:
+    return f"_steps/{step}.json"
+
+
 def shared_scratch_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -135,5 +157,7 @@ def shared_scratch_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
+    own = Folder(spark, f"file://{tempfile.gettempdir()}").new_subfolder("scoreloom-")
+    own.remove_when_session_ends()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()

@@ -1,32 +1,61 @@
 """A user's SQL as the input of a run."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.errors import ConfigError
 from scoreloom.features import Features
-from scoreloom.schemas import require_columns, require_features
+from scoreloom.operators.frames import union_all
+from scoreloom.schemas import TIME_TYPES, require_columns, require_features
 from scoreloom.sources.runs import Run
 from scoreloom.windows import ISO_DATE, DateWindow
 
+_WINDOW_NUMBER = "input_window_no"
+
+
+@dataclass(frozen=True)
+class WindowedRows:
+    """The input of several windows as one table. The columns `markers` tell which windows a row belongs to."""
+
+    rows: DataFrame
+    falls_in: Mapping[DateWindow, Column]
+    markers: tuple[str, ...] = ()
+
+    def of(self, window: DateWindow) -> DataFrame:
+        """What the user's SQL returns for one of the windows."""
+        return self.rows.where(self.falls_in[window]).drop(_WINDOW_NUMBER)
+
+    def labels(self, labelled: Iterable[tuple[Column, DateWindow]]) -> Column:
+        """For each row, the list of the labels of those windows that it belongs to."""
+        return F.array_compact(F.array(*(F.when(self.falls_in[window], label) for label, window in labelled)))
+
 
 @dataclass(frozen=True)
 class WindowedQuery:
     """A SQL template with `{min_date}` and `{max_date}`, and the roles of the columns that it returns.
 
-    The bounds are filled in as `date_format` spells them. `order_column` is an integer that rises with
-    arrival and decides which of an entity's rows is its first. `date_column` is the column that the
-    template compares with the bounds; naming it lets models with different windows share one scan.
+    It runs once for each distinct window, with the bounds as `date_format` spells them, and its result is used
+    as it is. `order_column` decides which of an entity's rows is its first: an integer that rises with arrival,
+    or a date or time. Among rows of equal time, or without such a column, the greatest score or label counts.
+
+    `shared_scan` declares that the template does nothing with the bounds but keep the rows whose `date_column`
+    lies on the window's days. Then it runs only once, over all windows together.
     """
 
     sql: str
     entity_column: str
-    order_column: str
+    order_column: str | None = None
     date_column: str | None = None
     date_format: str = ISO_DATE
+    shared_scan: bool = False
+
+    def __post_init__(self) -> None:
+        if self.shared_scan and not self.date_column:
+            raise ConfigError("a shared scan needs a date_column")
 
     def text(self, window: DateWindow) -> str:
         min_date, max_date = window.bounds(self.date_format)
@@ -37,33 +66,41 @@ class WindowedQuery:
                 f"the SQL template may use only {{min_date}} and {{max_date}}; double any other brace ({error})"
             ) from error
 
-    def select(self, spark: SparkSession, windows: Iterable[DateWindow], features: Features | None = None) -> DataFrame:
-        """The rows of all these windows together; fails at once if a role column or a feature is missing."""
-        windows = set(windows)
-        if len(windows) > 1 and not self.date_column:
-            raise ConfigError("models with different windows need a date_column, or a run each")
-        rows = spark.sql(self.text(DateWindow.covering(windows or [DateWindow.ending(None, 0)])))
-        roles = [self.entity_column, self.order_column, *self.date_columns]
+    def result(self, spark: SparkSession, window: DateWindow, features: Features | None = None) -> DataFrame:
+        """The rows of one window; fails at once if a role column or a feature is missing."""
+        rows = spark.sql(self.text(window))
+        roles = filter(None, [self.entity_column, self.order_column, self.shared_scan and self.date_column])
         require_columns(rows, dict.fromkeys([*roles, *(features or [])]), "the result of the input SQL")
         if features:
             require_features(rows, features, "the result of the input SQL")
-        return rows if windows else rows.where(F.lit(False))
+        return rows
 
-    def snapshot(self, run: Run, windows: Iterable[DateWindow], features: Features | None = None) -> DataFrame:
-        """Freeze `select` in the run's folder, so that all steps and every restart see the same input."""
-        return run.table("input_snapshot", lambda: self.select(run.spark, windows, features))
+    def select(
+        self, spark: SparkSession, windows: Iterable[DateWindow], features: Features | None = None
+    ) -> WindowedRows:
+        """The `result` of each of these windows."""
+        windows = sorted(set(windows))
+        if len(windows) > 1 and not self.shared_scan:
+            numbers = {window: F.lit(number) for number, window in enumerate(windows)}
+            parts = (self.result(spark, each, features).withColumn(_WINDOW_NUMBER, numbers[each]) for each in windows)
+            falls_in = {window: F.col(_WINDOW_NUMBER) == number for window, number in numbers.items()}
+            return WindowedRows(union_all(parts), falls_in, (_WINDOW_NUMBER,))
+        rows = self.result(spark, DateWindow.covering(windows or [DateWindow.ending(None, 0)]), features)
+        if len(windows) > 1:
+            return WindowedRows(rows, {window: self._on_days(rows, window) for window in windows}, (self.date_column,))
+        return WindowedRows(rows.where(F.lit(bool(windows))), dict.fromkeys(windows, F.lit(True)))
 
-    def falls_in(self, rows: DataFrame, window: DateWindow) -> Column:
-        """Which of the rows from `select` belong to one of its windows."""
-        if not self.date_column:
-            return F.lit(True)
-        kind = rows.schema[self.date_column].dataType
-        return F.col(self.date_column).between(*(F.lit(bound).cast(kind) for bound in window.bounds(self.date_format)))
-
-    def labels_of_windows(self, rows: DataFrame, labelled: Iterable[tuple[Column, DateWindow]]) -> Column:
-        """For each row, the list of the labels of those windows that it belongs to."""
-        return F.array_compact(F.array(*(F.when(self.falls_in(rows, window), label) for label, window in labelled)))
+    def snapshot(self, run: Run, windows: Iterable[DateWindow], features: Features | None = None) -> WindowedRows:
+        """Freeze `select` in the run's folder, so that all steps and every restart see the same input."""
+        selected = self.select(run.spark, windows, features)
+        bounds = [list(window.bounds()) for window in selected.falls_in]
+        if run.once("input_windows", lambda: bounds) != bounds:
+            raise ConfigError(f"run {run.id} was started with other windows; choose another run id")
+        return replace(selected, rows=run.table("input_snapshot", lambda: selected.rows))
 
-    @property
-    def date_columns(self) -> list[str]:
-        return [self.date_column] if self.date_column else []
+    def _on_days(self, rows: DataFrame, window: DateWindow) -> Column:
+        day, kind = F.col(self.date_column), rows.schema[self.date_column].dataType
+        if isinstance(kind, TIME_TYPES):
+            start, end = (F.lit(bound).cast(kind) for bound in (window.min_date, window.max_date + timedelta(days=1)))
+            return (day >= start) & (day < end)
+        return day.between(*(F.lit(bound).cast(kind) for bound in window.bounds(self.date_format)))

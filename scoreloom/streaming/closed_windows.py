@@ -1,50 +1,70 @@
-"""A cheaper monitor for traffic whose lateness is bounded: it judges each day once and never revises."""
+"""A monitor that judges each day once it is over, by the requests that had arrived in time."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.features import Features
-from scoreloom.functions.times import epoch_micros, from_epoch_micros
-from scoreloom.operators.alerts import Thresholds, threshold_table, with_anomaly
-from scoreloom.operators.distributions import feature_values
+from scoreloom.operators.alerts import Thresholds, check_distances, threshold_table
+from scoreloom.operators.requests import WINDOW_KEYS, arrived_late, window_statistics, with_monitoring_window
 from scoreloom.operators.skew import skew_from_baseline
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
-from scoreloom.streaming.checks import WINDOW, SkewCheck
-from scoreloom.streaming.jobs import DAY, StreamJob
+from scoreloom.streaming.checks import SkewCheck
+from scoreloom.streaming.jobs import DAY, Days, RequestJob, add_counts, days_of
+from scoreloom.streaming.monitor import STATISTICS
+
+_TALLIES = ["n_on_time", "n_late"]
 
 
-class ClosedWindowMonitor(StreamJob):
-    """Counts values in Spark's own state and appends a day's skew once the watermark has passed its end.
+class ClosedWindowMonitor(RequestJob):
+    """A day closes `grace` after its end. A request received from then on is counted in n_late and left out.
 
-    The watermark trails the newest logging_time by `lateness`. It bounds the state, at a price: a request
-    that arrives behind it is not counted, and the newest day is still open.
+    Only the stored times decide, never the order of files or the size of micro-batches: the clock is the newest
+    received_at, and days are judged after all waiting input has been read. A window without values has a null
+    distance. Should the log deliver more for a closed day, that day's rows are brought up to date.
     """
 
-    def __init__(self, run: Run, features: Features, baseline: DataFrame, thresholds: Thresholds, lateness: str):
+    def __init__(self, run: Run, features: Features, baseline: DataFrame, thresholds: Thresholds, grace: timedelta):
         super().__init__(run)
-        self.features, self.baseline, self.thresholds, self.lateness = features, baseline, thresholds, lateness
-        self.results = self.daily_table("skew_results", SkewCheck.columns)
+        self.features, self.baseline, self.thresholds, self.grace = features, baseline, thresholds, grace
+        tallies = ", ".join(f"{name} bigint" for name in _TALLIES)
+        self.statistics = self.daily_table("statistics", STATISTICS)
+        self.traffic = self.daily_table(
+            "traffic", f"model_name string, window_start timestamp_ntz, {tallies}, last_arrival timestamp_ntz"
+        )
+        self.results = self.daily_table("skew_results", f"{SkewCheck.columns}, {tallies}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Watermarks need a time with a zone.
-        timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("logging_time"))))
-        # Unlike dropDuplicates, an aggregation merges a request's copies before they are shuffled.
-        requests = timed.withWatermark("event_time", self.lateness)
-        unique = requests.groupBy("request_id", "model_name", "event_time", "instances").count()
-        instances = unique.select("model_name", "event_time", F.inline("instances"))
-        values = feature_values(instances, self.features, "string", keep=["model_name", "event_time"])
-        counts = values.groupBy(F.window("event_time", "24 hours"), "model_name", "feature", "feature_value")
-        start = from_epoch_micros(F.unix_micros("window.start"))
-        return counts.agg(F.count("*").alias("n")).withColumn("window_start", start).drop("window")
-
-    def process(self, batch: DataFrame, change: Change) -> None:
-        with self.run.staging() as folder:
-            # The counts are read several times below, and a stateful batch must be computed exactly once.
-            batch.write.parquet(folder)
-            closed = self.run.spark.read.schema(batch.schema).parquet(folder)
-            if not closed.isEmpty():
-                distances = skew_from_baseline(self.baseline, closed, self.features, WINDOW)
-                thresholds = threshold_table(self.run.spark, self.thresholds, self.features)
-                checks = with_anomaly(distances.join(thresholds, ["model_name", "feature"]))
-                self.results.append(checks.withColumn(DAY, F.col("window_start").cast("date")), change)
+        judged = with_monitoring_window(stream).withColumn("late", arrived_late(self.grace))
+        counted = F.when(~F.col("late"), F.col("instances")).alias("instances")
+        return judged.select("request_id", *WINDOW_KEYS, "received_at", "late", counted)
+
+    def absorb(self, requests: DataFrame, days: Days, change: Change) -> None:
+        late = F.col("late")
+        add_counts(self.statistics, window_statistics(requests.where(~late), self.features), ["n"], days, change)
+        traffic = requests.groupBy(*WINDOW_KEYS).agg(
+            F.count_if(~late).alias("n_on_time"),
+            F.count_if(late).alias("n_late"),
+            F.max("received_at").alias("last_arrival"),
+        )
+        self.traffic.append(traffic, change)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.close_days()
+
+    def close_days(self) -> None:
+        """Judge the closed days whose results are missing or behind. Call it when the stream has no backlog."""
+        traffic = self.traffic.read()
+        clock, n_requests = traffic.agg(F.max("last_arrival"), F.sum(F.col("n_on_time") + F.col("n_late"))).first()
+        if clock is None:
+            return
+        closed = traffic.where(F.col(DAY) < (clock - self.grace).date()).groupBy(*WINDOW_KEYS)
+        windows = closed.agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        monitored = windows.join(threshold_table(self.run.spark, self.thresholds, self.features), "model_name")
+        if days := days_of(monitored.join(self.results.read(), [*WINDOW_KEYS, *_TALLIES], "left_anti")):
+            distances = skew_from_baseline(self.baseline, self.statistics.read(days), self.features, WINDOW_KEYS)
+            checks = check_distances(monitored.where(F.col(DAY).isin(days)), distances)
+            self.results.replace(checks.join(windows, list(WINDOW_KEYS)), self.run.change("close", n_requests), days)

@@ -6,6 +6,7 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.config import Config
 from scoreloom.errors import ConfigError, NotReadyError
@@ -16,14 +17,17 @@ from scoreloom.plans.batch_monitoring import CHECK_COLUMNS, BatchMonitor
 from scoreloom.plans.batch_prediction import run_batch_prediction
 from scoreloom.plans.oos_evaluation import evaluation_windows, run_oos_evaluation
 from scoreloom.plans.preflight import Readiness, check_batch_prediction, check_evaluation, check_training
+from scoreloom.plans.release import release_models
 from scoreloom.plans.training import run_training
 from scoreloom.schemas import request_log_schema
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import JobResult, Run
 from scoreloom.sources.stores import Stores
-from scoreloom.streaming.checks import AttributionCheck, DriftCheck, SkewCheck, training_baseline
-from scoreloom.streaming.jobs import read_stream
+from scoreloom.streaming.checks import AttributionCheck, DriftCheck, SkewCheck
+from scoreloom.streaming.explained import ExplainedAttributionMonitor
+from scoreloom.streaming.jobs import DAY, read_stream
 from scoreloom.streaming.monitor import EndpointMonitor
+from scoreloom.streaming.versions import VersionMonitor
 from scoreloom.windows import resolve_date
 
 
@@ -91,13 +95,20 @@ class _Task:
 
     def training(self) -> JobResult:
         def train(model: ModelSettings) -> JobResult:
-            run = self.run.child(f"{zlib.crc32(model.model_name.encode()):08x}")
-            return run_training(run, self.stores, model, self.config.training, self.config.features)
+            run, config = self.run.child(f"{zlib.crc32(model.model_name.encode()):08x}"), self.config
+            return run_training(run, self.stores, model, config.training, config.features, config.only_eval_metrics)
 
         results = {model.model_name: train(model) for model in self.models}
         counts = {name: result.counts for name, result in results.items()}
         errors = [error for result in results.values() for error in result.errors]
-        return self.run.finish(JobResult(union_all(result.rows for result in results.values()), counts, errors))
+        warnings = [warning for result in results.values() for warning in result.warnings]
+        rows = union_all(result.rows for result in results.values())
+        return self.run.finish(JobResult(rows, counts, errors, warnings))
+
+    def release(self) -> JobResult:
+        folders, test_folder = self.config.release.model_folders, self.config.release.test_folder
+        handed_in = [model for model in self.models if model.model_name in folders]
+        return release_models(self.run, self.stores, handed_in, folders, self.config.features, test_folder)
 
     def batch_prediction(self) -> JobResult:
         return run_batch_prediction(
@@ -113,7 +124,8 @@ class _Task:
         )
 
     def oos_evaluation(self) -> JobResult:
-        return run_oos_evaluation(self.run, self.stores, self.models, self.config.ground_truth, self.base_date)
+        query, only_eval_metrics = self.config.ground_truth, self.config.only_eval_metrics
+        return run_oos_evaluation(self.run, self.stores, self.models, query, self.base_date, only_eval_metrics)
 
     def batch_monitoring(self) -> JobResult:
         features, query = self.config.features, self.config.scoring_input
@@ -121,22 +133,41 @@ class _Task:
         return monitor.check_all(self._deployments())
 
     def endpoint_monitoring(self) -> JobResult:
-        features, source = self.config.features, self.config.request_log
-        baseline = training_baseline(self.run, self._training_rows(), features)
-        linear = [deployment for deployment in self._deployments() if isinstance(deployment.model, LinearModel)]
-        checks = [
-            SkewCheck(self.models, features, baseline),
-            DriftCheck(self.models, features),
-            AttributionCheck(linear, features, baseline),
-        ]
+        """New requests are judged against the training data of the versions that are the defaults now."""
+        features, source, deployments = self.config.features, self.config.request_log, self._deployments()
+        stream = read_stream(self.run.spark, source.folder, request_log_schema(source.entity_column, features))
+        defaults = [(model.model_name, model.default_version_id or "") for model in self.models]
+        baselines, counts = self.stores.feature_baselines, {}
+        baselines.ensure_from(defaults, features, self._training_rows())
+        baseline = baselines.read(defaults, features).drop("model_version_id")
+
+        linear = [each for each in deployments if isinstance(each.model, LinearModel)]
+        checks = [DriftCheck(self.models, features), AttributionCheck(linear, features, baseline)]
+        if not source.by_version:
+            checks.append(SkewCheck(self.models, features, baseline))
         monitor = EndpointMonitor(self.run, features, self.models, checks, sample_rate=None)
-        monitor.catch_up(read_stream(self.run.spark, source.folder, request_log_schema(source.entity_column, features)))
-        results = {check.name: monitor.results(check).select("window_start", *CHECK_COLUMNS) for check in checks}
-        rows = stack(results, "check")
+        monitor.catch_up(stream)
+        results = [(check.name, monitor.results(check)) for check in checks]
+
+        if source.by_version:
+            versions = self.stores.registry.versions()
+            by_version = VersionMonitor(self.run.child("versions"), features, self.models, versions, baselines)
+            by_version.catch_up(stream)
+            start = F.col(DAY).cast("timestamp_ntz")
+            results.append(("skew", by_version.results.read().withColumn("window_start", start)))
+            counts["n_unregistered"] = by_version.n_unregistered()
+        if others := [each for each in deployments if each.settings.attrib_skew_thresholds and each not in linear]:
+            run = self.run.child("explained")
+            explained = ExplainedAttributionMonitor(run, features, others, self._training_rows(), sampled=True)
+            explained.catch_up(stream)
+            results.append(("attribution", explained.results.read()))
+            counts |= explained.n_unexplained()
+
+        rows = union_all(stack({name: part.select("window_start", *CHECK_COLUMNS)}, "check") for name, part in results)
         asked = {model.model_name for model in self.models if model.attrib_skew_thresholds}
-        unchecked = sorted(asked.difference(deployment.name for deployment in linear))
-        warnings = [f"{name}: online attribution skew needs a linear default version" for name in unchecked]
-        return JobResult(rows, {"n_anomalies": rows.where("anomaly").count()}, warnings=warnings)
+        unchecked = sorted(asked.difference(each.name for each in deployments))
+        warnings = [f"{name}: online attribution skew needs a default version" for name in unchecked]
+        return JobResult(rows, {"n_anomalies": rows.where("anomaly").count()} | counts, warnings=warnings)
 
     def _preflight(self, task_type: str) -> list[Readiness]:
         if task_type == "training":
@@ -158,6 +189,7 @@ class _Task:
 
 _JOBS = {
     "training": _Task.training,
+    "release": _Task.release,
     "batch_prediction": _Task.batch_prediction,
     "oos_evaluation": _Task.oos_evaluation,
     "batch_monitoring": _Task.batch_monitoring,

@@ -90,6 +90,23 @@ CONFIGS = [
     ("no versions", None, 1, 1, 60, "batch", ALL, "f1", 0.1, True, True, None, 1, 0.1, None, None, None),
 ]
 
+DEPTH_TREE = {"feature": "pageviews", "at_most": 4.5, "if_null": "yes", "yes": -1, "no": 1.5}
+DEVICE_TREE = {"feature": "is_mobile", "if_null": "no", "yes": DEPTH_TREE, "no": 0.3, "comment": None}
+SYSTEM_TREE = {"feature": "os", "among": ["Velto", ""], "if_null": "no", "yes": DEVICE_TREE, "no": -0.4}
+NULL_SHY_TREE = {"feature": "country", "among": ["NaN"], "if_null": "Yes", "yes": 1, "no": 0}
+MODEL_FILES = [
+    ("buyer_core", "Model.txt", "not it"),
+    ("buyer_core", "my model:1.pkl", json.dumps({"bias": -2, "trees": [SYSTEM_TREE, DEPTH_TREE, 0.25]}, indent=1)),
+    ("buyer_core", "older_model", json.dumps({"bias": 9, "trees": []})),
+    ("buyer_promo", "../pickle", json.dumps({"bias": 0, "trees": []})),
+    (ODD_MODEL, "model", json.dumps({"bias": -1, "trees": [DEVICE_TREE]})),
+    ("", "a.pkl", '{"bias": 1, "trees": ['),
+    ("", "model", json.dumps({"bias": 0, "trees": []})),
+    ("007", "model", json.dumps({"bias": 0, "trees": [{"feature": "age", "yes": 1, "no": 0}]})),
+    ("no versions", "joblib", json.dumps({"bias": 0, "trees": [NULL_SHY_TREE]})),
+    ("unconfigured", "model", json.dumps({"bias": 0, "trees": []})),
+]
+
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every shop table; those that are not given are empty."""
@@ -179,6 +196,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for number, text in enumerate(REPORTS * 4)
         ],
         "model_versions": [version(name, number) for name in registered for number in ("1", "9", "10", "x", "٤٤")],
+        "model_files": MODEL_FILES,
         "model_configs": CONFIGS,
         "train_metrics": repeated([recorded() for _ in range(40)]),
         "oos_metric_history": repeated([(*recorded()[:4], *rng.choices(METRIC_TEXTS[:5], k=2)) for _ in range(120)]),

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from scoreloom import cli
 from scoreloom.config import TASK_REQUIREMENTS, parse_config
@@ -14,6 +15,7 @@ from scoreloom.features import Features
 from scoreloom.operators.frames import local_frame
 from scoreloom.schemas import request_log_schema
 from scoreloom.sources.stores import Stores
+from scoreloom.tasks import run_task
 from tests.helpers import rows_of
 
 FEATURES = {"plan": "string", "calls": "double"}
@@ -87,7 +89,8 @@ def test_a_model_lives_through_all_tasks(spark, tmp_path, config, capsys, monkey
     assert command("batch_prediction", "2020-01-01", "--replace")[0] == 0
     assert command("oos_evaluation", "2020-01-02")[1]["counts"]["n_backfilled"] == 200
     assert command("batch_monitoring")[1]["counts"] == {"n_anomalies": 0}
-    assert command("endpoint_monitoring")[1]["counts"] == {"n_anomalies": 2}
+    all_explained = {"n_unexplained_training": 0, "n_unexplained_serving": 0}
+    assert command("endpoint_monitoring")[1]["counts"] == {"n_anomalies": 2, **all_explained}
 
     assert spark.table("churn_scores").where("score = churned AND model_name = 'churn'").count() == 200
     stores = Stores(spark, config["store_folder"])
@@ -96,6 +99,40 @@ def test_a_model_lives_through_all_tasks(spark, tmp_path, config, capsys, monkey
     assert [json.loads(text)["f1"] for (text,) in rows_of(stores.oos_metrics.read(), "oos_metrics")] == [1.0]
 
 
+def test_after_a_deployment_new_windows_are_judged_against_the_new_training_data(spark, config):
+    def train(plan):
+        rows = [(number, plan, float(number % 5), int(number % 5 > 2)) for number in range(60)]
+        local_frame(spark, rows, "id int, plan string, calls double, churned int").createOrReplaceTempView("accounts")
+        assert run_task(spark, parse_config(json.dumps(config), "training"), "training").counts["churn"]["n_deployed"]
+
+    def monitor(*requests):
+        rows = [(n, at, at, None, "churn", None, [("7", plan, 4.0)], None) for n, at, plan in requests]
+        delivered = spark.createDataFrame(rows, request_log_schema("customer", Features(FEATURES)))
+        delivered.coalesce(1).write.mode("append").parquet(config["request_log"]["folder"])
+        result = run_task(spark, parse_config(json.dumps(config), "endpoint_monitoring"), "endpoint_monitoring")
+        return rows_of(result.rows, "check", "window_start", "distance")
+
+    del config["views"], config["models"][0]["default_skew_threshold"]
+    config["models"][0]["skew_thresholds"] = {"plan": 0.1}
+    first, second = datetime(2020, 1, 1), datetime(2020, 1, 2)
+    train("old")
+    assert monitor((1, first, "old"), (2, first, "other")) == [("attribution", first, 0), ("skew", first, 0.5)]
+    train("new")
+    results = monitor((3, second, "new"), (1, first, "old"))
+    assert results == [("attribution", first, 0), ("attribution", second, 0), ("skew", first, 0.5), ("skew", second, 0)]
+
+
+def test_a_handed_in_pickle_is_released(spark, tmp_path, config):
+    (tmp_path / "given").mkdir()
+    (tmp_path / "given" / "final_model.bin").write_bytes(cloudpickle.dumps(lambda rows: rows["calls"] > 2))
+    (tmp_path / "given" / "test_1").write_text('{"X": ["a", 3.0], "y": 1}\n{"X": ["a", 1.0], "y": 0}')
+    config["release"] = {"model_folders": {"churn": str(tmp_path / "given")}, "test_folder": str(tmp_path / "given")}
+    run_task(spark, parse_config(json.dumps(config | {"views": {}}), "release"), "release")
+    stores = Stores(spark, config["store_folder"])
+    assert rows_of(stores.train_metrics.read(), "metrics") == [('{"f1":1.0}',)]
+    assert stores.registry.settings()[0].default_version_id == "1"
+
+
 def test_optional_keys_have_defaults(config):
     (model,) = parse_config(json.dumps(config), "training").models
     assert (model.sample_rate, model.monitor_interval_hrs, model.drift_thresholds) == (1.0, 24, {})

@@ -2,13 +2,15 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from scoreloom.errors import ConflictingLabelsError, SchemaError
 from scoreloom.features import Features
-from scoreloom.models import LinearModel
+from scoreloom.models import LinearModel, PythonModel
+from scoreloom.operators.fitting import fit_logistic
 from scoreloom.operators.frames import local_frame
 from scoreloom.plans.batch_monitoring import BatchMonitor
 from scoreloom.plans.batch_prediction import run_batch_prediction
@@ -29,6 +31,8 @@ DAY, NEXT_DAY = date(2020, 1, 1), date(2020, 1, 2)
 FEATURES = Features({"x": "bigint"})
 # Predicts 1 exactly when x is positive.
 MODEL = LinearModel(-5.0, {"x": 10.0})
+# Is right where x is 1, and answers NaN elsewhere.
+PARTIAL_MODEL = PythonModel.of(lambda rows: [1.0 if x == 1 else float("nan") for x in rows["x"]], FEATURES)
 EVENTS = WindowedQuery("SELECT * FROM events WHERE day BETWEEN '{min_date}' AND '{max_date}'", "who", "arrival")
 
 
@@ -58,7 +62,7 @@ def test_a_stopped_batch_shows_nothing_and_resumes_from_its_snapshot(spark, run,
         result = run_batch_prediction(run, log, deployments, FEATURES, EVENTS, DAY)
         assert rows_of(result.rows.where("explanation IS NOT NULL"), "entity_id", "y_pred") == [("a", 1.0), ("b", 0.0)]
         assert rows_of(log.read().where("run_id IS NULL"), "y_pred", "explanation") == [(0.5, "older")]
-    assert result.counts == {"m": {"n_input": 4, "n_rejected": 1, "n_duplicates": 1, "n_logged": 2}}
+    assert result.counts == {"m": {"n_input": 4, "n_rejected": 1, "n_duplicates": 1, "n_logged": 2, "n_unscored": 0}}
 
 
 def test_a_failed_rerun_leaves_the_old_run_in_place(spark, run, stores):
@@ -174,6 +178,32 @@ def test_gating_records_every_version_and_deploys_only_those_that_pass(run, stor
     assert (result.counts["n_malformed_lines"], result.errors) == (1, ["unknown: unknown metrics ['auc']"])
 
 
+def test_a_model_that_leaves_test_lines_unscored_is_neither_measured_nor_deployed(spark, run, stores, tmp_path):
+    (tmp_path / "held").mkdir()
+    (tmp_path / "held" / "test_1").write_text('{"X": [1], "y": 1}\n' + '{"X": [0], "y": 1}\n' * 2)
+    candidate = deployment_of(PARTIAL_MODEL, target_metric="accuracy", target_metric_threshold=0.1)
+    result = gate_candidates(run, stores, [candidate], FEATURES, str(tmp_path / "held"))
+    assert rows_of(result.rows, "status", "n_test", "accuracy", "deploy") == [("unscored", 3, None, False)]
+    assert result.errors == ["m: gave 2 of 3 test lines no score, so it was not gated"]
+
+    examples = local_frame(spark, [(1, 1), (0, 1)], "x bigint, y int")
+    later = record_missing_baselines(run.child("later"), stores.train_metrics, [candidate.version], examples, DAY)
+    assert later.errors == ["m version 1: gave 1 test lines no score"] and stores.train_metrics.read().isEmpty()
+
+
+def test_a_batch_reports_the_entities_that_it_logs_without_a_label(spark, run, stores):
+    set_events(spark, ("a", 1, None), ("b", 0, None))
+    result = run_batch_prediction(run, stores.predictions, [deployment_of(PARTIAL_MODEL)], FEATURES, EVENTS, DAY)
+    assert result.counts["m"]["n_unscored"] == 1 and "1 entities without a label" in result.warnings[0]
+
+
+def test_a_fit_that_did_not_converge_shows_in_the_report(spark, run, stores):
+    set_events(spark, *((str(number), number % 3, float(number % 3 > 0)) for number in range(30)))
+    spec = TrainingSpec("SELECT * FROM events", "hasty_export", "y_actual", trainer=partial(fit_logistic, max_passes=1))
+    run_training(run, stores, ModelSettings("m", target_metric="f1"), spec, FEATURES)
+    assert run.folder.read_json("report.json")["warnings"] == ["m: the logistic fit did not converge in 1 passes"]
+
+
 def test_a_second_run_appends_no_further_baseline(spark, run, stores):
     examples, versions = local_frame(spark, [], "x bigint, y int"), [deployment_of(MODEL).version]
     for name in ("first", "second"):

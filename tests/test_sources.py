@@ -62,7 +62,7 @@ def test_bad_templates_and_dates_are_refused(spark):
     with pytest.raises(ConfigError, match="invalid date"):
         DateWindow.ending("2020-02-30", 1)
     with pytest.raises(ConfigError, match="date_column"):
-        WindowedQuery("SELECT 1 AS e, 1 AS o", "e", "o").select(spark, [WEEK, WEEK.previous()])
+        WindowedQuery("SELECT 1 AS e, 1 AS o", "e", "o", shared_scan=True)
     with pytest.raises(SchemaError, match=r"\['e', 'x'\]"):
         WindowedQuery("SELECT 1 AS o", "e", "o").select(spark, [WEEK], Features({"x": "string"}))
     with pytest.raises(SchemaError, match="x is int, not string"):

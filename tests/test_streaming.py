@@ -1,6 +1,7 @@
 """Streams are fed in shuffled deliveries, crash between two of their commits, and must still end up exact."""
 
 import random
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from scoreloom.errors import ConfigError
 from scoreloom.features import Features
+from scoreloom.models import LinearModel
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.requests import instance_counts, window_traffic
 from scoreloom.queries import streams_sql
@@ -24,12 +26,20 @@ from scoreloom.streaming.monitor import EndpointMonitor
 from scoreloom.streaming.online_metrics import OnlineMetrics, requests_and_outcomes
 from scoreloom.streaming.predictions import LabelStream, ScoringStream
 from scoreloom.streaming.traffic import LateRequests, RequestSampler
-from tests.helpers import assert_matches_sql, log_frame, rows_of
+from tests.helpers import assert_matches_sql, deployment_of, log_frame, rows_of
 
 REQUESTS = "endpoint_requests"
 N_DELIVERIES = 2
 
 
+@contextmanager
+def rewritten(table):
+    """Yields a list that ends up holding the partitions in which the block replaced files."""
+    before, partitions = table.folders(), []
+    yield partitions
+    partitions += sorted({before[folder] for folder in before.keys() - table.folders().keys()})
+
+
 @pytest.fixture
 def shop(spark, odd_dir):
     return Shop(spark, odd_dir)
@@ -129,13 +139,45 @@ def test_an_earlier_outcome_that_arrives_later_replaces_the_label(run, shop, fee
     matches(log_columns(log.read()), streams_sql.STREAM_LABEL_BACKFILL)
 
 
-def test_a_stated_longest_validity_loses_no_prediction_within_it(spark, run, tmp_path):
+def test_an_outcome_opens_no_expired_day_and_rewrites_only_the_model_day_that_it_labels(spark, run, tmp_path):
     log, evening = PredictionLog(spark, str(tmp_path / "log")), datetime(2020, 1, 1, 23)
-    log.append(log_frame(spark, {"at": evening}), Change("import"))
+    rows = {"at": evening}, {"at": evening, "model_name": "n", "entity_id": "b"}, {"at": datetime(2019, 1, 1)}
+    log.append(log_frame(spark, *rows), Change("import"))
     schema = "entity_id string, outcome_id bigint, outcome_time timestamp_ntz, y_actual double"
     outcome = local_frame(spark, [("a", 1, evening + timedelta(days=1), 1.0)], schema)
-    LabelStream(run, log, longest_validity=timedelta(days=1)).process(outcome, Change("batch"))
-    assert rows_of(log.read(), "y_actual") == [(1.0,)]
+    with rewritten(log.table) as partitions:
+        LabelStream(run, log).process(outcome, Change("batch"))
+    assert partitions == [("2020-01-01", "m")]
+    assert rows_of(log.read(), "y_actual") == [(1.0,), (None,), (None,)]
+
+    for expired in tmp_path.glob("log/data/*/execution_dt=2019-01-01/*/*.parquet"):
+        expired.write_text("corrupted by the test, so that reading it would fail")
+    LabelStream(run, log).process(outcome, Change("batch", 1))
+
+
+def test_a_late_visit_rewrites_its_day_only_if_it_displaces_a_prediction(spark, run, tmp_path):
+    log, noon = PredictionLog(spark, str(tmp_path / "log")), datetime(2020, 1, 1, 12)
+    job = ScoringStream(run, log, deployment_of(LinearModel(0.0, {"x": 1.0})), "who", "arrival", "at")
+    batches = [[("a", 5, noon), ("a", 6, datetime(2020, 1, 2))], [("a", 7, noon), ("b", 8, noon)], [("a", 4, noon)]]
+    for number, expected in enumerate([[], [], [("2020-01-01", "m")]]):
+        visits = local_frame(spark, batches[number], "who string, arrival int, at timestamp_ntz")
+        with rewritten(log.table) as partitions:
+            job.process(job.prepare(visits.selectExpr("*", "1.0D AS x")), Change("batch", number))
+        assert partitions == expected
+    assert rows_of(log.read(), "entity_id", "input_id") == [("a", 4), ("a", 6), ("b", 8)]
+
+
+def test_a_late_outcome_revises_only_the_metrics_that_it_changes(spark, run):
+    job, days = OnlineMetrics(run, ENTITY), [datetime(2020, 1, day, 12) for day in (1, 2)]
+    calls = [(n, at, at, None, "m", None, [{"member_id": "a"}], [0.9]) for n, at in enumerate(days)]
+    batches = [(calls, []), ([], [(1, "a", None, datetime(2020, 1, 2, 11), days[1], 1.0)])]
+    for number, (requests, outcomes) in enumerate(batches):
+        truth = as_truth(spark.createDataFrame(outcomes, SCHEMAS["outcomes"]))
+        batch = requests_and_outcomes(spark.createDataFrame(requests, SCHEMAS[REQUESTS]), truth)
+        with rewritten(job.metrics) as partitions:
+            job.process(job.prepare(batch), Change("batch", number))
+    assert partitions == [("2020-01-01",)]
+    assert rows_of(job.metrics.read(), "window_date", "tp", "fp") == [(days[0].date(), 1, 0), (days[1].date(), 0, 1)]
 
 
 def test_online_metrics_take_in_late_rows_of_both_streams(run, feed, matches):
@@ -169,11 +211,22 @@ def test_a_late_request_revises_the_next_window_and_withdraws_its_alert(run, sen
         send(EndpointMonitor(run, FEATURES, [ModelSettings("m")]))
 
 
-def test_the_watermarked_monitor_judges_closed_days_once_and_drops_late_requests(spark, run, send):
+def test_closed_days_are_the_same_from_shuffled_files_read_one_at_a_time(spark, run, shop, matches, tmp_path):
+    thresholds = {model.model_name: model.online_skew_thresholds(FEATURES) for model in shop.models}
+    baseline = training_baseline(run, shop.table("training_rows"), FEATURES)
+    monitor = ClosedWindowMonitor(run, FEATURES, baseline, thresholds, timedelta(hours=1))
+    shop.table(REQUESTS).repartition(3).write.parquet(str(tmp_path / "inbox"))
+    monitor.catch_up(read_stream(spark, str(tmp_path / "inbox"), SCHEMAS[REQUESTS], max_bytes=1))
+    assert monitor.seen.has(run.change("batch", 2))
+    matches(monitor.results.read(), streams_sql.STREAM_CLOSED_WINDOW_SKEW)
+
+
+def test_a_day_is_judged_once_the_clock_has_passed_its_grace(spark, run, send):
     watched = Features({"os": "string"})
     baseline = training_baseline(run, local_frame(spark, [("a",)], "os string"), watched)
-    monitor = ClosedWindowMonitor(run, watched, baseline, {"m": {"os": 0.1}}, lateness="1 hour")
+    monitor = ClosedWindowMonitor(run, watched, baseline, {"m": {"os": 0.1}}, timedelta(hours=1))
     noon = datetime(2020, 1, 1, 12)
-    send(monitor, (1, noon, "a"), (2, noon, "b"), (2, noon, "b"), (3, datetime(2020, 1, 2, 2), "a"))
-    send(monitor, (4, noon, "b"))
+    send(monitor, (1, noon, "a"), (2, noon, "b"), (2, noon, "b"), (3, datetime(2020, 1, 2, 0, 59), "a"))
+    assert monitor.results.read().isEmpty()
+    send(monitor, (4, datetime(2020, 1, 2, 1), "b"))
     assert rows_of(monitor.results.read(), "window_start", "distance") == [(datetime(2020, 1, 1), 0.5)]
