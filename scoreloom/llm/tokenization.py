@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,9 @@ MAX_TOKENIZER_BYTES = 64 * 2**20
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _BYTES_PER_CALL = 2**16
-# First bytes of UTF-8 characters that cannot be white space.
-_NEVER_WHITE_SPACE = rb"[\x21-\x7e\xc3-\xe0\xe4-\xf4]"
+_UNKNOWN, _SPACE, _LINE_FEED, _LETTER, _PUNCTUATION = range(5)
+# In the order of the kinds above, followed by the other bytes that start a character which cannot be white space.
+_BYTE_KINDS = byte_table(rb" ", rb"\n", rb"[A-Za-z]", rb"[.,;:!?]", rb"[\x21-\x7e\xc3-\xe0\xe4-\xf4]")
 
 
 def read_tokenizer(spark: SparkSession, file_name: str, folder: str | None = None) -> str:
@@ -36,8 +38,8 @@ def read_tokenizer(spark: SparkSession, file_name: str, folder: str | None = Non
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, untruncated and unpadded.
 
-    A byte-level BPE never merges across the space that starts a word, so its texts are cut there and the ids
-    of the words are remembered. Any other tokenizer gets whole texts.
+    A byte-level BPE never merges across the ends of words, so its texts are cut there and the ids of the words
+    are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,7 +47,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         description, vocabulary = json.loads(tokenizer_json), self._tokenizer.get_vocab()
-        self._word_openers = _word_openers(description)
+        self._byte_kinds = _byte_kinds(description)
         # In a byte-level vocabulary, one character stands for one byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -55,12 +57,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of the texts among them."""
-        if self._word_openers is None:
+        if self._byte_kinds is None:
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return pa.array(ids, pa.large_list(pa.uint32())).flatten().to_numpy(), bounds_of(list(map(len, ids)))
         data, text_bounds = raw_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & translate(data[1:], self._word_openers).view(bool)
+        cuts = _safe_cuts(translate(data, self._byte_kinds))
+        # What follows the last byte of a text is another text, and justifies no cut.
+        cuts[text_bounds - 1] = False
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         numbers = self._remember(cut_bytes(data, word_bounds))
@@ -82,27 +85,39 @@ class Encoder:
         return numbered.indices[n_known:]
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Words that the tokenizer is sure to part again go in as one string, which is much cheaper."""
         for chunk in chunks_of(words, _BYTES_PER_CALL):
-            spelled = words[chunk].cast(pa.large_string()).to_pylist()
-            (encoding,) = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+            data, bounds = raw_bytes(words[chunk])
+            kinds, inner = translate(data, self._byte_kinds), np.flatnonzero(np.diff(bounds) > 1)[1:]
+            joined = inner[(kinds[bounds[inner]] == _SPACE) & (kinds[bounds[inner] + 1] >= _LETTER)]
+            strings = cut_bytes(data, np.delete(bounds, joined)).cast(pa.large_string()).to_pylist()
+            (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, np.uint32)
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), raw_bytes(words[chunk])[1])
-            yield pa.LargeListArray.from_arrays(bounds, ids)
+            yield pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
 
-def _word_openers(description: dict) -> bytes | None:
-    """The `byte_table` of the bytes that, after a space, surely start a new word; None if none is sure to."""
+def _safe_cuts(kinds: np.ndarray) -> np.ndarray:
+    """Before which bytes the byte-level splitter is sure to cut, with neither side depending on the other."""
+    cuts, before_visible = np.zeros(len(kinds) + 1, bool), kinds[1:] >= _LETTER
+    last_line_feed = (kinds[:-1] == _LINE_FEED) & before_visible
+    cuts[:-2] = last_line_feed | ((kinds[:-1] == _SPACE) & before_visible)
+    cuts[1:-1] |= last_line_feed | ((kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION))
+    return cuts
+
+
+def _byte_kinds(description: dict) -> bytes | None:
+    """The kinds for `_safe_cuts`, such that no added token is touched; None if the tokenizer allows no cuts."""
     splitter, model, added = description["pre_tokenizer"] or {}, description["model"], description["added_tokens"]
     if (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) != ("ByteLevel", True, False)
+        [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
         or description["normalizer"]
         or model.get("type") != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
-        or any(token["rstrip"] or " " in token["content"] for token in added)
+        or any(token["rstrip"] or re.search(r"[\s.,;:!?]", token["content"]) for token in added)
     ):
         return None
-    openers = bytearray(byte_table(_NEVER_WHITE_SPACE))
+    kinds = bytearray(_BYTE_KINDS)
     for token in added:
-        openers[token["content"].encode()[0]] = 0
-    return bytes(openers)
+        kinds[token["content"].encode()[0]] = _UNKNOWN
+    return bytes(kinds)

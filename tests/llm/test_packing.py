@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,7 +30,8 @@ def both_ways(request, spark):
 
 
 def ids_of(tokenizer_json, texts):
-    encodings = Tokenizer.from_str(tokenizer_json).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, 0], "<u4") for encoding in encodings]
 
 
@@ -43,6 +44,7 @@ def share_of_padding(pieces, capacity):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@example(["a\n\n", "b"])
 @settings(deadline=None, database=None, max_examples=1_000)
 def test_remembering_words_does_not_change_the_ids(both_ways, texts):
     encoder, tokenizer = both_ways
