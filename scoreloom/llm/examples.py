@@ -11,6 +11,8 @@ from scoreloom.operators.joins import broadcast_if_small
 from scoreloom.schemas import require_columns
 from scoreloom.sources.runs import Run
 
+_SPARE_PLACES = 100
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -29,11 +31,14 @@ def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound, balanc
     """
     require_columns(labels, ["doc_id", "label"], "the table of labels")
     docs, run = id_and_text(docs), Run.scratch(docs.sparkSession, "examples")
-    known = labels.groupBy("doc_id").agg(F.max("label").alias("label")).dropna().join(docs, "doc_id", "semi")
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint")), 1).cast("double")
-    if balanced:
-        known, draw = known.join(broadcast_if_small(known.groupBy("label").count()), "label"), draw * F.col("count")
-    chosen = known.orderBy(draw, "doc_id").limit(bound.documents).select("doc_id", "label")
+    one_each = labels.groupBy("doc_id").agg(F.max("label").alias("label")).dropna()
+    known = run.table("labels", lambda: one_each.join(docs, "doc_id", "semi"))
+    strata = known.withColumn("stratum", F.col("label") if balanced else F.lit(True))
+    sized = strata.join(broadcast_if_small(strata.groupBy("stratum").count()), "stratum")
+    # About a document's place in its stratum, so those far beyond the bound need not take part in the sort.
+    place = (F.xxhash64(F.col("doc_id").cast("bigint")) / 2.0**64 + 0.5) * F.col("count")
+    contenders = sized.where(place <= 2 * bound.documents + _SPARE_PLACES)
+    chosen = contenders.orderBy(place, "doc_id").limit(bound.documents).select("doc_id", "label")
     texts = docs.join(F.broadcast(chosen), "doc_id").groupBy(F.coalesce("text", F.lit("")).alias("text"))
     examples = run.table("examples", lambda: texts.agg(F.max("label").alias("label")))
     examples = examples.withColumn("example", F.xxhash64("text"))
