@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from scoreloom.errors import ConfigError
 from scoreloom.llm.differencing import fill_windows
 from scoreloom.llm.documents import id_and_text
-from scoreloom.llm.texts import chunks_of
+from scoreloom.llm.texts import chunks_of, readable_text
 from scoreloom.llm.tokenization import Encoder
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, settings: Packing = Pac
     A null or empty text is just `end_id`. Every input row is packed, also if it is repeated or its doc_id is
     null; only the sequence ids of such rows depend on the partitioning. No documents give no pieces.
     """
-    rows = id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    rows = id_and_text(docs).withColumn("text", readable_text())
     expected_pieces = F.sum(1 + F.floor(F.octet_length("text") / (_BYTES_PER_TOKEN * settings.capacity)))
     n_groups = math.ceil((rows.agg(expected_pieces).first()[0] or 1) / settings.pieces_per_group)
     # Ids cross the shuffle in the narrowest type that holds them.

@@ -23,22 +23,26 @@ Columns = Mapping[str, ArrayLike]
 _SEPARATOR, _WORD_PART, _LONE = range(3)
 
 
+def readable_text() -> Column:
+    """The column `text`, a null being empty and bytes that are not UTF-8 being U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def per_text(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
-    """A struct column computed from `text`. `compute` gets texts without nulls, a null being an empty text."""
+    """A struct column computed from `text`. `compute` gets chunks of its `readable_text`."""
     declared = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(declared)
 
     @F.arrow_udf(declared)
     def over_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         parts = (pa.record_batch(dict(compute(texts[chunk]))).to_struct_array() for chunk in chunks_of(texts))
         return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
 
-    return over_texts(F.col("text"))
+    return over_texts(readable_text())
 
 
 def per_chunk(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Turn each chunk of rows, in which a null `text` is an empty one, into any number of new rows."""
+    """Turn each chunk of rows, with their `readable_text` in `text`, into any number of new rows."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +50,7 @@ def per_chunk(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sch
             for chunk in chunks_of(batch["text"]):
                 yield pa.record_batch(dict(compute(batch[chunk])), schema=arrow_schema)
 
-    return rows.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(over_batches, schema)
+    return rows.withColumn("text", readable_text()).mapInArrow(over_batches, schema)
 
 
 def chunks_of(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:

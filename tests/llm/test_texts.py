@@ -2,13 +2,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoreloom.llm.arrays import slices_within
 from scoreloom.llm.examples import SampleBound, draw_examples
 from scoreloom.llm.lbfgs import minimise
-from scoreloom.llm.texts import Tokens, byte_table
+from scoreloom.llm.texts import Tokens, byte_table, per_text
 from scoreloom.operators.frames import local_frame
 from tests.helpers import rows_of
 from tests.llm.corpus import documents
@@ -24,6 +25,13 @@ def test_tokens_equal_a_regular_expression_and_hash_by_content(texts):
     assert len(set(zip(values, tokens.hashes()))) == len(set(values)) == len(set(tokens.hashes()))
 
 
+def test_nulls_and_bytes_that_are_not_utf8_reach_the_tasks_as_text(spark):
+    # The broken byte is made up for the test.
+    rows = spark.sql("SELECT explode(array(CAST(X'61FF' AS STRING), NULL)) AS text")
+    lowered = per_text(lambda texts: {"lower": pc.utf8_lower(texts)}, "lower string")
+    assert rows_of(rows.select(lowered["lower"])) == [("",), ("a\ufffd",)]
+
+
 def test_slices_cover_everything_and_isolate_heavy_elements():
     assert list(slices_within(np.array([2, 3, 9, 0, 1, 5]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
