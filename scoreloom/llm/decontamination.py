@@ -65,7 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Winnowin
         _words_covered(F.sort_array("spans")).alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact("spans.item_id"))).alias("item_ids"),
         (F.size("spans") > 0).alias("contaminated"),
-        F.sort_array("spans").alias("spans"),
+        F.sort_array(F.array_distinct("spans")).alias("spans"),
     )
 
 
@@ -109,8 +109,8 @@ def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))).alias("size")
     n_blocks = 1
     while True:
-        block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks))
-        sizes = items.groupBy(block).agg(size, (F.min("item_id") < F.max("item_id")).alias("divisible"))
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+        sizes = items.groupBy(block).agg(size, (F.count("*") > 1).alias("divisible"))
         largest = sizes.where("divisible").agg(F.max("size")).first()[0] or 0
         if largest <= max_bytes:
             return (items.where(block == number).toArrow() for number in range(n_blocks))
