@@ -64,7 +64,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> D
 
 @dataclass(frozen=True)
 class LineIndex:
-    """An index never changes: `insert` and `delete` return a new one, which lasts for the session unless saved."""
+    """An index never changes: `insert` and `delete` return a new one, which lasts for the session unless saved.
+
+    Both write the counts anew, but without a shuffle of the index as long as Spark can broadcast the batch's keys.
+    """
 
     references: DataFrame
     counts: DataFrame
@@ -99,17 +102,18 @@ class LineIndex:
         """Add documents, reading only their own texts. Adding a document again changes no result."""
         run = Run.scratch(docs.sparkSession, "line_index")
         added = run.table("references", lambda: _references(docs, self.min_chars))
-        new_counts = _summed(_as_counts(added))
-        changed = _summed(self.counts.join(new_counts, _KEY, "semi").unionByName(new_counts))
-        return self._updated(run, self.references.unionByName(added), changed)
+        gained = run.table("gained", lambda: _summed(_as_counts(added)))
+        before = run.table("before", lambda: self.counts.join(gained, _KEY, "semi"))
+        return self._updated(run, self.references.unionByName(added), before, _summed(before.unionByName(gained)))
 
     def delete(self, doc_ids: DataFrame) -> Self:
         """Forget the documents in the column `doc_id`, as if they had never been added. No text is needed."""
         run, ids = Run.scratch(doc_ids.sparkSession, "line_index"), doc_ids.select("doc_id")
         remaining = run.table("references", lambda: self.references.join(ids, "doc_id", "anti"))
         keys = run.table("keys", lambda: self.references.join(ids, "doc_id", "semi").select(*_KEY).distinct())
-        recounted = _summed(_as_counts(lookup(remaining, keys, _KEY, "semi")))
-        return self._updated(run, remaining, keys.join(recounted, _KEY, "left").fillna({"n_references": 0}))
+        before = run.table("before", lambda: self.counts.join(keys, _KEY, "semi"))
+        recounted = keys.join(_summed(_as_counts(lookup(remaining, keys, _KEY, "semi"))), _KEY, "left")
+        return self._updated(run, remaining, before, recounted.fillna({"n_references": 0}))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """What `dedup_lines` of all indexed documents would return for `docs`, which are some of them."""
@@ -117,10 +121,10 @@ class LineIndex:
         references = run.table("references", lambda: _references(docs, self.min_chars))
         return self._cleaned(id_and_text(docs), references).select("doc_id", "n_lines", "n_dropped", "text")
 
-    def _updated(self, run: Run, references: DataFrame, new_counts: DataFrame) -> Self:
-        """The index with new counts for some keys. A filter that is full is rebuilt from the exact counts."""
-        before = self.counts.select(*_KEY, _is_repeated().alias("was_repeated"))
-        changed = run.table("changed", lambda: new_counts.join(before, _KEY, "left").fillna({"was_repeated": False}))
+    def _updated(self, run: Run, references: DataFrame, before: DataFrame, after: DataFrame) -> Self:
+        """The index after the counts of some keys have changed. A full filter is rebuilt from the exact counts."""
+        was = before.select(*_KEY, _is_repeated().alias("was_repeated"))
+        changed = run.table("changed", lambda: after.join(was, _KEY, "left").fillna({"was_repeated": False}))
         still_held = changed.drop("was_repeated").where(F.col("n_references") > 0)
         counts = run.table("counts", lambda: self.counts.join(changed, _KEY, "anti").unionByName(still_held))
         moves = changed.where(_is_repeated() != F.col("was_repeated")).withColumn("shard", _shard(self.n_shards))
@@ -170,7 +174,7 @@ def _references(docs: DataFrame, min_chars: int) -> DataFrame:
         for holder, text in enumerate(chunk["text"].cast(pa.large_binary()).to_pylist()):
             lines_by_key = {}
             for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
-                if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
+                if len(key) >= 4 * min_chars or len(key.decode()) >= min_chars:
                     lines_by_key.setdefault(xxh3_128_digest(key), []).append(number)
             digests += lines_by_key
             line_numbers += lines_by_key.values()
