@@ -113,8 +113,8 @@ def _message_bounds(turns: Column) -> Column:
 
 def _messages(turns: Column, bounds: Column) -> Column:
     def merged(end: Column, number: Column) -> Column:
-        start = bounds[number]
-        return F.struct(turns[start]["role"].alias("role"), F.slice(turns, start + 1, end - start)["text"].alias("texts"))
+        run = F.slice(turns, bounds[number] + 1, end - bounds[number])
+        return F.struct(turns[end - 1]["role"].alias("role"), run["text"].alias("texts"))
 
     return F.transform(F.slice(bounds, 2, F.size(bounds) - 1), merged)
 
@@ -133,7 +133,7 @@ def _pieces(message: Column, learn_end_marker: bool) -> Column:
     def marked(text: Column, index: Column) -> Column:
         return F.array(piece(F.when(index == 0, opener).otherwise(_MORE), False), piece(_escape(text), learned))
 
-    return F.concat(F.flatten(F.transform(message["texts"], marked)), F.array(piece(closer, learned & learn_end_marker)))
+    return F.array_append(F.flatten(F.transform(message["texts"], marked)), piece(closer, learned & learn_end_marker))
 
 
 def _loss_spans(pieces: Column) -> Column:

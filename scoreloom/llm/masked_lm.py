@@ -179,7 +179,8 @@ def _averaged(network: WindowNetwork, start: np.ndarray, shards: DataFrame, lear
             weights = network.trained(weights, network.stream(ids, bounds), learning_rate)
             n_tokens += len(ids)
         if n_tokens:
-            yield pa.record_batch([np.arange(start.size), weights, np.full(start.size, n_tokens)], ["index", "weight", "n"])
+            indices = np.arange(len(weights))
+            yield pa.record_batch({"index": indices, "weight": weights, "n": np.full_like(indices, n_tokens)})
 
     copies = shards.mapInArrow(train_shard, "index bigint, weight float, n bigint").groupBy("index")
     means = copies.agg((F.sum(F.col("weight").cast("double") * F.col("n")) / F.sum("n")).alias("mean")).toArrow()

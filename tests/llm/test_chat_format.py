@@ -37,7 +37,7 @@ def test_template_merges_turns_of_one_role_and_masks_only_answers(spark):
 
 def test_texts_and_roles_made_of_control_strings_come_back_exactly(spark):
     chance = random.Random(2)
-    parts = ["<", "[", "\\", "s>", "/s>", "INST]", "[/INST]", "</s>", "[MORE]", "[SAYS]", "[ROLE]", "]", "$1", "\n", "é"]
+    parts = [*"<[]\\\né", "s>", "/s>", "INST]", "[/INST]", "</s>", "[MORE]", "[SAYS]", "[ROLE]", "$1"]
 
     def text():
         return "".join(chance.choices(parts, k=chance.randrange(6)))

@@ -49,7 +49,8 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
     frame = documents(spark, [*docs, (0, " ".join(random.Random(1).sample(words, len(words))))])
     model = MaskedLanguageModel(tokens_per_shard=3_000, n_averagings=2)
     scores = dict(rows_of(pseudo_likelihoods(frame, model), "doc_id", "perplexity"))
-    assert scores == pytest.approx(dict(rows_of(pseudo_likelihoods(frame.repartition(3), model), "doc_id", "perplexity")))
+    dealt_anew = pseudo_likelihoods(frame.repartition(3), model)
+    assert scores == pytest.approx(dict(rows_of(dealt_anew, "doc_id", "perplexity")))
     assert scores.pop(0) > 5 and max(scores.values()) < 1.5
 
 
@@ -63,7 +64,7 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 
 
 def test_query_beats_word_frequencies_alone(spark, corpus_dir):
-    docs = queries.read_table(spark, corpus_dir, "documents")
-    results = queries.language_model_scores(spark, corpus_dir), pseudo_likelihoods(docs, MaskedLanguageModel(n_averagings=0))
+    docs, counts_only = queries.read_table(spark, corpus_dir, "documents"), MaskedLanguageModel(n_averagings=0)
+    results = queries.language_model_scores(spark, corpus_dir), pseudo_likelihoods(docs, counts_only)
     trained, untrained = (result.selectExpr("sum(log_likelihood) / sum(n_tokens)").first()[0] for result in results)
     assert trained > untrained + 0.3

@@ -53,7 +53,8 @@ def test_each_fault_fails_its_rule(spark):
         prose(1, 60) + footer * 4: "",
     }
     judged = apply_policy(rule_ledger(documents(spark, enumerate(cases))))
-    assert rows_of(judged, "doc_id", "failed_rules", "kept") == [(n, rule, not rule) for n, rule in enumerate(cases.values())]
+    expected = [(number, rule, not rule) for number, rule in enumerate(cases.values())]
+    assert rows_of(judged, "doc_id", "failed_rules", "kept") == expected
 
 
 def test_ablations_equal_applying_each_changed_policy(spark):

@@ -55,7 +55,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark, run):
     fingerprints = clustered(1, 1_500, 2, 9)
     signed = fingerprints.view(np.int64)
     frame = local_frame(spark, zip(signed.tolist()), "fingerprint bigint")
-    expected = [pair for pair in zip(signed.tolist(), least_reachable(fingerprints, signed).tolist()) if len({*pair}) > 1]
+    roots = least_reachable(fingerprints, signed).tolist()
+    expected = [(node, root) for node, root in zip(signed.tolist(), roots) if root < node]
     assert rows_of(fingerprint_roots(frame, SimHash(max_bucket=60), run)) == in_order(expected)
     assert run.folder.exists("buckets_1")
 
