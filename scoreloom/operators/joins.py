@@ -56,6 +56,10 @@ class Summary(NamedTuple):
         side = self.rows.select(*distinct_columns).distinct() if distinct_columns else self.rows
         return F.broadcast(side) if self.is_small else side
 
+    def joined_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An inner join: by broadcast if that is safe, and else such that the hot keys of `rows` can be split."""
+        return rows.join(self.join_side(), list(keys)) if self.is_small else splittable_join(rows, self.rows, keys)
+
 
 def size_checked(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> Summary:
     """Compute a summary now and keep the result if it is small; a large one is left to be joined by shuffle.

@@ -95,6 +95,6 @@ def _number_skew(baseline: DataFrame, counts: DataFrame, keys: list[str], shared
     per_bin = F.transform(running, lambda n, index: n - F.coalesce(F.get(running, index - 1), F.lit(0)))
     base = counts_below(baseline, limits, spans, shared).groupBy(*bins).agg(per_bin.alias("base"))
 
-    binned = counts.join(ranges.join_side(), keys).withColumn("bin_no", bin_number(value, lo, hi))
+    binned = ranges.joined_to(counts, keys).withColumn("bin_no", bin_number(value, lo, hi))
     current = binned.groupBy(*keys, lo, hi).agg(histogram(F.col("bin_no"), F.col("n")).alias("current"))
     return current.join(base, bins).select(*keys, jensen_shannon(F.col("base"), F.col("current")).alias("distance"))

@@ -48,7 +48,7 @@ def outcomes_per_period(log: DataFrame, truth: DataFrame) -> DataFrame:
         .join(tiles.join_side(), ["size", "cell"], "left_semi")
     )
     per_cell = _summarise(in_cells, "entity_id", "size", "cell")
-    wanted = periods.select(*PERIOD_KEYS).distinct().join(tiles.join_side(), list(PERIOD))
+    wanted = tiles.joined_to(periods.select(*PERIOD_KEYS).distinct(), PERIOD)
     return _summarise(splittable_join(wanted, per_cell, ["entity_id", "size", "cell"]), *PERIOD_KEYS)
 
 

@@ -82,7 +82,7 @@ class OnlineMetrics(StreamJob):
         moved = lookup(instances, deciding, keys).where(is_new | (before != after))
         added = confusion_sums(predicted, after, F.lit(1))
         withdrawn = confusion_sums(predicted, before, (~is_new).cast("int"))
-        cells = ((more - fewer).alias(name) for name, more, fewer in zip(CONFUSION_CELLS, added, withdrawn, strict=True))
+        cells = ((more - less).alias(name) for name, more, less in zip(CONFUSION_CELLS, added, withdrawn, strict=True))
         return moved.groupBy("model_name", DAY).agg(*cells)
 
     def _add(self, differences: DataFrame, change: Change) -> None:

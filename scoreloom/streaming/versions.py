@@ -19,6 +19,9 @@ from scoreloom.sources.tables import Change
 from scoreloom.streaming.jobs import DAY, Days, RequestJob, add_counts, days_of
 
 _VERSION = "model_name string, model_version_id string"
+_RESULT = f"""
+    {_VERSION}, feature string, n_training bigint, n_serving bigint, distance double, threshold double, anomaly boolean
+"""
 _WINDOW = [*VERSION_KEY, DAY]
 
 
@@ -41,9 +44,8 @@ class VersionMonitor(RequestJob):
         self.features, self.models, self.baselines = features, models, baselines
         self.versions = sorted(version.key for version in versions)
         self.statistics = self.daily_table("statistics", f"{_VERSION}, feature string, feature_value string, n bigint")
-        checks = "feature string, n_training bigint, n_serving bigint, distance double, threshold double, anomaly boolean"
-        self.results = self.daily_table("skew_results", f"{_VERSION}, {checks}")
-        self.alerts = self.daily_table("skew_alerts", f"{_VERSION}, {checks}")
+        self.results = self.daily_table("skew_results", _RESULT)
+        self.alerts = self.daily_table("skew_alerts", _RESULT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         configured = stream.where(F.col("model_name").isin([model.model_name for model in self.models]))
