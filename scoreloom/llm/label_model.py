@@ -14,9 +14,12 @@ from scoreloom.llm.arrays import sigmoid
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-4
-# What is believed without data, with the weight of so many documents: how often a voter votes rightly, and wrongly.
+# What is believed without data, with the weight of so many documents: how often the label is 1, and how often a
+# voter votes rightly and wrongly.
 _PRIOR_DOCUMENTS = 2.0
-_PRIOR_RIGHT, _PRIOR_WRONG = 0.2, 0.005
+_PRIOR_PREVALENCE, _PRIOR_RIGHT, _PRIOR_WRONG = 0.1, 0.1, 0.002
+# Voters that only ever vote together could all be wrong. The first guess keeps this much weight to settle that.
+_GUESS_DOCUMENTS = 20.0
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, s
     """Fit to rows of votes that occur `counts` times. `labels` is NaN where unknown, which may be everywhere."""
     says_one = np.array(says_one, bool)
     # Each vote for 1 halves the doubt. A start without doubt would be a fixed point.
-    beliefs = np.where(np.isnan(labels), 1 - 0.5 ** votes[:, says_one].sum(axis=1), labels)
+    guesses = 1 - 0.5 ** votes[:, says_one].sum(axis=1)
+    beliefs, trust = np.where(np.isnan(labels), guesses, labels), counts.sum() / (counts.sum() + _GUESS_DOCUMENTS)
     for _ in range(_MAX_STEPS):
         model = _most_likely(votes, counts * np.stack([1 - beliefs, beliefs]), says_one)
-        before, beliefs = beliefs, np.where(np.isnan(labels), model.posterior(votes), labels)
+        inferred = trust * model.posterior(votes) + (1 - trust) * guesses
+        before, beliefs = beliefs, np.where(np.isnan(labels), inferred, labels)
         if np.abs(beliefs - before).max(initial=0) < _TOLERANCE:
             break
     return model
@@ -72,7 +77,8 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray, says_one: np.ndarray) -
     deviations = np.sqrt(covariances.diagonal())
     accuracies = n_votes[says_one.astype(int), voters] / n_votes.sum(axis=0)
     correlations = covariances / np.outer(deviations, deviations)
-    return LabelModel(totals[1] / totals.sum(), parents, conditional, accuracies, correlations)
+    prevalence = (weights[1].sum() + _PRIOR_DOCUMENTS * _PRIOR_PREVALENCE) / (weights.sum() + _PRIOR_DOCUMENTS)
+    return LabelModel(prevalence, parents, conditional, accuracies, correlations)
 
 
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:

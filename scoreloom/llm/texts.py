@@ -20,7 +20,7 @@ _BYTES_PER_ROW = 32
 
 Columns = Mapping[str, ArrayLike]
 
-_SEPARATOR, _WORD_PART, _LONE = range(3)
+_SEPARATOR, _WORD_PART = 0, 1
 
 
 def readable_text() -> Column:

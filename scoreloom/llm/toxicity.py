@@ -33,7 +33,8 @@ MAX_VOTERS = 50
 _FOLDS = 4
 _WORD_BUCKETS = 2**16
 _VOTE_PENALTY, _WORD_PENALTY = 0.02, 2.0
-_MIN_CORPUS_WEIGHT = 1_000
+# As how many labelled documents the unlabelled corpus may count, in order of preference.
+_CORPUS_WEIGHTS = (10_000, 1_000, 100)
 
 
 @dataclass(frozen=True)
@@ -100,15 +101,21 @@ def _votes(voters: Sequence[Voter]) -> Column:
 
 
 def _fit_to_votes(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    """The corpus weighs no more than the labelled rows, which it would otherwise drown as it grows."""
+    """A large corpus would drown the labelled rows, so it gets the weight that suits them (Nigam et al., 2000)."""
     combinations = collect_bounded(rows.groupBy("votes", "label").count(), "combinations of votes")
     combinations.sort(key=str)
     votes = vote_matrix(np.array([row["votes"] for row in combinations], np.int64), len(voters))
     labels, counts = (np.array([row[name] for row in combinations], float) for name in ("label", "count"))
-    unlabelled = np.isnan(labels)
-    allowed = max(counts[~unlabelled].sum(), _MIN_CORPUS_WEIGHT)
-    counts[unlabelled] *= allowed / max(counts[unlabelled].sum(), allowed)
-    return fit_label_model(votes, counts, labels, [voter.says_toxic for voter in voters])
+    known, sides = ~np.isnan(labels), [voter.says_toxic for voter in voters]
+
+    def fit(weight: int) -> LabelModel:
+        scale = weight / max(counts[~known].sum(), weight)
+        return fit_label_model(votes, np.where(known, counts, scale * counts), labels, sides)
+
+    def squared_error(model: LabelModel) -> float:
+        return counts[known] @ (model.posterior(votes[known]) - labels[known]) ** 2
+
+    return min(map(fit, _CORPUS_WEIGHTS), key=squared_error)
 
 
 def _inputs(voters: Sequence[Voter], texts: pa.Array) -> Columns:
@@ -139,7 +146,8 @@ class _Features:
 def _fit_classifier(sample: DataFrame, voters: Sequence[Voter], label_model: LabelModel) -> np.ndarray:
     inputs = per_text(partial(_inputs, voters), "votes bigint, buckets array<int>").alias("inputs")
     table = sample.select("example", inputs).select("example", "inputs.*").toArrow().sort_by("example")
-    votes = table["votes"].to_numpy()
+    # Two rows without words for each voter, with and without its vote, teach even one that the corpus never set off.
+    votes = np.append(table["votes"].to_numpy(), [vote << bit for bit in range(len(voters)) for vote in (0, 1)])
     features = _Features(len(voters), votes, table["buckets"].combine_chunks())
     targets = label_model.posterior(vote_matrix(votes, len(voters)))
     penalties = np.repeat([_WORD_PENALTY, _VOTE_PENALTY], [_WORD_BUCKETS, len(voters) + 1])

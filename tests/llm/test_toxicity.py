@@ -56,10 +56,12 @@ def test_odd_rows_without_any_label(spark):
     assert in_order((doc_id, score >= 0.3) for doc_id, score in scores) == in_order(expected)
 
 
-def test_empty_tables(spark, no_docs, odd_docs):
+def test_without_any_data_the_voters_are_taken_at_their_word(spark, no_docs):
     model = fit_toxicity(no_docs, labels_of(spark, []))
     assert model.score(no_docs).collect() == []
-    assert set(rows_of(model.score(odd_docs), "score")) == {(0.5,)}
+    docs = documents(spark, enumerate(["Thanks, and sorry.", None, "Shut up."]))
+    polite, silent, rude = (score for _, score in rows_of(model.score(docs), "doc_id", "score"))
+    assert 0 < polite < silent < 0.3 < rude < 1
 
 
 def test_query_on_held_out_labels(spark, corpus_dir):
