@@ -9,11 +9,14 @@ So no text can forge a turn, all other text is left as it is, and `parse_turns`
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreloom.operators.dedup import numbered_copies
 from scoreloom.operators.frames import evaluate_once
+from scoreloom.operators.joins import size_checked
 from scoreloom.schemas import require_columns
+from scoreloom.sources.runs import Run
 
 TURNS_PER_EXAMPLE = 1_024
 
@@ -32,10 +35,10 @@ _REST_OF_CONTROL_STRING = rf"(?=\\*(?:{'|'.join(re.escape(control[1:]) for contr
 def format_conversations(
     turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE, learn_end_marker: bool = False
 ) -> DataFrame:
-    """Rows (conv_id, turn, role, text) as examples: conv_id, part, n_messages, formatted and loss_spans.
+    """Rows (conv_id, turn, role, text) as examples: conv_id, part, is_whole, n_messages, formatted and loss_spans.
 
-    `turn` counts from 0 or 1. A conversation is one example, part 0, unless it reaches `turns_per_example`: then
-    each further range of that many turn numbers is another part, so no task collects a huge conversation whole.
+    A conversation is one whole example, part 0, unless it has more than `turns_per_example` rows: then every so
+    many consecutive turns are a part, so that no task collects a huge conversation.
     `loss_spans` has the start (from 0) and length, in code points of `formatted`, of every assistant text, and
     with `learn_end_marker` also of the marker that ends each assistant message.
 
@@ -45,25 +48,23 @@ def format_conversations(
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the table of conversations")
     turn = F.struct("turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    rows = turns.select("conv_id", part_number(turns_per_example).alias("part"), turn.alias("entry"))
-    examples = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    # As a struct, a null conv_id is a key like any other.
+    rows = _with_parts(turns.select(F.struct("conv_id").alias("conversation"), turn.alias("entry")), turns_per_example)
+    in_order = F.sort_array(F.collect_list("entry")).alias("turns")
+    examples = rows.groupBy(F.col("conversation.conv_id").alias("conv_id"), "part", "is_whole").agg(in_order)
     examples = evaluate_once(examples, "bounds", _message_bounds(F.col("turns")))
     messages = _messages(F.col("turns"), F.col("bounds"))
     pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, learn_end_marker)))
     return evaluate_once(examples, "pieces", pieces).select(
         "conv_id",
         "part",
+        "is_whole",
         (F.size("bounds") - 1).cast("bigint").alias("n_messages"),
         F.concat_ws("", F.lit(_BEGIN), "pieces.text").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
-def part_number(turns_per_example: int = TURNS_PER_EXAMPLE) -> Column:
-    """The example of its conversation that a turn belongs to."""
-    return F.floor(F.greatest("turn", F.lit(0)) / turns_per_example)
-
-
 def parse_turns(formatted: Column) -> Column:
     """The array of (role, text) that an example was made from."""
     closers = "|".join(map(re.escape, [*_CLOSERS.values(), _OTHER_CLOSER]))
@@ -89,6 +90,25 @@ def texts_under_mask(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"])))
 
 
+def _with_parts(rows: DataFrame, turns_per_example: int) -> DataFrame:
+    """Long conversations are sorted across tasks: a turn's place is that in its range, after all earlier ranges."""
+    sizes = rows.groupBy("conversation").count()
+    long = size_checked(sizes.where(F.col("count") > turns_per_example).select("conversation"))
+    as_one_part = {"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)}
+    if long.rows.isEmpty():
+        return rows.withColumns(as_one_part)
+    copies = numbered_copies(rows.join(long.join_side(), "conversation", "semi"))
+    in_ranges = copies.repartitionByRange(*copies.columns).withColumn("range", F.spark_partition_id())
+    ranged = Run.scratch(rows.sparkSession, "conversations").table("long", lambda: in_ranges)
+    earlier = F.sum("count").over(Window.partitionBy("conversation").orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("conversation", "range").count().withColumn("earlier", earlier)
+    within = F.row_number().over(Window.partitionBy("conversation", "range").orderBy("entry")) - 1
+    part = F.floor((F.col("earlier") + F.col("within")) / turns_per_example).alias("part")
+    parts = ranged.withColumn("within", within).join(offsets, ["conversation", "range"])
+    short = rows.join(long.join_side(), "conversation", "anti").withColumns(as_one_part)
+    return short.unionByName(parts.select(*rows.columns, part, F.lit(False).alias("is_whole")))
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]){_REST_OF_CONTROL_STRING}", r"$1\\")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.chat_format import format_conversations, parse_turns, texts_under_mask
 from scoreloom.operators.frames import local_frame
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import executed_plan, rows_of, session_settings
 
 
 def turns_of(spark, rows):
@@ -61,7 +61,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert rows_of(format_conversations(turns_of(spark, []))) == []
 
 
-def test_a_long_conversation_is_split_into_parts_without_loss(spark):
+def test_long_conversations_are_split_into_parts_even_if_their_turns_are_sparse_tied_or_repeated(spark):
     turns = [(("user", "assistant")[number % 2], str(number)) for number in range(2_500)]
-    parts = read_back(format_conversations(turns_of(spark, [(1, number, *turn) for number, turn in enumerate(turns)])))
-    assert [parts[1, part][0] for part in range(3)] == [turns[:1_024], turns[1_024:2_048], turns[2_048:]]
+    tied = [("assistant", "again")] * 1_500 + [("user", f"{number:03}") for number in range(600)]
+    rows = [(1, 1_000 * number, *turn) for number, turn in enumerate(turns)] + [(None, 0, *turn) for turn in tied]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = read_back(format_conversations(turns_of(spark, [*rows, (2, 10**9, "user", "short")])))
+    for conv_id, said in [(1, turns), (None, tied)]:
+        assert [parts.pop((conv_id, part))[0] for part in range(3)] == [said[:1_024], said[1_024:2_048], said[2_048:]]
+    assert parts == {(2, 0): ([("user", "short")], [])}
