@@ -92,16 +92,10 @@ def match_truth(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     return _with_truth(lookup(_identified(predictions), labels, ["entity_id"]), F.col("_truth")).drop("_truth")
 
 
-def first_truths(truth: DataFrame, conditions: Iterable[Column]) -> DataFrame:
-    """Per entity_id, null included, the list `_truths`: for each condition, the first label that meets it.
-
-    n_outcomes counts the entity's rows, and n_conditions_met the conditions that any of them meets.
-    """
-    conditions = list(conditions)
+def first_truths(truth: DataFrame, conditions: Iterable[Column], *aggregates: Column) -> DataFrame:
+    """Per entity_id, null included: `_truths`, the first label that meets each condition, and any `aggregates`."""
     firsts = (F.min_by("y_actual", F.when(condition, F.col("outcome_id"))) for condition in conditions)
-    met = sum((F.max(F.when(condition, 1).otherwise(0)) for condition in conditions), F.lit(0))
-    labels = F.array(*firsts).cast("array<double>").alias("_truths")
-    return truth.groupBy("entity_id").agg(labels, F.count("*").alias("n_outcomes"), met.alias("n_conditions_met"))
+    return truth.groupBy("entity_id").agg(F.array(*firsts).cast("array<double>").alias("_truths"), *aggregates)
 
 
 def match_truth_by_model(predictions: DataFrame, truths: DataFrame, positions: Mapping[str, int]) -> DataFrame:
@@ -117,7 +111,7 @@ def match_truth_by_window(log: DataFrame, truth: DataFrame, windows: Sequence[Da
     Each side is shuffled once. A prediction is copied to its windows only after the join.
     """
     truth = truth.where(_booked_in(DateWindow.covering(windows)))
-    truths = first_truths(truth, map(_booked_in, windows)).select("entity_id", "_truths")
+    truths = first_truths(truth, map(_booked_in, windows))
     pairs = _per_window(log, truths, windows, "left")
     return _with_truth(pairs, F.get("_truths", "_window")).drop("_truths", "_window")
 

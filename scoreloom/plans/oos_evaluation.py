@@ -94,13 +94,14 @@ def _match(
     """
     outcomes = query.select(run.spark, windows.values())
     truth = ground_truth(outcomes.rows, query.entity_column, query.order_column, *outcomes.markers)
-    n_rows, identified = F.col("n_outcomes"), F.col("entity_id").isNotNull()
-    n_used = F.lit(1) if query.shared_scan else F.col("n_conditions_met")
+    conditions, identified = outcomes.falls_in.values(), F.col("entity_id").isNotNull()
+    n_windows = sum((F.bool_or(condition).cast("int") for condition in conditions), F.lit(0))
+    tallies = F.count("*").alias("n_rows"), (F.lit(1) if query.shared_scan else n_windows).alias("n_used")
     truths, counts = run.counted_table(
         "truths",
-        lambda: first_truths(truth, outcomes.falls_in.values()),
-        n_duplicate_truths=F.when(identified, n_rows - n_used),
-        n_truths_without_id=F.when(~identified, n_rows),
+        lambda: first_truths(truth, conditions, *tallies),
+        n_duplicate_truths=F.when(identified, F.col("n_rows") - F.col("n_used")),
+        n_truths_without_id=F.when(~identified, F.col("n_rows")),
     )
     positions = {name: list(outcomes.falls_in).index(window) for name, window in windows.items()}
     predictions = valid_within_own(log.read_since(windows), windows).select(*EVALUATED_COLUMNS)
