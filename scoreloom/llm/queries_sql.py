@@ -36,9 +36,12 @@ WITH split AS (
            [line FOR line IN string_split(coalesce(text, ''), chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), windows AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS i,
+           unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
+    FROM split
 ), repeated AS (
-    SELECT doc_id, i FROM split, unnest(range(1, len(words) - 1)) AS starts(i)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[i], words[i + 1], words[i + 2]) > 1
+    SELECT doc_id, i FROM windows WHERE c IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, a, b, c) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n FROM repeated, unnest([i, i + 1, i + 2]) AS members(word) GROUP BY doc_id
 )
