@@ -1,52 +1,34 @@
-"""Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Finding benchmark passages in training documents by winnowing.
 
-Both sides keep, of the k-grams in every run of `span_words` words, the one with the least hash. Equal runs keep
-the same k-gram, so joining the fingerprints finds every shared span of that length while looking up only about
-a quarter of the positions. Each hit is then extended word by word, which also rules out hash collisions.
+Both sides are fingerprinted, and joining the fingerprints finds every shared span of `span_words` words. Each hit
+is then extended word by word, which also rules out hash collisions.
 
-The join runs on the map side, against blocks of the benchmark whose size is checked, so the corpus is not
-shuffled to be searched and a passage that many documents quote is no hot key. A benchmark of several blocks
-costs one scan of the corpus for each.
+A benchmark that is found to be small is joined on the map side, so the corpus is not shuffled and a passage that
+many documents quote is no hot key. A larger one stays distributed and goes through `fingerprint_join`, with the
+same result.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.errors import ConfigError
-from scoreloom.llm.arrays import GOLDEN_GAMMA, bounds_of, expand, mix, slices_within
+from scoreloom.llm.arrays import bounds_of, expand, slices_within
 from scoreloom.llm.documents import document_key, id_and_text, unwrapped, wrapped
-from scoreloom.llm.texts import Columns, Tokens, byte_table, per_text
-from scoreloom.operators.frames import union_all
+from scoreloom.llm.fingerprint_join import shared_spans
+from scoreloom.llm.texts import Columns, Tokens, per_text, readable_text
+from scoreloom.llm.winnowing import WORD_BYTES, Winnowing, winnow
 from scoreloom.schemas import require_columns
 
-_WORD_BYTES = byte_table(rb"[0-9a-z\x80-\xff]")
 _SPANS = "spans array<struct<start: bigint, end: bigint, item_id: string>>"
 _HITS_AT_ONCE = 2**17
 # Word numbers that equal nothing on the other side: for gaps between texts, and for words that no item has.
 _DOCUMENT_GAP, _ITEM_GAP = -1, -2
 
 
-@dataclass(frozen=True)
-class Winnowing:
-    """`span_words` decides the result; the other two only decide how it is found."""
-
-    span_words: int = 10
-    gram_words: int = 5
-    block_bytes: int = 8 * 2**20
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.gram_words <= self.span_words:
-            raise ConfigError("gram_words must be between 1 and span_words")
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Winnowing = Winnowing()) -> DataFrame:
     """Per row of `docs`: doc_id, n_words, n_hit, item_ids, contaminated and the spans shared with `benchmark`.
 
@@ -74,47 +56,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Winnowing
     return unwrapped(_with_matches(wrapped(docs), benchmark, settings).where(F.size("spans") == 0))
 
 
-def winnow(word_hashes: np.ndarray, gram_words: int, span_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the fingerprints: the first least k-gram of every `span_words` words."""
-    if len(word_hashes) < span_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = np.zeros(len(word_hashes) - gram_words + 1, np.uint64)
-    for step in range(gram_words):
-        grams = grams * GOLDEN_GAMMA + word_hashes[step : step + len(grams)]
-    grams = mix(grams)
-    least = sliding_window_view(grams, span_words - gram_words + 1).argmin(axis=1)
-    least += np.arange(len(least))
-    positions = least[np.diff(least, prepend=-1) > 0]
-    return positions, grams[positions]
-
-
 def _with_matches(rows: DataFrame, benchmark: DataFrame, settings: Winnowing) -> DataFrame:
-    first, *others = (
-        per_text(_BenchmarkBlock(items, settings).search, f"n_words bigint, {_SPANS}")
-        for items in _blocks(benchmark, settings.block_bytes)
-    )
-    found = rows.withColumn("found", first).select(*rows.columns, "found.*")
-    if not others:
-        return found
-    further = union_all(rows.select(document_key(), F.explode(other["spans"]).alias("span")) for other in others)
-    further = further.groupBy("document").agg(F.collect_set("span").alias("further"))
-    joined = found.select("*", document_key()).join(further, "document", "left")
-    return joined.select(*rows.columns, "n_words", F.coalesce(F.concat("spans", "further"), "spans").alias("spans"))
-
-
-def _blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark in parts of at most `max_bytes`; only an item that is larger by itself exceeds that."""
+    """Add `n_words` and the `spans` that each row shares with the benchmark."""
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0).distinct()
-    size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))).alias("size")
-    n_blocks = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        sizes = items.groupBy(block).agg(size, (F.count("*") > 1).alias("divisible"))
-        largest = sizes.where("divisible").agg(F.max("size")).first()[0] or 0
-        if largest <= max_bytes:
-            return (items.where(block == number).toArrow() for number in range(n_blocks))
-        n_blocks = math.ceil(n_blocks * largest / max_bytes)
+    given = benchmark.select(F.col("item_id").cast("string"), readable_text().alias("text"))
+    items = given.where(F.length("text") > 0).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    if size <= settings.broadcast_bytes:
+        found = per_text(_BenchmarkIndex(items.toArrow(), settings).search, f"n_words bigint, {_SPANS}")
+        return rows.withColumn("found", found).select(*rows.columns, "found.*")
+    n_words = per_text(lambda texts: {"n_words": Tokens(texts, WORD_BYTES).counts}, "n_words bigint")["n_words"]
+    keyed = rows.select("*", document_key(), n_words.alias("n_words"))
+    joined = keyed.join(shared_spans(rows, items, settings), "document", "left")
+    return joined.select(*rows.columns, "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _words_covered(sorted_spans: Column) -> Column:
@@ -180,11 +134,11 @@ class _Fingerprints:
         return _merged(np.column_stack([self._items.text_at(there), here - left, here + right])[left + right >= span])
 
 
-class _BenchmarkBlock:
-    """Some items, fingerprinted once for each length at which an item must match."""
+class _BenchmarkIndex:
+    """The items, fingerprinted once for each length at which an item must match."""
 
     def __init__(self, items: pa.Table, settings: Winnowing):
-        tokens = Tokens(items["text"].combine_chunks(), _WORD_BYTES)
+        tokens = Tokens(items["text"].combine_chunks(), WORD_BYTES)
         self._item_ids = items["item_id"].combine_chunks()
         self._vocabulary = pc.unique(tokens.values())
         row, lengths = _WordRow(tokens, self._vocabulary, _ITEM_GAP), np.minimum(tokens.counts, settings.span_words)
@@ -194,7 +148,7 @@ class _BenchmarkBlock:
         ]
 
     def search(self, texts: pa.Array) -> Columns:
-        tokens = Tokens(texts, _WORD_BYTES)
+        tokens = Tokens(texts, WORD_BYTES)
         row = _WordRow(tokens, self._vocabulary, _DOCUMENT_GAP)
         found = [runs for fingerprints in self._fingerprints for runs in fingerprints.shared_runs(row)]
         runs = _merged(np.concatenate([np.zeros((0, 3), np.int64), *found]))

@@ -3,9 +3,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoreloom.llm import queries, queries_sql
-from scoreloom.llm.decontamination import Winnowing, drop_contaminated, find_contamination, winnow
+from scoreloom.llm.decontamination import drop_contaminated, find_contamination
+from scoreloom.llm.winnowing import Winnowing, winnow
 from scoreloom.operators.frames import local_frame
 from tests.helpers import assert_matches_sql, executed_plan, in_order, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lower_ascii, prose
@@ -21,6 +23,8 @@ ODD_ITEMS = [
     (5, "..."),
     (None, "one"),
 ]
+SHUFFLED = Winnowing(broadcast_bytes=0)
+both_joins = pytest.mark.parametrize("settings", [Winnowing(), SHUFFLED], ids=["broadcast", "shuffled"])
 
 
 def benchmark(spark, items):
@@ -52,7 +56,10 @@ def test_winnowing_keeps_a_fingerprint_in_every_span_and_few_overall():
     assert len(positions) < 0.32 * 5_000
 
 
-@pytest.mark.parametrize("settings", [Winnowing(), Winnowing(7, 1), Winnowing(8, 8), Winnowing(block_bytes=400)])
+@pytest.mark.parametrize(
+    "settings",
+    [Winnowing(), Winnowing(7, 1), Winnowing(8, 8), SHUFFLED, Winnowing(7, 2, broadcast_bytes=400, screen_bits=1)],
+)
 def test_every_shared_span_is_found_in_texts_of_two_words(spark, settings):
     chance = random.Random(4)
     docs = [(number, " ".join(chance.choices("aB", k=chance.randrange(40)))) for number in range(300)]
@@ -62,25 +69,53 @@ def test_every_shared_span_is_found_in_texts_of_two_words(spark, settings):
     assert rows_of(found, *COLUMNS) == in_order(by_brute_force(docs, items, settings.span_words))
 
 
-def test_spans_are_maximal_and_do_not_cross_documents(spark):
+@both_joins
+def test_spans_are_maximal_and_do_not_cross_documents(spark, settings):
     words = [f"w{number}" for number in range(40)]
     texts = ["x y " + " ".join(words[5:35]) + " z", " ".join(words[:9]), " ".join(words[9:18])]
-    found = find_contamination(documents(spark, enumerate(texts)).coalesce(1), benchmark(spark, [(7, " ".join(words))]))
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    found = find_contamination(docs, benchmark(spark, [(7, " ".join(words))]), settings)
     assert rows_of(found, "doc_id", "spans") == [(0, [{"start": 2, "end": 32, "item_id": "7"}]), (1, []), (2, [])]
 
 
-def test_odd_rows_on_both_sides(spark, odd_docs):
-    expected = list(by_brute_force(ODD_DOCUMENTS, ODD_ITEMS))
-    assert rows_of(find_contamination(odd_docs, benchmark(spark, ODD_ITEMS)), *COLUMNS) == in_order(expected)
-    clean = drop_contaminated(odd_docs, benchmark(spark, ODD_ITEMS))
+@both_joins
+def test_odd_rows_on_both_sides(spark, odd_docs, settings):
+    expected, items = list(by_brute_force(ODD_DOCUMENTS, ODD_ITEMS)), benchmark(spark, ODD_ITEMS)
+    assert rows_of(find_contamination(odd_docs, items, settings), *COLUMNS) == in_order(expected)
+    clean = drop_contaminated(odd_docs, items, settings)
     assert clean.columns == odd_docs.columns
     assert rows_of(clean, "doc_id", "text") == in_order(doc for doc, row in zip(ODD_DOCUMENTS, expected) if not row[-1])
-    assert "Exchange" not in executed_plan(clean)
 
 
-def test_empty_tables(spark, odd_docs, no_docs):
-    assert find_contamination(no_docs, benchmark(spark, ODD_ITEMS)).collect() == []
-    assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_DOCUMENTS)
+def test_a_small_benchmark_costs_no_shuffle(spark, odd_docs):
+    assert "Exchange" not in executed_plan(drop_contaminated(odd_docs, benchmark(spark, ODD_ITEMS)))
+
+
+def test_a_large_benchmark_shuffles_only_fingerprints_that_pass_its_screen(spark, query_run):
+    docs = documents(spark, [(1, prose(1, 20_000)), (2, f"{prose(2, 500)} {prose(3, 20)}")])
+    clean = drop_contaminated(docs, benchmark(spark, [(7, prose(3, 20))]), SHUFFLED)
+    assert rows_of(clean, "doc_id") == [(1,)]
+    assert query_run.stored_table("suspects").count() <= 11
+
+
+@both_joins
+def test_bytes_that_are_not_utf8_match_on_both_sides(spark, settings):
+    # Made up for the test: a text with a corrupt byte.
+    corrupt = spark.range(1).withColumn("text", F.lit(b"caf\xe9 au lait").cast("string"))
+    found = find_contamination(corrupt.toDF("doc_id", "text"), corrupt.toDF("item_id", "text"), settings)
+    assert rows_of(found, "n_words", "n_hit") == [(3, 3)]
+
+
+@both_joins
+def test_empty_tables(spark, odd_docs, no_docs, settings):
+    assert find_contamination(no_docs, benchmark(spark, ODD_ITEMS), settings).collect() == []
+    for items in ([], [(5, "...")]):
+        assert drop_contaminated(odd_docs, benchmark(spark, items), settings).count() == len(ODD_DOCUMENTS)
+
+
+def test_both_joins_give_the_same_spans(spark, corpus_dir):
+    tables = [queries.read_table(spark, corpus_dir, name) for name in ("documents", "benchmark")]
+    assert rows_of(find_contamination(*tables, SHUFFLED)) == rows_of(find_contamination(*tables))
 
 
 def test_query_matches_its_sql(spark, corpus_dir, corpus_db):
