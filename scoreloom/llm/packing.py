@@ -33,6 +33,7 @@ _TEXT_BYTES_AT_ONCE = 4 * 2**20
 # Only for guessing how many pieces there will be.
 _BYTES_PER_TOKEN = 3
 _SEQUENCE_BITS = 32
+_MAX_REMEMBERED_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, settings: Packing = Pac
     # Ids cross the shuffle in the narrowest type that holds them.
     id_type = np.min_scalar_type(max(settings.end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()))
     repeat_salt = F.when(F.col("repeat") > 0, F.xxhash64("repeat", F.spark_partition_id()))
-    group = F.pmod(F.xxhash64("doc_id", "start", repeat_salt), F.lit(n_groups))
+    group = F.pmod(F.xxhash64("doc_id", "start", "token_ids", repeat_salt), F.lit(n_groups))
     return _packed(_pieces(rows, tokenizer_json, id_type, settings).withColumn("group", group), id_type, settings)
 
 
@@ -94,13 +95,15 @@ def padded_sequences(pieces: DataFrame, capacity: int = Packing.capacity, pad_id
 
 
 def _pieces(rows: DataFrame, tokenizer_json: str, id_type: np.dtype, settings: Packing) -> DataFrame:
-    """Pieces of at most one sequence, with `repeat`: how often their task had met the doc_id before."""
+    """Pieces of at most one sequence, with `repeat`: how often their task had lately met the doc_id."""
     declared = StructType.fromDDL(f"{_PIECES}, repeat bigint")
     schema, end = to_arrow_schema(declared), np.array(settings.end_id, id_type).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = Encoder(tokenizer_json), Counter()
         for chunk in (batch[part] for batch in batches for part in chunks_of(batch["text"], _TEXT_BYTES_AT_ONCE)):
+            if len(seen) > _MAX_REMEMBERED_IDS:
+                seen.clear()
             ids, bounds = encoder.encode(chunk["text"])
             pieces = []
             for doc_id, own in zip(chunk["doc_id"].to_pylist(), np.split(ids.astype(id_type), bounds[1:-1])):

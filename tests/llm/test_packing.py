@@ -84,6 +84,14 @@ def test_equal_awkward_lengths_are_cut_to_fit_whatever_the_partitioning(spark, t
     assert rows_of(pieces) == rows_of(pack_documents(docs.repartition(3), tokenizer_json, packing))
 
 
+@pytest.mark.parametrize(("text", "n_tasks"), [("'the same text'", 1), ("concat('text number ', id)", 16)])
+def test_rows_without_an_id_do_not_meet_in_one_group(spark, tokenizer_json, text, n_tasks):
+    docs = spark.range(16, numPartitions=n_tasks).selectExpr("CAST(NULL AS BIGINT) AS doc_id", f"{text} AS text")
+    pieces = pack_documents(docs, tokenizer_json, Packing(pieces_per_group=2))
+    per_sequence = Counter(rows_of(pieces, "sequence_id"))
+    assert per_sequence.total() == 16 and max(per_sequence.values()) < 8
+
+
 def test_sequences_are_assembled_and_padded(spark, no_docs, tokenizer_json):
     texts = [prose(1, 3), prose(2, 4)]
     pieces = pack_documents(documents(spark, enumerate(texts)), tokenizer_json, Packing(64))
