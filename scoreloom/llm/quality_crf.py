@@ -24,6 +24,7 @@ from scoreloom.llm.linear_chain import forward_backward
 from scoreloom.llm.texts import Columns, per_chunk, per_text
 
 _PENALTY = 0.1
+_MAX_SHARE_OF_LINES = 0.1
 
 
 @dataclass(frozen=True)
@@ -57,18 +58,28 @@ def fit_quality(
 ) -> QualityModel:
     """Fit by conditional likelihood to a bounded sample of `labels` (doc_id, label: 1 if good).
 
-    `max_lines` bounds the sample's lines, whose features are held in one process. `draw_examples` says how nulls
-    and repeats are treated. Without examples, every line is good with a chance of one half.
+    `max_lines` bounds the sample's lines, whose features are held in one process. An example is taken whole or not
+    at all, and none may fill over a tenth of that bound. `draw_examples` says how nulls and repeats are treated.
+    Without examples, every line is good with a chance of one half.
     """
     examples = draw_examples(docs, labels.withColumn("label", (F.col("label").cast("int") == 1).cast("int")), sample)
     schema = "example bigint, place bigint, label int, " + ", ".join(f"{name} double" for name in FEATURE_NAMES)
-    lines = per_chunk(examples, _line_rows, schema).orderBy("example", "place").limit(max_lines).toArrow()
+    measured = per_chunk(_fitting_in(examples, max_lines), _line_rows, schema).toArrow()
+    lines = measured.sort_by([("example", "ascending"), ("place", "ascending")])
     pair_starts = np.flatnonzero(lines["place"].to_numpy() == 0)[::2]
     lengths = np.diff(pair_starts, append=len(lines))
     features = _with_neighbours(np.array([lines[name].to_numpy() for name in FEATURE_NAMES]), lengths)
     return _fit(features, lines["label"].to_numpy(), lengths)
 
 
+def _fitting_in(examples: DataFrame, max_lines: int) -> DataFrame:
+    n_lines = F.regexp_count("text", F.lit("\n")) + 1
+    modest = examples.where(n_lines <= max_lines * _MAX_SHARE_OF_LINES)
+    sizes = modest.select("example", n_lines.alias("n_lines")).toArrow().sort_by("example")
+    surplus = sizes["example"].filter(np.cumsum(sizes["n_lines"].to_numpy()) > max_lines)
+    return modest.where(F.col("example") < surplus[0].as_py()) if len(surplus) else modest
+
+
 def _line_rows(examples: pa.RecordBatch) -> Columns:
     lines = measure_lines(examples["text"])
     owner, place = expand(lines.per_text)

@@ -45,6 +45,15 @@ def test_a_bad_stretch_is_found_and_weighs_by_its_length(spark, model):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=list(map(len, text.split("\n")))), 1e-6)
 
 
+def test_very_long_examples_do_not_crowd_out_the_others(spark):
+    docs = [(number, (junk if number % 2 else prose)(number, 60)) for number in range(50)]
+    docs += [(number, prose(number, 600, words_per_line=3)) for number in range(50, 450)]
+    labels = local_frame(spark, [(number, int("|" not in text)) for number, text in docs], "doc_id bigint, label int")
+    fitted = fit_quality(documents(spark, docs), labels, max_lines=200)
+    scores = dict(rows_of(fitted.score(documents(spark, [(0, junk(900, 60)), (1, prose(901, 60))])), "doc_id", "score"))
+    assert scores[0] < 0.1 and scores[1] > 0.9
+
+
 def test_odd_rows_are_scored_each_by_itself(model, odd_docs):
     scores = rows_of(model.score(odd_docs.coalesce(1)), "doc_id", "score")
     assert in_order(row[:1] for row in scores) == in_order(doc[:1] for doc in ODD_DOCUMENTS)
