@@ -1,4 +1,4 @@
-"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model of their own corpus.
+"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a model of a corpus.
 
 Every token is predicted from its neighbours on both sides, through a class as in Brown et al. (1992):
 
@@ -36,8 +36,8 @@ _ID_TYPE = np.dtype("<u2")
 class MaskedLanguageModel:
     """The commonest `n_embedded` tokens have an embedding of their own; the others share that of their class.
 
-    At most `n_ranked` tokens are ranked into classes and sent to the tasks. The rest form one further class.
-    With no averagings nothing is trained, and a token's chance is its frequency in the corpus.
+    At most `n_ranked` tokens are ranked into classes and sent to the tasks. The rest, and all that occur only once,
+    form one further class. With no averagings nothing is trained, and a token's chance is its corpus frequency.
     """
 
     radius: int = 2
@@ -55,24 +55,28 @@ class MaskedLanguageModel:
             raise ConfigError("radius must be positive, n_classes at least 2, and n_embedded + n_classes below 65536")
 
 
-def pseudo_likelihoods(docs: DataFrame, model: MaskedLanguageModel = MaskedLanguageModel()) -> DataFrame:
+def pseudo_likelihoods(
+    docs: DataFrame, model: MaskedLanguageModel = MaskedLanguageModel(), learn_from: DataFrame | None = None
+) -> DataFrame:
     """Per row of `docs`: doc_id, n_tokens, `log_likelihood` and `perplexity`: high for odd, low for monotonous text.
 
     `log_likelihood` is the sum of the natural logarithms of all its tokens' chances, A-Z being lower-cased, and
     `perplexity` is exp of minus their mean. A null or empty text has no tokens, the sum 0 and a null perplexity.
     Every input row is learned from and gives one output row, also if it is repeated or its doc_id is null. No
     rows give no rows. Beyond rounding, the scores do not depend on how the input is partitioned.
+
+    With `learn_from`, the model is of those documents instead, such as a trusted source or a training split. A
+    token that they lack is as likely as one that they have once; if they have no tokens, all are equally likely.
     """
-    run, docs = Run.scratch(docs.sparkSession, "masked_lm"), id_and_text(docs)
-    chunk_counts = per_chunk(docs.select("text"), _count_tokens, "token bigint, n bigint")
+    run, corpus = Run.scratch(docs.sparkSession, "masked_lm"), id_and_text(docs if learn_from is None else learn_from)
+    chunk_counts = per_chunk(corpus.select("text"), _count_tokens, "token bigint, n bigint")
     counts = run.table("counts", lambda: chunk_counts.groupBy("token").agg(F.sum("n").alias("n")))
     vocabulary = _Vocabulary(counts, model)
-    encoding = per_text(vocabulary.encode, "n_tokens bigint, ids binary, within_classes double, unranked array<bigint>")
-    numbered = docs.select("doc_id", encoding.alias("encoded")).withColumn("row", F.monotonically_increasing_id())
-    encoded = run.table("encoded", lambda: numbered.select("row", "doc_id", "encoded.*"))
+    encoded = run.table("encoded", lambda: _encoded(id_and_text(docs), vocabulary))
+    examples = encoded if learn_from is None else run.table("examples", lambda: _encoded(corpus, vocabulary))
     sizes = model.n_classes, model.radius, model.embedding_size, model.hidden_size
     network = WindowNetwork(vocabulary.class_of_id, *sizes)
-    weights = _train(network, encoded, vocabulary.class_counts, model)
+    weights = _train(network, examples, vocabulary.class_counts, model)
 
     @F.arrow_udf("double")
     def of_classes(ids: pa.Array) -> pa.Array:
@@ -82,7 +86,7 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedLanguageModel = MaskedLangu
             sums.append(sum_between(network.log_probabilities(weights, network.stream(values, bounds)), bounds))
         return pa.array(np.concatenate(sums))
 
-    # A token that is too rare to be ranked cannot be a hot key.
+    # Only a token that is rare in another corpus can be a hot key here, and adaptive execution splits that.
     unranked = encoded.select("row", F.explode("unranked").alias("token")).join(counts, "token")
     log_counts = unranked.groupBy("row").agg(F.sum(F.log("n")).alias("log_counts"))
     scored = encoded.select("row", "doc_id", "n_tokens", (of_classes("ids") + F.col("within_classes")).alias("known"))
@@ -92,6 +96,12 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedLanguageModel = MaskedLangu
     return joined.select("doc_id", "n_tokens", total.alias("log_likelihood"), perplexity.alias("perplexity"))
 
 
+def _encoded(docs: DataFrame, vocabulary: "_Vocabulary") -> DataFrame:
+    encoding = per_text(vocabulary.encode, "n_tokens bigint, ids binary, within_classes double, unranked array<bigint>")
+    numbered = docs.select("doc_id", encoding.alias("encoded")).withColumn("row", F.monotonically_increasing_id())
+    return numbered.select("row", "doc_id", "encoded.*")
+
+
 def _count_tokens(chunk: pa.RecordBatch) -> Columns:
     tokens, counts = np.unique(Tokens(chunk["text"], _TOKEN_BYTES).hashes().view(np.int64), return_counts=True)
     return {"token": tokens, "n": counts}
@@ -132,7 +142,7 @@ def _commonest(counts: DataFrame, max_tokens: int) -> tuple[pa.Table, int]:
     min_count, n_tokens, n_others = math.inf, 0, 0
     for _, least, in_band, occurrences in sorted(bands.collect(), reverse=True):
         n_tokens += in_band
-        if n_tokens <= max_tokens:
+        if n_tokens <= max_tokens and least > 1:
             min_count = least
         else:
             n_others += occurrences

@@ -14,6 +14,7 @@ PADDING = 0
 
 _STRIP_TOKENS, _STRIPS_PER_STEP = 64, 32
 _MIN_STEPS = 100
+_COUNT_OF_EMPTY_CLASS = 1e-9
 _MOMENTUM, _SQUARES_DECAY, _EPSILON = 0.9, 0.99, 1e-6
 
 
@@ -41,7 +42,7 @@ class WindowNetwork:
         layers, random = self._layers(weights), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        layers.output_bias[:] = np.log(np.maximum(class_counts, _EPSILON) / max(class_counts.sum(), 1))
+        layers.output_bias[:] = np.log(np.maximum(class_counts, _COUNT_OF_EMPTY_CLASS) / max(class_counts.sum(), 1))
         return weights
 
     def stream(self, ids: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

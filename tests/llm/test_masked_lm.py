@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,6 +64,25 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert pseudo_likelihoods(no_docs).collect() == []
 
 
+def test_a_token_that_the_other_corpus_lacks_counts_as_seen_once(spark, no_docs):
+    docs, counts_only = documents(spark, enumerate(["a", "b", "unseen", None])), MaskedLanguageModel(n_averagings=0)
+    for corpus, chances in [(documents(spark, [(9, "a a a b")]), [3 / 4, 1 / 4, 1 / 4]), (no_docs, [1 / 64] * 3)]:
+        scores = dict(rows_of(pseudo_likelihoods(docs, counts_only, learn_from=corpus), "doc_id", "log_likelihood"))
+        assert scores == pytest.approx(dict(enumerate([*np.log(chances), 0])), 1e-5)
+
+
+def test_held_out_documents_score_better_than_their_words_shuffled(spark, corpus_dir):
+    larger = str(Path(corpus_dir).with_name("sf0.1"))
+    docs, labels = (queries.read_table(spark, larger, name) for name in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").where("doc_id % 4 = 0 AND quality = 1")
+    texts = [words for (text,) in rows_of(good, "text") if len(words := text.split()) >= 50]
+    shuffled = [random.Random(0).sample(words, len(words)) for words in texts]
+    training = docs.where("doc_id % 4 != 0")
+    scores = pseudo_likelihoods(documents(spark, enumerate(map(" ".join, texts + shuffled))), learn_from=training)
+    as_written, disordered = scores.toArrow().sort_by("doc_id")["log_likelihood"].to_numpy().reshape(2, -1)
+    assert len(texts) > 300 and (as_written > disordered).mean() > 0.95
+
+
 def test_query_beats_word_frequencies_alone(spark, corpus_dir):
     docs, counts_only = queries.read_table(spark, corpus_dir, "documents"), MaskedLanguageModel(n_averagings=0)
     results = queries.language_model_scores(spark, corpus_dir), pseudo_likelihoods(docs, counts_only)
