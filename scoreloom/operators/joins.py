@@ -4,8 +4,9 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from scoreloom.functions.json_values import nested_literal
 from scoreloom.operators.frames import MAX_LOCAL_ROWS
@@ -16,6 +17,7 @@ SAMPLE_SHARE = 0.001
 _MAX_SALTED_KEYS = 1_000
 _MAX_SALTS = 10_000
 _MAX_BROADCAST_BYTES = 32 * 2**20
+_FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -67,10 +69,10 @@ def size_checked(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> Summary:
     Spark sizes an aggregate by its input, so left alone it would shuffle a whole table to join it with
     a few rows of its own totals.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
+    head = _withheld_if_too_long(summary.limit(max_rows + 1)).toArrow()
+    if head.num_rows > max_rows or head["_fits"].null_count or head.nbytes > _MAX_BROADCAST_BYTES:
         return Summary(summary, is_small=False)
-    return Summary(summary.sparkSession.createDataFrame(head, summary.schema), is_small=True)
+    return Summary(summary.sparkSession.createDataFrame(head.drop_columns("_fits"), summary.schema), is_small=True)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
@@ -83,10 +85,24 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     It spares a following join the shuffle of a large table for the sake of a small batch.
     """
+    if _will_be_broadcast(stored):
+        return stored
     keys = size_checked(batch.select(key).distinct())
     return stored.join(keys.join_side(), key, "left_semi") if keys.is_small else stored
 
 
+def _withheld_if_too_long(head: DataFrame) -> DataFrame:
+    """A limited number of rows with `_fits`. If their texts and lists are too long to fetch, it and those are null."""
+    varying = [field.name for field in head.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if not varying:
+        return head.withColumn("_fits", F.lit(True))
+    size = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in varying)))
+    # The rows are in one task already, unless Spark knew them to be few and left out their limit.
+    fits = F.sum(size).over(Window.partitionBy(F.spark_partition_id())) <= _MAX_BROADCAST_BYTES
+    marked = head.coalesce(1).withColumn("_fits", F.when(fits, True))
+    return marked.withColumns({name: F.when(F.col("_fits"), F.col(name)) for name in varying})
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own check of the table's size spares the other side of a join its shuffle."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

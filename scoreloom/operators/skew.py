@@ -5,6 +5,7 @@ groups times values.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,41 +15,71 @@ from scoreloom.functions.histograms import N_BINS, bin_number, histogram, jensen
 from scoreloom.operators.cumulative import bucket_bounds, counts_below
 from scoreloom.operators.distances import categories_of, numbers_of, share_gap
 from scoreloom.operators.frames import evaluate_once, union_all
-from scoreloom.operators.joins import Summary, size_checked
+from scoreloom.operators.joins import Summary, broadcast_if_small, narrowed, size_checked
 
 # Each holds a thousand bucket bounds.
 _MAX_BROADCAST_SPANS = 4_000
 
 
-def skew_from_baseline(baseline: DataFrame, counts: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:
-    """Rows of `by`, feature and distance, wherever both the group and the baseline have values.
+class Baseline:
+    """Training counts, one row per value as `value_counts` gives them, for judging groups of the columns `by`.
 
-    Both inputs are counts with one row per value, as `value_counts` gives them. If the baseline has some of the
-    columns `by`, such as a model's name, each group is compared with the part that agrees with it in those.
+    If the counts have some of those columns, such as a model's name, each group is compared with the part that
+    agrees with it in those. What needs a shuffle of the counts is worked out once, so a stream should keep its
+    `Baseline` from one micro-batch to the next.
     """
-    keys = [*by, "feature"]
-    shared = [name for name in keys if name in baseline.columns]
-    measures = [(_category_skew, categories_of, features.categorical), (_number_skew, numbers_of, features.numeric)]
-    return union_all(
-        measure(values_of(baseline, names), values_of(counts, names), keys, shared)
-        for measure, values_of, names in measures
-        if names
-    )
+
+    def __init__(self, counts: DataFrame, features: Features, by: Sequence[str]):
+        self._counts, self._features, self._keys = counts, features, [*by, "feature"]
+        self._shared = [name for name in self._keys if name in counts.columns]
+
+    def skew_of(self, counts: DataFrame) -> DataFrame:
+        """Rows of `by`, feature and distance, wherever both the group and the baseline have values."""
+        distances = []
+        if names := self._features.categorical:
+            sides = categories_of(self._counts, names), categories_of(counts, names)
+            distances.append(_category_skew(*sides, self._levels, self._keys, self._shared))
+        if names := self._features.numeric:
+            sides = numbers_of(self._counts, names), numbers_of(counts, names)
+            distances.append(_number_skew(*sides, self._spans, self._keys, self._shared))
+        return union_all(distances)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Each feature's number of values that are not null, as `n`."""
+        return broadcast_if_small(categories_of(self._counts).groupBy(*self._shared).agg(F.sum("n").alias("n")))
+
+    @cached_property
+    def _levels(self) -> Summary:
+        return size_checked(_levels(categories_of(self._counts, self._features.categorical), self._shared))
+
+    @cached_property
+    def _spans(self) -> Summary:
+        value, numbers = F.col("feature_value"), numbers_of(self._counts, self._features.numeric)
+        extent = [F.min(value).alias("base_lo"), F.max(value).alias("base_hi"), bucket_bounds(value).alias("bounds")]
+        return size_checked(numbers.groupBy(*self._shared).agg(*extent), _MAX_BROADCAST_SPANS)
+
+
+def skew_from_baseline(baseline: DataFrame, counts: DataFrame, features: Features, by: Sequence[str]) -> DataFrame:
+    """`Baseline.skew_of`, for a baseline that is used once."""
+    return Baseline(baseline, features, by).skew_of(counts)
 
 
-def _category_skew(baseline: DataFrame, counts: DataFrame, keys: list[str], shared: list[str]) -> DataFrame:
+def _category_skew(
+    baseline: DataFrame, counts: DataFrame, levels: Summary, keys: list[str], shared: list[str]
+) -> DataFrame:
     """The largest share gap lies either at a value that the group has or at the commonest one it lacks.
 
     A value's *level* is its count in the baseline. The commonest lacking value is on a level that the group
     fills only partly, on the level just below one that it has, or on the top level.
     """
-    level = F.col("level")
+    level, known = F.col("level"), narrowed(baseline, counts, "feature_value")
     seen = (
-        counts.join(baseline.withColumnRenamed("n", "level"), [*shared, "feature_value"], "left")
+        counts.join(known.withColumnRenamed("n", "level"), [*shared, "feature_value"], "left")
         .fillna(0, "level")
         .groupBy(*keys, level)
         .agg(F.count("*").alias("n_seen"), F.sum("n").alias("n"), F.min("n").alias("fewest"), F.max("n").alias("most"))
-        .join(_levels(baseline, shared), [*shared, "level"])
+        .join(levels.join_side(), [*shared, "level"])
     )
     group = Window.partitionBy(*keys)
     lacking = F.greatest(
@@ -78,11 +109,11 @@ def _levels(baseline: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _number_skew(baseline: DataFrame, counts: DataFrame, keys: list[str], shared: list[str]) -> DataFrame:
+def _number_skew(
+    baseline: DataFrame, counts: DataFrame, spans: Summary, keys: list[str], shared: list[str]
+) -> DataFrame:
     """A group that leaves the baseline's range has bins of its own, but costs the baseline only their ten ends."""
     value, lo, hi, bins = F.col("feature_value"), F.col("lo"), F.col("hi"), [*shared, "lo", "hi"]
-    extent = [F.min(value).alias("base_lo"), F.max(value).alias("base_hi"), bucket_bounds(value).alias("bounds")]
-    spans = size_checked(baseline.groupBy(*shared).agg(*extent), _MAX_BROADCAST_SPANS)
     ranges = size_checked(
         counts.groupBy(*keys)
         .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from scoreloom.operators.attribution import term_attribution_skew
 from scoreloom.operators.distances import feature_distances, pair_with_previous
 from scoreloom.operators.distributions import value_counts
 from scoreloom.operators.requests import next_window_start
-from scoreloom.operators.skew import skew_from_baseline
+from scoreloom.operators.skew import Baseline
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.runs import Run
 
@@ -56,9 +57,12 @@ class SkewCheck:
     def __call__(self, statistics: DataFrame) -> DataFrame:
         limits = {model.model_name: model.online_skew_thresholds(self.features) for model in self.models}
         thresholds = threshold_table(statistics.sparkSession, limits, self.features)
-        distances = skew_from_baseline(self.baseline, statistics, self.features, WINDOW)
         windows = statistics.where(F.col("feature").isNull()).select(*WINDOW)
-        return check_distances(windows.join(thresholds, "model_name"), distances)
+        return check_distances(windows.join(thresholds, "model_name"), self._training.skew_of(statistics))
+
+    @cached_property
+    def _training(self) -> Baseline:
+        return Baseline(self.baseline, self.features, WINDOW)
 
 
 @dataclass(frozen=True)

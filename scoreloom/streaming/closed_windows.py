@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.features import Features
 from scoreloom.operators.alerts import Thresholds, check_distances, threshold_table
 from scoreloom.operators.requests import WINDOW_KEYS, arrived_late, window_statistics, with_monitoring_window
-from scoreloom.operators.skew import skew_from_baseline
+from scoreloom.operators.skew import Baseline
 from scoreloom.sources.runs import Run
 from scoreloom.sources.tables import Change
 from scoreloom.streaming.checks import SkewCheck
@@ -28,7 +28,8 @@ class ClosedWindowMonitor(RequestJob):
 
     def __init__(self, run: Run, features: Features, baseline: DataFrame, thresholds: Thresholds, grace: timedelta):
         super().__init__(run)
-        self.features, self.baseline, self.thresholds, self.grace = features, baseline, thresholds, grace
+        self.features, self.thresholds, self.grace = features, thresholds, grace
+        self.baseline = Baseline(baseline, features, WINDOW_KEYS)
         tallies = ", ".join(f"{name} bigint" for name in _TALLIES)
         self.statistics = self.daily_table("statistics", STATISTICS)
         self.traffic = self.daily_table(
@@ -65,6 +66,6 @@ class ClosedWindowMonitor(RequestJob):
         windows = closed.agg(*(F.sum(name).alias(name) for name in _TALLIES))
         monitored = windows.join(threshold_table(self.run.spark, self.thresholds, self.features), "model_name")
         if days := days_of(monitored.join(self.results.read(), [*WINDOW_KEYS, *_TALLIES], "left_anti")):
-            distances = skew_from_baseline(self.baseline, self.statistics.read(days), self.features, WINDOW_KEYS)
+            distances = self.baseline.skew_of(self.statistics.read(days))
             checks = check_distances(monitored.where(F.col(DAY).isin(days)), distances)
             self.results.replace(checks.join(windows, list(WINDOW_KEYS)), self.run.change("close", n_requests), days)

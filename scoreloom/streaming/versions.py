@@ -1,6 +1,7 @@
 """A monitor that lasts across deployments: each request is judged against the version that served it."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from scoreloom.operators.alerts import DRIFT_TOLERANCE, threshold_table, with_an
 from scoreloom.operators.distances import categories_of
 from scoreloom.operators.frames import local_frame
 from scoreloom.operators.requests import window_statistics
-from scoreloom.operators.skew import skew_from_baseline
+from scoreloom.operators.skew import Baseline
 from scoreloom.settings import ModelSettings
 from scoreloom.sources.baselines import VERSION_KEY, FeatureBaselines, checksum
 from scoreloom.sources.runs import Run
@@ -67,13 +68,17 @@ class VersionMonitor(RequestJob):
         strays = _traffic(self.statistics.read()).join(self._registered(), list(VERSION_KEY), "left_anti")
         return strays.agg(F.sum("n")).first()[0] or 0
 
+    @cached_property
+    def _training(self) -> Baseline:
+        return Baseline(self.baselines.read(self.versions, self.features), self.features, _WINDOW)
+
     def _judge(self, days: Days, change: Change) -> None:
-        statistics, baseline = self.statistics.read(days), self.baselines.read(self.versions, self.features)
+        statistics = self.statistics.read(days)
+        served = categories_of(statistics).groupBy(*_WINDOW, "feature").agg(F.sum("n").alias("n"))
         checks = self._monitored(statistics)
-        for counts, keys, name in [(baseline, VERSION_KEY, "n_training"), (statistics, _WINDOW, "n_serving")]:
-            totals = categories_of(counts).groupBy(*keys, "feature").agg(F.sum("n").alias(name))
-            checks = checks.join(totals, [*keys, "feature"], "left").fillna(0, name)
-        distances = skew_from_baseline(baseline, statistics, self.features, _WINDOW)
+        for totals, keys, name in [(self._training.totals, VERSION_KEY, "n_training"), (served, _WINDOW, "n_serving")]:
+            checks = checks.join(totals.withColumnRenamed("n", name), [*keys, "feature"], "left").fillna(0, name)
+        distances = self._training.skew_of(statistics)
         checks = with_anomaly(checks.join(distances, [*_WINDOW, "feature"], "left"), DRIFT_TOLERANCE)
         self.results.replace(checks, change, days)
         self.alerts.replace(self.results.read(days).where("anomaly"), change, days)

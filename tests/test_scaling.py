@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.errors import TooLargeError
+from scoreloom.features import Features
 from scoreloom.operators.dedup import first_per_key
 from scoreloom.operators.frames import collect_bounded
-from scoreloom.operators.joins import broadcast_if_small, lookup, splittable_join
+from scoreloom.operators.joins import broadcast_if_small, lookup, size_checked, splittable_join
+from scoreloom.operators.skew import Baseline
 from scoreloom.queries import evaluation, explanations, inputs, log, monitoring, scoring, training
 from tests.helpers import executed_plan, session_settings
 
@@ -64,6 +66,36 @@ def test_broadcasts_and_collects_check_their_size(spark, table):
         collect_bounded(summary, "rows", max_rows=9)
 
 
+@pytest.mark.parametrize("wide", ["repeat(id, 50000)", "array(named_struct('text', repeat(id, 50000)))"])
+def test_few_but_long_rows_are_measured_before_they_are_fetched(spark, monkeypatch, wide):
+    summary, fetched = spark.range(100, 400, numPartitions=4).selectExpr("id", f"{wide} AS wide"), []
+    to_arrow = type(summary).toArrow
+
+    def recorded(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(summary), "toArrow", recorded)
+    assert not size_checked(summary).is_small
+    assert sum(table.nbytes for table in fetched) < 10_000
+    few = summary.where("id < 103")
+    assert size_checked(few).is_small and sorted(size_checked(few).rows.collect()) == few.collect()
+
+
+def test_a_kept_baseline_is_neither_summarised_nor_shuffled_again(spark, run):
+    def counts(numbers, *more):
+        return numbers.selectExpr("explode(array('kind', 'size')) feature", "string(id) feature_value", "1L n", *more)
+
+    stored = run.table("baseline", lambda: counts(spark.range(100_000)))
+    baseline = Baseline(stored, Features({"kind": "string", "size": "bigint"}), ["day"])
+    with session_settings(spark, NO_BROADCAST):
+        for day, n_values in enumerate([4, 5]):
+            distances = baseline.skew_of(counts(spark.range(n_values), f"{day} day"))
+            plan = executed_plan(distances)
+            assert "percentile_approx" not in plan and "LeftSemi, BuildRight" in plan
+            assert distances.where("feature = 'kind'").first().distance == pytest.approx(1 / n_values - 1e-5)
+
+
 def test_the_window_filter_reaches_the_scan(spark, shop_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         scan = executed_plan(log.prediction_window_filter(spark, shop_dir)).split("PushedFilters")[1]
