@@ -33,9 +33,11 @@ def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound, balanc
     docs, run = id_and_text(docs), Run.scratch(docs.sparkSession, "examples")
     one_each = labels.groupBy("doc_id").agg(F.max("label").alias("label")).dropna()
     known = run.table("labels", lambda: one_each.join(docs, "doc_id", "semi"))
-    strata = known.withColumn("stratum", F.col("label") if balanced else F.lit(True))
-    sized = strata.join(broadcast_if_small(strata.groupBy("stratum").count()), "stratum")
-    # About a document's place in its stratum, so those far beyond the bound need not take part in the sort.
+    if balanced:
+        sized = known.join(broadcast_if_small(known.groupBy("label").count()), "label")
+    else:
+        sized = known.withColumn("count", F.lit(known.count()))
+    # About a document's place among its rivals, so those far beyond the bound need not take part in the sort.
     place = (F.xxhash64(F.col("doc_id").cast("bigint")) / 2.0**64 + 0.5) * F.col("count")
     contenders = sized.where(place <= 2 * bound.documents + _SPARE_PLACES)
     chosen = contenders.orderBy(place, "doc_id").limit(bound.documents).select("doc_id", "label")
