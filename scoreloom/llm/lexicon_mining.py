@@ -1,13 +1,15 @@
 """Learning lexicon voters from labelled examples, for the abuse that no given voter knows.
 
-Spark counts every word and word stem of the examples and keeps the most telling. Lexicons are then picked from
-those by greedy set cover of the toxic examples, so that a term which only happens to accompany a better one,
-for instance in near-copies of one text, is left out.
+Spark indexes the words and word stems of the examples. Lexicons are picked from all of those by greedy set cover of
+the toxic examples, so that a term which only happens to accompany a better one, for instance in near-copies of one
+text, is left out. The most telling terms are fetched and picked from until one that was left behind could be better.
+Spark then counts again over the examples not yet covered, and so on until no term has enough evidence.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.llm.arrays import bounds_of, expand, mix, sum_between
+from scoreloom.llm.components import local_roots
 from scoreloom.llm.texts import Columns, per_chunk
 from scoreloom.llm.voters import DistinctWords, Lexicon, Voter, is_among, terms_of
+from scoreloom.operators.joins import broadcast_if_small
+from scoreloom.sources.runs import Run
 
-MAX_CANDIDATES = 5_000
+TERMS_PER_FETCH = 5_000
 
+_TOXIC_USES_PER_FETCH = 2**23
 _STEM_LENGTHS = range(3, 10)
 _COVERS = 2
 # A term's evidence is the log-likelihood ratio of its having this precision against its having the base rate.
@@ -27,6 +34,8 @@ _PRECISION = 0.9
 # By the number of different words that must have a stem. Fewer stems reach a higher one, so fewer do by chance.
 _MIN_EVIDENCE = {1: 10.0, 2: 7.0, 3: 5.0}
 _MIN_SHARE_OF_BEST = 0.02
+# Near-copies agree in a whole band of the MinHashes of their words, and in this share of all of them.
+_BANDS, _BAND_WIDTH, _MIN_AGREEMENT = 16, 4, 0.6
 
 
 def vetted(voters: Sequence[Voter], examples: DataFrame) -> list[Voter]:
@@ -51,56 +60,157 @@ def vetted(voters: Sequence[Voter], examples: DataFrame) -> list[Voter]:
 
 
 class LexiconMiner:
-    """Holds, for the best `MAX_CANDIDATES` terms, the examples (example, text, label) in which they occur."""
-
-    def __init__(self, examples: DataFrame):
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        base_rate = min((n_toxic + 1) / (n_examples + 2), _PRECISION)
-        per_toxic, per_clean = math.log(_PRECISION / base_rate), math.log((1 - _PRECISION) / (1 - base_rate))
-        found = per_chunk(examples, _terms, "example bigint, label int, term string, n_words bigint").select(
-            "term",
-            F.explode(F.sequence(F.lit(1), F.least("n_words", F.lit(max(_MIN_EVIDENCE))))).alias("min_words"),
-            "example",
-            "label",
-        )
-        evidence = (F.sum("label") * per_toxic + F.sum(1 - F.col("label")) * per_clean).alias("evidence")
-        promising = found.groupBy("term", "min_words").agg(evidence).where(F.col("evidence") > per_toxic)
-        best = promising.orderBy(F.desc("evidence"), "term", "min_words").limit(MAX_CANDIDATES)
-        occurrences = found.join(F.broadcast(best), ["term", "min_words"], "semi").groupBy("term", "min_words")
-        table = occurrences.agg(F.collect_list(F.struct("example", "label")).alias("found")).toArrow()
-        # Of terms with equal evidence, the longest is the least likely to occur in harmless words.
-        table = table.append_column("length", pc.utf8_length(pc.utf8_rtrim(table["term"], "*")))
-        table = table.sort_by([("length", "descending"), ("term", "ascending")])
-        lists = table["found"].combine_chunks()
-        self._terms, self._min_words = table["term"].to_pylist(), table["min_words"].to_numpy()
-        self._candidate = pc.list_parent_indices(lists).to_numpy()
-        self._example, labels = (column.to_numpy() for column in lists.flatten().flatten())
-        self._evidence = np.where(labels == 1, per_toxic, per_clean)
+    """Learns from examples (example, text, label). `terms_per_fetch` bounds memory and does not affect the result."""
+
+    def __init__(self, examples: DataFrame, terms_per_fetch: int = TERMS_PER_FETCH):
+        signed = per_chunk(examples, _signatures, "example bigint, label int, signature array<bigint>")
+        table = signed.toArrow().sort_by("example")
+        self._examples, toxic = table["example"].to_numpy(), table["label"].to_numpy() == 1
+        signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, _BANDS, _BAND_WIDTH)
+        self._scale = _Scale(toxic, _near_copy_groups(signatures))
+        self._terms_per_fetch = max(1, min(terms_per_fetch, _TOXIC_USES_PER_FETCH // max(1, int(toxic.sum()))))
+        self._index = Run.scratch(examples.sparkSession, "lexicons").table("index", lambda: self._indexed(examples))
 
     def lexicons(self, n_folds: int = 1, without_fold: int | None = None) -> list[Lexicon]:
         """Always the same number of lexicons, some maybe empty, learned from all examples or all but one fold."""
-        lexicons = []
-        for min_words, needed in _MIN_EVIDENCE.items():
-            usable = self._min_words == min_words
-            for number in range(1, _COVERS + 1):
-                terms = self._cover(usable[self._candidate] & (self._example % n_folds != without_fold), needed)
-                lexicons.append(Lexicon(f"learned_{number}_min_{min_words}", terms, min_words))
-                usable &= np.array([not any(_overlap(term, taken) for taken in terms) for term in self._terms], bool)
-        return lexicons
-
-    def _cover(self, counted: np.ndarray, needed: float) -> tuple[str, ...]:
-        """Take the term with the most evidence from examples that are not yet covered, while that is enough."""
-        terms = []
-        while (totals := np.bincount(self._candidate[counted], self._evidence[counted], 1)).max() >= needed:
+        counted, found = self._examples % n_folds != without_fold, {min_words: [] for min_words in _MIN_EVIDENCE}
+        for number in range(1, _COVERS + 1):
+            covers = [
+                _Cover(self._scale, min_words, needed, counted.copy(), terms_of(found[min_words]))
+                for min_words, needed in _MIN_EVIDENCE.items()
+            ]
+            unfinished = covers
+            while unfinished:
+                best, ceiling = self._most_telling(unfinished)
+                unfinished = [cover for cover in unfinished if not cover.extend(best, ceiling)]
+            for min_words, cover in zip(found, covers):
+                found[min_words].append(Lexicon(f"learned_{number}_min_{min_words}", tuple(cover.terms), min_words))
+        return [lexicon for lexicons in found.values() for lexicon in lexicons]
+
+    def _indexed(self, examples: DataFrame) -> DataFrame:
+        """The `holders` of every term that would have enough evidence if no clean example spoke against it."""
+        postings = partial(_postings, self._examples), "term string, min_words int, holders array<int>"
+        in_toxic = per_chunk(examples.where(F.col("label") == 1), *postings).groupBy("term", "min_words")
+        at_most = in_toxic.agg((F.sum(F.size("holders")) * self._scale.per_toxic).alias("evidence"))
+        needed = F.coalesce(*(F.when(F.col("min_words") == n, least) for n, least in _MIN_EVIDENCE.items()))
+        possible = at_most.where(F.col("evidence") >= needed).select("term", "min_words")
+        found = per_chunk(examples, *postings).join(broadcast_if_small(possible), ["term", "min_words"], "semi")
+        return found.groupBy("term", "min_words").agg(F.flatten(F.collect_list("holders")).alias("holders"))
+
+    def _most_telling(self, covers: Sequence["_Cover"]) -> tuple[pa.Table, float]:
+        """The terms with the most evidence as the covers now stand, and the most that any other term has."""
+
+        def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (cover.candidates(batch) for batch in batches for cover in covers)
+
+        counted = self._index.mapInArrow(recount, "term string, min_words int, holders array<int>, evidence double")
+        counted = counted.withColumn("length", F.length(F.rtrim("term", F.lit("*"))))
+        best = counted.orderBy(F.desc("evidence"), F.desc("length"), "term").limit(self._terms_per_fetch).toArrow()
+        return best, pc.min(best["evidence"]).as_py() if len(best) == self._terms_per_fetch else 0.0
+
+
+class _Scale:
+    """Weighs the evidence of examples, which are known by their places in the order of `example`."""
+
+    def __init__(self, toxic: np.ndarray, groups: np.ndarray):
+        self.toxic, self._groups = toxic, 2 * groups + toxic
+        # Near-copies of one toxic text must not make every other toxic example less telling.
+        rates = [(labels.sum() + 1) / (len(labels) + 2) for labels in (toxic, np.unique(self._groups) % 2)]
+        base_rate = min(*rates, _PRECISION)
+        self.per_toxic, self.per_clean = math.log(_PRECISION / base_rate), math.log((1 - _PRECISION) / (1 - base_rate))
+
+    def evidence(self, holders: pa.ListArray, counted: np.ndarray) -> np.ndarray:
+        """That of the counted examples in each list."""
+        places, bounds = holders.flatten().to_numpy(), bounds_of(holders.value_lengths().to_numpy())
+        n_all, n_toxic = (sum_between(among[places], bounds, np.int32) for among in (counted, counted & self.toxic))
+        return n_toxic * self.per_toxic + (n_all - n_toxic) * self.per_clean
+
+    def evidence_without_copies(self, places: np.ndarray) -> float:
+        """That of some examples if near-copies with the same label count once."""
+        return np.where(np.unique(self._groups[places]) % 2, self.per_toxic, self.per_clean).sum()
+
+
+@dataclass
+class _Cover:
+    """A lexicon in the making. `counted` marks the examples not yet covered; no term may overlap a `taken` one."""
+
+    scale: _Scale
+    min_words: int
+    needed: float
+    counted: np.ndarray
+    taken: list[str]
+    terms: list[str] = field(default_factory=list)
+
+    def candidates(self, index: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows of the index that this cover may use, with their `evidence`, if they have any."""
+        rows = index.filter(pc.equal(index["min_words"], self.min_words))
+        evidence = self.scale.evidence(rows["holders"], self.counted)
+        rows = rows.append_column("evidence", pa.array(evidence)).filter(evidence > 0)
+        return rows.filter(~_overlap(rows["term"], self.taken))
+
+    def extend(self, fetched: pa.Table, ceiling: float) -> bool:
+        """Take the term with the most evidence while that is enough, and say whether the cover is complete.
+
+        `ceiling` is the most evidence of a term that was not fetched. Once such a term could win, it takes a recount.
+        """
+        # Of terms with equal evidence, the longest is the least likely to occur in harmless words.
+        rows = fetched.filter(pc.equal(fetched["min_words"], self.min_words))
+        rows = rows.sort_by([("length", "descending"), ("term", "ascending")])
+        holders, as_fetched, gain = rows["holders"].combine_chunks(), rows["evidence"].to_numpy(), 0.0
+        while (totals := self.scale.evidence(holders, self.counted)).max(initial=0) >= self.needed:
             best = totals.argmax()
-            terms.append(self._terms[best])
-            needed = max(needed, _MIN_SHARE_OF_BEST * totals[best])
-            counted = counted & ~np.isin(self._example, self._example[self._candidate == best])
-        return tuple(terms)
+            if totals[best] <= ceiling + gain and (gain or totals[best] < as_fetched[best]):
+                return False
+            covered = holders[best].values.to_numpy()
+            covered = covered[self.counted[covered]]
+            self.terms.append(rows["term"][best].as_py())
+            self.needed = max(self.needed, _MIN_SHARE_OF_BEST * self.scale.evidence_without_copies(covered))
+            self.counted[covered] = False
+            # A clean example that is covered no longer speaks against any other term.
+            gain -= self.scale.per_clean * np.count_nonzero(~self.scale.toxic[covered])
+        return ceiling + gain < self.needed
+
+
+def _overlap(terms: pa.Array, taken: Sequence[str]) -> np.ndarray:
+    """Which terms begin with a taken one or are the beginning of one."""
+    stems, taken = pc.utf8_rtrim(terms, "*"), [term.rstrip("*") for term in taken]
+    beginnings = pa.array([term[:end] for term in taken for end in range(1, len(term))], stems.type)
+    shorter = pc.is_in(stems, beginnings).to_numpy(zero_copy_only=False)
+    return shorter | is_among(stems, [f"{term}*" for term in taken])
+
+
+def _signatures(chunk: pa.RecordBatch) -> Columns:
+    """The MinHashes of each example's words."""
+    words = DistinctWords(chunk["text"])
+    hashes, (with_words, starts) = words.hashes(), np.unique(words.text_numbers, return_index=True)
+    least = np.zeros((len(chunk), _BANDS * _BAND_WIDTH), np.uint64)
+    for number, multiplier in enumerate(mix(np.arange(least.shape[1], dtype=np.uint64)) | 1):
+        least[with_words, number] = np.minimum.reduceat(hashes * multiplier, starts)
+    return {"example": chunk["example"], "label": chunk["label"], "signature": list(least.view(np.int64))}
+
+
+def _near_copy_groups(signatures: np.ndarray) -> np.ndarray:
+    """For each example, the first of its group of near-copies."""
+
+    def links(band: int) -> tuple[np.ndarray, np.ndarray]:
+        _, firsts, buckets = np.unique(signatures[:, band], axis=0, return_index=True, return_inverse=True)
+        first = firsts[buckets.ravel()]
+        alike = np.flatnonzero((signatures == signatures[first]).mean(axis=(1, 2)) >= _MIN_AGREEMENT)
+        return alike, first[alike]
+
+    return local_roots(len(signatures), map(links, range(_BANDS)))
 
 
-def _overlap(first: str, second: str) -> bool:
-    return first.startswith(second.rstrip("*")) or second.startswith(first.rstrip("*"))
+def _postings(examples: np.ndarray, chunk: pa.RecordBatch) -> Columns:
+    """For each term and `min_words`, the places among `examples` of those with at least so many words that have it."""
+    found, most = _terms(chunk), max(_MIN_EVIDENCE)
+    terms = pc.dictionary_encode(found["term"])
+    uses, further_words = expand(np.minimum(found["n_words"], most))
+    keys = terms.indices.to_numpy().astype(np.int64)[uses] * most + further_words
+    pairs = np.sort(keys << 32 | np.searchsorted(examples, found["example"].to_numpy())[uses])
+    keys, sizes = np.unique(pairs >> 32, return_counts=True)
+    holders = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32))
+    return {"term": terms.dictionary.take(keys // most), "min_words": keys % most + 1, "holders": holders}
 
 
 def _terms(chunk: pa.RecordBatch) -> Columns:
@@ -116,6 +226,5 @@ def _terms(chunk: pa.RecordBatch) -> Columns:
         holders.append(pairs >> 32)
         terms.append(stems.dictionary.take(pairs & 0xFFFFFFFF))
         counts.append(n_words)
-    examples = chunk.select(["example", "label"]).take(np.concatenate(holders))
     spelled = pa.concat_arrays(terms).cast(pa.string())
-    return {"example": examples["example"], "label": examples["label"], "term": spelled, "n_words": np.hstack(counts)}
+    return {"example": chunk["example"].take(np.concatenate(holders)), "term": spelled, "n_words": np.hstack(counts)}

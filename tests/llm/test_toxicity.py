@@ -1,6 +1,8 @@
 """The abusive texts here are made up, and so are the words that stand for slurs."""
 
+import string
 import zlib
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +10,9 @@ import pytest
 
 from scoreloom.llm import queries
 from scoreloom.llm.label_model import fit_label_model
+from scoreloom.llm.lexicon_mining import LexiconMiner
 from scoreloom.llm.toxicity import fit_toxicity
-from scoreloom.llm.voters import DistinctWords, Lexicon, Pattern, cast_votes
+from scoreloom.llm.voters import DistinctWords, Lexicon, Pattern, cast_votes, terms_of
 from scoreloom.operators.frames import local_frame
 from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, held_out_rows, prose
@@ -48,6 +51,32 @@ def test_labels_add_unknown_stems_and_weed_out_harmless_terms(spark):
     assert [score > 0.5 for _, score in rows_of(model.score(unseen), "doc_id", "score")] == [True, False, False]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_stems(spark):
+    chance = Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(1_000)]
+    copies = [" ".join([*words[:number], f"edit{number}", *words[number + 20 :]]) for number in range(400)]
+    slurs = [f"zorg{ending}" for ending in "abcdefg" * 5] + [f"quux{ending}" for ending in "abcdefg"]
+    texts = copies + [f"{prose(number, 30)} {slur}" for number, slur in enumerate(slurs + [""] * 500)]
+    labels = [(number, int(number < len(copies) + len(slurs))) for number in range(len(texts))]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, labels))
+    # The rarer stem is in fewer than 2% as many examples as any word of the long text.
+    assert {"zorg*", "quux*"} <= set(terms_of(model.voters))
+    unseen = [f"{prose(1_000, 30)} {word}" for word in ("Zorgish!", "quuxling", "")] + [" ".join(words)]
+    scores = sorted(rows_of(model.score(documents(spark, enumerate(unseen))), "doc_id", "score"))
+    assert [score >= queries.SCORE_CUTOFF for _, score in scores] == [True, True, False, True]
+
+
+def test_lexicons_do_not_depend_on_how_many_terms_are_fetched_at_once(spark):
+    chance, stems, rows = Random(0), ["zorg", "quux", "blick", "snarf"], []
+    for number in range(400):
+        slurs = [stem + chance.choice("abcdef") for stem in chance.choices(stems, k=4) if number % 5 == 0]
+        rows.append((number, " ".join([prose(number, 30), *slurs]), int(bool(slurs) and number % 55 > 0)))
+    examples = local_frame(spark, rows, "example bigint, text string, label int")
+    at_once = LexiconMiner(examples).lexicons()
+    assert len(terms_of(at_once)) > 5
+    assert LexiconMiner(examples, terms_per_fetch=3).lexicons() == at_once
+
+
 def test_odd_rows_without_any_label(spark):
     insults = [(100 + number, f"{prose(number, 20)} You are such an idiot, pathetic scum.") for number in range(5)]
     docs = documents(spark, ODD_DOCUMENTS + insults + [(200, prose(6, 60_000) + " idiot scum")])
