@@ -24,18 +24,20 @@ from scoreloom.errors import ConfigError
 from scoreloom.llm.arrays import bounds_of, sum_between
 from scoreloom.llm.documents import id_and_text
 from scoreloom.llm.texts import Columns, Tokens, byte_table, chunks_of, cut_bytes, per_chunk, per_text, raw_bytes
-from scoreloom.llm.window_network import WindowNetwork
+from scoreloom.llm.window_network import ID_BITS, WindowNetwork
 from scoreloom.sources.runs import Run
 
 # Words are runs of letters and digits; any other visible ASCII character is a token by itself.
 _TOKEN_BYTES = byte_table(rb"[0-9a-z\x80-\xff]", rb"[\x21-\x7e]")
-_ID_TYPE = np.dtype("<u2")
+_ID_TYPE = np.dtype("<u4")
+_WEIGHTS_PER_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """The commonest `n_embedded` tokens have an embedding of their own; the others share that of their class.
+    """The commonest `n_embedded` tokens have an embedding of their own, and all others a hashed one.
 
+    A hashed embedding is that of the token's class plus that of the one of `n_buckets` that its hash falls into.
     At most `n_ranked` tokens are ranked into classes and sent to the tasks. The rest, and all that occur only once,
     form one further class. With no averagings nothing is trained, and a token's chance is its corpus frequency.
     """
@@ -49,10 +51,13 @@ class MaskedLanguageModel:
     tokens_per_shard: int = 2_000_000
     n_averagings: int = 3
     learning_rate: float = 0.01
+    n_buckets: int = 65_535
 
     def __post_init__(self) -> None:
-        if self.radius < 1 or self.n_classes < 2 or self.n_embedded + self.n_classes > np.iinfo(_ID_TYPE).max:
+        if self.radius < 1 or self.n_classes < 2 or self.n_embedded + self.n_classes >= 2**ID_BITS:
             raise ConfigError("radius must be positive, n_classes at least 2, and n_embedded + n_classes below 65536")
+        if not 0 < self.n_buckets <= np.iinfo(_ID_TYPE).max >> ID_BITS:
+            raise ConfigError("n_buckets must be from 1 to 65535")
 
 
 def pseudo_likelihoods(
@@ -74,7 +79,7 @@ def pseudo_likelihoods(
     vocabulary = _Vocabulary(counts, model)
     encoded = run.table("encoded", lambda: _encoded(id_and_text(docs), vocabulary))
     examples = encoded if learn_from is None else run.table("examples", lambda: _encoded(corpus, vocabulary))
-    sizes = model.n_classes, model.radius, model.embedding_size, model.hidden_size
+    sizes = model.n_classes, model.radius, model.embedding_size, model.hidden_size, 1 + model.n_buckets
     network = WindowNetwork(vocabulary.class_of_id, *sizes)
     weights = _train(network, examples, vocabulary.class_counts, model)
 
@@ -121,6 +126,7 @@ class _Vocabulary:
         self._ids = (1 + np.append(model.n_classes + np.arange(n_embedded), classes[n_embedded:])).astype(_ID_TYPE)
         self._log_shares = np.log(np.append(frequencies, 1) / np.maximum(self.class_counts[classes], 1))
         self._hashes = pd.Index(ranked["token"].to_numpy())
+        self._n_embedded, self._n_buckets = n_embedded, model.n_buckets
 
     def encode(self, texts: pa.Array) -> Columns:
         """`within_classes` is the sum of log(count(token) / count(class)), with 1 for an unranked token's count."""
@@ -128,9 +134,11 @@ class _Vocabulary:
         hashes = tokens.hashes().view(np.int64)
         ranks = self._hashes.get_indexer(hashes)
         unranked = np.flatnonzero(ranks < 0)
+        # Bucket 0 is for the tokens that have an embedding of their own.
+        buckets = np.where((ranks < 0) | (ranks >= self._n_embedded), 1 + hashes % self._n_buckets, 0).astype(_ID_TYPE)
         return {
             "n_tokens": tokens.counts,
-            "ids": cut_bytes(self._ids[ranks], tokens.bounds * _ID_TYPE.itemsize),
+            "ids": cut_bytes(buckets << ID_BITS | self._ids[ranks], tokens.bounds * _ID_TYPE.itemsize),
             "within_classes": sum_between(self._log_shares[ranks], tokens.bounds),
             "unranked": pa.LargeListArray.from_arrays(np.searchsorted(unranked, tokens.bounds), hashes[unranked]),
         }
@@ -189,9 +197,15 @@ def _averaged(network: WindowNetwork, start: np.ndarray, shards: DataFrame, lear
             weights = network.trained(weights, network.stream(ids, bounds), learning_rate)
             n_tokens += len(ids)
         if n_tokens:
-            indices = np.arange(len(weights))
-            yield pa.record_batch({"index": indices, "weight": weights, "n": np.full_like(indices, n_tokens)})
-
-    copies = shards.mapInArrow(train_shard, "index bigint, weight float, n bigint").groupBy("index")
-    means = copies.agg((F.sum(F.col("weight").cast("double") * F.col("n")) / F.sum("n")).alias("mean")).toArrow()
-    return means.sort_by("index")["mean"].to_numpy().astype(np.float32) if len(means) else start
+            edges = np.append(np.arange(0, len(weights), _WEIGHTS_PER_BLOCK), len(weights)).astype(np.int32)
+            blocks, numbers = pa.ListArray.from_arrays(edges, weights), np.arange(len(edges) - 1)
+            yield pa.record_batch({"block": numbers, "weights": blocks, "n": np.full_like(numbers, n_tokens)})
+
+    def mean_of_block(copies: pa.Table) -> pa.Table:
+        values = copies["weights"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
+        mean = np.average(values, axis=0, weights=copies["n"].to_numpy()).astype(np.float32)
+        return pa.table({"block": copies["block"][:1], "weights": [mean]})
+
+    blocks = shards.mapInArrow(train_shard, "block bigint, weights array<float>, n bigint").groupBy("block")
+    means = blocks.applyInArrow(mean_of_block, "block bigint, weights array<float>").toArrow()
+    return means.sort_by("block")["weights"].combine_chunks().flatten().to_numpy() if len(means) else start

@@ -1,6 +1,7 @@
 """A small network that predicts a token's class from the tokens on both sides of it, never from the token itself.
 
-The embeddings of the neighbours are concatenated and pass through one tanh layer into a softmax.
+The embeddings of the neighbours are concatenated and pass through one tanh layer into a softmax. An input's
+low `ID_BITS` are its id, and the bits above are its hash bucket. Each has an embedding, and the two are added.
 """
 
 import math
@@ -11,7 +12,9 @@ import numpy as np
 
 # The input id that fills the window beyond the ends of a text. It is never predicted.
 PADDING = 0
+ID_BITS = 16
 
+_ID_MASK = 2**ID_BITS - 1
 _STRIP_TOKENS, _STRIPS_PER_STEP = 64, 32
 _MIN_STEPS = 100
 _COUNT_OF_EMPTY_CLASS = 1e-9
@@ -24,6 +27,7 @@ class _Layers(NamedTuple):
     hidden_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    buckets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -35,10 +39,11 @@ class WindowNetwork:
     radius: int
     embedding_size: int
     hidden_size: int
+    n_buckets: int = 1
 
     def initial_weights(self, class_counts: np.ndarray) -> np.ndarray:
         """Weights that ignore the context and predict each class by its frequency."""
-        weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
+        weights = np.zeros(sum(map(math.prod, self._shapes())) + self.n_buckets * self.embedding_size, np.float32)
         layers, random = self._layers(weights), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
@@ -65,13 +70,19 @@ class WindowNetwork:
         starts = range(0, len(strips), _STRIPS_PER_STEP)
         orders = [random.permutation(len(strips)) for _ in range(n_passes)]
         steps = [order[start : start + _STRIPS_PER_STEP] for order in orders for start in starts]
-        weights, mean, squares = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+        n_shared = len(weights) - self.n_buckets * self.embedding_size
+        shared, buckets = state[:, :n_shared], state[:, n_shared:].reshape(len(state), self.n_buckets, -1)
         for number, chosen in enumerate(steps):
-            gradient = self.gradient(weights, strips[chosen])
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            squares += (1 - _SQUARES_DECAY) * (gradient * gradient + _EPSILON**2 - squares)
-            weights -= learning_rate * (1 - number / len(steps)) * mean / np.sqrt(squares)
-        return weights
+            batch, rate = strips[chosen], learning_rate * (1 - number / len(steps))
+            # A step touches only the buckets that it meets, so that its cost does not depend on their number.
+            met, places = np.unique(batch >> ID_BITS, return_inverse=True)
+            rows, renumbered = buckets[:, met], places.reshape(batch.shape) << ID_BITS | batch & _ID_MASK
+            gradient = self.gradient(np.append(shared[0], rows[0]), renumbered)
+            _adam_step(*shared, gradient[:n_shared], rate)
+            _adam_step(*rows, gradient[n_shared:].reshape(len(met), -1), rate)
+            buckets[:, met] = rows
+        return np.append(shared[0], buckets[0])
 
     def gradient(self, weights: np.ndarray, strips: np.ndarray) -> np.ndarray:
         """Of the mean negative log-probability of the tokens in rows of ids, but for the rows' margins."""
@@ -87,13 +98,15 @@ class WindowNetwork:
         id_errors = np.zeros((*strips.shape, self.embedding_size), errors.dtype)
         for number, neighbours in enumerate(self._neighbours(strips)):
             id_errors[:, neighbours] += input_errors[:, :, number]
-        cells = strips.astype(np.intp)[..., None] * self.embedding_size + np.arange(self.embedding_size)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), id_errors.ravel())
+        for table, keys in (slopes.embeddings, strips & _ID_MASK), (slopes.buckets, strips >> ID_BITS):
+            cells = keys.astype(np.intp)[..., None] * self.embedding_size + np.arange(self.embedding_size)
+            np.add.at(table.reshape(-1), cells.ravel(), id_errors.ravel())
         return gradient / max(len(rows), 1)
 
     def _forward(self, layers: _Layers, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        contexts = np.stack([strips[:, neighbours] for neighbours in self._neighbours(strips)], axis=2)
-        inputs = layers.embeddings.take(contexts, axis=0).reshape(-1, len(layers.hidden))
+        embedded = layers.embeddings.take(strips & _ID_MASK, axis=0) + layers.buckets.take(strips >> ID_BITS, axis=0)
+        contexts = np.stack([embedded[:, neighbours] for neighbours in self._neighbours(strips)], axis=2)
+        inputs = contexts.reshape(-1, len(layers.hidden))
         hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
         chances = hidden @ layers.output
         chances += layers.output_bias - chances.max()
@@ -104,7 +117,7 @@ class WindowNetwork:
     def _targets(self, strips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids = strips[:, self.radius : -self.radius].ravel()
         rows = np.flatnonzero(ids != PADDING)
-        return rows, self.class_of[ids[rows]]
+        return rows, self.class_of[ids[rows] & _ID_MASK]
 
     def _neighbours(self, strips: np.ndarray) -> list[slice]:
         width = strips.shape[1] - 2 * self.radius
@@ -126,6 +139,13 @@ class WindowNetwork:
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
-        """Views of the flat array."""
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self._shapes()]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes())))
+        """Views of the flat array, which ends with the embeddings of any number of buckets."""
+        *parts, buckets = np.split(weights, np.cumsum([math.prod(shape) for shape in self._shapes()]))
+        shaped = (part.reshape(shape) for part, shape in zip(parts, self._shapes()))
+        return _Layers(*shaped, buckets.reshape(-1, self.embedding_size))
+
+
+def _adam_step(weights: np.ndarray, mean: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    mean += (1 - _MOMENTUM) * (gradient - mean)
+    squares += (1 - _SQUARES_DECAY) * (gradient * gradient + _EPSILON**2 - squares)
+    weights -= rate * mean / np.sqrt(squares)

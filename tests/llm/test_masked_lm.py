@@ -55,6 +55,17 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
     assert scores.pop(0) > 5 and max(scores.values()) < 1.5
 
 
+@pytest.mark.parametrize("n_ranked", [2, 100])
+def test_neighbours_without_an_embedding_of_their_own_are_told_apart(spark, n_ranked):
+    sides = "left", "right"
+    usual, swapped = ([f"cue{number} {sides[(number + shift) % 2]}" for number in range(20)] for shift in (0, 1))
+    model = MaskedLanguageModel(n_classes=5, n_embedded=2, n_ranked=n_ranked)
+    corpus = documents(spark, enumerate(usual * 30))
+    scores = pseudo_likelihoods(documents(spark, enumerate(usual + swapped)), model, learn_from=corpus)
+    as_learned, mismatched = scores.toArrow().sort_by("doc_id")["log_likelihood"].to_numpy().reshape(2, -1)
+    assert (as_learned > mismatched + 1).all()
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     rows = pseudo_likelihoods(odd_docs).collect()
     assert in_order(row[:1] for row in rows) == in_order(doc[:1] for doc in ODD_DOCUMENTS)
